@@ -51,7 +51,9 @@ def field_texts(columns: Iterable[str]) -> Column:
     def as_text(column: str) -> str:
         if DERIVED_SCHEMA.get(column) != "double":
             return f"CAST(`{column}` AS string)"
-        decimals = 10 if "pct" in column else 2
-        return f"format_number(`{column}`, '0.{'0' * decimals}')"
+        zeros = "0" * (10 if "pct" in column else 2)
+        # Most values are whole, and writing those directly is much faster than the general formatter.
+        is_whole = f"{column} = rint({column}) AND {column} BETWEEN 0 AND 1e15"
+        return f"IF({is_whole}, CAST({column} AS bigint) || '.{zeros}', format_number({column}, '0.{zeros}'))"
 
     return F.expr(f"array({', '.join(map(as_text, columns))})")

@@ -13,23 +13,27 @@ NULL_MARKERS = ("nan", "none", "nat", "null", "<na>")
 
 # (?U) makes \s cover all Unicode white space, no-break spaces included. Possessive quantifiers keep
 # every pattern linear in the length of the cell.
-_BLANK = rf"(?U)^\s*+(?i:{'|'.join(NULL_MARKERS)})?\s*+\z"
-_CONTENT = r"(?sU)^\s*+(-?[0-9]++(?=\.0++\s*+\z)|.*\S)"
+_BLANK = rf"\s*+(?i:{'|'.join(NULL_MARKERS)})?\s*+"
+_CONTENT = rf"(?sU)^(?!{_BLANK}\z)\s*+(-?[0-9]++(?=\.0++\s*+\z)|.*\S)"
 
 
 def is_blank(cell: Column) -> Column:
     """Whether the cell is null, white space or a null marker."""
-    return cell.isNull() | cell.rlike(_BLANK)
+    return cell.isNull() | cell.rlike(rf"(?U)^{_BLANK}\z")
+
+
+def are_blank(cells: Column, count: int) -> Column:
+    """Whether all of an array's `count` cells are blank. A cell holding the separator upsets the count."""
+    return F.array_join(cells, "|", "").rlike(rf"(?U)^{_BLANK}(?:\|{_BLANK}){{{count - 1}}}\z")
 
 
 def clean_cell(cell: Column) -> Column:
     """Trim a cell, turn null markers into null and drop the `.0` that spreadsheets add to integers."""
-    # Most cells of a report are empty or a flag, and those never reach a regular expression.
-    return (
-        F.when(cell.isNull() | (cell == "0") | (cell == "1"), cell)
-        .when(cell == "0.0", "0")
-        .when(~cell.rlike(_BLANK), F.regexp_extract(cell, _CONTENT, 1))
-    )
+    content = F.get(F.regexp_extract_all(cell, F.lit(_CONTENT), 1), 0)
+    # Most cells of a report are empty or a flag, and these tests keep them from the regular expression.
+    for raw, cleaned in (("0.0", "0"), ("1", "1"), ("0", "0"), (None, None)):
+        content = F.call_function("if", cell.eqNullSafe(raw), F.lit(cleaned), content)
+    return content
 
 
 def digits_only(text: Column) -> Column:
@@ -94,8 +98,6 @@ def pack_cells(cells: Column) -> Column:
     r"""Join an array of cells with `|`, escaping `|` and `\` by a backslash and writing null as `\N`."""
 
     def escape(cell: Column) -> Column:
-        return F.regexp_replace(cell, r"[|\\]", r"\\$0")
+        return F.replace(F.replace(cell, F.lit("\\"), F.lit(r"\\")), F.lit("|"), F.lit(r"\|"))
 
-    all_text = F.array_join(cells, "")
-    needs_escapes = all_text.contains("|") | all_text.contains("\\")
-    return F.array_join(F.when(needs_escapes, F.transform(cells, escape)).otherwise(cells), "|", r"\N")
+    return F.concat_ws("|", F.transform(cells, lambda cell: F.coalesce(escape(cell), F.lit(r"\N"))))

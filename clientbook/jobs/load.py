@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.snapshots import stage_rows
+from clientbook.jobs.snapshots import stage_loads
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, STATE
 from clientbook.layout import JOB_ID, REPORT_FIELDS, ROW_KEY, SOURCE_SCHEMA, STAMP_SCHEMA
 from clientbook.operators.cleansing import clean_report
@@ -19,12 +19,21 @@ from clientbook.operators.columns import conform
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.history import change_events
 from clientbook.operators.merge import OUTCOMES, count_outcomes, merge_latest, replay
-from clientbook.operators.quality import MAX_BAD_PCT, bad_rows, is_blank_row, load_rules, quality_gate
+from clientbook.operators.quality import (
+    MAX_BAD_PCT,
+    TOO_MANY_BAD_ROWS,
+    blank_rows,
+    flag_blank_rows,
+    is_blank_row,
+    quality_gate,
+)
 from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, with_file_id
-from clientbook.operators.skew import MAX_BROADCAST_ROWS, Order, broadcast_if_small, number_rows
+from clientbook.operators.skew import Order, broadcast_if_small, number_rows
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
+LOAD_ORDER = ("started_at", JOB_ID)
+
 
 class LoadResult(NamedTuple):
     """The run records and the events that one call added to the store."""
@@ -45,22 +54,18 @@ def load_reports(
     `runs` may tell each load's file, which its events then name. A load must come whole: one that
     was recorded with other rows raises an error instead of being skipped.
     """
-    reports = _declared(reports)
+    rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
     with store.batch() as batch:
-        recorded = batch.read(RUNS).groupBy(F.col("id").alias(JOB_ID)).agg(F.collect_set("last_row_no").alias("seen"))
-        in_pieces = F.raise_error(F.concat(F.lit("load "), JOB_ID, F.lit(" was recorded with other rows; reprocess it whole")))
-        is_new = F.when(F.col("seen").isNull(), True).when(F.array_contains("seen", F.col("last_row_no")), False)
-        loads = _gated_loads(reports, runs, max_bad_pct).join(recorded, JOB_ID, "left").where(is_new.otherwise(in_pieces))
-        return apply_loads(batch, reports, loads.drop("seen"), ["started_at", JOB_ID], triggered_by)
+        return apply_loads(batch, rows, flagged, _unrecorded(loads, batch.read(RUNS)), LOAD_ORDER, triggered_by)
 
 
 def reprocess_reports(
     store: Store, reports: DataFrame, runs: DataFrame | None = None, max_bad_pct: float = MAX_BAD_PCT
 ) -> LoadResult:
     """Apply loads again, whether or not the store has seen them. No client goes back to older data."""
-    reports = _declared(reports)
+    rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
     with store.batch() as batch:
-        return apply_loads(batch, reports, _gated_loads(reports, runs, max_bad_pct), ["started_at", JOB_ID], "reprocess")
+        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, "reprocess")
 
 
 def resume_loads(store: Store, reports: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
@@ -74,42 +79,58 @@ def resume_loads(store: Store, reports: DataFrame, runs: DataFrame, steps: DataF
     return result.runs.join(interrupted.withColumnRenamed(JOB_ID, "id"), "id")
 
 
-def _declared(reports: DataFrame) -> DataFrame:
+def _inspect(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The reports in the declared schema, their blank flags, and one judged row per load."""
     schema = STAMP_SCHEMA | SOURCE_SCHEMA
     if missing := [name for name in schema if name not in reports.columns]:
         raise ValueError(f"the reports lack required columns: {', '.join(missing)}")
-    return conform(reports, schema)
-
-
-def _gated_loads(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float) -> DataFrame:
-    extent = [F.min("loaded_at").alias("started_at"), F.max("loaded_at").alias("finished_at"), F.max("row_no").alias("last_row_no")]
-    loads = quality_gate(reports, max_bad_pct, extra=extent)
-    loads = loads.withColumn("error_message", F.when(~F.col("passed"), "TOO_MANY_BAD_ROWS"))
-    return loads.withColumn("file_id", F.lit(None).cast("string")) if runs is None else with_file_id(loads, runs)
-
-
-def apply_loads(batch: Batch, rows: DataFrame, loads: DataFrame, order: Order, triggered_by: str) -> LoadResult:
+    rows = conform(reports, schema)
+    flagged = materialize(flag_blank_rows(rows))
+    extent = [
+        F.min("loaded_at").alias("started_at"),
+        F.max("loaded_at").alias("finished_at"),
+        F.max("row_no").alias("last_row_no"),
+    ]
+    loads = quality_gate(flagged, max_bad_pct, extra=extent)
+    loads = loads.withColumn("error_message", F.when(~F.col("passed"), TOO_MANY_BAD_ROWS))
+    if runs is None:
+        return rows, flagged, loads.withColumn("file_id", F.lit(None).cast("string"))
+    return rows, flagged, with_file_id(loads, runs)
+
+
+def _unrecorded(loads: DataFrame, records: DataFrame) -> DataFrame:
+    recorded = records.groupBy(F.col("id").alias(JOB_ID)).agg(F.collect_set("last_row_no").alias("seen"))
+    complaint = F.format_string("load %s was recorded with other rows; reprocess it whole", JOB_ID)
+    is_new = (
+        F.when(F.col("seen").isNull(), True)
+        .when(F.array_contains("seen", F.col("last_row_no")), False)
+        .otherwise(F.raise_error(complaint))
+    )
+    return loads.join(recorded, JOB_ID, "left").where(is_new).drop("seen")
+
+
+def apply_loads(
+    batch: Batch, rows: DataFrame, flagged: DataFrame, loads: DataFrame, order: Order, triggered_by: str
+) -> LoadResult:
     """Write all effects of some judged loads, applied in `order`.
 
     `loads` has one row per `etl_job_id`, with its `file_id`, whether it `passed`, and whatever else
-    of its run record is known. Those of the raw `rows` that belong to no such load are ignored.
+    of its run record is known. Raw `rows` and their `flagged` form may hold other loads too.
     """
     loads = materialize(loads)
-    load_count, passed_count = loads.agg(F.count("*"), F.count_if("passed")).first()
+    load_count, passed_count, blank_count = loads.agg(F.count("*"), F.count_if("passed"), F.sum("rows_bad")).first()
     if not load_count:
         return LoadResult(batch.store.read_batches(RUNS, []), batch.store.read_batches(HISTORY, []))
     loads = number_rows(loads, [], order).withColumnRenamed("position", "load_no")
 
-    def rows_of(table: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
-        places = chosen.select(JOB_ID, "load_no", "file_id")
-        return table.join(F.broadcast(places) if load_count <= MAX_BROADCAST_ROWS else places, JOB_ID, how)
-
-    def quarantine() -> DataFrame:
-        return batch.append_unseen(QUARANTINE, bad_rows(rows_of(rows, loads, "left_semi"), load_rules()), ROW_KEY)
+    def quarantine() -> None:
+        if blank_count:
+            batch.append_unseen(QUARANTINE, blank_rows(flagged).join(loads, JOB_ID, "left_semi"), ROW_KEY)
 
     def stage() -> DataFrame:
-        accepted = rows_of(rows, loads.where("passed"), "left_semi").where(~is_blank_row())
-        return rows_of(stage_rows(batch, enrich(clean_report(accepted))), loads, "inner")
+        passed = loads.where("passed").select(JOB_ID, "rows_total", "load_no", "file_id")
+        filled = rows.where(~is_blank_row())
+        return stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
 
     _, staged = batch.side_by_side(quarantine, stage)
     state = batch.read(STATE)

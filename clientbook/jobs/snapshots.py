@@ -1,50 +1,76 @@
 """Staging, reading and purging the stored rows of each load.
 
-A load's rows are written once and never touched again. A small index says which copy of a load is
-live, so replacing or purging one load costs nothing for the others.
+A small index says which stored copy of a load is live, so replacing or purging one load costs
+nothing for the others.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.jobs.tables import SNAPSHOT_INDEX, SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_report
-from clientbook.operators.quality import MAX_BAD_PCT, is_blank_row, quality_gate
+from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, is_blank_row, quality_gate
 from clientbook.operators.skew import broadcast_if_small
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
+# A load of this many rows gets a folder of its own. Smaller ones share one, so that thousands of
+# tiny workbooks don't become thousands of tiny files.
+OWN_FOLDER_ROWS = 10_000
+
+_FOLDER = ["staged_by", "shelf"]
 
-def _index_without(batch: Batch, jobs: DataFrame) -> DataFrame:
+
+def _retire(index: DataFrame, jobs: DataFrame) -> DataFrame:
     named = jobs.select(JOB_ID, F.lit(True).alias("named")).distinct()
-    return batch.read(SNAPSHOT_INDEX).join(named, JOB_ID, "left").withColumn("live", F.col("live") & F.col("named").isNull())
+    return index.join(named, JOB_ID, "left").withColumn("live", F.col("live") & F.col("named").isNull())
+
+
+def _store_copies(batch: Batch, rows: DataFrame, shelved: DataFrame) -> DataFrame:
+    entries = shelved.select(JOB_ID, "shelf", F.lit(batch.id).alias("staged_by"), F.lit(True).alias("live"))
+    index = _retire(batch.read(SNAPSHOT_INDEX), entries).unionByName(entries, allowMissingColumns=True)
+    return batch.side_by_side(lambda: batch.append(SNAPSHOTS, rows), lambda: batch.replace(SNAPSHOT_INDEX, index))[0]
+
+
+def _rows_of(store: Store, entries: DataFrame) -> DataFrame:
+    wanted = entries.select(JOB_ID, "shelf", F.col("staged_by").alias("batch"))
+    rows = store.read(SNAPSHOTS, with_batch=True)
+    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").selectExpr(*SNAPSHOTS.schema)
 
 
-def stage_rows(batch: Batch, rows: DataFrame) -> DataFrame:
-    """Store cleaned or enriched rows in place of any earlier rows of the same jobs, and return them."""
-    staged = batch.append(SNAPSHOTS, rows)
-    jobs = staged.select(JOB_ID).distinct()
-    entries = jobs.withColumns({"staged_by": F.lit(batch.id), "live": F.lit(True)})
-    batch.replace(SNAPSHOT_INDEX, _index_without(batch, jobs).unionByName(entries, allowMissingColumns=True))
-    return staged
+def stage_loads(
+    batch: Batch, rows: DataFrame, loads: DataFrame, prepare: Callable[[DataFrame], DataFrame] = clean_report
+) -> DataFrame:
+    """Store the prepared rows of some loads in place of any earlier copy, and return them.
+
+    `loads` has each one's `etl_job_id` and `rows_total`. Its further columns are stamped on the rows.
+    """
+    shelf = F.when(F.col("rows_total") >= OWN_FOLDER_ROWS, F.col(JOB_ID)).otherwise("shared")
+    shelved = loads.withColumn("shelf", shelf).drop("rows_total")
+    return _store_copies(batch, prepare(rows.join(broadcast_if_small(shelved), JOB_ID)), shelved)
 
 
 def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> None:
     """Stage the cleaned, non-blank rows of every load that passes the quality gate."""
-    passed = materialize(quality_gate(reports, max_bad_pct).where("passed").select(JOB_ID))
-    rows = reports.join(broadcast_if_small(passed), JOB_ID, "left_semi").where(~is_blank_row())
+    passed = quality_gate(flag_blank_rows(reports), max_bad_pct).where("passed").select(JOB_ID, "rows_total")
+    with store.batch() as batch:
+        stage_loads(batch, reports.where(~is_blank_row()), materialize(passed))
+
+
+def import_snapshots(store: Store, reports: DataFrame) -> None:
+    """Stage all given rows, cleaned but unjudged, as when moving snapshots in from elsewhere."""
     with store.batch() as batch:
-        stage_rows(batch, clean_report(rows))
+        stage_loads(batch, reports, materialize(reports.groupBy(JOB_ID).agg(F.count("*").alias("rows_total"))))
 
 
 def read_snapshots(store: Store) -> DataFrame:
-    """The live rows of all staged loads. Folders of replaced and purged loads are skipped unread."""
-    live = store.read(SNAPSHOT_INDEX).where("live").select(JOB_ID, F.col("staged_by").alias("batch"))
-    rows = store.read(SNAPSHOTS, with_batch=True)
-    return rows.join(broadcast_if_small(live), [JOB_ID, "batch"], "left_semi").drop("batch")
+    """The live rows of all staged loads. Folders without any are skipped unread."""
+    return _rows_of(store, store.read(SNAPSHOT_INDEX).where("live")).drop("shelf", "load_no", "file_id")
 
 
 def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -59,12 +85,18 @@ def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def purge_jobs(store: Store, jobs: DataFrame) -> None:
-    """Take all rows of the given jobs out of the snapshot table. `released_folders` lists their files."""
+    """Take all rows of the given jobs out of the snapshot table, without touching those of other jobs."""
     with store.batch() as batch:
-        batch.replace(SNAPSHOT_INDEX, _index_without(batch, jobs))
-
-
-def released_folders(store: Store) -> DataFrame:
-    """The `folder` of every replaced or purged load. Nothing reads them, so they may be deleted."""
-    folder = F.concat(F.lit(store.folder(SNAPSHOTS, "")), "staged_by", F.lit(f"/{JOB_ID}="), JOB_ID)
-    return store.read(SNAPSHOT_INDEX).where("NOT live").select(folder.alias("folder"))
+        batch.replace(SNAPSHOT_INDEX, _retire(batch.read(SNAPSHOT_INDEX), jobs))
+
+
+def release_folders(store: Store) -> DataFrame:
+    """List every `folder` with replaced or purged rows, for deletion. Live loads that share one move out first."""
+    index = store.read(SNAPSHOT_INDEX)
+    spent = index.where("NOT live").select(*_FOLDER).distinct()
+    sharing = index.where("live").join(spent, _FOLDER, "left_semi")
+    if not sharing.isEmpty():
+        with store.batch() as batch:
+            _store_copies(batch, _rows_of(store, sharing), sharing)
+    folder = F.concat(F.lit(store.folder(SNAPSHOTS, batch="")), "staged_by", F.lit("/shelf="), "shelf")
+    return spent.select(folder.alias("folder"))

@@ -15,9 +15,13 @@ STATE = Table("state", REPORT_SCHEMA)
 # One row per client, for users who keep only the source columns.
 SOURCE_STATE = Table("source_state", SOURCE_SCHEMA)
 
-# The rows of every load, and which batch holds the live copy of each load.
-SNAPSHOTS = Table("snapshots", STAMP_SCHEMA | REPORT_SCHEMA, partition_by=(JOB_ID,))
-SNAPSHOT_INDEX = Table("snapshot_index", {**texts(JOB_ID, "staged_by"), "live": "boolean"})
+# The rows of every load, and the batch and folder (`shelf`) that hold each copy of a load.
+SNAPSHOTS = Table(
+    "snapshots",
+    {**STAMP_SCHEMA, **REPORT_SCHEMA, "load_no": "bigint", **texts("file_id", "shelf")},
+    partition_by=("shelf",),
+)
+SNAPSHOT_INDEX = Table("snapshot_index", {**texts(JOB_ID, "staged_by", "shelf"), "live": "boolean"})
 
 HISTORY = Table("history", SCHEMAS["change_history"])
 

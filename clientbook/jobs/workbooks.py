@@ -16,7 +16,7 @@ from clientbook.jobs.tables import CATALOG, RAW_FILES
 from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID
 from clientbook.operators.catalog import catalog_entries, rate_uploads, stable_id
 from clientbook.operators.enrichment import enrich
-from clientbook.operators.quality import MAX_BAD_PCT
+from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows
 from clientbook.operators.skew import broadcast_if_small
 from clientbook.operators.workbooks import (
     OK,
@@ -66,23 +66,25 @@ def load_files(store: Store, files: DataFrame, max_bad_pct: float = MAX_BAD_PCT,
     A file that is unreadable or invalid gets a DEAD run and an error in the catalog, and changes nothing else.
     """
     with store.batch() as batch:
-        uploads = batch.read(RAW_FILES).join(broadcast_if_small(files), "file_id", "left_semi")
-        # Upload ids of different deliveries may coincide, so from here on they only break ties.
-        uploads = uploads.withColumns({"arrival_no": F.col("upload_id"), "upload_id": F.col("file_id")})
-        arrivals = uploads.drop("content").withColumn(JOB_ID, stable_id(F.lit("load"), "file_id"))
+        stored = batch.read(RAW_FILES).join(broadcast_if_small(files), "file_id", "left_semi")
+        # Upload ids of different deliveries may coincide, so the job id takes their place and they only break ties.
+        uploads = stored.withColumns({"arrival_no": F.col("upload_id"), "upload_id": stable_id(F.lit("load"), "file_id")})
 
-        checked = materialize(check_headers(find_client_sheet(read_outlines(uploads))).join(arrivals, "upload_id"))
+        sheets = check_headers(find_client_sheet(read_outlines(uploads)))
+        checked = materialize(sheets.join(uploads.drop("content"), "upload_id"))
         rows = materialize(extract_rows(uploads, checked.where(F.col("verdict") == OK)))
-        loads = judge_workbooks(checked, rows, max_bad_pct).select(
-            *(JOB_ID, "file_id", "arrival_no", "rows_total", "rows_bad", "rows_ok"),
+        loads = judge_workbooks(checked, flag_blank_rows(rows), max_bad_pct).select(
+            F.col("upload_id").alias(JOB_ID),
+            *("file_id", "arrival_no", "rows_total", "rows_bad", "rows_ok"),
             F.col("uploaded_at").alias("started_at"),
             F.col("uploaded_at").alias("finished_at"),
             (F.col("verdict") == OK).alias("passed"),
             refusal_reason().alias("error_message"),
         )
-        stamps = checked.select("upload_id", JOB_ID, F.col("uploaded_at").alias("loaded_at"))
-        stamped = rows.join(broadcast_if_small(stamps), "upload_id")
-        result = apply_loads(batch, stamped, loads, ["started_at", "arrival_no", JOB_ID], triggered_by)
+        stamps = checked.select("upload_id", F.col("uploaded_at").alias("loaded_at"))
+        stamped = rows.join(broadcast_if_small(stamps), "upload_id").withColumnRenamed("upload_id", JOB_ID)
+        order = ["started_at", "arrival_no", JOB_ID]
+        result = apply_loads(batch, stamped, flag_blank_rows(stamped), loads, order, triggered_by)
         if not result.runs.isEmpty():
             batch.replace(CATALOG, _with_verdicts(batch.read(CATALOG), result.runs))
     return result

@@ -14,9 +14,14 @@ from clientbook.layout import Schema
 _SEPARATE_COLUMNS = 10
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def cells_of(columns: Iterable[str]) -> Column:
     """The named columns as one array."""
-    return F.expr(f"array({', '.join(f'`{name}`' for name in columns)})")
+    return F.expr(f"array({', '.join(map(quoted, columns))})")
 
 
 def names_of(columns: Iterable[str]) -> Column:
@@ -33,16 +38,22 @@ def map_columns(frame: DataFrame, columns: Sequence[str], rule: Callable[[Column
     if len(columns) <= _SEPARATE_COLUMNS:
         return frame.withColumns({prefix + name: rule(F.col(name)) for name in columns}) if columns else frame
     mapped = frame.withColumn("_mapped", F.transform(cells_of(columns), lambda cell: rule(cell)))
-    results = {prefix + name: F.expr(f"_mapped[{index}]") for index, name in enumerate(columns)}
-    return mapped.withColumns(results).drop("_mapped")
+    results = {name: quoted(name) for name in frame.columns}
+    results |= {prefix + name: f"_mapped[{index}] AS {quoted(prefix + name)}" for index, name in enumerate(columns)}
+    return mapped.selectExpr(*results.values())
 
 
 def conform(frame: DataFrame, schema: Schema, keep_extra: bool = False) -> DataFrame:
     """Project onto a schema. Absent columns become null; unknown ones are dropped or kept at the end."""
-    present = frame.columns
-    wanted = [f"CAST({f'`{name}`' if name in present else 'NULL'} AS {kind}) AS `{name}`" for name, kind in schema.items()]
-    extra = [f"`{name.replace('`', '``')}`" for name in present if keep_extra and name not in schema]
-    return frame.selectExpr(*wanted, *extra)
+    present = dict(frame.dtypes)
+
+    def column(name: str, kind: str) -> str:
+        if present.get(name) == kind:
+            return quoted(name)
+        return f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
+
+    extra = [quoted(name) for name in present if keep_extra and name not in schema]
+    return frame.selectExpr(*(column(name, kind) for name, kind in schema.items()), *extra)
 
 
 def first_match(cases: Iterable[tuple[Column, Column | str]]) -> Column:

@@ -1,7 +1,8 @@
-"""Finding bad rows and judging whether a load is fit to apply. All functions take raw rows."""
+"""Finding bad rows and judging whether a load is fit to apply."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.dates import clean_report_date, parse_date
 from clientbook.functions.numbers import parse_amount
-from clientbook.functions.text import clean_cell, clean_tax_id, is_blank
+from clientbook.functions.text import are_blank, clean_cell, clean_tax_id, is_blank
 from clientbook.layout import (
     AMOUNT_COLUMNS,
     CLIENT_ID,
@@ -24,24 +25,27 @@ from clientbook.operators.cleansing import clean_report
 from clientbook.operators.columns import cells_of, first_match, names_of
 
 MAX_BAD_PCT = 5.0
+BLANK_ROW = "all_null_row"
+TOO_MANY_BAD_ROWS = "TOO_MANY_BAD_ROWS"
 
 
 def is_blank_row() -> Column:
     """Whether all 80 source cells of a row are null once cleaned."""
     has_tax_id = F.concat_ws("", *TAX_ID_COLUMNS).rlike("[0-9]")
-    others = cells_of(name for name in SOURCE_COLUMNS if name not in TAX_ID_COLUMNS)
+    others = [name for name in SOURCE_COLUMNS if name not in TAX_ID_COLUMNS]
     # Nearly every row has a tax id, which settles the matter without a look at the other cells.
-    return ~has_tax_id & F.forall(others, is_blank)
+    return ~has_tax_id & are_blank(cells_of(others), len(others))
 
 
-def load_rules() -> dict[str, Column]:
-    """The one rule that the load jobs apply, by its reason."""
-    return {"all_null_row": is_blank_row()}
+def flag_blank_rows(rows: DataFrame) -> DataFrame:
+    """The rows with their 80 source columns reduced to the flag `blank`."""
+    return rows.select(*(name for name in rows.columns if name not in SOURCE_COLUMNS), is_blank_row().alias("blank"))
 
 
-def strict_rules() -> dict[str, Column]:
-    """All row rules by their reasons, the gravest first."""
-    return load_rules() | {
+def row_rules() -> dict[str, Column]:
+    """What makes a row bad, by reason, the gravest first. The load jobs apply only the first."""
+    return {
+        BLANK_ROW: is_blank_row(),
         "missing_document": clean_tax_id(F.col(CLIENT_ID)).isNull(),
         "missing_required": is_blank(F.col(REPORT_DATE)) | is_blank(F.col("nome_cliente")),
         "invalid_data_base": parse_date(F.col(REPORT_DATE)).isNull(),
@@ -49,25 +53,27 @@ def strict_rules() -> dict[str, Column]:
 
 
 def bad_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The rows that break a rule, with the first such rule's reason and their cleaned cells as JSON."""
+    """The raw rows that break a rule, with the first such rule's reason and their cleaned cells as JSON."""
     judged = rows.withColumn("reason", first_match((broken, reason) for reason, broken in rules.items()))
     bad = clean_report(judged.where(F.col("reason").isNotNull()))
     content = F.to_json(F.expr(f"struct({', '.join(SOURCE_COLUMNS)})"), {"ignoreNullFields": "false"})
     return bad.select(*ROW_KEY, "reason", content.alias("raw_data"))
 
 
+def blank_rows(flagged: DataFrame) -> DataFrame:
+    """The flagged rows that are blank, in the form of `bad_rows`."""
+    content = json.dumps(dict.fromkeys(SOURCE_COLUMNS), separators=(",", ":"))
+    return flagged.where("blank").select(*ROW_KEY, F.lit(BLANK_ROW).alias("reason"), F.lit(content).alias("raw_data"))
+
+
 def quality_gate(
-    rows: DataFrame, max_bad_pct: float = MAX_BAD_PCT, key: str = JOB_ID, extra: Sequence[Column] = ()
+    flagged: DataFrame, max_bad_pct: float = MAX_BAD_PCT, key: str = JOB_ID, extra: Sequence[Column] = ()
 ) -> DataFrame:
-    """Count each load's rows. A load has `passed` unless its blank rows exceed `max_bad_pct` percent.
+    """Count each load's flagged rows. It has `passed` unless the blank ones exceed `max_bad_pct` percent.
 
     `extra` holds further aggregates to compute in the same pass.
     """
-    counts = (
-        rows.withColumn("_blank", is_blank_row())
-        .groupBy(key)
-        .agg(F.count("*").alias("rows_total"), F.count_if("_blank").alias("rows_bad"), *extra)
-    )
+    counts = flagged.groupBy(key).agg(F.count("*").alias("rows_total"), F.count_if("blank").alias("rows_bad"), *extra)
     total, bad = F.col("rows_total"), F.col("rows_bad")
     return counts.withColumns(
         {"rows_ok": total - bad, "bad_pct": 100 * bad / total, "passed": 100 * bad <= max_bad_pct * total}

@@ -90,7 +90,9 @@ def apply_rules(rows: DataFrame, *rule_sets: RuleSet) -> DataFrame:
     ):
         derived = map_columns(derived, sorted(columns), read, prefix)
     results = []
-    for layers in zip_longest(*(rules.layers for rules in rule_sets), fillvalue={}):
+    # All rule sets end in the same layer, so finished columns aren't copied through the others.
+    from_the_end = zip_longest(*(reversed(rules.layers) for rules in rule_sets), fillvalue={})
+    for layers in reversed(list(from_the_end)):
         merged = {name: value for layer in layers for name, value in layer.items()}
         derived = derived.withColumns(merged)
         results += [name for name in merged if not name.startswith("_")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clientbook.functions.text import fold_sheet_name, standard_name
 from clientbook.layout import ESSENTIAL_COLUMNS, REPORT_COLUMNS, SOURCE_COLUMNS
 from clientbook.operators.columns import names_of
-from clientbook.operators.quality import MAX_BAD_PCT, quality_gate
+from clientbook.operators.quality import MAX_BAD_PCT, TOO_MANY_BAD_ROWS, quality_gate
 from clientbook.sources.xlsx import HEADER_ROW, read_rows
 
 # The name of the client sheet, and the folded names under which it is looked for, best first.
@@ -114,12 +114,12 @@ def extract_rows(uploads: DataFrame, checked: DataFrame, keep_unknown: bool = Fa
     return rows.where(F.col("row_no") > HEADER_ROW).selectExpr("upload_id", "row_no", *cells)
 
 
-def judge_workbooks(checked: DataFrame, rows: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> DataFrame:
-    """The final `verdict` on each file, given the rows of those whose headers are in order, with their counts."""
+def judge_workbooks(checked: DataFrame, flagged: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> DataFrame:
+    """The final `verdict` and row counts of each file, given the flagged rows of those with sound headers."""
     verdict = F.col("verdict")
     counts = {name: F.when(verdict == OK, F.coalesce(name, F.lit(0))) for name in ("rows_total", "rows_bad", "rows_ok")}
-    gated = checked.join(quality_gate(rows, max_bad_pct, key="upload_id"), "upload_id", "left")
-    judged = gated.withColumns(counts | {"verdict": F.when(~F.col("passed"), "TOO_MANY_BAD_ROWS").otherwise(verdict)})
+    gated = checked.join(quality_gate(flagged, max_bad_pct, key="upload_id"), "upload_id", "left")
+    judged = gated.withColumns(counts | {"verdict": F.when(~F.col("passed"), TOO_MANY_BAD_ROWS).otherwise(verdict)})
     return judged.drop("bad_pct", "passed")
 
 

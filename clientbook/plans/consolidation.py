@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientbook.jobs import load
-from clientbook.jobs.snapshots import purge_jobs, read_snapshots, stage_reports, stage_rows, summarize_snapshots
+from clientbook.jobs.snapshots import import_snapshots, purge_jobs, read_snapshots, stage_reports, summarize_snapshots
 from clientbook.jobs.state import adopt_state, dedupe_state, upgrade_state, upsert_clients
 from clientbook.jobs.tables import HISTORY, RUNS, SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS, STAMP_COLUMNS
 from clientbook.operators import merge
-from clientbook.operators.cleansing import clean_report
 from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs
 from clientbook.operators.skew import broadcast_if_small
 from clientbook.plans.shapes import ROW_HEAD, client_report, with_source_cells
@@ -20,10 +19,15 @@ from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_reports, read_table, table_path
 
 
-def _consolidated(spark: SparkSession, data_dir: str, store: Store | None, runs: DataFrame | None = None) -> Store:
+def _with_clients(spark: SparkSession, data_dir: str, store: Store | None) -> Store:
     store = store or Store.scratch(spark)
     adopt_state(store, read_clients(spark, data_dir))
-    load.load_reports(store, read_reports(spark, data_dir), runs)
+    return store
+
+
+def _consolidated(spark: SparkSession, data_dir: str, store: Store | None, runs: DataFrame | None = None) -> Store:
+    store = _with_clients(spark, data_dir, store)
+    load.load_reports(store, read_reports(spark, data_dir, reused=True), runs)
     return store
 
 
@@ -46,7 +50,9 @@ def load_outcomes(spark: SparkSession, data_dir: str, store: Store | None = None
 
 def reprocess_reports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load all reports, load them again, and return what each passing load did the second time."""
-    second = load.reprocess_reports(_consolidated(spark, data_dir, store), read_reports(spark, data_dir))
+    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
+    load.load_reports(store, reports)
+    second = load.reprocess_reports(store, reports)
     source_changes = second.events.where(F.col("field_name").isin(*SOURCE_FIELDS))
     changes = source_changes.groupBy(JOB_ID).agg(F.count("*").alias("changed_fields"))
     runs = second.runs.where("passed").select(F.col("id").alias(JOB_ID), *merge.OUTCOMES)
@@ -55,10 +61,8 @@ def reprocess_reports(spark: SparkSession, data_dir: str, store: Store | None =
 
 def resume_interrupted_loads(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Bring the state up to the loads that the run ledger shows as merged, then finish the interrupted ones."""
-    store = store or Store.scratch(spark)
-    reports = read_reports(spark, data_dir)
+    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
     runs, steps = read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "load_steps")
-    adopt_state(store, read_clients(spark, data_dir))
     merged = reports.join(broadcast_if_small(materialize(merged_jobs(steps))), JOB_ID, "left_semi")
     # These loads were accepted when they ran, so they aren't judged again.
     load.load_reports(store, merged, runs, max_bad_pct=100)
@@ -92,16 +96,15 @@ def upgrade_state_layout(spark: SparkSession, data_dir: str, store: Store | None
 
 def stage_snapshots(spark: SparkSession, data_dir: str, store: Store | None = None, attempts: int = 2) -> DataFrame:
     """Stage every passing load, repeat that as a retry would, and summarise what the store then holds."""
-    store = store or Store.scratch(spark)
+    store, reports = store or Store.scratch(spark), read_reports(spark, data_dir, reused=True)
     for _ in range(attempts):
-        stage_reports(store, read_reports(spark, data_dir))
+        stage_reports(store, reports)
     return summarize_snapshots(read_snapshots(store))
 
 
 def purge_snapshots(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store all report rows as snapshots, purge those of finished jobs, and list the rows that are left."""
     store = store or Store.scratch(spark)
-    with store.batch() as batch:
-        stage_rows(batch, clean_report(read_reports(spark, data_dir)))
+    import_snapshots(store, read_reports(spark, data_dir))
     purge_jobs(store, jobs_with_status(read_table(spark, data_dir, "load_runs"), DONE))
     return read_snapshots(store).select(*STAMP_COLUMNS, CLIENT_ID, REPORT_DATE)

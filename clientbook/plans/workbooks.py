@@ -11,6 +11,7 @@ from clientbook.jobs import workbooks as jobs
 from clientbook.jobs.state import adopt_state
 from clientbook.jobs.tables import CATALOG, EXTRACTED_ROWS, STATE, UNREADABLE_FILES
 from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, REPORT_DATE
+from clientbook.operators.quality import flag_blank_rows
 from clientbook.operators.workbooks import (
     OK,
     check_headers,
@@ -72,7 +73,8 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload may be loaded, why not, and its good and bad rows."""
     uploads = read_uploads(spark, data_dir)
     checked = materialize(check_headers(find_client_sheet(read_outlines(uploads))))
-    judged = judge_workbooks(checked, extract_rows(uploads, checked.where(F.col("verdict") == OK)))
+    rows = extract_rows(uploads, checked.where(F.col("verdict") == OK))
+    judged = judge_workbooks(checked, flag_blank_rows(rows))
     return judged.select("upload_id", "verdict", "rows_total", "rows_bad", "rows_ok")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from clientbook.layout import (
     ddl,
     texts,
 )
-from clientbook.sources.folders import Location
+from clientbook.sources.folders import Location, materialize
 
 SCHEMAS = {
     "report_rows": STAMP_SCHEMA | SOURCE_SCHEMA,
@@ -85,28 +85,39 @@ SCHEMAS = {
 # With less than this per core, a table may have too few row groups to keep all cores busy.
 _BYTES_PER_CORE = 16 * 1024 * 1024
 
+# Less than this isn't worth a task of its own.
+_BYTES_PER_TASK = 96 * 1024
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Iterable[Column | str] = ()) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = (), reused: bool = False
+) -> DataFrame:
     """Read an input table.
 
-    Name `spread_by` columns when the work per row is heavy. A small table is then dealt out to all
-    cores by them; a large one has enough splits of its own and is not shuffled.
+    Name `spread_by` columns when the work per row is heavy. A small table is then dealt out to the
+    cores by them, once and for all if it is `reused`. A large one has enough splits and is left alone.
     """
     path = table_path(data_dir, name)
     table = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if spread_by and Location(spark, path).size() < cores * _BYTES_PER_CORE and len(table.inputFiles()) < cores:
-        return table.repartition(cores, *spread_by)
-    return table
-
-
-def read_reports(spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS) -> DataFrame:
+    if not spread_by:
+        return table
+    size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_PER_TASK)
+    if size >= cores * _BYTES_PER_CORE or len(table.inputFiles()) >= tasks:
+        return table
+    spread = table.repartition(tasks, *spread_by)
+    return materialize(spread) if reused else spread
+
+
+def read_reports(
+    spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS, reused: bool = False
+) -> DataFrame:
     """Raw report rows with their stamps and the given source columns."""
-    rows = read_table(spark, data_dir, "report_rows", spread_by=[JOB_ID, F.expr("row_no div 1024")])
+    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 64")], reused)
     return rows.selectExpr(*dict.fromkeys([*STAMP_COLUMNS, *columns]))
 
 
@@ -117,4 +128,4 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns of the stored clients. A stored row without an id is no client."""
-    return read_table(spark, data_dir, "client_state").where(F.col(CLIENT_ID).isNotNull())
+    return read_table(spark, data_dir, "client_state", spread_by=[CLIENT_ID]).where(F.col(CLIENT_ID).isNotNull())
