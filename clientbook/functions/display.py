@@ -53,7 +53,8 @@ def field_texts(columns: Iterable[str]) -> Column:
             return f"CAST(`{column}` AS string)"
         zeros = "0" * (10 if "pct" in column else 2)
         # Most values are whole, and writing those directly is much faster than the general formatter.
-        is_whole = f"{column} = rint({column}) AND {column} BETWEEN 0 AND 1e15"
+        # The reciprocal rules out negative values, negative zero and values too large to be exact.
+        is_whole = f"{column} = rint({column}) AND pow({column}, -1) > 1e-15"
         return f"IF({is_whole}, CAST({column} AS bigint) || '.{zeros}', format_number({column}, '0.{zeros}'))"
 
     return F.expr(f"array({', '.join(map(as_text, columns))})")

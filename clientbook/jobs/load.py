@@ -24,8 +24,8 @@ from clientbook.operators.quality import (
     TOO_MANY_BAD_ROWS,
     blank_rows,
     flag_blank_rows,
-    is_blank_row,
     quality_gate,
+    without_blank_rows,
 )
 from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, with_file_id
 from clientbook.operators.skew import Order, broadcast_if_small, number_rows
@@ -129,7 +129,7 @@ def apply_loads(
 
     def stage() -> DataFrame:
         passed = loads.where("passed").select(JOB_ID, "rows_total", "load_no", "file_id")
-        filled = rows.where(~is_blank_row())
+        filled = without_blank_rows(rows)
         return stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
 
     _, staged = batch.side_by_side(quarantine, stage)

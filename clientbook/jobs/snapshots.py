@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clientbook.jobs.tables import SNAPSHOT_INDEX, SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_report
-from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, is_blank_row, quality_gate
+from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
 from clientbook.operators.skew import broadcast_if_small
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
@@ -59,7 +59,7 @@ def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD
     """Stage the cleaned, non-blank rows of every load that passes the quality gate."""
     passed = quality_gate(flag_blank_rows(reports), max_bad_pct).where("passed").select(JOB_ID, "rows_total")
     with store.batch() as batch:
-        stage_loads(batch, reports.where(~is_blank_row()), materialize(passed))
+        stage_loads(batch, without_blank_rows(reports), materialize(passed))
 
 
 def import_snapshots(store: Store, reports: DataFrame) -> None:

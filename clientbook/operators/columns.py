@@ -29,15 +29,27 @@ def names_of(columns: Iterable[str]) -> Column:
     return F.split(F.lit(" ".join(columns)), " ")
 
 
-def map_columns(frame: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column], prefix: str = "") -> DataFrame:
+def pinned(value: Column) -> Column:
+    """The value, computed exactly where it stands.
+
+    Catalyst copies an ordinary expression into every later filter that uses it, once per use. It
+    can't do that with a generator's output, but neither can it prune one that goes unused.
+    """
+    return F.explode(F.array(value))
+
+
+def map_columns(
+    frame: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column], prefix: str = "", pin: bool = False
+) -> DataFrame:
     """Apply one rule to many columns, naming each result `prefix` plus the column's name.
 
-    Many columns go through the rule as one array. A copy of the rule for each would overflow the
-    JVM's method size limit and take longer to compile than to run.
+    Many columns go through the rule as one array, which is `pinned` on request. A copy of the rule
+    for each would overflow the JVM's method size limit and take longer to compile than to run.
     """
     if len(columns) <= _SEPARATE_COLUMNS:
         return frame.withColumns({prefix + name: rule(F.col(name)) for name in columns}) if columns else frame
-    mapped = frame.withColumn("_mapped", F.transform(cells_of(columns), lambda cell: rule(cell)))
+    values = F.transform(cells_of(columns), lambda cell: rule(cell))
+    mapped = frame.withColumn("_mapped", pinned(values) if pin else values)
     results = {name: quoted(name) for name in frame.columns}
     results |= {prefix + name: f"_mapped[{index}] AS {quoted(prefix + name)}" for index, name in enumerate(columns)}
     return mapped.selectExpr(*results.values())
@@ -56,6 +68,15 @@ def conform(frame: DataFrame, schema: Schema, keep_extra: bool = False) -> DataF
     return frame.selectExpr(*(column(name, kind) for name, kind in schema.items()), *extra)
 
 
+def filter_in_place(frame: DataFrame, condition: Column) -> DataFrame:
+    """A filter that the optimizer neither moves nor draws conclusions from.
+
+    Use it for a condition that is costly or spans many columns. Catalyst derives a variant of an
+    ordinary filter for each combination of renamed columns, which never ends with 80 of them.
+    """
+    return frame.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+
+
 def first_match(cases: Iterable[tuple[Column, Column | str]]) -> Column:
     """The value of the first case whose condition holds, or null."""
     (condition, value), *others = cases

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.numbers import truncate_to_int
 from clientbook.layout import REPORT_DATE
-from clientbook.operators.columns import first_match
+from clientbook.operators.columns import first_match, pinned
 from clientbook.operators.rules import RuleSet, date, number
 
 TOP_TIER = 4
@@ -101,7 +101,7 @@ def _tier_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Colum
     progress["maior_progresso_pct"] = F.when(at_top, 1.0).otherwise(nearest["share"])
     progress["criterio_proximo"] = F.when(at_top, AT_TOP).otherwise(nearest["label"])
     progress["status_qualificacao"] = _standing(at_top)
-    return [{"faixa_maximo": tier}, goals, progress]
+    return [{"faixa_maximo": pinned(tier)}, goals, progress]
 
 
 def tier_rules(targets: Mapping[str, Sequence[float]] = TARGETS) -> RuleSet:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.numbers import amount_or_zero
 from clientbook.functions.text import standard_name
+from clientbook.operators.columns import filter_in_place
 from clientbook.operators.paging import DEFAULT_LIST_SIZE
 from clientbook.operators.runs import DONE
 from clientbook.operators.skew import first_per_key
@@ -32,9 +33,8 @@ def file_totals(cells: DataFrame) -> DataFrame:
     columns = cells.groupBy("file_id", "sheet_name", "header").agg(F.sum(count).alias("total"))
     by_place = F.create_map(*(F.lit(text) for name, place in INDICATORS.items() for text in ("/".join(place), name)))
     place = F.concat(standard_name(F.col("sheet_name")), F.lit("/"), standard_name(F.col("header")))
-    # A plain filter on the indicator would be pushed below the sum and run on every cell.
-    indicator = F.explode(F.array_compact(F.array(F.try_element_at(by_place, place))))
-    totals = columns.withColumn("indicator", indicator).groupBy("file_id", "indicator")
+    named = columns.withColumn("indicator", F.try_element_at(by_place, place))
+    totals = filter_in_place(named, F.col("indicator").isNotNull()).groupBy("file_id", "indicator")
     return totals.agg(F.sum("total").try_cast("bigint").alias("total"))
 
 

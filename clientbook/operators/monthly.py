@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientbook.functions.dates import month_start
-from clientbook.functions.numbers import amount_or_zero
+from clientbook.functions.numbers import amount_or_zero, parse_amount
 from clientbook.layout import CLIENT_ID, PARTNER_ID, REPORT_DATE, SOURCE_FIELDS
 from clientbook.operators.cleansing import clean_report, dated_client_rows
-from clientbook.operators.columns import cells_of, map_columns, names_of, totals_by_level
+from clientbook.operators.columns import cells_of, map_columns, names_of, pinned, totals_by_level
 from clientbook.operators.commission import TIERS
 from clientbook.operators.merge import newest_first
 from clientbook.operators.products import BILLING, CARD, TERMINAL
@@ -45,19 +45,23 @@ def closing_rows(rows: DataFrame) -> DataFrame:
     return clean_report(first_per_key(dated, [CLIENT_ID, MONTH], newest_first()), SOURCE_FIELDS)
 
 
+def with_figures(closing: DataFrame) -> DataFrame:
+    """Closing rows with their monthly amounts as numbers, and whether the client `qualified` for commission."""
+    return map_columns(closing, MONTHLY_AMOUNTS, amount_or_zero).withColumn("qualified", is_qualified())
+
+
 def month_end(closing: DataFrame) -> DataFrame:
     """The amounts, tier and qualification with which each client closed each month."""
-    figures = map_columns(apply_rules(closing, TIERS), MONTHLY_AMOUNTS, amount_or_zero)
-    return figures.select(
-        CLIENT_ID, MONTH, REPORT_DATE, PARTNER_ID, *MONTHLY_AMOUNTS, "faixa_maximo", is_qualified().alias("qualified")
-    )
+    figures = with_figures(apply_rules(closing, TIERS))
+    return figures.select(CLIENT_ID, MONTH, REPORT_DATE, PARTNER_ID, *MONTHLY_AMOUNTS, "faixa_maximo", "qualified")
 
 
-def partner_trend(months: DataFrame) -> DataFrame:
-    """Per partner and month of `month_end`: clients, newcomers, cash-in and volume, beside the month before."""
+def partner_trend(closing: DataFrame) -> DataFrame:
+    """Per partner and month: clients, newcomers, cash-in and volume, beside the month before."""
     is_new = F.col(MONTH) == F.min(MONTH).over(Window.partitionBy(CLIENT_ID))
     totals = (
-        months.withColumn("is_new", is_new)
+        with_figures(closing)
+        .withColumn("is_new", is_new)
         .groupBy(PARTNER_ID, MONTH)
         .agg(
             F.count("*").alias("clients"),
@@ -100,9 +104,10 @@ def distinct_client_estimates(rows: DataFrame) -> DataFrame:
     return totals_by_level(sketches, {"partner": PARTNER_ID, "month": MONTH}, merged)
 
 
-def amount_quantiles(months: DataFrame) -> DataFrame:
-    """Per month of `month_end` and amount (`measure`): estimated quantiles over the clients that have any."""
-    values = months.select(MONTH, F.posexplode(cells_of(MONTHLY_AMOUNTS)).alias("place", "value")).where(F.col("value") > 0)
+def amount_quantiles(closing: DataFrame) -> DataFrame:
+    """Per month and amount (`measure`): estimated quantiles over the clients that have any of it."""
+    cells = closing.select(MONTH, F.posexplode(cells_of(MONTHLY_AMOUNTS)).alias("place", "cell"))
+    values = cells.withColumn("value", pinned(parse_amount(F.col("cell")))).where(F.col("value") > 0)
     spread = values.groupBy(MONTH, names_of(MONTHLY_AMOUNTS)[F.col("place")].alias("measure")).agg(
         F.count("*").alias("clients"),
         F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clientbook.functions.dates import parse_date
 from clientbook.functions.numbers import amount_or_zero
 from clientbook.layout import CLIENT_ID, CONSULTANT_ID, PARTNER_ID, REPORT_DATE
-from clientbook.operators.columns import first_match, map_columns, totals_by_level
+from clientbook.operators.columns import filter_in_place, first_match, map_columns, totals_by_level
 from clientbook.operators.commission import AT_TOP, MEASURED_CRITERIA, TIERS
 from clientbook.operators.products import BILLING, BILLING_IN_USE, CARD, CREDIT_IN_USE, TERMINAL, TERMINAL_IN_USE, VOLUME
 from clientbook.operators.rules import apply_rules
@@ -39,7 +39,7 @@ def next_tier_opportunities(clients: DataFrame) -> DataFrame:
 
 def consultant_worklist(opportunities: DataFrame, size: int = WORKLIST_SIZE) -> DataFrame:
     """Per consultant, the clients closest to their next tier, and the number of all `candidates`."""
-    candidates = opportunities.where(F.col(CONSULTANT_ID).isNotNull() & (F.col("gap") > 0))
+    candidates = filter_in_place(opportunities, F.col(CONSULTANT_ID).isNotNull() & (F.col("gap") > 0))
     totals = candidates.groupBy(CONSULTANT_ID).agg(F.count("*").alias("candidates"))
     best = top_per_key(candidates, [CONSULTANT_ID], [F.desc("maior_progresso_pct"), "gap", CLIENT_ID], size)
     return best.join(totals, CONSULTANT_ID).select(

@@ -22,7 +22,7 @@ from clientbook.layout import (
     TAX_ID_COLUMNS,
 )
 from clientbook.operators.cleansing import clean_report
-from clientbook.operators.columns import cells_of, first_match, names_of
+from clientbook.operators.columns import cells_of, filter_in_place, first_match, names_of
 
 MAX_BAD_PCT = 5.0
 BLANK_ROW = "all_null_row"
@@ -42,6 +42,10 @@ def flag_blank_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in SOURCE_COLUMNS), is_blank_row().alias("blank"))
 
 
+def without_blank_rows(rows: DataFrame) -> DataFrame:
+    return filter_in_place(rows, ~is_blank_row())
+
+
 def row_rules() -> dict[str, Column]:
     """What makes a row bad, by reason, the gravest first. The load jobs apply only the first."""
     return {
@@ -55,7 +59,7 @@ def row_rules() -> dict[str, Column]:
 def bad_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """The raw rows that break a rule, with the first such rule's reason and their cleaned cells as JSON."""
     judged = rows.withColumn("reason", first_match((broken, reason) for reason, broken in rules.items()))
-    bad = clean_report(judged.where(F.col("reason").isNotNull()))
+    bad = clean_report(filter_in_place(judged, F.col("reason").isNotNull()))
     content = F.to_json(F.expr(f"struct({', '.join(SOURCE_COLUMNS)})"), {"ignoreNullFields": "false"})
     return bad.select(*ROW_KEY, "reason", content.alias("raw_data"))
 
@@ -63,7 +67,8 @@ def bad_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
 def blank_rows(flagged: DataFrame) -> DataFrame:
     """The flagged rows that are blank, in the form of `bad_rows`."""
     content = json.dumps(dict.fromkeys(SOURCE_COLUMNS), separators=(",", ":"))
-    return flagged.where("blank").select(*ROW_KEY, F.lit(BLANK_ROW).alias("reason"), F.lit(content).alias("raw_data"))
+    blank = filter_in_place(flagged, F.col("blank"))
+    return blank.select(*ROW_KEY, F.lit(BLANK_ROW).alias("reason"), F.lit(content).alias("raw_data"))
 
 
 def quality_gate(

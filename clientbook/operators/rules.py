@@ -88,7 +88,7 @@ def apply_rules(rows: DataFrame, *rule_sets: RuleSet) -> DataFrame:
         ("_date_", parse_date, {name for rules in rule_sets for name in rules.dates}),
         ("_number_", amount_or_zero, {name for rules in rule_sets for name in rules.numbers}),
     ):
-        derived = map_columns(derived, sorted(columns), read, prefix)
+        derived = map_columns(derived, sorted(columns), read, prefix, pin=True)
     results = []
     # All rule sets end in the same layer, so finished columns aren't copied through the others.
     from_the_end = zip_longest(*(reversed(rules.layers) for rules in rule_sets), fillvalue={})

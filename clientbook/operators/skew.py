@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientbook.session import shuffle_partitions
 from clientbook.sources.folders import materialize
 
 # A key with more rows than this is numbered by several tasks.
@@ -100,6 +101,8 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, carry:
         "position", F.col("_rows_before") + F.col("_serial") - F.col("_first") + 1
     )
     if carry:
+        # Hashing would put several slices into one task and leave others idle.
+        numbered = numbered.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
         within_slice = F.lag(carry).over(Window.partitionBy("_slice").orderBy("_serial"))
         opens_slice = F.col("_serial") == F.col("_first")
         numbered = numbered.withColumn("previous", F.when(opens_slice, F.col("_value_before")).otherwise(within_slice))

@@ -18,6 +18,7 @@ from clientbook.sources.tables import read_reports
 # The first month that the qualification forecast holds out unless told otherwise.
 FORECAST_TEST_FROM = date(2026, 2, 1)
 
+_MONTHLY_INPUTS = (PARTNER_ID, "fl_qualificado_comiss", *monthly.MONTHLY_AMOUNTS)
 _STATUS_INPUTS = CARD.inputs + TERMINAL.inputs + BILLING.inputs + TIERS.inputs
 
 
@@ -69,13 +70,12 @@ def terminal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures and the tier with which every client closed each month."""
-    columns = (PARTNER_ID, "fl_qualificado_comiss", *monthly.MONTHLY_AMOUNTS, *TIERS.inputs)
-    return monthly.month_end(_closing_rows(spark, data_dir, *columns))
+    return monthly.month_end(_closing_rows(spark, data_dir, *_MONTHLY_INPUTS, *TIERS.inputs))
 
 
 def monthly_partner_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's clients, newcomers, cash-in and volume from month to month."""
-    return monthly.partner_trend(client_month_end(spark, data_dir))
+    return monthly.partner_trend(_closing_rows(spark, data_dir, *_MONTHLY_INPUTS))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated monthly spread of cash-in, spending, balance and volume across clients."""
-    return monthly.amount_quantiles(client_month_end(spark, data_dir))
+    return monthly.amount_quantiles(_closing_rows(spark, data_dir, *monthly.MONTHLY_AMOUNTS))
 
 
 def qualification_forecast(spark: SparkSession, data_dir: str, test_from: date = FORECAST_TEST_FROM) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clientbook.functions.dates import SERIAL_EPOCH
+from clientbook.session import shuffle_partitions
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -217,10 +218,10 @@ def _rows_of_part(task: dict) -> Iterator[tuple]:
     book, part, wanted = _Workbook(task["content"]), task["part"], task["columns"]
     name, path = book.sheets[task["sheet_index"]]
     sheet = task["upload_id"], task["sheet_index"], name
-    next_row = part["first_row"]
+    next_row, no_cells = part["first_row"], [None] * len(wanted or ())
     # Empty rows count only if a filled one follows, so a part reads on to the first filled row after it.
     for row_no, cells in book.rows(path, part["preamble"], part["start"]):
-        yield from ((*sheet, empty_row, None) for empty_row in range(next_row, min(row_no, part["end_row"])))
+        yield from ((*sheet, empty_row, no_cells) for empty_row in range(next_row, min(row_no, part["end_row"])))
         if row_no >= part["end_row"]:
             return
         yield *sheet, row_no, list(map(cells.get, range(max(cells) + 1) if wanted is None else wanted))
@@ -247,14 +248,12 @@ def read_outlines(uploads: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame
 
 
 def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The rows of some sheets, from the header row (-1) to the last filled one. Empty rows have null `cells`.
+    """The rows of some sheets, from the header row (-1) to the last filled one, each as an array of `cells`.
 
     `sheets` has the `upload_id`, `sheet_index` and `parts` of an outline, and the numbers of the
     wanted `columns` in the wanted order, or null for all.
     """
-    spark = uploads.sparkSession
     tasks = uploads.select("upload_id", "content").join(sheets, "upload_id")
     tasks = tasks.select("upload_id", "content", "sheet_index", "columns", F.explode("parts").alias("part"))
     # A fixed count keeps Spark from merging partitions that hold few bytes but much work.
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _flat_map(tasks.repartition(partitions), _rows_of_part, ROW_SCHEMA)
+    return _flat_map(tasks.repartition(shuffle_partitions(uploads.sparkSession)), _rows_of_part, ROW_SCHEMA)
