@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +53,7 @@ def load_workbooks(store: Store, args: Namespace) -> DataFrame:
 
 def reprocess_files(store: Store, args: Namespace) -> DataFrame:
     """Load registered workbooks again from their stored bytes."""
-    files = store.read(tables.CATALOG).where(F.col("id").isin(args.file_ids)).selectExpr("id AS file_id")
+    files = store.read(tables.CATALOG).where(F.col("id").isin(args.file_ids))
     return workbooks.load_files(store, files, args.max_bad_pct, triggered_by="reprocess").runs
 
 
@@ -86,9 +86,9 @@ def backfill(store: Store, args: Namespace) -> DataFrame:
     return history.rebuild_history(store, snapshots.read_snapshots(store), jobs, args.replace, args.dry_run)
 
 
-def update_indicators(store: Store, _args: Namespace) -> DataFrame:
+def update_indicators(store: Store, args: Namespace) -> DataFrame:
     """Total the sales indicators on the summary sheets of the loaded workbooks."""
-    return indicators.update_indicators_from_files(store)
+    return indicators.update_indicators_from_files(store, args.since)
 
 
 def verify_registry(store: Store, args: Namespace) -> DataFrame:
@@ -180,7 +180,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--dry-run", action="store_true", help="only list the jobs that would be replayed")
     sub.add_argument("--replace", action="store_true", help="discard the events that are already stored")
 
-    command(update_indicators, "store")
+    sub = command(update_indicators, "store")
+    sub.add_argument("--since", type=date.fromisoformat, help="read only workbooks that arrived from this day on")
+
     command(verify_registry, "store", "replies").add_argument("--as-of", type=datetime.fromisoformat, required=True)
 
     sub = command(retain, "store")

@@ -33,7 +33,9 @@ def quote_bare_values(body: Column) -> Column:
 def json_members(body: Column, names: Iterable[str]) -> Column:
     """A struct of the named top-level members as text. Test it with `is_json_object` before use."""
     # from_json stops after the first value; as the only item of an array, the body must end there.
-    one_object = body.rlike(r"(?s)^\s*+\{.*\}\s*+\z") & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+    one_object = body.rlike(r"(?s)^\s*+\{.*\}\s*+\z") & (
+        F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    )
     return F.from_json(F.when(one_object, body), ddl(texts(*names, "_unreadable")), _STRICT)
 
 

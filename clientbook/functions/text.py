@@ -31,9 +31,9 @@ def clean_cell(cell: Column) -> Column:
     """Trim a cell, turn null markers into null and drop the `.0` that spreadsheets add to integers."""
     content = F.get(F.regexp_extract_all(cell, F.lit(_CONTENT), 1), 0)
     # Most cells of a report are empty or a flag, and these tests keep them from the regular expression.
-    for raw, cleaned in (("0.0", "0"), ("1", "1"), ("0", "0"), (None, None)):
-        content = F.call_function("if", cell.eqNullSafe(raw), F.lit(cleaned), content)
-    return content
+    for raw, cleaned in (("0.0", "0"), ("1", "1"), ("0", "0")):
+        content = F.call_function("if", cell == raw, F.lit(cleaned), content)
+    return F.nvl2(cell, content, cell)
 
 
 def digits_only(text: Column) -> Column:

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import HISTORY, RUNS, SNAPSHOT_INDEX
+from clientbook.jobs.snapshots import live_loads
+from clientbook.jobs.tables import HISTORY, RUNS
 from clientbook.layout import JOB_ID
 from clientbook.operators.history import RETENTION_DAYS, change_events, count_events, is_unexpired, replay_snapshots
 from clientbook.operators.skew import first_per_key, number_rows
@@ -21,12 +22,14 @@ class HistoryNotEmpty(RuntimeError):
 def recorded_jobs(store: Store) -> DataFrame:
     """A store's own merged loads that still have snapshots, numbered in the order they were first merged."""
     merged = first_per_key(store.read(RUNS, with_batch=True).where("passed"), ["id"], ["batch"])
-    staged = store.read(SNAPSHOT_INDEX).where("live").select(F.col(JOB_ID).alias("id"))
+    staged = live_loads(store).select(F.col(JOB_ID).alias("id"))
     numbered = number_rows(merged.join(staged, "id", "left_semi"), [], ["batch", "load_no"])
     return numbered.selectExpr("id AS job_id", "position AS replay_no", "started_at AS sort_ts", "file_id")
 
 
-def rebuild_history(store: Store, snapshots: DataFrame, jobs: DataFrame, replace: bool = False, dry_run: bool = False) -> DataFrame:
+def rebuild_history(
+    store: Store, snapshots: DataFrame, jobs: DataFrame, replace: bool = False, dry_run: bool = False
+) -> DataFrame:
     """Write the change log that merging `jobs` one by one would have left, and return its event totals.
 
     `jobs` comes from `recorded_jobs` or `replayable_jobs`. A dry run only returns them.

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import standard_name
-from clientbook.jobs.tables import CATALOG, INDICATORS, RAW_FILES, RUNS
+from clientbook.jobs.tables import CATALOG, INDICATORS, RUNS
+from clientbook.jobs.workbooks import stored_uploads
 from clientbook.operators.indicators import SUMMARY_SHEETS, indicator_snapshots, latest_snapshots
 from clientbook.operators.workbooks import headed_cells, list_sheets
 from clientbook.sources.folders import materialize
@@ -21,10 +24,12 @@ def update_indicators(store: Store, cells: DataFrame, catalog: DataFrame, runs:
         return batch.replace(INDICATORS, latest_snapshots(candidates))
 
 
-def update_indicators_from_files(store: Store, runs: DataFrame | None = None) -> DataFrame:
-    """As `update_indicators`, reading the stored workbooks of some run records, by default of all."""
-    runs = store.read(RUNS) if runs is None else runs
-    files = store.read(RAW_FILES).join(runs, "file_id", "left_semi").selectExpr("file_id AS upload_id", "content")
-    sheets = materialize(list_sheets(read_outlines(files)).where(standard_name(F.col("sheet_name")).isin(*SUMMARY_SHEETS)))
-    cells = headed_cells(files, sheets).withColumnRenamed("upload_id", "file_id")
-    return update_indicators(store, cells, store.read(CATALOG), runs)
+def update_indicators_from_files(store: Store, since: date | None = None) -> DataFrame:
+    """As `update_indicators`, for the store's loaded workbooks: all, or those that arrived `since` a day."""
+    files = store.read(CATALOG).where("is_processed")
+    uploads = stored_uploads(store, files.where(F.col("downloaded_at") >= F.lit(since)) if since else files)
+    uploads = uploads.selectExpr("file_id AS upload_id", "content")
+    is_summary = standard_name(F.col("sheet_name")).isin(*SUMMARY_SHEETS)
+    sheets = materialize(list_sheets(read_outlines(uploads)).where(is_summary))
+    cells = headed_cells(uploads, sheets).withColumnRenamed("upload_id", "file_id")
+    return update_indicators(store, cells, files, store.read(RUNS))

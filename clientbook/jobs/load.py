@@ -27,8 +27,8 @@ from clientbook.operators.quality import (
     quality_gate,
     without_blank_rows,
 )
-from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, with_file_id
-from clientbook.operators.skew import Order, broadcast_if_small, number_rows
+from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, rows_of_jobs, with_file_id
+from clientbook.operators.skew import Order, number_rows
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
@@ -74,7 +74,7 @@ def resume_loads(store: Store, reports: DataFrame, runs: DataFrame, steps: DataF
     Returns their run records with the `resume_step` at which each had stopped.
     """
     interrupted = materialize(interrupted_jobs(runs, steps))
-    pending = reports.join(broadcast_if_small(interrupted), JOB_ID, "left_semi")
+    pending = rows_of_jobs(reports, interrupted)
     result = load_reports(store, pending, runs, triggered_by="resume")
     return result.runs.join(interrupted.withColumnRenamed(JOB_ID, "id"), "id")
 
@@ -95,7 +95,7 @@ def _inspect(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float) ->
     loads = loads.withColumn("error_message", F.when(~F.col("passed"), TOO_MANY_BAD_ROWS))
     if runs is None:
         return rows, flagged, loads.withColumn("file_id", F.lit(None).cast("string"))
-    return rows, flagged, with_file_id(loads, runs)
+    return rows, flagged, with_file_id(loads, runs, spread_by=JOB_ID)
 
 
 def _unrecorded(loads: DataFrame, records: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def apply_loads(
 
     def quarantine() -> None:
         if blank_count:
-            batch.append_unseen(QUARANTINE, blank_rows(flagged).join(loads, JOB_ID, "left_semi"), ROW_KEY)
+            batch.append_unseen(QUARANTINE, rows_of_jobs(blank_rows(flagged), loads), ROW_KEY)
 
     def stage() -> DataFrame:
         passed = loads.where("passed").select(JOB_ID, "rows_total", "load_no", "file_id")
@@ -136,12 +136,13 @@ def apply_loads(
     state = batch.read(STATE)
 
     def record_runs() -> DataFrame:
-        counted = loads.join(count_outcomes(replay(staged, state)), JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
-        status = F.when(F.col("passed"), DONE).otherwise(DEAD)
-        return batch.append(RUNS, counted.withColumns({"id": F.col(JOB_ID), "status": status, "triggered_by": F.lit(triggered_by)}))
+        outcomes = count_outcomes(replay(staged, load_count, state))
+        counted = loads.join(outcomes, JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
+        verdict = {"status": F.when(F.col("passed"), DONE).otherwise(DEAD), "triggered_by": F.lit(triggered_by)}
+        return batch.append(RUNS, counted.withColumnRenamed(JOB_ID, "id").withColumns(verdict))
 
     def log_changes() -> DataFrame:
-        return batch.append(HISTORY, change_events(replay(staged, state, REPORT_FIELDS), REPORT_FIELDS))
+        return batch.append(HISTORY, change_events(replay(staged, load_count, state, REPORT_FIELDS), REPORT_FIELDS))
 
     def advance_state() -> None:
         if passed_count:

@@ -34,7 +34,7 @@ def verify_companies(store: Store, reports: DataFrame, replies: DataFrame, as_of
         cache = batch.read(REGISTRY_CACHE)
         clients = materialize(latest_per_client(reports))
         due = registry.due_companies(clients, cache, as_of)
-        parsed = materialize(registry.parse_replies(registry.unapplied_replies(replies, cache).join(due, "cnpj", "left_semi")))
+        parsed = materialize(registry.parse_replies(registry.unapplied_replies(replies, due, cache)))
         decisive = registry.last_replies(parsed)
         known = decisive.where("found")
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.jobs.tables import SNAPSHOT_INDEX, SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_report
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
-from clientbook.operators.skew import broadcast_if_small
+from clientbook.operators.skew import lookup_join
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
@@ -23,24 +23,36 @@ from clientbook.sources.store import Batch, Store
 # tiny workbooks don't become thousands of tiny files.
 OWN_FOLDER_ROWS = 10_000
 
+LIVE, REPLACED, PURGED = "live", "replaced", "purged"
+
 _FOLDER = ["staged_by", "shelf"]
 
 
-def _retire(index: DataFrame, jobs: DataFrame) -> DataFrame:
+def _is_live() -> Column:
+    return F.col("status") == LIVE
+
+
+def _retire(index: DataFrame, jobs: DataFrame, status: str) -> DataFrame:
     named = jobs.select(JOB_ID, F.lit(True).alias("named")).distinct()
-    return index.join(named, JOB_ID, "left").withColumn("live", F.col("live") & F.col("named").isNull())
+    new_status = F.when(_is_live() & F.col("named"), status).otherwise(F.col("status"))
+    return index.join(named, JOB_ID, "left").withColumn("status", new_status).drop("named")
 
 
 def _store_copies(batch: Batch, rows: DataFrame, shelved: DataFrame) -> DataFrame:
-    entries = shelved.select(JOB_ID, "shelf", F.lit(batch.id).alias("staged_by"), F.lit(True).alias("live"))
-    index = _retire(batch.read(SNAPSHOT_INDEX), entries).unionByName(entries, allowMissingColumns=True)
+    entries = shelved.select(JOB_ID, "shelf", F.lit(batch.id).alias("staged_by"), F.lit(LIVE).alias("status"))
+    index = _retire(batch.read(SNAPSHOT_INDEX), entries, REPLACED).unionByName(entries)
     return batch.side_by_side(lambda: batch.append(SNAPSHOTS, rows), lambda: batch.replace(SNAPSHOT_INDEX, index))[0]
 
 
 def _rows_of(store: Store, entries: DataFrame) -> DataFrame:
     wanted = entries.select(JOB_ID, "shelf", F.col("staged_by").alias("batch"))
     rows = store.read(SNAPSHOTS, with_batch=True)
-    return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi").selectExpr(*SNAPSHOTS.schema)
+    return lookup_join(rows, wanted, wanted.columns, "row_no", "left_semi").selectExpr(*SNAPSHOTS.schema)
+
+
+def live_loads(store: Store) -> DataFrame:
+    """The index entry of every load that has snapshot rows."""
+    return store.read(SNAPSHOT_INDEX).where(_is_live())
 
 
 def stage_loads(
@@ -52,7 +64,7 @@ def stage_loads(
     """
     shelf = F.when(F.col("rows_total") >= OWN_FOLDER_ROWS, F.col(JOB_ID)).otherwise("shared")
     shelved = loads.withColumn("shelf", shelf).drop("rows_total")
-    return _store_copies(batch, prepare(rows.join(broadcast_if_small(shelved), JOB_ID)), shelved)
+    return _store_copies(batch, prepare(lookup_join(rows, shelved, [JOB_ID], spread_by="row_no")), shelved)
 
 
 def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> None:
@@ -70,7 +82,7 @@ def import_snapshots(store: Store, reports: DataFrame) -> None:
 
 def read_snapshots(store: Store) -> DataFrame:
     """The live rows of all staged loads. Folders without any are skipped unread."""
-    return _rows_of(store, store.read(SNAPSHOT_INDEX).where("live")).drop("shelf", "load_no", "file_id")
+    return _rows_of(store, live_loads(store)).drop("shelf", "load_no", "file_id")
 
 
 def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -87,14 +99,13 @@ def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, jobs: DataFrame) -> None:
     """Take all rows of the given jobs out of the snapshot table, without touching those of other jobs."""
     with store.batch() as batch:
-        batch.replace(SNAPSHOT_INDEX, _retire(batch.read(SNAPSHOT_INDEX), jobs))
+        batch.replace(SNAPSHOT_INDEX, _retire(batch.read(SNAPSHOT_INDEX), jobs, PURGED))
 
 
 def release_folders(store: Store) -> DataFrame:
     """List every `folder` with replaced or purged rows, for deletion. Live loads that share one move out first."""
-    index = store.read(SNAPSHOT_INDEX)
-    spent = index.where("NOT live").select(*_FOLDER).distinct()
-    sharing = index.where("live").join(spent, _FOLDER, "left_semi")
+    spent = store.read(SNAPSHOT_INDEX).where(~_is_live()).select(*_FOLDER).distinct()
+    sharing = live_loads(store).join(spent, _FOLDER, "left_semi")
     if not sharing.isEmpty():
         with store.batch() as batch:
             _store_copies(batch, _rows_of(store, sharing), sharing)

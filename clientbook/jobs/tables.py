@@ -21,7 +21,7 @@ SNAPSHOTS = Table(
     {**STAMP_SCHEMA, **REPORT_SCHEMA, "load_no": "bigint", **texts("file_id", "shelf")},
     partition_by=("shelf",),
 )
-SNAPSHOT_INDEX = Table("snapshot_index", {**texts(JOB_ID, "staged_by", "shelf"), "live": "boolean"})
+SNAPSHOT_INDEX = Table("snapshot_index", texts(JOB_ID, "staged_by", "shelf", "status"))
 
 HISTORY = Table("history", SCHEMAS["change_history"])
 
@@ -35,7 +35,9 @@ RUNS = Table(
         "started_at": "timestamp_ntz",
         "finished_at": "timestamp_ntz",
         "passed": "boolean",
-        **dict.fromkeys(("load_no", "last_row_no", "rows_total", "rows_bad", "rows_ok", "clients", *OUTCOMES), "bigint"),
+        **dict.fromkeys(
+            ("load_no", "last_row_no", "rows_total", "rows_bad", "rows_ok", "clients", *OUTCOMES), "bigint"
+        ),
     },
 )
 
@@ -63,7 +65,9 @@ INDICATORS = Table(
     },
 )
 
-ALERTS = Table("alerts", FEED_ALERT_SCHEMA | {"signal_id": "bigint", "created_at": "timestamp_ntz", "suppressed": "bigint"})
+ALERTS = Table(
+    "alerts", FEED_ALERT_SCHEMA | {"signal_id": "bigint", "created_at": "timestamp_ntz", "suppressed": "bigint"}
+)
 
 REGISTRY_CACHE = Table("registry_cache", STAMPED_CACHE_SCHEMA)
 
@@ -75,6 +79,6 @@ DIVERGENCES = Table(
 )
 
 ALL_TABLES = (
-    *(STATE, SOURCE_STATE, SNAPSHOTS, SNAPSHOT_INDEX, HISTORY, QUARANTINE, RUNS, CATALOG, RAW_FILES),
-    *(EXTRACTED_ROWS, UNREADABLE_FILES, INDICATORS, ALERTS, REGISTRY_CACHE, VERIFIED_CLIENTS, DIVERGENCES),
+    STATE, SOURCE_STATE, SNAPSHOTS, SNAPSHOT_INDEX, HISTORY, QUARANTINE, RUNS, CATALOG, RAW_FILES,
+    EXTRACTED_ROWS, UNREADABLE_FILES, INDICATORS, ALERTS, REGISTRY_CACHE, VERIFIED_CLIENTS, DIVERGENCES,
 )

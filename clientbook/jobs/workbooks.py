@@ -17,7 +17,7 @@ from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID
 from clientbook.operators.catalog import catalog_entries, rate_uploads, stable_id
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows
-from clientbook.operators.skew import broadcast_if_small
+from clientbook.operators.skew import lookup_join
 from clientbook.operators.workbooks import (
     OK,
     check_headers,
@@ -53,36 +53,47 @@ def register_uploads(store: Store, uploads: DataFrame) -> DataFrame:
     return rated
 
 
+def stored_uploads(store: Store, files: DataFrame) -> DataFrame:
+    """The stored bytes of some catalog rows as uploads. Only the folders of their arrival days are read.
+
+    Upload ids of different deliveries may coincide. So `upload_id` becomes the id of the file's
+    load, and the original, now `arrival_no`, only breaks ties.
+    """
+    (days,) = files.agg(F.collect_set(F.col("downloaded_at").cast("date"))).first()
+    stored = store.read(RAW_FILES).where(F.col("arrival_date").isin(days))
+    wanted = lookup_join(stored, files.selectExpr("id AS file_id"), ["file_id"], "file_id", "left_semi")
+    return wanted.withColumns({"arrival_no": F.col("upload_id"), "upload_id": stable_id(F.lit("load"), "file_id")})
+
+
 def load_workbooks(store: Store, uploads: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> LoadResult:
     """Register uploads, then load every registered file that is still waiting, in order of arrival."""
     register_uploads(store, uploads)
     waiting = store.read(CATALOG).where(F.col("is_valid") & ~F.col("is_processed"))
-    return load_files(store, waiting.select(F.col("id").alias("file_id")), max_bad_pct)
+    return load_files(store, waiting, max_bad_pct)
 
 
-def load_files(store: Store, files: DataFrame, max_bad_pct: float = MAX_BAD_PCT, triggered_by: str = "upload") -> LoadResult:
-    """Load, or load again, the registered files with the given `file_id`s from their stored bytes.
+def load_files(
+    store: Store, files: DataFrame, max_bad_pct: float = MAX_BAD_PCT, triggered_by: str = "upload"
+) -> LoadResult:
+    """Load, or load again, the files of some catalog rows from their stored bytes.
 
     A file that is unreadable or invalid gets a DEAD run and an error in the catalog, and changes nothing else.
     """
     with store.batch() as batch:
-        stored = batch.read(RAW_FILES).join(broadcast_if_small(files), "file_id", "left_semi")
-        # Upload ids of different deliveries may coincide, so the job id takes their place and they only break ties.
-        uploads = stored.withColumns({"arrival_no": F.col("upload_id"), "upload_id": stable_id(F.lit("load"), "file_id")})
-
+        uploads = stored_uploads(store, files)
         sheets = check_headers(find_client_sheet(read_outlines(uploads)))
         checked = materialize(sheets.join(uploads.drop("content"), "upload_id"))
         rows = materialize(extract_rows(uploads, checked.where(F.col("verdict") == OK)))
         loads = judge_workbooks(checked, flag_blank_rows(rows), max_bad_pct).select(
             F.col("upload_id").alias(JOB_ID),
-            *("file_id", "arrival_no", "rows_total", "rows_bad", "rows_ok"),
+            "file_id", "arrival_no", "rows_total", "rows_bad", "rows_ok",
             F.col("uploaded_at").alias("started_at"),
             F.col("uploaded_at").alias("finished_at"),
             (F.col("verdict") == OK).alias("passed"),
             refusal_reason().alias("error_message"),
         )
         stamps = checked.select("upload_id", F.col("uploaded_at").alias("loaded_at"))
-        stamped = rows.join(broadcast_if_small(stamps), "upload_id").withColumnRenamed("upload_id", JOB_ID)
+        stamped = lookup_join(rows, stamps, ["upload_id"], spread_by="row_no").withColumnRenamed("upload_id", JOB_ID)
         order = ["started_at", "arrival_no", JOB_ID]
         result = apply_loads(batch, stamped, flag_blank_rows(stamped), loads, order, triggered_by)
         if not result.runs.isEmpty():
@@ -92,13 +103,9 @@ def load_files(store: Store, files: DataFrame, max_bad_pct: float = MAX_BAD_PCT,
 
 def _with_verdicts(catalog: DataFrame, runs: DataFrame) -> DataFrame:
     verdicts = runs.select(F.col("file_id").alias("id"), "passed", "error_message")
-    return catalog.join(verdicts, "id", "left").withColumns(
-        {
-            "is_valid": F.coalesce("passed", "is_valid"),
-            "is_processed": F.coalesce("passed", "is_processed"),
-            "validation_error": F.when(F.col("passed").isNull(), F.col("validation_error")).otherwise(F.col("error_message")),
-        }
-    )
+    error = F.when(F.col("passed").isNull(), F.col("validation_error")).otherwise(F.col("error_message"))
+    flags = {name: F.coalesce("passed", name) for name in ("is_valid", "is_processed")}
+    return catalog.join(verdicts, "id", "left").withColumns(flags | {"validation_error": error})
 
 
 def process_workbooks(uploads: DataFrame, output: str) -> ProcessedWorkbooks:
@@ -108,10 +115,14 @@ def process_workbooks(uploads: DataFrame, output: str) -> ProcessedWorkbooks:
     as they came. `<output>/files` lists every upload with its name and, if refused, the reason.
     """
     checked = materialize(check_headers(find_sheet_named(read_outlines(uploads)), ESSENTIAL_COLUMNS))
-    verdicts = uploads.select("upload_id", "filename").join(checked.select("upload_id", refusal_reason().alias("reason")), "upload_id")
+    verdicts = uploads.select("upload_id", "filename").join(
+        checked.select("upload_id", refusal_reason().alias("reason")), "upload_id"
+    )
     write_report(verdicts, f"{output}/files")
 
     accepted = checked.where(F.col("verdict") == OK)
     rows = materialize(enrich(extract_rows(uploads, accepted, keep_unknown=True), keep_extra=True))
-    write_report_per_upload(rows, accepted.select("upload_id", unknown_headers()["header"].alias("headers")), f"{output}/reports")
+    write_report_per_upload(
+        rows, accepted.select("upload_id", unknown_headers()["header"].alias("headers")), f"{output}/reports"
+    )
     return ProcessedWorkbooks(rows, verdicts.where(F.col("reason").isNotNull()))

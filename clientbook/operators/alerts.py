@@ -120,7 +120,9 @@ def stale_file_alerts(
     streaks = days.withColumn("streak", F.count_if(~is_stale).over(Window.orderBy("file_date"))).where(is_stale)
     in_a_row = F.sum("occurrences").over(Window.partitionBy("streak").orderBy("file_date"))
     lasting = streaks.withColumn("stale_in_a_row", in_a_row).where(F.col("stale_in_a_row") >= min_deliveries)
-    message = F.format_string("%d outdated reports in a row; the day's newest is %d days old.", "stale_in_a_row", "age_days")
+    message = F.format_string(
+        "%d outdated reports in a row; the day's newest is %d days old.", "stale_in_a_row", "age_days"
+    )
     return as_alerts(lasting.drop("streak"), "FILE_STALE", WARNING, message)
 
 

@@ -17,7 +17,9 @@ NEW, REPEAT, KNOWN = "NEW", "REPEAT", "KNOWN"
 
 def stable_id(*parts: Column | str) -> Column:
     """An id in UUID form that depends only on `parts`, so that a retry assigns the same one."""
-    return F.regexp_replace(F.sha2(F.concat_ws("|", *parts), 256), "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    return F.regexp_replace(
+        F.sha2(F.concat_ws("|", *parts), 256), "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5"
+    )
 
 
 def describe_uploads(uploads: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def linked_groups(clients: DataFrame) -> DataFrame:
     phone, mailbox = digits_only(F.col("telefone_master")), F.lower("email")
     contacts = F.array(F.when(F.length(phone) >= MIN_PHONE_DIGITS, phone), F.when(mailbox.contains("@"), mailbox))
     members = materialize(
-        apply_rules(clients, VOLUME).select(F.col(CLIENT_ID).alias("node"), "total_tpv", F.array_compact(contacts).alias("contacts"))
+        apply_rules(clients, VOLUME).select(
+            F.col(CLIENT_ID).alias("node"), "total_tpv", F.array_compact(contacts).alias("contacts")
+        )
     )
 
     # Everyone who shares a contact is linked to one of its holders, never to all the others.
@@ -87,7 +89,9 @@ def linked_groups(clients: DataFrame) -> DataFrame:
     links = salted_join(holders, anchors.where(F.col("holders") > 1), ["contact"], spread_by="node")
     leaders = connected_components(links.selectExpr("node AS a", "anchor AS b"))
 
-    labelled = members.join(leaders, "node", "left").select("node", "total_tpv", F.coalesce("leader", "node").alias("leader"))
+    labelled = members.join(leaders, "node", "left").select(
+        "node", "total_tpv", F.coalesce("leader", "node").alias("leader")
+    )
     groups = labelled.groupBy("leader").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size"), F.sum("total_tpv").alias("group_tpv")
     )

@@ -13,7 +13,7 @@ from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOUR
 from clientbook.operators.cleansing import clean_report, client_rows
 from clientbook.operators.columns import cells_of, conform, names_of, totals_by_level
 from clientbook.operators.merge import INSERTED, LATE, REPLACED, count_outcomes, replay, version_of
-from clientbook.operators.skew import broadcast_if_small, first_per_key
+from clientbook.operators.skew import first_per_key, lookup_join
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 RETENTION_DAYS = 180
@@ -67,8 +67,8 @@ def field_change_events(batch: DataFrame, state: DataFrame) -> DataFrame:
 def replay_snapshots(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
     """Replay the snapshots of `replayable_jobs` from an empty state, without a quality gate."""
     order = jobs.select(F.col("job_id").alias(JOB_ID), F.col("replay_no").alias("load_no"), "file_id")
-    rows = client_rows(snapshots).join(broadcast_if_small(order), JOB_ID)
-    return replay(clean_report(rows, SOURCE_FIELDS), ties=("loaded_at", "row_no"))
+    rows = lookup_join(client_rows(snapshots), order, [JOB_ID], spread_by="row_no")
+    return replay(clean_report(rows, SOURCE_FIELDS), jobs.count(), ties=("loaded_at", "row_no"))
 
 
 def count_events(events: DataFrame, *keys: str) -> DataFrame:
@@ -101,7 +101,9 @@ def state_as_of(state: DataFrame, history: DataFrame, past: datetime) -> DataFra
     """The source fields of every client as they stood at a past moment, found by undoing later events."""
     later = history.where(F.col("changed_at") > moment(past)).withColumnRenamed("documento", CLIENT_ID)
     newcomers = later.where(F.col("change_type") == INSERT).select(CLIENT_ID).distinct()
-    updates = later.where((F.col("change_type") == UPDATE) & F.array_contains(names_of(SOURCE_FIELDS), F.col("field_name")))
+    updates = later.where(
+        (F.col("change_type") == UPDATE) & F.array_contains(names_of(SOURCE_FIELDS), F.col("field_name"))
+    )
     # Only a field's first later change matters, so a client's map has at most one entry per field.
     old_values = (
         first_per_key(updates, [CLIENT_ID, "field_name"], ["changed_at", "id"])
@@ -109,7 +111,8 @@ def state_as_of(state: DataFrame, history: DataFrame, past: datetime) -> DataFra
         .agg(F.map_from_entries(F.collect_list(F.struct("field_name", "old_value"))).alias("old"))
     )
     restored = [f"IF(map_contains_key(old, '{name}'), old['{name}'], {name}) AS {name}" for name in SOURCE_FIELDS]
-    return state.join(newcomers, CLIENT_ID, "left_anti").join(old_values, CLIENT_ID, "left").selectExpr(CLIENT_ID, *restored)
+    existing = state.join(newcomers, CLIENT_ID, "left_anti")
+    return existing.join(old_values, CLIENT_ID, "left").selectExpr(CLIENT_ID, *restored)
 
 
 def field_change_activity(history: DataFrame) -> DataFrame:

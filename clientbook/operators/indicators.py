@@ -84,7 +84,7 @@ def indicator_details(snapshots: DataFrame, as_of: date | None = None, page_size
         .withColumns({"period_total": F.sum("total").over(period), "position": position})
         .withColumn("page_no", F.ceil(F.col("position") / page_size).cast("int"))
         .select(
-            *("indicator", "period", "reference_date", "period_start", "period_end", "period_total"),
-            *("position", "page_no", "total", "job_id", "file_id", "loaded_at"),
+            "indicator", "period", "reference_date", "period_start", "period_end", "period_total",
+            "position", "page_no", "total", "job_id", "file_id", "loaded_at",
         )
     )

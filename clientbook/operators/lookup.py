@@ -9,7 +9,7 @@ from clientbook.functions.text import digits_only
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE
 from clientbook.operators.paging import answer_pages, only_asked, read_requests
 from clientbook.operators.registry import REGISTRY_COLUMNS, is_company_id, known_companies
-from clientbook.operators.skew import first_per_key, number_rows, salted_join
+from clientbook.operators.skew import first_per_key, lookup_join, number_rows, salted_join
 
 CLIENT_PAGE_SIZE = 1
 CHANGE_PAGE_SIZE = 100
@@ -37,10 +37,11 @@ def lookup_clients(state: DataFrame, requests: DataFrame) -> DataFrame:
 
     found = matches.where(F.col("position") == 1).select("documento", "exact", "total")
     valid, is_exact = F.col("valid"), F.col("exact")
+    outcome = F.when(~valid, "INVALID").when(is_exact, "EXACT").when(~is_exact, "FALLBACK").otherwise("NOT_FOUND")
     verdicts = salted_join(pages, found, ["documento"], spread_by="request_id", how="left").select(
         "request_id",
         F.col("documento").alias("documento_consultado"),
-        F.when(~valid, "INVALID").when(is_exact, "EXACT").when(~is_exact, "FALLBACK").otherwise("NOT_FOUND").alias("outcome"),
+        outcome.alias("outcome"),
         F.when(valid, F.coalesce("total", F.lit(0))).alias("total"),
     )
     rows = answer_pages(pages, matches).drop("documento", "exact", "total")
@@ -60,10 +61,11 @@ def lookup_with_registry(state: DataFrame, cache: DataFrame, requests: DataFrame
     answers = salted_join(asked, clients.join(companies, "documento", "full"), ["documento"], "request_id", "left")
 
     from_state = (F.col("endpoint") != "registry") & F.col(CLIENT_ID).isNotNull()
+    source = F.when(from_state, "client_state").when(F.col("cnpj").isNotNull(), "receita_federal_cache")
     return answers.select(
         "request_id",
         F.col("documento").alias("documento_consultado"),
-        F.when(from_state, "client_state").when(F.col("cnpj").isNotNull(), "receita_federal_cache").alias("data_source"),
+        source.alias("data_source"),
         F.when(from_state, F.col(CLIENT_ID)).otherwise(F.col("cnpj")).alias(CLIENT_ID),
         F.when(from_state, F.col("nome_cliente")).otherwise(F.col("rf_razao_social")).alias("nome_cliente"),
         F.when(from_state, F.col(REPORT_DATE)).alias(REPORT_DATE),
@@ -78,6 +80,6 @@ def change_log(history: DataFrame, catalog: DataFrame, requests: DataFrame) -> D
     order = [F.asc_nulls_last("changed_at"), "id", JOB_ID, "field_name"]
     events = number_rows(only_asked(history, pages), ["documento"], order)
     files = catalog.select(F.col("id").alias("file_id"), "file_date", "filename")
-    answers = answer_pages(pages, events).join(files, "file_id", "left")
+    answers = lookup_join(answer_pages(pages, events), files, ["file_id"], spread_by="request_id", how="left")
     total = F.col("total").alias("total_eventos")
     return answers.select("request_id", "position", total, "id", *EVENT_SCHEMA, "file_date", "filename")

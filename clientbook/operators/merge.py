@@ -19,6 +19,9 @@ from clientbook.operators.skew import Order, first_per_key
 
 OUTCOMES = INSERTED, REPLACED, LATE = "inserted", "replaced", "late"
 
+# The most loads over which one task follows a client.
+LOADS_PER_ERA = 20_000
+
 
 def version_of(column: str = REPORT_DATE) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -57,18 +60,20 @@ def merge_latest(
 
 def replay(
     rows: DataFrame,
+    load_count: int,
     state: DataFrame | None = None,
     fields: Sequence[str] = SOURCE_FIELDS,
     ties: Sequence[str] = ("row_no",),
 ) -> DataFrame:
     """What merging the loads one by one would do, computed for all of them at once.
 
-    `rows` are cleaned and carry their `file_id` and their load's place `load_no`, from 1. The
-    result has one row per client and load with its `outcome`, the texts of `fields` as `cells`, and
-    the cells stored at that moment as `previous`.
+    `rows` are cleaned and carry their `file_id` and their load's place `load_no`, from 1 to
+    `load_count`. The result has one row per client and load with its `outcome`, the texts of
+    `fields` as `cells`, and the cells stored at that moment as `previous`.
 
     The stored version is always the greatest seen so far, so a running maximum tells which rows
-    are late. Repeats are removed first, which leaves a client at most one row per load to sort.
+    are late. Repeats are removed first, which leaves a client at most one row per load, and a very
+    long series of loads is cut into eras that are replayed side by side.
     """
     cells = field_texts(fields).alias("cells")
     compact = rows.select(CLIENT_ID, REPORT_DATE, JOB_ID, "row_no", "loaded_at", "file_id", "load_no", cells)
@@ -76,8 +81,13 @@ def replay(
     if state is not None:
         stored = state.where(F.col(CLIENT_ID).isNotNull()).select(CLIENT_ID, REPORT_DATE, cells)
         steps = steps.unionByName(stored, allowMissingColumns=True)
+    steps = steps.withColumn("_era", F.expr(f"coalesce(load_no div {LOADS_PER_ERA}, 0)"))
+    if load_count >= LOADS_PER_ERA:
+        steps = steps.unionByName(_stored_when_era_begins(steps), allowMissingColumns=True)
 
-    earlier = Window.partitionBy(CLIENT_ID).orderBy(F.asc_nulls_first("load_no")).rowsBetween(Window.unboundedPreceding, -1)
+    # Stored rows have no load number and come first.
+    in_order = Window.partitionBy(CLIENT_ID, "_era").orderBy(F.asc_nulls_first("load_no"))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     stored_version = F.col("_stored_version")
     outcome = F.when(stored_version.isNull(), INSERTED).when(version_of() >= stored_version, REPLACED).otherwise(LATE)
     accepted_cells = F.when(F.col("outcome") != LATE, F.col("cells"))
@@ -86,10 +96,20 @@ def replay(
         .withColumn("outcome", outcome)
         .withColumn("previous", F.last(accepted_cells, ignorenulls=True).over(earlier))
         .where(F.col("load_no").isNotNull())
-        .drop("_stored_version")
+        .drop("_stored_version", "_era")
     )
 
 
+def _stored_when_era_begins(steps: DataFrame) -> DataFrame:
+    """For each client and era, the row that wins all earlier eras: the best of their winners."""
+    winners = first_per_key(steps, [CLIENT_ID, "_era"], [version_of().desc(), F.desc("load_no")])
+    earlier = Window.partitionBy(CLIENT_ID).orderBy("_era").rowsBetween(Window.unboundedPreceding, -1)
+    merit = F.struct(version_of(), "_era")
+    best = [F.max_by(name, merit).over(earlier).alias(name) for name in (REPORT_DATE, "cells")]
+    carried = winners.select(CLIENT_ID, "_era", *best, F.count("*").over(earlier).alias("eras_before"))
+    return carried.where(F.col("eras_before") > 0).drop("eras_before")
+
+
 def count_outcomes(replayed: DataFrame) -> DataFrame:
     """Per load: its `clients`, and how many of them were `inserted`, `replaced` or `late`."""
     by_outcome = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]

@@ -35,8 +35,8 @@ _SIZE_COLUMNS = (
 PROPENSITY_INPUTS = (*_SIZE_COLUMNS, "fl_elegivel_venda_c6pay", "fl_propensao_bolcob")
 FORECAST_INPUTS = (
     *_SIZE_COLUMNS,
-    *("tpv_m0", "vl_cash_in_conta_global_mtd", "conta_ativa_90d", "fl_cash_in_puro", "fl_qualificado_comiss"),
-    *("faixa_cash_in", "faixa_saldo_medio", "faixa_domicilio", "apuracao_comiss", "ja_pago_comiss"),
+    "tpv_m0", "vl_cash_in_conta_global_mtd", "conta_ativa_90d", "fl_cash_in_puro", "fl_qualificado_comiss",
+    "faixa_cash_in", "faixa_saldo_medio", "faixa_domicilio", "apuracao_comiss", "ja_pago_comiss",
 )
 
 SECTOR_BUCKETS = 1024
@@ -46,7 +46,9 @@ MAX_ITERATIONS = 30
 
 def _magnitudes(columns: Sequence[str]) -> Column:
     """The logarithm of each cell's amount. Negative cells count as 0, and absurd ones are held at a trillion."""
-    return F.transform(cells_of(columns), lambda cell: F.log1p(F.least(F.greatest(amount_or_zero(cell), F.lit(0.0)), F.lit(1e12))))
+    return F.transform(
+        cells_of(columns), lambda cell: F.log1p(F.least(F.greatest(amount_or_zero(cell), F.lit(0.0)), F.lit(1e12)))
+    )
 
 
 def _split(is_held_out: Column) -> Column:
@@ -95,5 +97,7 @@ def qualification_forecast(closing: DataFrame, test_from: date) -> DataFrame:
         fold_text(F.col("ramo_atuacao")).alias("sector"),
     )
     last_month = F.coalesce(month_away("this_month", CLIENT_ID, -1), F.col("this_month"))
-    examples = months.withColumns({"label": month_away("qualified", CLIENT_ID, 1), "magnitudes": F.concat("this_month", last_month)})
+    examples = months.withColumns(
+        {"label": month_away("qualified", CLIENT_ID, 1), "magnitudes": F.concat("this_month", last_month)}
+    )
     return fit_and_score(examples.withColumn("split", _split(F.col(MONTH) >= F.lit(test_from))), [CLIENT_ID, MONTH])

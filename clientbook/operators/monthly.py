@@ -83,7 +83,12 @@ def status_transitions(closing: DataFrame) -> DataFrame:
     place = F.col("place")
     moves = (
         pairs.select(MONTH, "now", F.posexplode("before").alias("place", "from_value"))
-        .groupBy(names_of(TRACKED_STATUSES)[place].alias("field_name"), MONTH, "from_value", F.col("now")[place].alias("to_value"))
+        .groupBy(
+            names_of(TRACKED_STATUSES)[place].alias("field_name"),
+            MONTH,
+            "from_value",
+            F.col("now")[place].alias("to_value"),
+        )
         .agg(F.count("*").alias("clients"))
     )
     same_origin = Window.partitionBy("field_name", MONTH, "from_value")
@@ -112,4 +117,5 @@ def amount_quantiles(closing: DataFrame) -> DataFrame:
         F.count("*").alias("clients"),
         F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
     )
-    return spread.withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}).drop("quantiles")
+    named = {name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}
+    return spread.withColumns(named).drop("quantiles")

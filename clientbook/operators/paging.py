@@ -48,7 +48,8 @@ def answer_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
     wanted = pages.where("valid").withColumn("_block", F.explode(blocks))
     offered = numbered.withColumn("_block", F.expr(f"position div {MAX_PAGE_SIZE}"))
     paired = salted_join(wanted, offered, ["documento", "_block"], spread_by="request_id")
-    return paired.where(F.col("position").between(F.col("first"), F.col("last"))).drop("_block", "first", "last", "valid")
+    on_page = F.col("position").between(F.col("first"), F.col("last"))
+    return paired.where(on_page).drop("_block", "first", "last", "valid")
 
 
 def list_recent(

@@ -12,7 +12,15 @@ from clientbook.functions.numbers import amount_or_zero
 from clientbook.layout import CLIENT_ID, CONSULTANT_ID, PARTNER_ID, REPORT_DATE
 from clientbook.operators.columns import filter_in_place, first_match, map_columns, totals_by_level
 from clientbook.operators.commission import AT_TOP, MEASURED_CRITERIA, TIERS
-from clientbook.operators.products import BILLING, BILLING_IN_USE, CARD, CREDIT_IN_USE, TERMINAL, TERMINAL_IN_USE, VOLUME
+from clientbook.operators.products import (
+    BILLING,
+    BILLING_IN_USE,
+    CARD,
+    CREDIT_IN_USE,
+    TERMINAL,
+    TERMINAL_IN_USE,
+    VOLUME,
+)
 from clientbook.operators.rules import apply_rules
 from clientbook.operators.skew import top_per_key
 from clientbook.sources.folders import materialize
@@ -30,8 +38,8 @@ def next_tier_opportunities(clients: DataFrame) -> DataFrame:
     target = first_match(zip(is_nearest, (F.col(criterion.threshold) for criterion in MEASURED_CRITERIA)))
     gap = first_match(zip(is_nearest, (F.col(f"gap_{criterion.name}") for criterion in MEASURED_CRITERIA)))
     return apply_rules(clients, TIERS).select(
-        *(CLIENT_ID, "nome_cliente", CONSULTANT_ID, REPORT_DATE),
-        *("faixa_maximo", "faixa_alvo", "criterio_proximo", "maior_progresso_pct"),
+        CLIENT_ID, "nome_cliente", CONSULTANT_ID, REPORT_DATE,
+        "faixa_maximo", "faixa_alvo", "criterio_proximo", "maior_progresso_pct",
         target.otherwise(0.0).alias("target"),
         gap.otherwise(0.0).alias("gap"),
     )
@@ -43,7 +51,14 @@ def consultant_worklist(opportunities: DataFrame, size: int = WORKLIST_SIZE) ->
     totals = candidates.groupBy(CONSULTANT_ID).agg(F.count("*").alias("candidates"))
     best = top_per_key(candidates, [CONSULTANT_ID], [F.desc("maior_progresso_pct"), "gap", CLIENT_ID], size)
     return best.join(totals, CONSULTANT_ID).select(
-        CONSULTANT_ID, "position", "candidates", CLIENT_ID, "faixa_alvo", "criterio_proximo", "maior_progresso_pct", "gap"
+        CONSULTANT_ID,
+        "position",
+        "candidates",
+        CLIENT_ID,
+        "faixa_alvo",
+        "criterio_proximo",
+        "maior_progresso_pct",
+        "gap",
     )
 
 
@@ -59,7 +74,9 @@ def portfolio_totals(clients: DataFrame) -> DataFrame:
         "previsao_comiss": amount_or_zero(F.col("previsao_comiss")),
     }
     derived = apply_rules(clients, VOLUME, CARD, TERMINAL, BILLING, TIERS)
-    consultants = derived.groupBy(PARTNER_ID, CONSULTANT_ID).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
+    consultants = derived.groupBy(PARTNER_ID, CONSULTANT_ID).agg(
+        *(F.sum(value).alias(name) for name, value in measures.items())
+    )
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures]
     return totals_by_level(consultants, {"partner": PARTNER_ID, "consultant": CONSULTANT_ID}, sums)
 

@@ -13,7 +13,7 @@ from clientbook.functions.json_text import is_json_object, json_members, quote_b
 from clientbook.functions.text import clean_tax_id, fold_text
 from clientbook.layout import CLIENT_ID, REGISTRY_FIELDS, texts
 from clientbook.operators.columns import conform
-from clientbook.operators.skew import first_per_key, number_rows, top_per_key
+from clientbook.operators.skew import first_per_key, number_rows, salted_join, top_per_key
 from clientbook.sources.folders import materialize
 
 NOT_FOUND = "NAO_ENCONTRADO"
@@ -80,11 +80,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.select("reply_id", "cnpj", "fetched_at", found.alias("found"), *fields)
 
 
-def unapplied_replies(replies: DataFrame, cache: DataFrame) -> DataFrame:
-    """The replies that are newer than the last one that the cache has taken in."""
-    seen = conform(cache, STAMPED_CACHE_SCHEMA).select("cnpj", "last_reply")
+def unapplied_replies(replies: DataFrame, due: DataFrame, cache: DataFrame) -> DataFrame:
+    """The replies on due companies that are newer than the last one the cache has taken in."""
+    seen = due.select("cnpj").join(conform(cache, STAMPED_CACHE_SCHEMA).select("cnpj", "last_reply"), "cnpj", "left")
     is_newer = F.col("last_reply").isNull() | (F.struct("fetched_at", "reply_id") > F.col("last_reply"))
-    return replies.join(seen, "cnpj", "left").where(is_newer).drop("last_reply")
+    return salted_join(replies, seen, ["cnpj"], spread_by="reply_id").where(is_newer).drop("last_reply")
 
 
 def refresh_cache(cache: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -100,15 +100,12 @@ def refresh_cache(cache: DataFrame, parsed: DataFrame) -> DataFrame:
         F.max_by(F.struct(*REGISTRY_FIELDS), found_stamp).alias("new"),
     )
 
-    def is_newer(kind: str) -> Column:
-        return F.coalesce(F.col(f"new_{kind}") > F.col(f"last_{kind}"), F.col(f"new_{kind}").isNotNull())
-
-    updates = {
-        field: F.when(is_newer("found_reply"), F.col(f"new.{field}")).otherwise(F.col(field)) for field in REGISTRY_FIELDS
-    }
     last_reply, last_found = F.greatest("new_reply", "last_reply"), F.greatest("new_found_reply", "last_found_reply")
+    has_newer_record = ~last_found.eqNullSafe(F.col("last_found_reply"))
+    updates = {name: F.when(has_newer_record, F.col("new")[name]).otherwise(F.col(name)) for name in REGISTRY_FIELDS}
+    last_was_a_miss = ~last_reply.eqNullSafe(last_found)
     updates |= {
-        "situacao_cadastral": F.when(last_reply.eqNullSafe(last_found), updates["situacao_cadastral"]).otherwise(NOT_FOUND),
+        "situacao_cadastral": F.when(last_was_a_miss, NOT_FOUND).otherwise(updates["situacao_cadastral"]),
         "last_checked_at": F.coalesce(last_reply["fetched_at"], F.col("last_checked_at")),
         "last_reply": last_reply,
         "last_found_reply": last_found,
@@ -144,7 +141,9 @@ def compare_with_registry(clients: DataFrame, companies: DataFrame, keep: Sequen
     """One row per company and field (`campo`) whose two texts differ beyond case, accents and punctuation."""
     records = companies.select("cnpj", F.struct(*COMPARED_FIELDS.values()).alias("record"))
     pairs = [
-        F.struct(F.lit(bank).alias("campo"), F.col(bank).alias("valor_banco"), F.col(f"record.{field}").alias("valor_rf"))
+        F.struct(
+            F.lit(bank).alias("campo"), F.col(bank).alias("valor_banco"), F.col(f"record.{field}").alias("valor_rf")
+        )
         for bank, field in COMPARED_FIELDS.items()
     ]
     matched = clients.withColumnRenamed(CLIENT_ID, "cnpj").join(records, "cnpj")
@@ -163,7 +162,9 @@ def digest(found: DataFrame, key: str, examples: int = DIGEST_EXAMPLES) -> DataF
     """The first few divergences of each `key`, each with the number of all of them."""
     totals = found.groupBy(key).agg(F.count("*").alias("total_divergencias"))
     shown = top_per_key(found, [key], ["cnpj", "campo"], examples).withColumnRenamed("position", "example_no")
-    return shown.join(totals, key).select(key, "example_no", "total_divergencias", "cnpj", "campo", "valor_banco", "valor_rf")
+    return shown.join(totals, key).select(
+        key, "example_no", "total_divergencias", "cnpj", "campo", "valor_banco", "valor_rf"
+    )
 
 
 def last_replies(parsed: DataFrame) -> DataFrame:

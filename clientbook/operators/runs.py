@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientbook.layout import JOB_ID
 from clientbook.operators.columns import names_of
-from clientbook.operators.skew import number_rows
+from clientbook.operators.skew import lookup_join, number_rows, salted_join
 from clientbook.sources.folders import materialize
 
 # The steps of a load, in order.
@@ -26,9 +26,14 @@ _STEP_COLUMNS = {
 }
 
 
-def with_file_id(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def with_file_id(rows: DataFrame, runs: DataFrame, spread_by: str = "row_no") -> DataFrame:
     """Add the `file_id` of each row's run, null if the run is unknown."""
-    return rows.join(runs.select(F.col("id").alias(JOB_ID), "file_id"), JOB_ID, "left")
+    return lookup_join(rows, runs.select(F.col("id").alias(JOB_ID), "file_id"), [JOB_ID], spread_by, "left")
+
+
+def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The stamped rows that belong to the given jobs."""
+    return lookup_join(rows, jobs.select(JOB_ID), [JOB_ID], "row_no", "left_semi")
 
 
 def jobs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
@@ -74,18 +79,24 @@ def run_report(runs: DataFrame, steps: DataFrame) -> DataFrame:
     """One row per run and step, in the order the steps began. A run without steps has `step_no` 0."""
     numbered = number_rows(steps, ["job_id"], [F.asc_nulls_last("started_at"), "id"]).select(
         "job_id",
+        "id",
         F.col("position").cast("int").alias("step_no"),
         F.col("total").cast("int").alias("step_count"),
         *(F.col(name).alias(shown) for name, shown in _STEP_COLUMNS.items()),
     )
-    report = runs.withColumnRenamed("id", "job_id").join(numbered, "job_id", "left").fillna(0, ["step_no", "step_count"])
+    runs = runs.select(F.col("id").alias("job_id"), "status", *RUN_DETAILS)
+    stepless = runs.join(steps.select("job_id").distinct(), "job_id", "left_anti")
+    report = salted_join(numbered, runs, ["job_id"], spread_by="id").unionByName(stepless, allowMissingColumns=True)
+    report = report.fillna(0, ["step_no", "step_count"])
     return report.select("job_id", "step_no", "status", *RUN_DETAILS, "step_count", *_STEP_COLUMNS.values())
 
 
 def nest_steps(report: DataFrame) -> DataFrame:
     """A `run_report` as one record per run, with its `steps` as an ordered array."""
     step = F.when(F.col("step_no") > 0, F.struct("step_no", *_STEP_COLUMNS.values()))
-    return report.groupBy("job_id", "status", *RUN_DETAILS, "step_count").agg(F.sort_array(F.collect_list(step)).alias("steps"))
+    return report.groupBy("job_id", "status", *RUN_DETAILS, "step_count").agg(
+        F.sort_array(F.collect_list(step)).alias("steps")
+    )
 
 
 def step_durations(steps: DataFrame) -> DataFrame:

@@ -45,10 +45,23 @@ WEIGHTS = {
 # The limits in reais up to which a limit counts as low and as medium.
 LOW_LIMIT, MEDIUM_LIMIT = 1000, 5000
 
+_RULE_SETS = (CARD, TERMINAL, BILLING, ACCOUNT, TIERS, ACCOUNT_AGE)
+_AMOUNTS = (
+    "limite_cartao",
+    "limite_conta",
+    "ja_pago_comiss",
+    "previsao_comiss",
+    "fl_propensao_c6pay",
+    "fl_propensao_bolcob",
+    *(criterion.value for criterion in MEASURED_CRITERIA),
+)
+SCORE_INPUTS = (CONSULTANT_ID, *_AMOUNTS, *(name for rules in _RULE_SETS for name in rules.inputs))
+
 
 def _limit_level(limit: str, without: str) -> Column:
     amount = F.col(limit)
-    return F.when(amount <= 0, without).when(amount <= LOW_LIMIT, "Baixo").when(amount <= MEDIUM_LIMIT, "Medio").otherwise("Alto")
+    level = F.when(amount <= LOW_LIMIT, "Baixo").when(amount <= MEDIUM_LIMIT, "Medio").otherwise("Alto")
+    return F.when(amount > 0, level).otherwise(without)
 
 
 def _within_0_and_1(value: Column) -> Column:
@@ -70,7 +83,9 @@ def _measures() -> dict[str, Column]:
             F.col("chaves_pix_forte").rlike("(?i)CNPJ"),
             F.col("insight_conta_global") == GLOBAL_ACCOUNT,
         ),
-        "metrica_progresso": _within_0_and_1((F.col("faixa_maximo") + _within_0_and_1(F.col("maior_progresso_pct"))) / TOP_TIER),
+        "metrica_progresso": _within_0_and_1(
+            (F.col("faixa_maximo") + _within_0_and_1(F.col("maior_progresso_pct"))) / TOP_TIER
+        ),
         "metrica_urgencia": F.greatest(
             F.when(no_forecast & (F.col("ja_pago_comiss") > 0) & (F.col("faixa_maximo") < TOP_TIER), 1.0),
             F.when(F.col("status_maq") == TERMINAL_IDLE, 0.75),
@@ -90,9 +105,7 @@ def _measures() -> dict[str, Column]:
 
 def profile_scores(clients: DataFrame, weights: Mapping[str, float] = WEIGHTS) -> DataFrame:
     """Each cleaned client's limit levels, five measures, their weighted mean `score_perfil` and its `rank` from 1."""
-    amounts = ["limite_cartao", "limite_conta", "ja_pago_comiss", "previsao_comiss", "fl_propensao_c6pay", "fl_propensao_bolcob"]
-    amounts += [criterion.value for criterion in MEASURED_CRITERIA]
-    derived = map_columns(apply_rules(clients, CARD, TERMINAL, BILLING, ACCOUNT, TIERS, ACCOUNT_AGE), amounts, amount_or_zero)
+    derived = map_columns(apply_rules(clients, *_RULE_SETS), _AMOUNTS, amount_or_zero)
     measured = derived.select(
         CLIENT_ID,
         CONSULTANT_ID,
@@ -102,4 +115,5 @@ def profile_scores(clients: DataFrame, weights: Mapping[str, float] = WEIGHTS) -
     )
     score = sum(F.col(name) * weight for name, weight in weights.items()) / sum(weights.values())
     scored = materialize(measured.withColumn("score_perfil", score))
-    return number_rows(scored, [], [F.desc("score_perfil"), CLIENT_ID]).withColumnRenamed("position", "rank").drop("total")
+    ranked = number_rows(scored, [], [F.desc("score_perfil"), CLIENT_ID])
+    return ranked.withColumnRenamed("position", "rank").drop("total")

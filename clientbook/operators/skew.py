@@ -110,7 +110,7 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, carry:
 
 
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """An inner or left join in which `many` may repeat a key without limit and `few` may not.
+    """An inner, left or semi join in which `many` may repeat a key without limit and `few` may not.
 
     The rows of `many` take lanes by `spread_by`, and a row of `few` is copied only into the lanes
     that its key uses. `many` is read twice.
@@ -125,6 +125,8 @@ def is_small(narrow: DataFrame) -> bool:
     return narrow.count() <= MAX_BROADCAST_ROWS
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a frame for broadcast if it is small. A larger one is shuffled, with adaptive skew handling."""
-    return F.broadcast(narrow) if is_small(narrow) else narrow
+def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    """Broadcast the narrow frame `few` if it proves small, and fall back to a `salted_join` if not."""
+    if is_small(few):
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, spread_by, how)

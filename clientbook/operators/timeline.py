@@ -7,15 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.layout import (
-    CLIENT_ID,
-    CONSULTANT_ID,
-    JOB_ID,
-    PARTNER_ID,
-    REPORT_DATE,
-    SOURCE_COLUMNS,
-    SOURCE_FIELDS,
-)
+from clientbook.functions.text import clean_cell
+from clientbook.layout import CLIENT_ID, CONSULTANT_ID, JOB_ID, PARTNER_ID, REPORT_DATE, SOURCE_COLUMNS
 from clientbook.operators.cleansing import clean_report, client_rows, dated_client_rows
 from clientbook.operators.columns import cells_of, names_of
 from clientbook.operators.history import changed_fields
@@ -27,7 +20,10 @@ from clientbook.sources.folders import materialize
 TIMELINE_PAGE_SIZE = 50
 VERSIONED_FIELDS = (PARTNER_ID, CONSULTANT_ID, "status_cc")
 
-_SNAPSHOT_COLUMNS = ("documento", "position", "total_snapshots", REPORT_DATE, "carregado_em", JOB_ID, "row_no")
+_SNAPSHOT_COLUMNS = (
+    "documento", "position", "total_snapshots",
+    REPORT_DATE, "carregado_em", JOB_ID, "row_no", "previous", "cells",
+)
 
 
 def ordered_snapshots(rows: DataFrame, requests: DataFrame | None = None) -> DataFrame:
@@ -36,23 +32,28 @@ def ordered_snapshots(rows: DataFrame, requests: DataFrame | None = None) -> Dat
     Late and repeated rows count. With `requests`, each request gets its page of the snapshots;
     neighbours are paired before paging, so the first snapshot of a later page still has its own.
     """
-    snapshots = client_rows(rows).withColumn("documento", F.col(CLIENT_ID))
-    if requests is not None:
-        pages = read_requests(requests, TIMELINE_PAGE_SIZE)
-        snapshots = only_asked(snapshots, pages)
-    snapshots = clean_report(snapshots, SOURCE_FIELDS).select(
-        "documento",
+    snapshots = clean_report(client_rows(rows), (PARTNER_ID, CONSULTANT_ID)).select(
+        F.col(CLIENT_ID).alias("documento"),
         REPORT_DATE,
         F.col("loaded_at").alias("carregado_em"),
         JOB_ID,
         "row_no",
         cells_of(SOURCE_COLUMNS).alias("cells"),
     )
-    order = [F.asc_nulls_last(REPORT_DATE), "carregado_em", JOB_ID, "row_no"]
-    numbered = number_rows(snapshots, ["documento"], order, carry="cells").withColumnRenamed("total", "total_snapshots")
+
+    def numbered(chosen: DataFrame) -> DataFrame:
+        order = [F.asc_nulls_last(REPORT_DATE), "carregado_em", JOB_ID, "row_no"]
+        return number_rows(chosen, ["documento"], order, carry="cells").withColumnRenamed("total", "total_snapshots")
+
+    def cleaned(chosen: DataFrame, *arrays: str) -> DataFrame:
+        return chosen.withColumns({name: F.transform(name, clean_cell) for name in arrays})
+
     if requests is None:
-        return numbered.select(*_SNAPSHOT_COLUMNS, "previous", "cells")
-    return answer_pages(pages, numbered).select("request_id", *_SNAPSHOT_COLUMNS, "previous", "cells")
+        return numbered(cleaned(snapshots, "cells")).select(*_SNAPSHOT_COLUMNS)
+    # Pages cover a small part of a large client's rows, so cleaning waits until they are chosen.
+    pages = read_requests(requests, TIMELINE_PAGE_SIZE)
+    shown = answer_pages(pages, numbered(only_asked(snapshots, pages)))
+    return cleaned(shown, "previous", "cells").select("request_id", *_SNAPSHOT_COLUMNS)
 
 
 def list_changes(snapshots: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def list_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def nest_changes(snapshots: DataFrame) -> DataFrame:
-    """One row per ordered snapshot: its changes as the map `campos_alterados`, null if none, and its cells as `dados`."""
+    """One row per ordered snapshot: its changes as the map `campos_alterados`, or null, and its cells as `dados`."""
     names, previous, cells = names_of(SOURCE_COLUMNS), F.col("previous"), F.col("cells")
     pairs = F.zip_with(previous, cells, lambda old, new: F.struct(old.alias("de"), new.alias("para")))
     changes = F.map_filter(F.map_from_arrays(names, pairs), lambda _, pair: ~pair["de"].eqNullSafe(pair["para"]))

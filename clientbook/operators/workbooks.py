@@ -44,7 +44,9 @@ def _with_sheet(outlines: DataFrame, names: Column, wanted: Column) -> DataFrame
     from_end = F.nullif(F.array_position(F.reverse(names), wanted), F.lit(0)).cast("int")
     chosen = outlines.withColumn("sheet", F.try_element_at("sheets", -from_end))
     outcome = F.when(F.col("sheets").isNull(), "UNREADABLE").when(F.col("sheet").isNull(), "NO_SHEET").otherwise(OK)
-    return chosen.select("upload_id", "error", outcome.alias("outcome"), F.array_size("sheets").alias("sheet_count"), "sheet.*")
+    return chosen.select(
+        "upload_id", "error", outcome.alias("outcome"), F.array_size("sheets").alias("sheet_count"), "sheet.*"
+    )
 
 
 def find_client_sheet(outlines: DataFrame, candidates: Sequence[str] = CLIENT_SHEET_NAMES) -> DataFrame:

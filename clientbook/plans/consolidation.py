@@ -11,8 +11,7 @@ from clientbook.jobs.state import adopt_state, dedupe_state, upgrade_state, upse
 from clientbook.jobs.tables import HISTORY, RUNS, SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS, STAMP_COLUMNS
 from clientbook.operators import merge
-from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs
-from clientbook.operators.skew import broadcast_if_small
+from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs, rows_of_jobs
 from clientbook.plans.shapes import ROW_HEAD, client_report, with_source_cells
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
@@ -31,7 +30,9 @@ def _consolidated(spark: SparkSession, data_dir: str, store: Store | None, runs:
     return store
 
 
-def consolidate_reports(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
+def consolidate_reports(
+    spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
+) -> DataFrame:
     """Run the load job over all reports, and return the current, enriched row of every client."""
     return client_report(_consolidated(spark, data_dir, store).read(STATE), packed)
 
@@ -63,7 +64,7 @@ def resume_interrupted_loads(spark: SparkSession, data_dir: str, store: Store |
     """Bring the state up to the loads that the run ledger shows as merged, then finish the interrupted ones."""
     store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
     runs, steps = read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "load_steps")
-    merged = reports.join(broadcast_if_small(materialize(merged_jobs(steps))), JOB_ID, "left_semi")
+    merged = rows_of_jobs(reports, materialize(merged_jobs(steps)))
     # These loads were accepted when they ran, so they aren't judged again.
     load.load_reports(store, merged, runs, max_bad_pct=100)
     resumed = load.resume_loads(store, reports, runs, steps)
@@ -72,7 +73,9 @@ def resume_interrupted_loads(spark: SparkSession, data_dir: str, store: Store |
 
 def latest_per_client(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """The newest report row of every client, cleaned."""
-    return with_source_cells(merge.latest_per_client(read_reports(spark, data_dir)), packed, before=STAMP_COLUMNS + ROW_HEAD)
+    return with_source_cells(
+        merge.latest_per_client(read_reports(spark, data_dir)), packed, before=STAMP_COLUMNS + ROW_HEAD
+    )
 
 
 def merge_latest(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
@@ -82,13 +85,17 @@ def merge_latest(spark: SparkSession, data_dir: str, store: Store | None = None,
     return with_source_cells(upsert_clients(store, merge.latest_per_client(read_reports(spark, data_dir))), packed)
 
 
-def dedupe_legacy_state(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
+def dedupe_legacy_state(
+    spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
+) -> DataFrame:
     """Collapse stored rows that spell one tax id differently into the newest of them."""
     collapsed = dedupe_state(store or Store.scratch(spark), read_clients(spark, data_dir))
     return with_source_cells(collapsed, packed, after=("stored_id", "merged_rows"))
 
 
-def upgrade_state_layout(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
+def upgrade_state_layout(
+    spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
+) -> DataFrame:
     """Migrate the stored clients, whatever layout they have, to the current 108 columns."""
     clients = spark.read.parquet(table_path(data_dir, "client_state"))
     return client_report(upgrade_state(store or Store.scratch(spark), clients), packed)

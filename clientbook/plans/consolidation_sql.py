@@ -134,7 +134,8 @@ RESUME_INTERRUPTED_LOADS = statement(
 LATEST_PER_CLIENT = statement(f"SELECT etl_job_id, row_no, loaded_at, {_ROW} FROM latest", LATEST)
 
 MERGE_LATEST = statement(
-    f"""SELECT {_ROW} FROM winners UNION ALL SELECT {_ROW} FROM clients ANTI JOIN winners USING (cd_cpf_cnpj_cliente)""",
+    f"""SELECT {_ROW} FROM winners
+    UNION ALL SELECT {_ROW} FROM clients ANTI JOIN winners USING (cd_cpf_cnpj_cliente)""",
     LATEST,
     CLIENTS,
     (
@@ -159,10 +160,9 @@ _CARRIED_OVER = {
     "thereshold_saldo_medio": amount("threshold_saldo_medio"),
 }
 
-UPGRADE_STATE_LAYOUT = f"""
-    SELECT {_ROW},
-        {", ".join(f"CAST({_CARRIED_OVER.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in DERIVED_SCHEMA.items())}
-    FROM client_state WHERE cd_cpf_cnpj_cliente IS NOT NULL"""
+_UPGRADED = [f"CAST({_CARRIED_OVER.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in DERIVED_SCHEMA.items()]
+
+UPGRADE_STATE_LAYOUT = f"SELECT {_ROW}, {', '.join(_UPGRADED)} FROM client_state WHERE cd_cpf_cnpj_cliente IS NOT NULL"
 
 STAGE_SNAPSHOTS = statement(
     f"""

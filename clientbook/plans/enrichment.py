@@ -85,7 +85,9 @@ def account_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission tier, the next tier and its five thresholds."""
-    return _derive(spark, data_dir, TIERS, "faixa_maximo", "faixa_alvo", *(criterion.threshold for criterion in CRITERIA))
+    return _derive(
+        spark, data_dir, TIERS, "faixa_maximo", "faixa_alvo", *(criterion.threshold for criterion in CRITERIA)
+    )
 
 
 def tier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,9 +23,13 @@ def indicator_snapshots(spark: SparkSession, data_dir: str, store: Store | None
 
 def indicator_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Each indicator's sum for every day, week and month, or only for those that hold `as_of`."""
-    return indicators.indicator_summary(indicators.indicator_snapshots(*_inputs(spark, data_dir)), as_of and as_of.date())
+    return indicators.indicator_summary(
+        indicators.indicator_snapshots(*_inputs(spark, data_dir)), as_of and as_of.date()
+    )
 
 
 def indicator_details(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """The values behind each of those sums, newest first, in pages."""
-    return indicators.indicator_details(indicators.indicator_snapshots(*_inputs(spark, data_dir)), as_of and as_of.date())
+    return indicators.indicator_details(
+        indicators.indicator_snapshots(*_inputs(spark, data_dir)), as_of and as_of.date()
+    )

@@ -26,7 +26,9 @@ def lookup_clients(spark: SparkSession, data_dir: str, packed: bool = True) -> D
 def lookup_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored client for each request, or the registry's record if the company is no client."""
     requests = _requests(spark, data_dir, "current", "registry")
-    return lookup.lookup_with_registry(read_clients(spark, data_dir), read_table(spark, data_dir, "registry_cache"), requests)
+    return lookup.lookup_with_registry(
+        read_clients(spark, data_dir), read_table(spark, data_dir, "registry_cache"), requests
+    )
 
 
 def client_timeline(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:

@@ -32,7 +32,9 @@ def step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_files(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIST_SIZE, offset: int = 0) -> DataFrame:
     """A page of the newest catalogued files, with the size of the catalog."""
     page = list_recent(read_table(spark, data_dir, "file_catalog"), "downloaded_at", limit=limit, offset=offset)
-    return page.select("position", "total", "id", "file_date", "filename", "hash_sha256", "downloaded_at", "is_valid", "is_processed")
+    return page.select(
+        "position", "total", "id", "file_date", "filename", "hash_sha256", "downloaded_at", "is_valid", "is_processed"
+    )
 
 
 def recent_runs(spark: SparkSession, data_dir: str, limit: int = DEFAULT_LIST_SIZE, offset: int = 0) -> DataFrame:

@@ -95,7 +95,8 @@ STALE_FILE_ALERTS = statement(
             SELECT *, (
                 SELECT CAST(sum(occurrences) AS BIGINT) FROM arrivals e
                 WHERE e.file_date <= d.file_date AND NOT EXISTS (
-                    FROM arrivals fresh WHERE fresh.age_days <= 1 AND fresh.file_date BETWEEN e.file_date AND d.file_date)
+                    FROM arrivals fresh
+                    WHERE fresh.age_days <= 1 AND fresh.file_date BETWEEN e.file_date AND d.file_date)
             ) AS stale_in_a_row
             FROM arrivals d)""",
     ),

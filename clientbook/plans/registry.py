@@ -28,7 +28,9 @@ def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stale_registry_keys(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The reported companies that are due for a registry check, in batches of 300."""
-    return registry.in_batches(registry.due_companies(read_reports(spark, data_dir, [CLIENT_ID]), _cache(spark, data_dir), as_of))
+    return registry.in_batches(
+        registry.due_companies(read_reports(spark, data_dir, [CLIENT_ID]), _cache(spark, data_dir), as_of)
+    )
 
 
 def parse_registry_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +45,9 @@ def refresh_registry(spark: SparkSession, data_dir: str, store: Store | None = N
     return jobs.refresh_registry(store, _replies(spark, data_dir))
 
 
-def verify_registry(spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF) -> DataFrame:
+def verify_registry(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Run the registry check on all due companies, and return each one's outcome and registry columns."""
     store = store or Store.scratch(spark)
     store.initialize(REGISTRY_CACHE, _cache(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clientbook.layout import CONSULTANT_ID, PARTNER_ID, SOURCE_COLUMNS
+from clientbook.layout import CONSULTANT_ID, PARTNER_ID
 from clientbook.operators import groups, models, monthly, portfolio, scoring
 from clientbook.operators.commission import TIERS
 from clientbook.operators.merge import latest_per_client
@@ -55,7 +55,7 @@ def terminal_qualification(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def profile_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clients ranked for sales attention, with their limit levels and the five measures behind the score."""
-    return scoring.profile_scores(_clients(spark, data_dir, *SOURCE_COLUMNS))
+    return scoring.profile_scores(_clients(spark, data_dir, *scoring.SCORE_INPUTS))
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,9 @@ def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def terminal_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's predicted chance of wanting a payment terminal, learnt from the bank's flag."""
-    return models.terminal_propensity(_clients(spark, data_dir, "fl_propensao_c6pay", "ramo_atuacao", *models.PROPENSITY_INPUTS))
+    return models.terminal_propensity(
+        _clients(spark, data_dir, "fl_propensao_c6pay", "ramo_atuacao", *models.PROPENSITY_INPUTS)
+    )
 
 
 def client_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,4 +97,6 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def qualification_forecast(spark: SparkSession, data_dir: str, test_from: date = FORECAST_TEST_FROM) -> DataFrame:
     """For each client and month, the predicted chance of qualifying for commission in the next month."""
-    return models.qualification_forecast(_closing_rows(spark, data_dir, "ramo_atuacao", *models.FORECAST_INPUTS), test_from)
+    return models.qualification_forecast(
+        _closing_rows(spark, data_dir, "ramo_atuacao", *models.FORECAST_INPUTS), test_from
+    )

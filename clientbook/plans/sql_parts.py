@@ -17,7 +17,8 @@ _TIME = "([ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?)?"
 
 def statement(body: str, *views: tuple[str, ...]) -> str:
     """A query with the common table expressions it needs, each named once."""
-    return f"WITH RECURSIVE {', '.join(dict.fromkeys(part for view in views for part in view))} {body}" if views else body
+    distinct = dict.fromkeys(part for view in views for part in view)
+    return f"WITH RECURSIVE {', '.join(distinct)} {body}"
 
 
 def each(template: str, columns: Iterable[str]) -> str:

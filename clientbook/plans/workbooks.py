@@ -59,7 +59,9 @@ def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_missing(check_headers(find_client_sheet(read_outlines(read_uploads(spark, data_dir)))))
 
 
-def extract_client_rows(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
+def extract_client_rows(
+    spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
+) -> DataFrame:
     """Write the raw rows of every client sheet with unambiguous headers as one table, and return it."""
     uploads = read_uploads(spark, data_dir)
     checked = materialize(check_headers(find_client_sheet(read_outlines(uploads))))

@@ -41,7 +41,9 @@ def summarize_export(exported: DataFrame) -> DataFrame:
     counts = cells.groupBy("place").agg(
         F.count("*").alias("row_count"), F.count("cell").alias("filled"), F.sum(F.length("cell")).alias("total_chars")
     )
-    columns = exported.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(headers)).alias("place", "header"))
+    columns = exported.sparkSession.range(1, numPartitions=1).select(
+        F.posexplode(F.lit(headers)).alias("place", "header")
+    )
     numeric = [display_header(name) for name, kind in DERIVED_SCHEMA.items() if kind != "string"]
     return (
         columns.join(counts, "place", "left")
@@ -58,7 +60,9 @@ def summarize_export(exported: DataFrame) -> DataFrame:
 
 def _csv_line(cells: Column) -> Column:
     quote = F.lit('"')
-    return F.array_join(F.transform(cells, lambda cell: F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)), ",", "")
+    return F.array_join(
+        F.transform(cells, lambda cell: F.concat(quote, F.replace(cell, quote, F.lit('""')), quote)), ",", ""
+    )
 
 
 def write_report_per_upload(rows: DataFrame, unknown_headers: DataFrame, path: str) -> None:
@@ -68,7 +72,9 @@ def write_report_per_upload(rows: DataFrame, unknown_headers: DataFrame, path: s
     task writes one file, whose length is bounded by the row limit of a worksheet.
     """
     known_headers = F.lit([display_header(name) for name in REPORT_COLUMNS])
-    heads = unknown_headers.select("upload_id", F.lit(-1).alias("row_no"), F.concat(known_headers, "headers").alias("cells"))
+    heads = unknown_headers.select(
+        "upload_id", F.lit(-1).alias("row_no"), F.concat(known_headers, "headers").alias("cells")
+    )
     bodies = rows.select("upload_id", "row_no", F.concat(field_texts(REPORT_COLUMNS), "unknown_cells").alias("cells"))
     lines = heads.unionByName(bodies).select("upload_id", "row_no", _csv_line(F.col("cells")).alias("line"))
     in_order = lines.repartition("upload_id").sortWithinPartitions("upload_id", "row_no")

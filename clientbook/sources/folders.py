@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -51,14 +56,25 @@ class Location:
             raise FileExistsError(self.path)
 
     def new_temporary_folder(self, label: str) -> str:
-        """Make a folder with a fresh name in this one. The new folder goes away when Spark exits."""
+        """Make a folder with a fresh name in this one. It lasts until its `scratch_scope` ends or Spark exits."""
         name = f"/{label}-{uuid.uuid4().hex}"
         folder = self._path.suffix(name)
         self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
+        if scope := _scope.get():
+            scope.callback(self._fs.delete, folder, True)
+        else:
+            self._fs.deleteOnExit(folder)
         return self.path.rstrip("/") + name
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this block makes when it ends, so that a long-running stream leaves none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a single-machine session may go without one."""
     context = spark.sparkContext
@@ -72,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in shared storage that lasts as long as this Spark application."""
+    """A new, empty and temporary folder in shared storage."""
     return Location(spark, shared_folder(spark)).new_temporary_folder(label)
 
 

@@ -40,7 +40,7 @@ EMPTY_TEXTS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN",
 DATE_FORMAT_IDS = frozenset(map(str, chain(range(14, 23), range(45, 48))))
 
 # The sheet XML that one task decodes.
-PART_BYTES = 32 * 1024 * 1024
+PART_BYTES = 16 * 1024 * 1024
 
 HEADER_ROW = -1
 _MAX_ROWS = 1 << 20
@@ -96,7 +96,9 @@ class _Workbook:
 
     def _joined_text(self, item: ElementTree.Element) -> str:
         text = self.namespace + "t"
-        return "".join([item.findtext(text, ""), *(run.findtext(text, "") for run in item.findall(self.namespace + "r"))])
+        return "".join(
+            [item.findtext(text, ""), *(run.findtext(text, "") for run in item.findall(self.namespace + "r"))]
+        )
 
     def _stored_text(self, kind: str | None, style: str | None, value: str) -> str:
         """The text of a stored value. Error cells and values that contradict their type are empty."""
@@ -204,7 +206,9 @@ def _outline(upload: dict, part_bytes: int) -> Iterator[tuple]:
         sheets = []
         for index, (name, path) in enumerate(book.sheets):
             row_no, cells = next(book.rows(path), (None, {}))
-            sheets.append((index, name, sorted(cells.items()) if row_no == HEADER_ROW else [], book.parts(path, part_bytes)))
+            sheets.append(
+                (index, name, sorted(cells.items()) if row_no == HEADER_ROW else [], book.parts(path, part_bytes))
+            )
     except MemoryError:
         raise
     except Exception as error:
@@ -229,7 +233,7 @@ def _rows_of_part(task: dict) -> Iterator[tuple]:
 
 
 def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
-    """Run `decode` on each file and stream the tuples that it yields back, as an `upload_id` and the columns of `ddl`."""
+    """Stream back the tuples that `decode` yields for each file: an `upload_id` and the columns of `ddl`."""
     schema = StructType([files.schema["upload_id"], *StructType.fromDDL(ddl)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -244,7 +248,9 @@ def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
 
 def read_outlines(uploads: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per upload: its `sheets` in workbook order, or the `error` that makes it unreadable."""
-    return _flat_map(uploads.select("upload_id", "content"), lambda upload: _outline(upload, part_bytes), OUTLINE_SCHEMA)
+    return _flat_map(
+        uploads.select("upload_id", "content"), lambda upload: _outline(upload, part_bytes), OUTLINE_SCHEMA
+    )
 
 
 def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:

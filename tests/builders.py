@@ -102,7 +102,9 @@ def workbook(sheets: Mapping[str, Sequence[Sequence[object]] | str], properties:
     """An XLSX file from rows of values, or from ready sheet XML. The archive numbers the sheets backwards."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
@@ -114,9 +116,10 @@ def workbook(sheets: Mapping[str, Sequence[Sequence[object]] | str], properties:
     }
     listed = "".join(f'<sheet name={quoteattr(name)} r:id="r{index}"/>' for index, name in enumerate(sheets))
     shared = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
+    book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>{listed}</sheets></workbook>'
     members |= {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{properties}<sheets>{listed}</sheets></workbook>',
+        "xl/workbook.xml": book,
         "xl/_rels/workbook.xml.rels": links(
             *(("worksheet", path) for path in paths), ("styles", "/xl/styles.xml"), ("sharedStrings", "strings.xml")
         ),

@@ -25,7 +25,9 @@ FLAGS = ["0", "1", "1", "1.0", "1,00", "2", "sim"]
 TIERS = ["0", "0", "0", "1", "1.0", "2,5", "3", "4", "-1", "-2.5", "?"]
 DATES = ["2026-01-01", "2025-02-01 00:00:01", "2025-01-31T00:00", "5/1/26", "31/12/2025 23:59", "15.1.2026", "46023.5"]
 DATES += ["4-11-2018", "31/02/2026", "2026-1-5", "1/2-2026", "123456", "sem data", "01/01/2026 24:00"]
-REPORT_DATES = ["2025-12-31", "2026-01-15 00:00:00", "15/01/2026", "31/01/26", "2026-02-01", "46054", "2026-03-02T10:30"]
+REPORT_DATES = [
+    "2025-12-31", "2026-01-15 00:00:00", "15/01/2026", "31/01/26", "2026-02-01", "46054", "2026-03-02T10:30"
+]
 TEXTS = ["São Paulo", "SAO  PAULO", "São Paulo.", "Nº 2", "S/A", 'a|b\\c "d",\ne', "\\N", " 7.00\n", "✔", "-"]
 
 _CHOICES = {
@@ -120,11 +122,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     stored_ids = [*COMPANIES[:12], "01.345.678/0001-90", "20.345.678/0001-90", "20345678/000190", "20345678000190 "]
     state = [
-        brute_force.clean_row(_raw_row(rng)) | {CLIENT_ID: tax_id} | {name: rng.choice(TIERS) for name in OLD_LAYOUT_COLUMNS}
+        brute_force.clean_row(_raw_row(rng)) | {CLIENT_ID: tax_id} | {
+            name: rng.choice(TIERS) for name in OLD_LAYOUT_COLUMNS
+        }
         for tax_id in [*stored_ids, "sem id", None]
     ]
     uploads = _uploads(rng)
-    catalog = _rows(rng, "id", FILES[1:], "file_date", file_date=[date(2026, 2, n) for n in (1, 2, 9)], downloaded_at=TIMES)
+    catalog = _rows(
+        rng, "id", FILES[1:], "file_date", file_date=[date(2026, 2, n) for n in (1, 2, 9)], downloaded_at=TIMES
+    )
     catalog = [row | {"hash_sha256": f"hash-{row['id']}", "filename": f"{row['id']}.xlsx"} for row in catalog]
     catalog[0] |= {"file_date": date(2026, 1, 5), "hash_sha256": hashlib.sha256(uploads[-1]["content"]).hexdigest()}
     replies = _rows(

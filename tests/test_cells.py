@@ -14,16 +14,29 @@ from pyspark.sql import functions as F
 from clientbook.functions.dates import clean_report_date, date_in_filename, parse_date
 from clientbook.functions.display import display_header, field_texts, format_count, format_day, format_money
 from clientbook.functions.numbers import parse_amount, truncate_to_int
-from clientbook.functions.text import are_blank, clean_cell, clean_tax_id, fold_text, is_blank, pack_cells, standard_name, to_ascii
+from clientbook.functions.text import (
+    are_blank,
+    clean_cell,
+    clean_tax_id,
+    fold_text,
+    is_blank,
+    pack_cells,
+    standard_name,
+    to_ascii,
+)
 from clientbook.layout import REPORT_COLUMNS
 from clientbook.operators.columns import with_standard_names
 from tests import brute_force
 
-few_batches = settings(max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+few_batches = settings(
+    max_examples=12, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 
 PIECES = [*"0019,.-/: T|\\%_eRNn", ".0", "00", "2026", "nan", "<NA>", "\t", "\n", " ", " ", "ã", "̃", "٣", "ﬁ"]
 junk = st.lists(st.sampled_from(PIECES), max_size=7).map("".join)
-near_dates = st.from_regex(r" ?[0-3]?[0-9](20)?[/.-][01]?[0-9][/.-](20)?[0-3][0-9]([ T][0-2][0-4](:[056]0){1,2})?", fullmatch=True)
+near_dates = st.from_regex(
+    r" ?[0-3]?[0-9](20)?[/.-][01]?[0-9][/.-](20)?[0-3][0-9]([ T][0-2][0-4](:[056]0){1,2})?", fullmatch=True
+)
 cells = st.lists(st.none() | junk | near_dates | st.text(max_size=6), min_size=150, max_size=150)
 
 
@@ -48,7 +61,9 @@ def test_tax_id_examples(spark):
 
 def test_amount_examples(spark):
     examples = {"R$ 1.234,56": 1234.56, "12,5": 12.5, "1.500": 1.5, "1,234.56": 1.23456, "R$ -,5": -0.5}
-    assert_examples(spark, parse_amount, examples | dict.fromkeys(["1.234.567", "150,00-", "-", "NaN", "Infinity", None]))
+    assert_examples(
+        spark, parse_amount, examples | dict.fromkeys(["1.234.567", "150,00-", "-", "NaN", "Infinity", None])
+    )
 
 
 def test_date_examples(spark):
@@ -83,7 +98,9 @@ def test_display_examples(spark):
 
 
 def test_folding_examples(spark):
-    assert_examples(spark, fold_text, {"São  Paulo": "SAO PAULO", "Ltda.": "LTDA", "S/A": "S A", "Nº 2": "NO 2", None: ""})
+    assert_examples(
+        spark, fold_text, {"São  Paulo": "SAO PAULO", "Ltda.": "LTDA", "S/A": "S A", "Nº 2": "NO 2", None: ""}
+    )
 
 
 def test_header_examples(spark):
@@ -106,7 +123,9 @@ def test_every_character_is_reduced_to_ascii_as_nfkd_does(spark):
 def test_huge_cells_are_read_whole_and_fail_nothing(spark):
     spaced = "a" + " " * 200_000 + "b"
     assert evaluate(spark, clean_cell, [f" {spaced} "]) == [spaced]
-    tiers = evaluate(spark, lambda cell: truncate_to_int(parse_amount(cell)) + 1, ["9" * 400, "-" + "9" * 30, "-2,9", "x"])
+    tiers = evaluate(
+        spark, lambda cell: truncate_to_int(parse_amount(cell)) + 1, ["9" * 400, "-" + "9" * 30, "-2,9", "x"]
+    )
     assert tiers == [2**31 - 1, 3 - 2**31, -1, None]
 
 
@@ -136,7 +155,9 @@ def test_cell_rules_agree_with_plain_python(spark, values):
 
 
 @few_batches
-@given(st.lists(st.floats(-1e5, 1e5) | st.integers(-(10**7), 10**7).map(lambda n: n / 1000), min_size=200, max_size=200))
+@given(
+    st.lists(st.floats(-1e5, 1e5) | st.integers(-(10**7), 10**7).map(lambda n: n / 1000), min_size=200, max_size=200)
+)
 def test_numbers_are_rounded_on_their_exact_binary_value(spark, values):
     numbers = spark.createDataFrame(pa.table({"total_tpv": values, "pct_cash_in": values}))
     written = numbers.select(field_texts(["total_tpv", "pct_cash_in"]), format_money(F.col("total_tpv"))).collect()

@@ -54,7 +54,9 @@ def loaded(store, loaded_once) -> Store:
 
 def test_late_rows_change_nothing_and_never_supply_an_old_value(loaded):
     assert events_in(loaded) == THEIR_EVENTS
-    assert rows_of(loaded.read(STATE), REPORT_DATE, "uf", "status_maq") == [("2026-02-21 00:00:00", None, "NAO ELEGIVEL")]
+    assert rows_of(
+        loaded.read(STATE), REPORT_DATE, "uf", "status_maq"
+    ) == [("2026-02-21 00:00:00", None, "NAO ELEGIVEL")]
     outcomes = [row[1:] for row in rows_of(loaded.read(RUNS), "load_no", "inserted", "replaced", "late")]
     assert outcomes == [(1, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 0), (0, 1, 0), (0, 1, 0)]
     assert snapshots.read_snapshots(loaded).where(F.col("status_maq").isNotNull()).count() == 6
@@ -93,7 +95,9 @@ def test_reprocessing_sets_nobody_back_and_replaces_the_snapshots(spark, loaded)
 def test_a_load_that_fails_half_way_leaves_no_trace(spark, loaded, monkeypatch):
     newer = frame(spark, "report_rows", load("job-7", 7, client("1", "2026-03-01", uf="e")))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(load_job, "merge_latest", lambda staged, *_, **__: staged.withColumn("uf", F.raise_error("disk full")))
+        patch.setattr(
+            load_job, "merge_latest", lambda staged, *_, **__: staged.withColumn("uf", F.raise_error("disk full"))
+        )
         load_reports(loaded, newer)
     assert (events_in(loaded), rows_of(loaded.read(STATE), "uf")) == (THEIR_EVENTS, [(None,)])
     assert len(loaded.unused_folders(HISTORY)) == 1
@@ -109,8 +113,12 @@ def test_five_blank_rows_in_a_hundred_pass_and_six_fail(spark, store):
         *load("five", 2, *[client("5")] * 94, client(None), *[{CLIENT_ID: "***"}] * 5),
     ]
     reports = frame(spark, "report_rows", rows)
-    assert rows_of(quality_gate(flag_blank_rows(reports)), JOB_ID, "bad_pct", "passed") == [("five", 5, True), ("six", 6, False)]
-    assert rows_of(load_reports(store, reports).runs, "id", "status", "clients") == [("five", "DONE", 1), ("six", "DEAD", 0)]
+    assert rows_of(
+        quality_gate(flag_blank_rows(reports)), JOB_ID, "bad_pct", "passed"
+    ) == [("five", 5, True), ("six", 6, False)]
+    assert rows_of(
+        load_reports(store, reports).runs, "id", "status", "clients"
+    ) == [("five", "DONE", 1), ("six", "DEAD", 0)]
     assert rows_of(store.read(STATE), CLIENT_ID) == [("5",)]
     assert rows_of(snapshots.read_snapshots(store).groupBy(JOB_ID).count()) == [("five", 95)]
     assert rows_of(store.read(QUARANTINE)) == rows_of(bad_rows(reports, row_rules()).where("reason = 'all_null_row'"))
@@ -121,7 +129,10 @@ def test_quarantining_twice_adds_no_duplicates(spark, store, odd_dir):
 
 
 def test_only_interrupted_loads_are_resumed_and_only_once(spark, store):
-    runs = [{"id": f"job-{number}", "file_id": "file", "status": status} for number, status in [(1, "DEAD"), (4, "RETRYING")]]
+    runs = [
+        {"id": f"job-{number}", "file_id": "file", "status": status}
+        for number, status in [(1, "DEAD"), (4, "RETRYING")]
+    ]
     steps = [{"job_id": "job-4", "step_name": name, "status": "DONE"} for name in ("extract", "extract", "enrich")]
     inputs = frame(spark, "report_rows", SIX_LOADS), frame(spark, "load_runs", runs), frame(spark, "load_steps", steps)
     assert rows_of(resume_loads(store, *inputs), "id", "resume_step", "status") == [("job-4", "clean", "DONE")]
@@ -131,7 +142,9 @@ def test_only_interrupted_loads_are_resumed_and_only_once(spark, store):
 
 def test_a_backfill_reproduces_the_log_but_never_replaces_it_unasked(loaded):
     inputs = loaded, snapshots.read_snapshots(loaded), recorded_jobs(loaded)
-    assert rows_of(rebuild_history(*inputs, dry_run=True), "replay_no", "job_id") == [(n, f"job-{n}") for n in range(1, 7)]
+    assert rows_of(
+        rebuild_history(*inputs, dry_run=True), "replay_no", "job_id"
+    ) == [(n, f"job-{n}") for n in range(1, 7)]
     with pytest.raises(HistoryNotEmpty):
         rebuild_history(*inputs)
     assert versions_of(loaded) == 1
@@ -164,10 +177,17 @@ def test_purged_and_replaced_loads_release_exactly_their_folders(spark, store, m
     released = [folder for (folder,) in rows_of(snapshots.release_folders(store))]
     assert [Path(folder).name for folder in released] == ["shelf=big-purged", "shelf=shared"]
     without = Store(spark, f"{store.root}-without")
-    shutil.copytree(store.root, without.root, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in released])
+    shutil.copytree(
+        store.root, without.root, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in released]
+    )
     assert rows_of(snapshots.read_snapshots(without), JOB_ID) == kept
 
 
+def test_reading_snapshots_prunes_folders(loaded, capsys):
+    snapshots.read_snapshots(loaded).explain("formatted")
+    assert "dynamicpruningexpression(shelf" in capsys.readouterr().out
+
+
 def test_staging_a_job_again_replaces_only_its_rows(spark, store):
     first = [*load("a", 1, client("1", uf="old"), client("2", uf="old")), *load("b", 1, client("1", uf="old"))]
     snapshots.stage_reports(store, frame(spark, "report_rows", first))
@@ -176,9 +196,15 @@ def test_staging_a_job_again_replaces_only_its_rows(spark, store):
 
 
 def test_merge_rules_on_any_schema(spark):
-    state = spark.createDataFrame([("equal", "2", "old"), ("late", "2", "old"), ("unversioned", None, "old")], "k string, v string, x string")
-    batch = spark.createDataFrame([("equal", "2", None), ("late", "1", "new"), ("unversioned", None, "new"), (None, "9", "new")], state.schema)
-    assert rows_of(merge_latest(batch, state, "k", "v"), "k", "x") == [("equal", None), ("late", "old"), ("unversioned", "new")]
+    state = spark.createDataFrame(
+        [("equal", "2", "old"), ("late", "2", "old"), ("unversioned", None, "old")], "k string, v string, x string"
+    )
+    batch = spark.createDataFrame(
+        [("equal", "2", None), ("late", "1", "new"), ("unversioned", None, "new"), (None, "9", "new")], state.schema
+    )
+    assert rows_of(merge_latest(batch, state, "k", "v"), "k", "x") == [
+        ("equal", None), ("late", "old"), ("unversioned", "new")
+    ]
     assert rows_of(merge_latest(batch, state, "k", None), "k", "x")[1] == ("late", "new")
     assert merge_latest(batch.select("k"), state.select("k"), "k", None).count() == 3
 

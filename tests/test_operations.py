@@ -43,7 +43,9 @@ def test_indicators_add_up_over_the_periods_that_hold_a_day(spark):
     values = [(date(2026, 2, 19), 2142), (date(2026, 2, 21), 3107), (date(2026, 3, 1), 1)]
     snapshots = spark.createDataFrame(values, "reference_date date, total bigint")
     snapshots = snapshots.withColumns(dict.fromkeys(("indicator", "job_id", "file_id", "loaded_at"), F.lit("x")))
-    assert rows_of(indicator_summary(snapshots, date(2026, 2, 21)), "period", "period_start", "period_end", "total") == [
+    assert rows_of(
+        indicator_summary(snapshots, date(2026, 2, 21)), "period", "period_start", "period_end", "total"
+    ) == [
         ("daily", date(2026, 2, 21), date(2026, 2, 21), 3107),
         ("monthly", date(2026, 2, 1), date(2026, 2, 28), 5249),
         ("weekly", date(2026, 2, 16), date(2026, 2, 22), 5249),
@@ -55,7 +57,9 @@ def test_indicators_add_up_over_the_periods_that_hold_a_day(spark):
 def test_a_masked_id_is_found_only_if_the_bare_one_is_not_stored(spark):
     state = [client("11", "2020-01-01"), client("1-1"), client("2-2", "2020-01-01"), client("2.2"), client("2/2", None)]
     asked = [("1.1", None), ("22", 2), ("33", None), ("abc", None), ("11", 501)]
-    requests = [{"request_id": place, "documento": text, "page_limit": limit} for place, (text, limit) in enumerate(asked)]
+    requests = [
+        {"request_id": place, "documento": text, "page_limit": limit} for place, (text, limit) in enumerate(asked)
+    ]
     answers = lookup_clients(frame(spark, "client_state", state), frame(spark, "lookup_requests", requests))
     assert rows_of(answers, "request_id", "position", "outcome", "total", CLIENT_ID) == [
         (0, 1, "EXACT", 1, "11"),
@@ -83,8 +87,12 @@ def test_the_nested_run_report_holds_the_same_steps_in_order(spark, odd_dir):
     assert len(nested) == flat.select("job_id").distinct().count()
 
 
-@pytest.mark.parametrize("name", ["clean_report", "latest_per_client", "enrich_from_registry", "state_as_of", "lookup_clients"])
+@pytest.mark.parametrize(
+    "name", ["clean_report", "latest_per_client", "enrich_from_registry", "state_as_of", "lookup_clients"]
+)
 def test_source_values_are_also_delivered_as_separate_columns(spark, odd_dir, name):
     cells = SOURCE_FIELDS if name == "state_as_of" else SOURCE_COLUMNS
-    wide, packed = (all_queries()[name](spark, odd_dir, packed=packed).dropna(subset=[CLIENT_ID]) for packed in (False, True))
+    wide, packed = (
+        all_queries()[name](spark, odd_dir, packed=packed).dropna(subset=[CLIENT_ID]) for packed in (False, True)
+    )
     assert sorted((brute_force.pack(row),) for row in rows_of(wide, *cells)) == rows_of(packed, "source_cells")

@@ -34,7 +34,10 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(plan_of, name):
     ("name", "columns"),
     [
         ("total_volume", {"etl_job_id", "row_no", "tpv_m0", "tpv_m1", "tpv_m2"}),
-        ("billing_status", {"etl_job_id", "row_no", "fl_bolcob_cadastrado", "dt_prim_liq_bolcob", "qtd_bolcob_liq_mtd"}),
+        (
+            "billing_status",
+            {"etl_job_id", "row_no", "fl_bolcob_cadastrado", "dt_prim_liq_bolcob", "qtd_bolcob_liq_mtd"},
+        ),
         ("approx_distinct_clients", {"data_base", "cd_cpf_cnpj_cliente", "cd_cpf_cnpj_parceiro"}),
     ],
 )
@@ -43,7 +46,9 @@ def test_only_the_needed_columns_are_read(plan_of, name, columns):
     assert set(re.findall(r"(\w+):", schema)) == columns
 
 
-@pytest.mark.parametrize("name", ["latest_per_client", "client_month_end", "replay_summary", "recent_runs", "consultant_worklist"])
+@pytest.mark.parametrize(
+    "name", ["latest_per_client", "client_month_end", "replay_summary", "recent_runs", "consultant_worklist"]
+)
 def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
@@ -53,7 +58,9 @@ def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(change_type,UPDATE)" in plan_of("field_change_activity")
 
 
-@pytest.mark.parametrize("name", ["client_timeline", "lookup_clients", "recent_files", "indicator_details", "status_transitions"])
+@pytest.mark.parametrize(
+    "name", ["client_timeline", "lookup_clients", "recent_files", "indicator_details", "status_transitions"]
+)
 def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoop", plan_of(name))
 

@@ -34,12 +34,16 @@ def test_numbers_keep_their_spelling_and_empty_values_become_the_empty_text(spar
 
 def test_only_one_complete_object_counts_as_found(spark):
     # Bodies corrupted on purpose.
-    broken = ['{"capital_social": 5', '{"capital_social": 5}}', "{} {}", "{}, {}", '{"a": 01}', "{1: 2}", '{"a": 1,}', "5"]
+    broken = [
+        '{"capital_social": 5', '{"capital_social": 5}}', "{} {}", "{}, {}", '{"a": 01}', "{1: 2}", '{"a": 1,}', "5"
+    ]
     assert capital_in(spark, [*broken, '{"a": {"b": 1}', '{"a": NaN}', " {}\n"]) == [None] * 10 + [""]
 
 
 def test_a_long_body_is_read_whole(spark):
-    body = json.dumps({"socios": [{"nome": 'x\\"' * 30, "idade": n} for n in range(5000)], "nota": '"' * 10**5, "capital_social": 9.0})
+    body = json.dumps(
+        {"socios": [{"nome": 'x\\"' * 30, "idade": n} for n in range(5000)], "nota": '"' * 10**5, "capital_social": 9.0}
+    )
     assert capital_in(spark, [body]) == ["9.0"]
 
 
@@ -59,8 +63,12 @@ def test_a_miss_keeps_what_an_earlier_reply_found_and_a_rerun_changes_nothing(sp
 def test_the_check_records_its_findings_once(spark, store):
     bank = dict(nome_cliente="Loja Um Ltda.", uf="SP", cidade="São Paulo", ramo_atuacao="Padaria")
     record = json.dumps(dict(razao_social="OUTRA", uf="RJ", municipio="NITEROI", cnae_fiscal_descricao="PADARIA"))
-    reports = frame(spark, "report_rows", load("job", 1, *(client(cnpj, **bank) for cnpj in (FOUND, MISSED, SILENT, OTHER))))
-    replies = [reply(1, FOUND, record), reply(2, MISSED, None, 404), reply(3, OTHER, record), reply(4, "9" * 14, record)]
+    reports = frame(
+        spark, "report_rows", load("job", 1, *(client(cnpj, **bank) for cnpj in (FOUND, MISSED, SILENT, OTHER)))
+    )
+    replies = [
+        reply(1, FOUND, record), reply(2, MISSED, None, 404), reply(3, OTHER, record), reply(4, "9" * 14, record)
+    ]
     inputs = store, reports, frame(spark, "registry_replies", replies), datetime(2026, 6, 1)
 
     assert rows_of(verify_companies(*inputs), "cnpj", "outcome", "divergences") == [

@@ -32,10 +32,15 @@ def area_under_roc(scored) -> float:
 
 def test_distinct_client_estimates_are_close(spark, medium_dir):
     seen = defaultdict(list)
-    for row in pq.read_table(table_path(medium_dir, "report_rows"), columns=[CLIENT_ID, PARTNER_ID, REPORT_DATE]).to_pylist():
-        key, partner, time = brute_force.tax_id(row[CLIENT_ID]), brute_force.tax_id(row[PARTNER_ID]), brute_force.time(row[REPORT_DATE])
+    for row in pq.read_table(
+        table_path(medium_dir, "report_rows"), columns=[CLIENT_ID, PARTNER_ID, REPORT_DATE]
+    ).to_pylist():
+        key, partner = brute_force.tax_id(row[CLIENT_ID]), brute_force.tax_id(row[PARTNER_ID])
+        time = brute_force.time(row[REPORT_DATE])
         if key and time:
-            for group in (("month", partner, time.date().replace(day=1)), ("partner", partner, None), ("all", None, None)):
+            for group in (
+                ("month", partner, time.date().replace(day=1)), ("partner", partner, None), ("all", None, None)
+            ):
                 seen[group].append(key)
     estimates = {row[:3]: row[3:] for row in rows_of(sales.approx_distinct_clients(spark, medium_dir))}
     assert estimates.keys() == seen.keys()
@@ -59,9 +64,13 @@ def test_estimates_hold_where_they_are_no_longer_exact(spark):
 def test_quantiles_are_values_of_about_the_right_rank(spark, medium_dir):
     months = sales.client_month_end(spark, medium_dir).collect()
     quantiles = sales.approx_amount_quantiles(spark, medium_dir).collect()
-    assert len(quantiles) == len({(row.month_start, name) for row in months for name in monthly.MONTHLY_AMOUNTS if row[name] > 0})
+    assert len(quantiles) == len(
+        {(row.month_start, name) for row in months for name in monthly.MONTHLY_AMOUNTS if row[name] > 0}
+    )
     for group in quantiles:
-        values = sorted(row[group.measure] for row in months if row.month_start == group.month_start and row[group.measure] > 0)
+        values = sorted(
+            row[group.measure] for row in months if row.month_start == group.month_start and row[group.measure] > 0
+        )
         assert group.clients == len(values)
         for name, share in monthly.QUANTILES.items():
             places = [place for place, value in enumerate(values, start=1) if value == group[name]]
@@ -79,7 +88,10 @@ def test_terminal_propensity_ranks_held_out_clients_and_never_sees_their_flags(s
 
 def test_the_forecast_ranks_later_months_and_never_looks_ahead(spark, medium_dir):
     def scores_until_february(scored) -> dict:
-        return {row[:2]: row[2] for row in rows_of(scored.where("month_start <= '2026-02-01'"), CLIENT_ID, "month_start", "score")}
+        return {
+            row[:2]: row[2]
+            for row in rows_of(scored.where("month_start <= '2026-02-01'"), CLIENT_ID, "month_start", "score")
+        }
 
     scored = sales.qualification_forecast(spark, medium_dir)
     assert area_under_roc(scored) >= 0.75
@@ -89,7 +101,10 @@ def test_the_forecast_ranks_later_months_and_never_looks_ahead(spark, medium_dir
 
 
 def test_forecast_labels_come_from_the_very_next_month(spark, odd_dir):
-    qualified = {row[:2]: int(row[2]) for row in rows_of(sales.client_month_end(spark, odd_dir), CLIENT_ID, "month_start", "qualified")}
+    qualified = {
+        row[:2]: int(row[2])
+        for row in rows_of(sales.client_month_end(spark, odd_dir), CLIENT_ID, "month_start", "qualified")
+    }
     forecast = rows_of(sales.qualification_forecast(spark, odd_dir))
     assert [row[:2] for row in forecast] == list(qualified)
     for key, month, split, label, score in forecast:
@@ -99,7 +114,9 @@ def test_forecast_labels_come_from_the_very_next_month(spark, odd_dir):
 
 
 def test_with_one_class_every_client_gets_the_base_rate(spark):
-    clients = [client("13", fl_propensao_c6pay="1"), client("10", fl_propensao_c6pay="0"), client("14", fl_propensao_c6pay="2")]
+    clients = [
+        client("13", fl_propensao_c6pay="1"), client("10", fl_propensao_c6pay="0"), client("14", fl_propensao_c6pay="2")
+    ]
     assert rows_of(models.terminal_propensity(frame(spark, "client_state", clients))) == [
         ("10", "test", 0, 2 / 3),
         ("13", "train", 1, 2 / 3),
@@ -132,9 +149,17 @@ def test_a_worklist_shows_ten_clients_but_counts_them_all(spark):
 
 def test_a_terminal_qualifies_within_ninety_days_of_its_installation(spark):
     fit = dict(tipo_pessoa="PJ", status_cc="LIBERADA", tpv_m0="5.000,00", tpv_m1="4999.99", dt_install_maq="02/12/2025")
-    changes = [{}, {"dt_cancelamento_maq": "-"}, {"dt_install_maq": "01/12/2025"}, {"tpv_m2": "5000"}, {"dt_cancelamento_maq": "1/1/26"}]
+    changes = [
+        {},
+        {"dt_cancelamento_maq": "-"},
+        {"dt_install_maq": "01/12/2025"},
+        {"tpv_m2": "5000"},
+        {"dt_cancelamento_maq": "1/1/26"},
+    ]
     clients = frame(spark, "client_state", [client(str(n), **fit | change) for n, change in enumerate(changes)])
-    assert rows_of(portfolio.terminal_qualification(clients, date(2026, 3, 2)), CLIENT_ID, "total") == [("0", 2), ("1", 2)]
+    assert rows_of(
+        portfolio.terminal_qualification(clients, date(2026, 3, 2)), CLIENT_ID, "total"
+    ) == [("0", 2), ("1", 2)]
 
 
 def test_each_measure_of_the_profile_score_reacts_to_its_own_signal(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clientbook.operators import skew
+from clientbook.operators import merge, skew
 from clientbook.operators.paging import list_recent
 from clientbook.plans.directory import all_queries, specification_of
 from tests.builders import rows_of
@@ -18,6 +18,7 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 5)
     monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(merge, "LOADS_PER_ERA", 3)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -75,6 +76,8 @@ def test_deep_pages_continue_shallow_ones(as_if_huge, lopsided):
         "stale_registry_keys",
         "backfill_change_history",
         "load_outcomes",
+        "consolidate_change_events",
+        "new_client_events",
         "purge_snapshots",
         "linked_client_groups",
     ],

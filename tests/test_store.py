@@ -6,7 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from clientbook.sources.folders import materialize, shared_folder
+from clientbook.sources.folders import Location, materialize, scratch_folder, scratch_scope, shared_folder
 from clientbook.sources.store import Store, Table
 from tests.builders import rows_of
 
@@ -57,8 +57,18 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [Location(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)) == "hdfs:///x"
+    assert shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///x"}, sparkContext=context)
+    ) == "hdfs:///x"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -108,7 +108,9 @@ def test_headers(spark, data_dir, files):
 
 def test_missing_columns(spark, data_dir, files):
     found = [file for file in files if file.index is not None]
-    expected = [(file.id, name, name in ESSENTIAL_COLUMNS) for file in found for name in set(SOURCE_COLUMNS) - set(file.names)]
+    expected = [
+        (file.id, name, name in ESSENTIAL_COLUMNS) for file in found for name in set(SOURCE_COLUMNS) - set(file.names)
+    ]
     assert_same_rows(rows_of(plans.missing_columns(spark, data_dir)), expected)
 
 
@@ -131,7 +133,9 @@ def test_loading_equals_merging_the_valid_new_files_one_by_one(spark, store, dat
     loaded = sorted((file for file in files if file.id in new), key=lambda file: (file.upload["uploaded_at"], file.id))
     stored = pq.read_table(table_path(data_dir, "client_state")).to_pylist()
     state = {row[CLIENT_ID]: row for row in stored if row[CLIENT_ID] is not None}
-    events = [event for file in loaded if file.judgement[0] == "OK" for event in brute_force.merge_load(state, file.rows)]
+    events = [
+        event for file in loaded if file.judgement[0] == "OK" for event in brute_force.merge_load(state, file.rows)
+    ]
 
     result = plans.load_workbooks(spark, data_dir, store, packed=False)
 
@@ -146,7 +150,9 @@ def test_loading_equals_merging_the_valid_new_files_one_by_one(spark, store, dat
 
 def test_processing_derives_columns_for_every_fit_file(spark, data_dir, files):
     def on_exact_sheet(file: Expected) -> Expected:
-        return file._replace(index={name: index for index, (name, _) in enumerate(file.sheets or [])}.get("Visão Cliente"))
+        return file._replace(
+            index={name: index for index, (name, _) in enumerate(file.sheets or [])}.get("Visão Cliente")
+        )
 
     fit = [file for file in map(on_exact_sheet, files) if set(ESSENTIAL_COLUMNS) <= set(file.names)]
     rows = [
@@ -190,7 +196,9 @@ def test_every_kind_of_cell(spark):
 
 
 def test_cells_without_addresses_and_dates_from_1904(spark):
-    xml = sheet_xml([], {}).replace("<sheetData>", '<sheetData><row><c/><c><v>5</v></c></row><row><c s="1"><v>1</v></c></row>')
+    xml = sheet_xml([], {}).replace(
+        "<sheetData>", '<sheetData><row><c/><c><v>5</v></c></row><row><c s="1"><v>1</v></c></row>'
+    )
     content = workbook({"Dados": xml}, properties='<workbookPr date1904="1"/>')
     assert decode(spark, content) == [(-1, 1, "5"), (0, 0, "1904-01-02 00:00:00")]
 
@@ -241,7 +249,9 @@ def test_a_reloaded_report_replaces_its_indicators(spark, store):
 def test_a_processed_report_keeps_raw_cells_and_unknown_columns(spark, tmp_path):
     columns = ("Observação", *ESSENTIAL_COLUMNS, "total_tpv", "nome_cliente")
     rows = [{"tpv_m0": " 1.234,50", "total_tpv": "stale", "Observação": 'a "b",\nc'}, {}, {"nome_cliente": "LOJA"}]
-    uploads = [upload(1, workbook({"Visão Cliente": client_sheet(*rows, columns=columns)})), upload(2, workbook({"Dados": []}))]
+    uploads = [
+        upload(1, workbook({"Visão Cliente": client_sheet(*rows, columns=columns)})), upload(2, workbook({"Dados": []}))
+    ]
 
     processed = jobs.process_workbooks(frame(spark, "report_uploads", uploads), str(tmp_path))
 
