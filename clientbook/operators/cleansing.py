@@ -12,7 +12,7 @@ from clientbook.functions.display import format_count, format_day, format_money
 from clientbook.functions.numbers import parse_amount
 from clientbook.functions.text import clean_cell, clean_tax_id, fold_text
 from clientbook.layout import AMOUNT_COLUMNS, CLIENT_ID, DATE_COLUMNS, REPORT_DATE, SOURCE_COLUMNS, TAX_ID_COLUMNS
-from clientbook.operators.columns import filter_in_place, map_columns
+from clientbook.operators.columns import as_text, filter_in_place, map_columns
 
 
 def clean_report(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
@@ -23,7 +23,8 @@ def clean_report(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
     """
     present = [name for name in rows.columns if name in columns]
     special = dict.fromkeys(TAX_ID_COLUMNS, clean_tax_id) | {REPORT_DATE: clean_report_date}
-    rows = rows.withColumns({name: rule(F.col(name)) for name, rule in special.items() if name in present})
+    cleaned_keys = {name: rule(F.col(name)) for name, rule in special.items() if name in present}
+    rows = as_text(rows, present).withColumns(cleaned_keys)
     return map_columns(rows, [name for name in present if name not in special], clean_cell)
 
 
@@ -37,7 +38,7 @@ def client_rows(rows: DataFrame) -> DataFrame:
 
 def dated_client_rows(rows: DataFrame) -> DataFrame:
     """The `client_rows` whose report date is readable, with that time as `reported_at`."""
-    dated = rows.withColumn("reported_at", parse_date(F.col(REPORT_DATE)))
+    dated = as_text(rows, [REPORT_DATE]).withColumn("reported_at", parse_date(F.col(REPORT_DATE)))
     return client_rows(filter_in_place(dated, F.col("reported_at").isNotNull()))
 
 

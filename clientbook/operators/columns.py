@@ -29,6 +29,22 @@ def names_of(columns: Iterable[str]) -> Column:
     return F.split(F.lit(" ".join(columns)), " ")
 
 
+def _cast(name: str, kind: str, wanted: str) -> str:
+    if kind == wanted:
+        return quoted(name)
+    if wanted == "string" and kind in ("double", "float"):
+        # A cast would write 1.2345678E7, which the rules for text read as another number.
+        return f"format_number(CAST(CAST({quoted(name)} AS string) AS double), '0.{'#' * 20}')"
+    return f"CAST({quoted(name)} AS {wanted})"
+
+
+def as_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Write those of the columns that arrived as numbers or dates the way a sheet's cells would hold them."""
+    typed = {name: kind for name, kind in frame.dtypes if kind != "string" and name in columns}
+    texts = {name: F.expr(_cast(name, kind, "string")) for name, kind in typed.items()}
+    return frame.withColumns(texts) if texts else frame
+
+
 def pinned(value: Column) -> Column:
     """The value, computed exactly where it stands.
 
@@ -41,11 +57,12 @@ def pinned(value: Column) -> Column:
 def map_columns(
     frame: DataFrame, columns: Sequence[str], rule: Callable[[Column], Column], prefix: str = "", pin: bool = False
 ) -> DataFrame:
-    """Apply one rule to many columns, naming each result `prefix` plus the column's name.
+    """Apply one rule for text to many columns, naming each result `prefix` plus the column's name.
 
     Many columns go through the rule as one array, which is `pinned` on request. A copy of the rule
     for each would overflow the JVM's method size limit and take longer to compile than to run.
     """
+    frame = as_text(frame, columns)
     if len(columns) <= _SEPARATE_COLUMNS:
         return frame.withColumns({prefix + name: rule(F.col(name)) for name in columns}) if columns else frame
     values = F.transform(cells_of(columns), lambda cell: rule(cell))
@@ -60,9 +77,8 @@ def conform(frame: DataFrame, schema: Schema, keep_extra: bool = False) -> DataF
     present = dict(frame.dtypes)
 
     def column(name: str, kind: str) -> str:
-        if present.get(name) == kind:
-            return quoted(name)
-        return f"CAST({quoted(name) if name in present else 'NULL'} AS {kind}) AS {quoted(name)}"
+        value = _cast(name, present[name], kind) if name in present else f"CAST(NULL AS {kind})"
+        return value if present.get(name) == kind else f"{value} AS {quoted(name)}"
 
     extra = [quoted(name) for name in present if keep_extra and name not in schema]
     return frame.selectExpr(*(column(name, kind) for name, kind in schema.items()), *extra)

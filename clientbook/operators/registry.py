@@ -13,8 +13,7 @@ from clientbook.functions.json_text import is_json_object, json_members, quote_b
 from clientbook.functions.text import clean_tax_id, fold_text
 from clientbook.layout import CLIENT_ID, REGISTRY_FIELDS, texts
 from clientbook.operators.columns import conform
-from clientbook.operators.skew import first_per_key, number_rows, salted_join, top_per_key
-from clientbook.sources.folders import materialize
+from clientbook.operators.skew import first_per_key, number_all, salted_join, top_per_key
 
 NOT_FOUND = "NAO_ENCONTRADO"
 CHECK_VALID_DAYS = 30
@@ -66,7 +65,7 @@ def due_companies(rows: DataFrame, cache: DataFrame, as_of: datetime, valid_days
 
 def in_batches(due: DataFrame, size: int = CHECKS_PER_RUN) -> DataFrame:
     """Deal all due companies, in order, into numbered batches that respect the registry's rate limit."""
-    numbered = number_rows(materialize(due), [], ["cnpj"])
+    numbered = number_all(due, ["cnpj"])
     return numbered.select(*due.columns, F.expr(f"(position - 1) div {size} + 1").alias("batch_no"))
 
 

@@ -31,7 +31,7 @@ from clientbook.operators.products import (
     TERMINAL_IN_USE,
 )
 from clientbook.operators.rules import apply_rules
-from clientbook.operators.skew import number_rows
+from clientbook.operators.skew import number_all
 from clientbook.sources.folders import materialize
 
 WEIGHTS = {
@@ -115,5 +115,5 @@ def profile_scores(clients: DataFrame, weights: Mapping[str, float] = WEIGHTS) -
     )
     score = sum(F.col(name) * weight for name, weight in weights.items()) / sum(weights.values())
     scored = materialize(measured.withColumn("score_perfil", score))
-    ranked = number_rows(scored, [], [F.desc("score_perfil"), CLIENT_ID])
+    ranked = number_all(scored, [F.desc("score_perfil"), CLIENT_ID])
     return ranked.withColumnRenamed("position", "rank").drop("total")

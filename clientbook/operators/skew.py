@@ -23,8 +23,8 @@ MAX_SPLIT_KEYS = 1_000
 # The number of tasks that one key can be spread over in a salted join.
 LANES = 256
 
-# The most narrow rows that are sent to every executor.
-MAX_BROADCAST_ROWS = 500_000
+# The most that is sent to every executor.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 Order = Sequence[Column | str]
 
@@ -59,6 +59,11 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, carry: str |
     return _number_in_window(rows.where(~key_hash.isin(oversized)), keys, order, carry).unionByName(sliced)
 
 
+def number_all(rows: DataFrame, order: Order) -> DataFrame:
+    """Add each row's `position` in the whole frame and the `total`, for a frame that is known to grow large."""
+    return _number_in_slices(rows, [], order, carry=None)
+
+
 def _number_in_window(rows: DataFrame, keys: Sequence[str], order: Order, carry: str | None) -> DataFrame:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -120,13 +125,14 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     return in_lanes.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
-def is_small(narrow: DataFrame) -> bool:
-    """Whether a frame of a few short columns has few enough rows to broadcast. Runs a Spark job."""
-    return narrow.count() <= MAX_BROADCAST_ROWS
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame of plain columns is small enough to broadcast. Runs a Spark job to measure it."""
+    row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + 32 * len(frame.columns)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Broadcast the narrow frame `few` if it proves small, and fall back to a `salted_join` if not."""
+    """Broadcast `few` if it proves small, and fall back to a `salted_join` if not."""
     if is_small(few):
         return many.join(F.broadcast(few), list(keys), how)
     return salted_join(many, few, keys, spread_by, how)

@@ -43,7 +43,7 @@ DATE_FORMAT_IDS = frozenset(map(str, chain(range(14, 23), range(45, 48))))
 PART_BYTES = 16 * 1024 * 1024
 
 HEADER_ROW = -1
-_MAX_ROWS = 1 << 20
+_MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _BLOCK_BYTES = 1 << 16
 _BATCH_ROWS = 2000
 
@@ -116,16 +116,19 @@ class _Workbook:
         return {"b": str(value in ("1", "true")), "e": ""}.get(kind, value)
 
     def rows(self, path: str, preamble: int = 0, start: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
-        """The non-empty rows of a sheet as (row number, texts by column number)."""
+        """The non-empty rows of a sheet as (row number, texts by column number).
+
+        A row or cell whose address is absent or impossible follows the one before it.
+        """
         value_tag, inline_tag = self.namespace + "v", self.namespace + "is"
         stored_text, column_number = lru_cache(1 << 16)(self._stored_text), lru_cache(None)(_column_number)
         row_no = HEADER_ROW - 1
         for row in _children(self._blocks(path, preamble, start), "*/{*}sheetData"):
-            row_no = _row_number(row.attrib, default=row_no + 1)
+            row_no = max(_row_number(row.attrib, default=HEADER_ROW), row_no + 1)
             cells, col_no = {}, -1
             for cell in row:
-                address, kind = cell.get("r"), cell.get("t")
-                col_no = column_number(address.rstrip("0123456789")) if address else col_no + 1
+                stated, kind = column_number(cell.get("r", "").rstrip("0123456789")), cell.get("t")
+                col_no = col_no + 1 if stated is None else stated
                 if kind == "inlineStr":
                     text = "".join(map(self._joined_text, cell.findall(inline_tag)))
                 else:
@@ -160,7 +163,7 @@ class _Workbook:
         cuts = [(preamble, HEADER_ROW), *(cut for cut in cuts[1:] if cut[1] is not None)]
         return [
             {"preamble": preamble, "start": start, "first_row": first_row, "end_row": end_row}
-            for (start, first_row), (_, end_row) in zip(cuts, [*cuts[1:], (position, _MAX_ROWS)])
+            for (start, first_row), (_, end_row) in zip(cuts, [*cuts[1:], (position, sys.maxsize)])
         ]
 
 
@@ -183,11 +186,15 @@ def _children(blocks: Iterator[bytes], parent_path: str) -> Iterator[ElementTree
 def _row_number(attributes: dict[str, str], default: int | None) -> int | None:
     """The number that a row states, counted so that the first data row is 0."""
     stated = attributes.get("r", "")
-    return int(stated) - 2 if stated.isdecimal() and int(stated) <= _MAX_ROWS else default
+    return int(stated) - 2 if len(stated) <= 7 and stated.isdecimal() and int(stated) <= _MAX_ROWS else default
 
 
-def _column_number(letters: str) -> int:
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters.upper()))) - 1
+def _column_number(letters: str) -> int | None:
+    """The column that letters stand for, counted so that A is 0."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        return None
+    number = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+    return number - 1 if number <= _MAX_COLUMNS else None
 
 
 def _date_styles(styles: ElementTree.Element) -> set[str]:

@@ -17,7 +17,7 @@ def as_if_huge(spark, monkeypatch):
     """Make tiny inputs count as large, and keep Spark from merging or broadcasting them."""
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_SPLIT_KEYS", 5)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1)
     monkeypatch.setattr(merge, "LOADS_PER_ERA", 3)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
@@ -55,6 +55,12 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_h
     assert largest_share(salted.where("name IS NULL OR name <> 'z'")) < 0.3
 
 
+def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+    short, long = (spark.range(2).select(F.repeat(F.lit("x"), length).alias("text")) for length in (10, 600))
+    assert skew.is_small(short) and not skew.is_small(long)
+
+
 def test_deep_pages_continue_shallow_ones(as_if_huge, lopsided):
     for per in (None, "key"):
         shallow, deep = (list_recent(lopsided, "time", per=per, limit=limit, offset=990) for limit in (9, 100))

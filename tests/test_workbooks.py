@@ -203,6 +203,14 @@ def test_cells_without_addresses_and_dates_from_1904(spark):
     assert decode(spark, content) == [(-1, 1, "5"), (0, 0, "1904-01-02 00:00:00")]
 
 
+def test_impossible_addresses_lose_no_cell_and_stop_nothing(spark):
+    # Addresses corrupted on purpose: a column beyond any sheet, a repeated row and an endless one.
+    rows = [("2", "ZZZZZZZZ2"), ("2", "$B$2"), ("9" * 5000, "C1")]
+    body = "".join(f'<row r="{number}"><c r="{address}"><v>1</v></c></row>' for number, address in rows)
+    content = workbook({"Dados": sheet_xml([], {}).replace("<sheetData>", f"<sheetData>{body}")})
+    assert decode(spark, content) == [(0, 0, "1"), (1, 0, "1"), (2, 2, "1")]
+
+
 def test_one_broken_sheet_makes_the_whole_file_unreadable(spark):
     # A sheet cut off on purpose, well after its first rows.
     cut_off = sheet_xml([[n] for n in range(5000)], {})[:-50]
