@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs.snapshots import stage_loads
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, STATE
-from clientbook.layout import JOB_ID, REPORT_FIELDS, ROW_KEY, SOURCE_SCHEMA, STAMP_SCHEMA
+from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_FIELDS, ROW_KEY, SOURCE_SCHEMA, STAMP_SCHEMA
 from clientbook.operators.cleansing import clean_report
 from clientbook.operators.columns import conform
 from clientbook.operators.enrichment import enrich
@@ -28,12 +28,15 @@ from clientbook.operators.quality import (
     without_blank_rows,
 )
 from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, rows_of_jobs, with_file_id
-from clientbook.operators.skew import Order, number_rows
+from clientbook.operators.skew import Order, is_small, number_rows
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
 LOAD_ORDER = ("started_at", JOB_ID)
 
+# A batch with at most this many rows per stored client leaves most of the state alone.
+SMALL_BATCH_SHARE = 0.25
+
 
 class LoadResult(NamedTuple):
     """The run records and the events that one call added to the store."""
@@ -109,6 +112,15 @@ def _unrecorded(loads: DataFrame, records: DataFrame) -> DataFrame:
     return loads.join(recorded, JOB_ID, "left").where(is_new).drop("seen")
 
 
+def _split_state(state: DataFrame, staged: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that go through the merge, and those that a small batch lets pass without a shuffle."""
+    named = staged.select(CLIENT_ID).distinct()
+    if row_count > state.count() * SMALL_BATCH_SHARE or not is_small(named):
+        return state, state.limit(0)
+    named = F.broadcast(named)
+    return state.join(named, CLIENT_ID, "left_semi"), state.join(named, CLIENT_ID, "left_anti")
+
+
 def apply_loads(
     batch: Batch, rows: DataFrame, flagged: DataFrame, loads: DataFrame, order: Order, triggered_by: str
 ) -> LoadResult:
@@ -118,7 +130,8 @@ def apply_loads(
     of its run record is known. Raw `rows` and their `flagged` form may hold other loads too.
     """
     loads = materialize(loads)
-    load_count, passed_count, blank_count = loads.agg(F.count("*"), F.count_if("passed"), F.sum("rows_bad")).first()
+    passing_rows = F.sum(F.when(F.col("passed"), F.col("rows_ok")).otherwise(0))
+    load_count, row_count, blank_count = loads.agg(F.count("*"), passing_rows, F.sum("rows_bad")).first()
     if not load_count:
         return LoadResult(batch.store.read_batches(RUNS, []), batch.store.read_batches(HISTORY, []))
     loads = number_rows(loads, [], order).withColumnRenamed("position", "load_no")
@@ -133,7 +146,7 @@ def apply_loads(
         return stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
 
     _, staged = batch.side_by_side(quarantine, stage)
-    state = batch.read(STATE)
+    state, bystanders = _split_state(batch.read(STATE), staged, row_count)
 
     def record_runs() -> DataFrame:
         outcomes = count_outcomes(replay(staged, load_count, state))
@@ -145,8 +158,9 @@ def apply_loads(
         return batch.append(HISTORY, change_events(replay(staged, load_count, state, REPORT_FIELDS), REPORT_FIELDS))
 
     def advance_state() -> None:
-        if passed_count:
-            batch.replace(STATE, merge_latest(staged, state, ties=[F.desc("load_no"), F.desc("row_no")]))
+        if row_count:
+            merged = merge_latest(staged, state, ties=[F.desc("load_no"), F.desc("row_no")])
+            batch.replace(STATE, merged.unionByName(bystanders))
 
     run_records, events, _ = batch.side_by_side(record_runs, log_changes, advance_state)
     return LoadResult(run_records, events)

@@ -48,6 +48,8 @@ RAW_FILES = Table(
     "raw_files",
     {**texts("file_id", "minio_path"), **SCHEMAS["report_uploads"], "arrival_date": "date"},
     partition_by=("arrival_date",),
+    # By default Parquet buffers at least 100 rows before it looks at their size, and a row here is a whole file.
+    write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
 )
 
 # What decoding workbooks without loading them leaves: their raw rows, and the files that were no workbooks.

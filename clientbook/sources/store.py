@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,7 @@ class Table:
     name: str
     schema: Schema
     partition_by: tuple[str, ...] = ()
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
 
 class Store:
@@ -129,6 +130,7 @@ class Batch:
             return [write.result() for write in running]
 
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
-        conform(rows, table.schema).write.partitionBy(*table.partition_by).parquet(self.store.folder(table, self.id))
+        writer = conform(rows, table.schema).write.options(**table.write_options).partitionBy(*table.partition_by)
+        writer.parquet(self.store.folder(table, self.id))
         self.contents[table.name] = [*keep, self.id]
         return self.store.read_batches(table, [self.id])

@@ -13,7 +13,7 @@ from clientbook.jobs import load as load_job
 from clientbook.jobs import snapshots
 from clientbook.jobs.history import HistoryNotEmpty, expire_history, rebuild_history, recorded_jobs
 from clientbook.jobs.load import load_reports, reprocess_reports, resume_loads
-from clientbook.jobs.state import upsert_clients
+from clientbook.jobs.state import adopt_state, upsert_clients
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.merge import merge_latest
@@ -69,6 +69,16 @@ def test_loads_may_come_in_several_overlapping_calls(spark, store):
     assert events_in(store) == THEIR_EVENTS
 
 
+def test_a_small_load_into_a_large_state_changes_only_its_own_clients(spark, store):
+    stored = {f"{n:02d}": "old" for n in range(40)}
+    adopt_state(store, frame(spark, "client_state", [client(key, uf=uf) for key, uf in stored.items()]))
+    rows = load("job", 1, client("01", uf="new"), client("02", "2020-01-01"), client("99", uf="new"), client(None))
+    result = load_reports(store, frame(spark, "report_rows", rows))
+    assert rows_of(result.runs, "inserted", "replaced", "late") == [(1, 1, 1)]
+    assert events_in(store) == [("job", "INSERT", None, None), ("job", "UPDATE", "old", "new")]
+    assert rows_of(store.read(STATE), CLIENT_ID, "uf") == list((stored | {"01": "new", "99": "new"}).items())
+
+
 def test_a_rerun_writes_nothing(spark, loaded):
     assert load_reports(loaded, frame(spark, "report_rows", SIX_LOADS)).runs.isEmpty()
     assert versions_of(loaded) == 1
