@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -10,7 +11,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientbook.jobs import history, indicators, load, registry, snapshots, state, tables, workbooks
+from clientbook.jobs import alerts, history, indicators, load, registry, snapshots, state, tables, workbooks
 from clientbook.operators import lookup, timeline
 from clientbook.operators.columns import with_standard_names
 from clientbook.operators.history import RETENTION_DAYS
@@ -97,6 +98,11 @@ def verify_registry(store: Store, args: Namespace) -> DataFrame:
     return registry.verify_companies(store, snapshots.read_snapshots(store), replies, args.as_of)
 
 
+def check_feed(store: Store, args: Namespace) -> DataFrame:
+    """Raise alerts on days without a file, outdated reports and dead loads, and show the new ones."""
+    return alerts.check_feed(store, args.first_day, args.last_day)
+
+
 def retain(store: Store, args: Namespace) -> DataFrame:
     """Expire old events, optionally purge finished snapshots, and list the folders that may now be deleted."""
     history.expire_history(store, args.as_of, args.days)
@@ -185,6 +191,10 @@ def build_parser() -> ArgumentParser:
 
     command(verify_registry, "store", "replies").add_argument("--as-of", type=datetime.fromisoformat, required=True)
 
+    sub = command(check_feed, "store")
+    sub.add_argument("first_day", type=date.fromisoformat)
+    sub.add_argument("last_day", type=date.fromisoformat)
+
     sub = command(retain, "store")
     sub.add_argument("--as-of", type=datetime.fromisoformat, required=True)
     sub.add_argument("--days", type=int, default=RETENTION_DAYS)
@@ -213,6 +223,8 @@ def build_parser() -> ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = spark or build_session()
     result = args.run(Store(spark, args.store) if "store" in args else spark, args)
     if result is None:

@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import ALERTS
-from clientbook.operators.alerts import earliest_alerts, keyed_signals
+from clientbook.jobs.tables import ALERTS, CATALOG, RUNS
+from clientbook.operators.alerts import (
+    dead_run_alerts,
+    earliest_alerts,
+    keyed_signals,
+    missing_file_alerts,
+    stale_file_alerts,
+)
+from clientbook.operators.skew import first_per_key
 from clientbook.sources.store import Store
 
 
@@ -15,6 +25,18 @@ def record_alerts(store: Store, alerts: DataFrame) -> DataFrame:
         return batch.append_unseen(ALERTS, alerts, ["dedup_key"])
 
 
+def check_feed(store: Store, first_day: date, last_day: date) -> DataFrame:
+    """Alert on a store's own days without a file, outdated reports and dead loads. Returns the new alerts."""
+    catalog = store.read(CATALOG)
+    last_attempts = first_per_key(store.read(RUNS, with_batch=True), ["id"], [F.desc("batch")])
+    found = (
+        missing_file_alerts(catalog, "downloaded_at", first_day, last_day)
+        .unionByName(dead_run_alerts(last_attempts, catalog))
+        .unionByName(stale_file_alerts(catalog), allowMissingColumns=True)
+    )
+    return record_alerts(store, found)
+
+
 def merge_signals(store: Store, signals: DataFrame) -> None:
     """Take in raised signals in any order: an earlier signal that comes late displaces the stored one."""
     with store.batch() as batch:

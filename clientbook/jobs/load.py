@@ -6,6 +6,7 @@ half-way therefore leaves no trace, and a rerun skips exactly the loads that hav
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ from clientbook.operators.skew import Order, is_small, number_rows
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
+_log = logging.getLogger(__name__)
+
 LOAD_ORDER = ("started_at", JOB_ID)
 
 # A batch with at most this many rows per stored client leaves most of the state alone.
@@ -131,7 +134,10 @@ def apply_loads(
     """
     loads = materialize(loads)
     passing_rows = F.sum(F.when(F.col("passed"), F.col("rows_ok")).otherwise(0))
-    load_count, row_count, blank_count = loads.agg(F.count("*"), passing_rows, F.sum("rows_bad")).first()
+    totals = loads.agg(F.count("*"), F.count_if(~F.col("passed")), passing_rows, F.sum("rows_bad"))
+    load_count, rejected_count, row_count, blank_count = totals.first()
+    if rejected_count:
+        _log.warning("rejecting %d of %d loads; their run records say why", rejected_count, load_count)
     if not load_count:
         return LoadResult(batch.store.read_batches(RUNS, []), batch.store.read_batches(HISTORY, []))
     loads = number_rows(loads, [], order).withColumnRenamed("position", "load_no")

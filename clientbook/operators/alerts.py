@@ -12,7 +12,7 @@ from clientbook.layout import texts
 from clientbook.operators.catalog import NEW, describe_uploads, rate_uploads
 from clientbook.operators.columns import conform
 from clientbook.operators.runs import DEAD
-from clientbook.operators.skew import first_per_key
+from clientbook.operators.skew import first_per_key, salted_join
 
 WARNING, CRITICAL = "WARNING", "CRITICAL"
 
@@ -69,32 +69,42 @@ def as_alerts(findings: DataFrame, event_type: str, severity: str, message: Colu
     return alerts.withColumns({"dedup_key": key, "occurrences": F.coalesce("occurrences", F.lit(1))})
 
 
-def feed_alerts(uploads: DataFrame, catalog: DataFrame, runs: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """An alert per watched day without a file, per report date with repeated files and per dead run."""
-    days = uploads.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
+def missing_file_alerts(files: DataFrame, arrived_at: str, first_day: date, last_day: date) -> DataFrame:
+    """An alert for each day of a period, weekends included, on which none of the files arrived."""
+    days = files.sparkSession.range((last_day - first_day).days + 1, numPartitions=1)
     calendar = days.select(F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("file_date"))
-    arrivals = uploads.select(F.col("uploaded_at").cast("date").alias("file_date")).distinct()
-    silent = calendar.join(arrivals, "file_date", "left_anti")
+    arrivals = files.select(F.col(arrived_at).cast("date").alias("file_date")).distinct()
+    message = F.format_string("No file arrived on %s.", F.col("file_date").cast("string"))
+    return as_alerts(calendar.join(arrivals, "file_date", "left_anti"), "FILE_MISSING", CRITICAL, message)
+
+
+def repeated_file_alerts(rated: DataFrame) -> DataFrame:
+    """An alert for each report date with rated uploads that were not new."""
+    repeated = rated.where(F.col("outcome") != NEW).groupBy("file_date").agg(F.count("*").alias("occurrences"))
+    message = F.format_string("%d upload(s) repeated a file that was already received.", "occurrences")
+    return as_alerts(repeated, "HASH_REPEAT", WARNING, message)
 
-    resent = rate_uploads(uploads, catalog).where(F.col("outcome") != NEW)
-    repeated = resent.groupBy("file_date").agg(F.count("*").alias("occurrences"))
 
-    dead_runs = runs.where(F.col("status") == DEAD).selectExpr("id AS job_id", "file_id")
-    dead = dead_runs.join(catalog.selectExpr("id AS file_id", "file_date"), "file_id", "left").drop("file_id")
+def dead_run_alerts(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """An alert for each run that failed for good, with the date of its file if that is known."""
+    dead = runs.where(F.col("status") == DEAD).selectExpr("id AS job_id", "file_id")
+    dated = salted_join(dead, catalog.selectExpr("id AS file_id", "file_date"), ["file_id"], "job_id", "left")
+    message = F.format_string("Run %s failed and will not be retried.", "job_id")
+    return as_alerts(dated.drop("file_id"), "ETL_DEAD", CRITICAL, message)
 
-    on_silence = F.format_string("No file arrived on %s.", F.col("file_date").cast("string"))
-    on_repeats = F.format_string("%d upload(s) repeated a file that was already received.", "occurrences")
-    on_death = F.format_string("Run %s failed and will not be retried.", "job_id")
+
+def feed_alerts(uploads: DataFrame, catalog: DataFrame, runs: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The alerts on missing files, repeated files and dead runs, for uploads that aren't registered yet."""
     return (
-        as_alerts(silent, "FILE_MISSING", CRITICAL, on_silence)
-        .unionByName(as_alerts(repeated, "HASH_REPEAT", WARNING, on_repeats))
-        .unionByName(as_alerts(dead, "ETL_DEAD", CRITICAL, on_death))
+        missing_file_alerts(uploads, "uploaded_at", first_day, last_day)
+        .unionByName(repeated_file_alerts(rate_uploads(uploads, catalog)))
+        .unionByName(dead_run_alerts(runs, catalog))
     )
 
 
 def stale_file_alerts(
-    uploads: DataFrame,
     catalog: DataFrame,
+    uploads: DataFrame | None = None,
     max_age_days: int = MAX_REPORT_AGE_DAYS,
     min_deliveries: int = MIN_STALE_DELIVERIES,
 ) -> DataFrame:
@@ -103,8 +113,9 @@ def stale_file_alerts(
     A report is outdated if it arrives more than `max_age_days` after its date. Old bytes under a
     new name keep the earliest date they were ever sent with. One current report ends a streak.
     """
-    received = describe_uploads(uploads).select("hash_sha256", "file_date", F.col("uploaded_at").alias("downloaded_at"))
-    files = received.unionByName(catalog.select(*received.columns))
+    files = catalog.select("hash_sha256", "file_date", "downloaded_at")
+    if uploads is not None:
+        files = files.union(describe_uploads(uploads).select("hash_sha256", "file_date", "uploaded_at"))
     copies = files.groupBy("hash_sha256", F.col("downloaded_at").cast("date").alias("day")).agg(
         F.min("file_date").alias("file_date"), F.count("*").alias("files")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,31 +18,36 @@ from clientbook.sources.folders import materialize
 
 MIN_PHONE_DIGITS = 10
 
+# The most edges that a task merges in memory at a time.
+EDGES_PER_MERGE = 500_000
+
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Give each node a `leader`: the lowest-ranked node that it reaches within any one batch of edges.
+    """Give each node a `leader`: the lowest-ranked node that it reaches within any one chunk of edges.
 
     Ranks are hashes that change with `seed`, so no order of ids can slow the contraction down.
     """
 
-    def merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_within_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above = {}
 
         def root(node: tuple[int, str]) -> tuple[int, str]:
             while above.setdefault(node, node) != node:
-                above[node] = node = above[above[node]]
+                above[node] = above[above[node]]
+                node = above[node]
             return node
 
-        for batch in filter(len, batches):
+        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+        for chunk in batched(rows, EDGES_PER_MERGE):
             above.clear()
-            for rank_a, a, rank_b, b in zip(*batch.to_pydict().values()):
+            for rank_a, a, rank_b, b in chunk:
                 low, high = sorted((root((rank_a, a)), root((rank_b, b))))
                 above[high] = low
             ranks, leaders = zip(*map(root, above))
             yield pa.record_batch({"node": [node for _, node in above], "rank": ranks, "leader": leaders})
 
     ranked = edges.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
-    offers = ranked.mapInArrow(merge_within_batches, "node string, rank bigint, leader string")
+    offers = ranked.mapInArrow(merge_within_chunks, "node string, rank bigint, leader string")
     return offers.groupBy("node").agg(F.min(F.struct("rank", "leader"))["leader"].alias("leader"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.text import digits_only
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE
+from clientbook.operators.columns import quoted
 from clientbook.operators.paging import answer_pages, only_asked, read_requests
 from clientbook.operators.registry import REGISTRY_COLUMNS, is_company_id, known_companies
 from clientbook.operators.skew import first_per_key, lookup_join, number_rows, salted_join
@@ -30,23 +31,33 @@ def lookup_clients(state: DataFrame, requests: DataFrame) -> DataFrame:
     punctuation count (FALLBACK), newest first. The other outcomes are NOT_FOUND and INVALID.
     """
     pages = read_requests(requests, CLIENT_PAGE_SIZE)
-    stored = only_asked(_by_digits(state), pages)
+    client = F.expr(f"struct({', '.join(map(quoted, state.columns))})").alias("client")
+    stored = only_asked(_by_digits(state), pages).select("documento", "exact", client)
     exact = stored.where("exact").withColumns({"position": F.lit(1), "total": F.lit(1)})
     others = stored.where("NOT exact").join(exact.select("documento"), "documento", "left_anti")
-    matches = number_rows(others, ["documento"], [F.desc(REPORT_DATE), CLIENT_ID]).unionByName(exact)
-
-    found = matches.where(F.col("position") == 1).select("documento", "exact", "total")
-    valid, is_exact = F.col("valid"), F.col("exact")
-    outcome = F.when(~valid, "INVALID").when(is_exact, "EXACT").when(~is_exact, "FALLBACK").otherwise("NOT_FOUND")
-    verdicts = salted_join(pages, found, ["documento"], spread_by="request_id", how="left").select(
+    order = [F.desc(f"client.{REPORT_DATE}"), F.asc(f"client.{CLIENT_ID}")]
+    fallbacks = number_rows(others, ["documento"], order)
+
+    # An id's first match tells the outcome and the total, and for nearly every request it is the whole page.
+    valid, is_first = F.col("valid"), F.col("position") == 1
+    first_matches = fallbacks.where(is_first).unionByName(exact)
+    is_empty = ~valid | (F.col("first") > F.col("total"))
+    openings = (
+        salted_join(pages, first_matches, ["documento"], spread_by="request_id", how="left")
+        .fillna({"total": 0})
+        .where(is_empty | (F.col("first") == 1))
+        .withColumns({"position": F.when(is_empty, 0).otherwise(1), "client": F.when(~is_empty, F.col("client"))})
+    )
+    further = answer_pages(pages.where(F.col("last") > 1), fallbacks.where(~is_first)).withColumn("valid", F.lit(True))
+    found = F.when(F.col("exact"), "EXACT").when(~F.col("exact"), "FALLBACK").otherwise("NOT_FOUND")
+    return openings.unionByName(further, allowMissingColumns=True).select(
         "request_id",
+        "position",
         F.col("documento").alias("documento_consultado"),
-        outcome.alias("outcome"),
-        F.when(valid, F.coalesce("total", F.lit(0))).alias("total"),
+        F.when(valid, found).otherwise("INVALID").alias("outcome"),
+        F.when(valid, F.col("total")).alias("total"),
+        "client.*",
     )
-    rows = answer_pages(pages, matches).drop("documento", "exact", "total")
-    answers = verdicts.join(rows, "request_id", "left").fillna({"position": 0})
-    return answers.selectExpr(*ANSWER_COLUMNS, *state.columns)
 
 
 def lookup_with_registry(state: DataFrame, cache: DataFrame, requests: DataFrame) -> DataFrame:

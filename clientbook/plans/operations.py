@@ -68,6 +68,6 @@ def feed_alerts(
 def stale_file_alerts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store and return a warning for each day on which the feed went on delivering only outdated reports."""
     uploads, catalog = read_table(spark, data_dir, "report_uploads"), read_table(spark, data_dir, "file_catalog")
-    found = materialize(alerts.stale_file_alerts(uploads, catalog))
+    found = materialize(alerts.stale_file_alerts(catalog, uploads))
     record_alerts(store or Store.scratch(spark), found)
     return found

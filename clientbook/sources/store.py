@@ -8,6 +8,7 @@ file that lists the folders making up each table. Nothing is ever overwritten or
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -22,6 +23,8 @@ from clientbook.layout import Schema, ddl
 from clientbook.operators.columns import conform
 from clientbook.sources.folders import Location, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -79,8 +82,10 @@ class Store:
         version, contents = self._published()
         batch = Batch(self, f"{version + 1:08d}-{uuid.uuid4().hex[:12]}", dict(contents))
         yield batch
-        if batch.contents != contents:
-            Location(self.spark, f"{self.root}/versions/{version + 1:08d}.json").create_text(json.dumps(batch.contents))
+        if changed := [name for name, batches in batch.contents.items() if batches != contents.get(name)]:
+            listing = Location(self.spark, f"{self.root}/versions/{version + 1:08d}.json")
+            listing.create_text(json.dumps(batch.contents))
+            _log.info("published %s in batch %s of %s", ", ".join(changed), batch.id, self.root)
 
     def _published(self) -> tuple[int, dict[str, list[str]]]:
         newest = Location(self.spark, f"{self.root}/versions/*.json").last_match()

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import batched, chain
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -246,8 +246,7 @@ def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         inputs = (batch.slice(index, 1).to_pylist()[0] for batch in batches for index in range(batch.num_rows))
-        results = chain.from_iterable(map(decode, inputs))
-        while rows := list(islice(results, _BATCH_ROWS)):
+        for rows in batched(chain.from_iterable(map(decode, inputs)), _BATCH_ROWS):
             yield pa.record_batch([list(column) for column in zip(*rows)], schema=arrow_schema)
 
     return files.mapInArrow(decode_batches, schema)

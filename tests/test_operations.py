@@ -7,7 +7,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import ALERTS
+from clientbook.jobs.alerts import check_feed
+from clientbook.jobs.tables import ALERTS, CATALOG, RUNS
 from clientbook.layout import CLIENT_ID, SOURCE_COLUMNS, SOURCE_FIELDS
 from clientbook.operators.alerts import stale_file_alerts
 from clientbook.operators.indicators import indicator_details, indicator_summary
@@ -15,7 +16,7 @@ from clientbook.operators.lookup import lookup_clients
 from clientbook.plans import history, operations
 from clientbook.plans.directory import all_queries
 from tests import brute_force
-from tests.builders import client, frame, rows_of, upload
+from tests.builders import at, client, frame, rows_of, upload
 
 
 @pytest.mark.parametrize("query", [operations.dedupe_alerts, operations.feed_alerts])
@@ -25,6 +26,19 @@ def test_a_rerun_raises_no_alert_twice(spark, store, odd_dir, query):
     assert store.read(ALERTS).count() == raised > 0
 
 
+def test_a_store_checks_its_own_feed(spark, store):
+    files = [{"id": "f", "hash_sha256": "h", "file_date": date(2026, 2, 1), "downloaded_at": at(1.5)}]
+    store.initialize(CATALOG, frame(spark, "file_catalog", files))
+    for attempts in ({"dead": "DEAD", "recovered": "DEAD"}, {"dead": "DEAD", "recovered": "DONE"}):
+        with store.batch() as batch:
+            runs = [{"id": job, "file_id": "f", "status": status} for job, status in attempts.items()]
+            batch.append(RUNS, frame(spark, "load_runs", runs))
+    period = date(2026, 2, 1), date(2026, 2, 2)
+    raised = rows_of(check_feed(store, *period), "dedup_key")
+    assert raised == [("file_date:2026-02-02:FILE_MISSING",), ("job:dead:ETL_DEAD",)]
+    assert check_feed(store, *period).isEmpty()
+
+
 def test_only_a_streak_of_outdated_reports_is_worth_a_warning(spark):
     deliveries = [
         (5, b"a", "01.02.26"),
@@ -35,7 +49,7 @@ def test_only_a_streak_of_outdated_reports_is_worth_a_warning(spark):
         (11, b"e", "11.02.26"),
     ]
     uploads = [upload(place, content, name, day) for place, (day, content, name) in enumerate(deliveries)]
-    alerts = stale_file_alerts(frame(spark, "report_uploads", uploads), frame(spark, "file_catalog", []))
+    alerts = stale_file_alerts(frame(spark, "file_catalog", []), frame(spark, "report_uploads", uploads))
     assert rows_of(alerts, "dedup_key", "age_days", "stale_in_a_row") == [("file_date:2026-02-10:FILE_STALE", 9, 2)]
 
 

@@ -12,8 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientbook.layout import CLIENT_ID, CONSULTANT_ID, PARTNER_ID, REPORT_DATE
-from clientbook.operators import models, monthly, portfolio
-from clientbook.operators.groups import connected_components
+from clientbook.operators import groups, models, monthly, portfolio
 from clientbook.operators.merge import latest_per_client
 from clientbook.operators.scoring import WEIGHTS, profile_scores
 from clientbook.plans import sales
@@ -124,16 +123,13 @@ def test_with_one_class_every_client_gets_the_base_rate(spark):
     ]
 
 
-def test_long_chains_and_big_stars_are_connected_across_batches(spark):
+def test_long_chains_and_big_stars_are_connected_across_chunks(spark, monkeypatch):
     chain = [(f"chain-{n:04d}", f"chain-{n + 1:04d}") for n in range(600)]
     star = [("star-hub", f"star-{n}") for n in range(600)]
     edges = chain + star + [("pair-a", "pair-b"), ("pair-b", "pair-a"), ("loop-a", "loop-a")]
     random.Random(1).shuffle(edges)
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
-    try:
-        leaders = rows_of(connected_components(spark.createDataFrame(edges, "a string, b string")))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    monkeypatch.setattr(groups, "EDGES_PER_MERGE", 40)
+    leaders = rows_of(groups.connected_components(spark.createDataFrame(edges, "a string, b string")))
     assert len(leaders) == 601 + 601 + 2
     assert len({leader for _, leader in leaders}) == 3
     assert all(node.split("-")[0] == leader.split("-")[0] for node, leader in leaders)
