@@ -39,8 +39,9 @@ EMPTY_TEXTS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN",
 # The ids of the built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset(map(str, chain(range(14, 23), range(45, 48))))
 
-# The sheet XML that one task decodes.
+# The sheet XML that one task decodes. Each task needs a copy of the file, so a huge sheet gets larger parts.
 PART_BYTES = 16 * 1024 * 1024
+PARTS_PER_SHEET = 32
 
 HEADER_ROW = -1
 _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
@@ -141,6 +142,7 @@ class _Workbook:
 
     def parts(self, path: str, part_bytes: int) -> list[dict[str, int]]:
         """Cut a sheet at a numbered row about every `part_bytes`. Raises unless the sheet is whole."""
+        part_bytes = max(part_bytes, self.archive.getinfo(path).file_size // PARTS_PER_SHEET)
         parser = expat.ParserCreate()
         cuts = []
 
