@@ -104,10 +104,12 @@ def test_reprocessing_sets_nobody_back_and_replaces_the_snapshots(spark, loaded)
 
 def test_a_load_that_fails_half_way_leaves_no_trace(spark, loaded, monkeypatch):
     newer = frame(spark, "report_rows", load("job-7", 7, client("1", "2026-03-01", uf="e")))
+
+    def merge_and_fail(*arguments, **options):
+        return merge_latest(*arguments, **options).withColumn("uf", F.raise_error("disk full").cast("string"))
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(
-            load_job, "merge_latest", lambda staged, *_, **__: staged.withColumn("uf", F.raise_error("disk full"))
-        )
+        patch.setattr(load_job, "merge_latest", merge_and_fail)
         load_reports(loaded, newer)
     assert (events_in(loaded), rows_of(loaded.read(STATE), "uf")) == (THEIR_EVENTS, [(None,)])
     assert len(loaded.unused_folders(HISTORY)) == 1
