@@ -45,22 +45,25 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. An existing file is never replaced."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(self.path)
 
-    def new_temporary_folder(self, label: str) -> str:
-        """Make a folder with a fresh name in this one. It lasts until its `scratch_scope` ends or Spark exits."""
+    def new_temporary_folder(self, label: str, lasting: bool = False) -> str:
+        """Make a freshly named folder in this one. It goes with its `scratch_scope`, or with Spark if `lasting`."""
         name = f"/{label}-{uuid.uuid4().hex}"
         folder = self._path.suffix(name)
         self._fs.mkdirs(folder)
-        if scope := _scope.get():
+        if not lasting and (scope := _scope.get()):
             scope.callback(self._fs.delete, folder, True)
         else:
             self._fs.deleteOnExit(folder)
@@ -87,9 +90,9 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty and temporary folder in shared storage."""
-    return Location(spark, shared_folder(spark)).new_temporary_folder(label)
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new, empty and temporary folder in shared storage. A `lasting` one outlives any `scratch_scope`."""
+    return Location(spark, shared_folder(spark)).new_temporary_folder(label, lasting)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -93,26 +93,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = (), reused: bool = False
-) -> DataFrame:
-    """Read an input table.
+def spread_if_small(table: DataFrame, path: str, by: Sequence[Column | str], reused: bool = False) -> DataFrame:
+    """Deal a small table, read from `path`, out to the cores: once and for all if it is `reused`.
 
-    Name `spread_by` columns when the work per row is heavy. A small table is then dealt out to the
-    cores by them, once and for all if it is `reused`. A large one has enough splits and is left alone.
+    A large one has enough splits and is left alone.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
-    if not spread_by:
-        return table
+    spark = table.sparkSession
     size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_TASK)
     if size >= cores * _BYTES_PER_CORE or len(table.inputFiles()) >= tasks:
         return table
-    spread = table.repartition(tasks, *spread_by)
+    spread = table.repartition(tasks, *by)
     return materialize(spread) if reused else spread
 
 
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = (), reused: bool = False
+) -> DataFrame:
+    """Read an input table. Name `spread_by` columns when the work per row is heavy; see `spread_if_small`."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
+    return spread_if_small(table, path, spread_by, reused) if spread_by else table
+
+
 def read_reports(
     spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS, reused: bool = False
 ) -> DataFrame:
