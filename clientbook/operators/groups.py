@@ -67,8 +67,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges = materialize(edges.where(F.col("a") != F.col("b")))
-    while not steps or not edges.isEmpty():
-        steps.append(materialize(_leaders(edges, seed=len(steps))))
+    while (remaining := edges.count()) or not steps:
+        # Full chunks contract more than many half-empty ones, and the last chunk leaves no edge behind.
+        chunks = remaining // EDGES_PER_MERGE + 1
+        steps.append(materialize(_leaders(edges.coalesce(chunks), seed=len(steps))))
+        if chunks == 1:
+            break
         ends = edges.select(F.struct("a", "b").alias("edge"), F.explode(F.array("a", "b")).alias("node"))
         merged = salted_join(ends, steps[-1], ["node"], spread_by="edge").groupBy("edge")
         between_leaders = merged.agg(F.min("leader").alias("a"), F.max("leader").alias("b"))
