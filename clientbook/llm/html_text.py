@@ -24,7 +24,13 @@ from clientbook.llm.texts import map_texts
 # The standard deviation of the Gaussian, in lines.
 SMOOTHING_LINES = 1.0
 
-# Kinds of HTML element: without content; never shown as text; parts of prose; and parts of the page.
+# How many times the dense text of a region counts if the page's headline stands in it.
+_HEADLINE_WEIGHT = 5
+
+# A line with more than this share of link text is an entry of a menu, unless it is a paragraph or heading.
+_LINK_SHARE = 0.8
+
+# Kinds of HTML element: without content; never shown as text; parts of prose; the page; and parts of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -33,6 +39,7 @@ _PROSE = frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
     "table tbody tfoot th thead tr ul".split()
 )
+_WHOLE_PAGE = frozenset("page html body".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _BLOCKS = _PROSE | _FURNITURE | set("address article body center details div fieldset main section summary td".split())
 
@@ -50,13 +57,20 @@ _FURNITURE_WORDS = frozenset(
 # A class that starts with one of these describes the element's surroundings or subject, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# A numeric reference with thousands of digits makes Python's conversion raise, so these are shortened first.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class _Element:
-    """An element, and the lines from `start` up to `end` that it spans."""
+    """An element, and the lines from `start` up to `end` that it spans.
+
+    Its `container` is the nearest element, itself included, that is not mere prose. Its `region` is the nearest
+    container of several lines, or the article that it lies in.
+    """
 
     tag: str
     classes: str
@@ -66,6 +80,7 @@ class _Element:
     end: int = 0
     holds_headline: bool = False
     holds_article: bool = False
+    container: _Element | None = None
     region: _Element | None = None
 
 
@@ -76,11 +91,20 @@ class _Line:
     tags: int
     block: _Element
 
+    @property
+    def own_chars(self) -> int:
+        return len(self.text) - self.link_chars
+
+    @property
+    def is_paragraph(self) -> bool:
+        """Whether this is prose that stands directly in its region, rather than in a box of its own."""
+        return self.block.container is self.block.region
+
 
 def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
     if tag in _FURNITURE:
         return True
-    if tag in ("html", "body", "main", "h1"):
+    if tag in _WHOLE_PAGE or tag in ("main", "h1"):
         return False
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         parts = [part.lower() for part in _NAME_PARTS.findall(name)]
@@ -103,7 +127,7 @@ class _LineReader(HTMLParser):
         self._link_chars = self._tags = 0
 
     def read(self, html: str) -> None:
-        self.feed(html)
+        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
         self.close()
         while self._stack:
             self._pop()
@@ -174,7 +198,7 @@ class _LineReader(HTMLParser):
 def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> None:
     """Hand furniture marks down to descendants, and give each element the region of the page that it lies in."""
     page, *inner = elements
-    chars_before = np.cumsum([0, *(len(line.text) - line.link_chars for line in lines)]).tolist()
+    chars_before = np.cumsum([0, *(line.own_chars for line in lines)]).tolist()
     for element in reversed(inner):
         element.holds_headline |= element.tag == "h1" and element.end > element.start
         declared = element.tag == "main" or element.tag == "article" and element.holds_headline
@@ -182,7 +206,7 @@ def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> N
         element.parent.holds_headline |= element.holds_headline
         element.parent.holds_article |= element.holds_article
 
-    page.region = page
+    page.container = page.region = page
     for element in inner:
         parent, in_article = element.parent, element.parent.region.tag == "article"
         holds_most = 2 * (chars_before[element.end] - chars_before[element.start]) > chars_before[-1]
@@ -195,6 +219,7 @@ def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> N
             beside_article = parent.holds_article and not in_article and parent.tag != "main"
             # An article within an article is a comment on it.
             element.furniture |= parent.furniture or beside_article or in_article and element.tag == "article"
+        element.container = parent.container if element.tag in _PROSE else element
         groups_lines = element.tag not in _PROSE and element.end - element.start > 1
         own_region = element.tag == "article" or groups_lines and not in_article
         element.region = element if own_region else parent.region
@@ -209,33 +234,50 @@ def smooth(ratios: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best split into two. A zero is added, so all may be upper."""
-    ordered = np.sort(np.append(values, 0.0))
-    lower_counts, lower_sums = np.arange(1, len(ordered)), ordered.cumsum()[:-1]
-    upper_counts = len(ordered) - lower_counts
-    distance = (ordered.sum() - lower_sums) / upper_counts - lower_sums / lower_counts
-    return ordered[1 + np.argmax(lower_counts * upper_counts * distance**2)]
+    """The least value of the upper cluster in the best split into two. The lower centre is held at zero."""
+    descending = np.sort(values)[::-1]
+    return descending[np.argmax(descending.cumsum() ** 2 / np.arange(1, len(values) + 1))]
 
 
-def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
-    """The lines of the region with the most dense text, and of regions like it next door, such as its sections."""
+def _regions(dense: Sequence[_Line]) -> list[_Element]:
+    """The region with the most dense text, then those that continue it, such as further sections and its heading."""
     mass: Counter[_Element] = Counter()
-    for place in dense:
-        mass[lines[place].block.region] += len(lines[place].text) - lines[place].link_chars
-    best = max(mass, key=lambda region: mass[region] * (3 if region.holds_headline else 1))
-    kind = (best.parent, best.tag, best.classes)
-    regions = {region for region in mass if (region.parent, region.tag, region.classes) == kind}
-    places = sorted(place for region in regions for place in range(region.start, region.end))
-    core = sorted(set(dense).intersection(places))
+    for line in dense:
+        mass[line.block.region] += line.own_chars
+    best = max(mass, key=lambda region: mass[region] * (_HEADLINE_WEIGHT if region.holds_headline else 1))
+    if best.tag == "article" or best.parent is None:
+        return [best]
+    outer = best.parent.region
+    under_heading = outer.holds_headline and not best.holds_headline and outer.tag not in _WHOLE_PAGE
+    with_paragraphs = {line.block.region for line in dense if line.is_paragraph}
+
+    def continues(region: _Element) -> bool:
+        named_alike = region.classes == best.classes and (bool(best.classes) or best.tag == "section")
+        next_door = (region.parent, region.tag) == (best.parent, best.tag) and region is not best
+        return next_door and (named_alike or under_heading and region in with_paragraphs)
+
+    return [best, *filter(continues, mass), *([outer] if under_heading else [])]
+
+
+def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
+    """Everything from the first to the last dense line of the content regions, and their sparse paragraphs beyond."""
+    best, *others = _regions([lines[place] for place in dense])
+    regions = {best, *others}
+    own = [place for place in dense if lines[place].block.region in regions]
+    # Where the text comes in paragraphs, a dense line of another kind before or after them is a notice.
+    paragraphs = [place for place in own if lines[place].is_paragraph]
+    mostly_paragraphs = 2 * sum(lines[p].own_chars for p in paragraphs) > sum(lines[p].own_chars for p in own)
+    core = paragraphs if mostly_paragraphs else own
 
     def belongs(place: int) -> bool:
         line = lines[place]
-        within_core = core[0] <= place <= core[-1]
-        in_paragraph = line.block.tag in _PROSE and line.block.tag != "li"
-        if line.block.furniture or line.link_chars > 0.8 * len(line.text) and not in_paragraph:
+        is_link = line.link_chars > _LINK_SHARE * len(line.text)
+        if line.block.furniture or is_link and (line.block.tag == "li" or line.block.tag not in _PROSE):
             return False
-        return within_core or best.tag == "article" or line.block.region in regions and line.block.tag in _PROSE
+        in_core = core[0] <= place <= core[-1]
+        return in_core or best.tag == "article" or line.is_paragraph and line.block.region in regions
 
+    places = sorted({place for region in regions for place in range(region.start, region.end)})
     return [lines[place] for place in places if belongs(place)]
 
 
@@ -245,9 +287,7 @@ def main_text(html: str) -> str:
     reader.read(html)
     lines = reader.lines
     _settle_structure(reader.elements, lines)
-    ratios = np.array(
-        [0 if line.block.furniture else (len(line.text) - line.link_chars) / max(1, line.tags) for line in lines]
-    )
+    ratios = np.array([0 if line.block.furniture else line.own_chars / max(1, line.tags) for line in lines])
     if not ratios.any():
         return ""
     # On a logarithmic scale, one huge paragraph cannot claim the upper cluster for itself.
