@@ -43,23 +43,25 @@ class FtrlSettings:
 
     bits: int = 18
     longest_gram: int = 2
-    alpha: float = 1.0
-    beta: float = 0.05
-    l1: float = 0.02
-    l2: float = 0.05
+    alpha: float = 10.0
+    beta: float = 5.0
+    l1: float = 0.03
+    l2: float = 0.001
     rounds: int = 3
 
 
 def features(text: str, settings: FtrlSettings) -> _Features:
     """The slots that a text fills, and their values: square roots of the n-grams' shares, then 1 for the intercept.
 
-    A pair of equal words also counts in slot 0, so that what is learnt about one such pair holds for all.
+    Slot 0 stands for every n-gram that only repeats the one before it, so that what is learnt about one stutter
+    holds for all. Pairs of equal words hash to it as well.
     """
     words = np.fromiter(map(zlib.crc32, _WORD.findall(text.encode())), np.uint64)
     grams = [(words + np.uint64(1)) * _SPREAD]
     for length in range(1, settings.longest_gram):
-        grams.append(grams[-1][:-1] * _CHAIN + grams[0][length:])
-    grams.append(np.zeros(np.count_nonzero(words[1:] == words[:-1]), np.uint64))
+        grams.append((grams[-1][:-1] - grams[0][length:]) * _CHAIN)
+    for length, hashes in enumerate(grams, start=1):
+        hashes[length:][hashes[length:] == hashes[:-length]] = 0
     hashed = (np.concatenate(grams) >> np.uint64(64 - settings.bits)).astype(np.int32)
     slots, counts = np.unique(hashed, return_counts=True)
     return np.append(slots, 1 << settings.bits), np.append(np.sqrt(counts / max(1, len(hashed))), 1.0)
