@@ -25,7 +25,6 @@ CANDIDATES_PER_BLOCK = 16_384
 
 # Each pass settles this many bits of the k-th score.
 BITS_PER_PASS = 8
-_BINS = 1 << BITS_PER_PASS
 
 # The most scores that a task holds at a time.
 _SCORES_PER_PRODUCT = 1 << 20
@@ -81,9 +80,10 @@ def _histogram(scores: _Scores, shift: int, k: int) -> pa.Table:
 
     Bins below a query's best k of this block cannot hold the k-th of all blocks, so they are not sent.
     """
-    bins = np.minimum((scores.values - scores.floors) >> shift, _BINS - 1)
-    bins += np.arange(len(bins))[:, None] * _BINS
-    counts = np.bincount(bins[scores.in_reach], minlength=len(bins) * _BINS).reshape(-1, _BINS)
+    width = 1 << BITS_PER_PASS
+    bins = np.minimum((scores.values - scores.floors) >> shift, width - 1)
+    bins += np.arange(len(bins))[:, None] * width
+    counts = np.bincount(bins[scores.in_reach], minlength=len(bins) * width).reshape(-1, width)
     above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
     rows, columns = np.nonzero((counts > 0) & (above < k))
     floors = scores.floors[rows, 0] + (columns << shift)
