@@ -6,6 +6,8 @@ return the columns that they were given, extra ones included. An empty table pas
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from clientbook.llm.queries import ENCODING_TOKENIZER, KEEP_SHARE, corpus_margin
 from clientbook.llm.simhash import drop_near_duplicates
 from clientbook.llm.tables import read_documents
 from clientbook.llm.texts import words_of
+from clientbook.session import build_session
 from clientbook.sources.folders import materialize
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -71,3 +74,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="a folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
