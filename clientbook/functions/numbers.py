@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = r"^-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
-_INT_LIMIT = 2**31 - 2
 
 
 def parse_amount(cell: Column) -> Column:
@@ -31,5 +30,5 @@ def amount_or_zero(cell: Column) -> Column:
 
 
 def truncate_to_int(number: Column) -> Column:
-    """Drop the fraction. An absurdly large cell stops just short of the int range instead of failing a job."""
-    return F.when(F.abs(number) > _INT_LIMIT, F.signum(number) * _INT_LIMIT).otherwise(number).cast("int")
+    """Drop the fraction. Every value that fits an int is exact; a larger one is null rather than another number."""
+    return number.try_cast("int")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,12 +17,17 @@ from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 from clientbook.sources.xlsx import read_outlines
 
+_log = logging.getLogger(__name__)
+
 
 def update_indicators(store: Store, cells: DataFrame, catalog: DataFrame, runs: DataFrame) -> DataFrame:
     """Upsert the indicators found in summary cells by indicator and date, and return the whole table."""
     with store.batch() as batch:
         candidates = batch.read(INDICATORS).unionByName(indicator_snapshots(cells, catalog, runs))
-        return batch.replace(INDICATORS, latest_snapshots(candidates))
+        indicators = batch.replace(INDICATORS, latest_snapshots(candidates))
+    if unfit := indicators.where(F.col("total").isNull()).first():
+        _log.warning("totals too large to store are null, such as %s in file %s", unfit.indicator, unfit.file_id)
+    return indicators
 
 
 def update_indicators_from_files(store: Store, since: date | None = None) -> DataFrame:

@@ -75,9 +75,14 @@ def _standing(at_top: Column) -> Column:
 
 
 def _tier_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Column]]:
-    tier = truncate_to_int(F.greatest(*(number(criterion.tier) for criterion in CRITERIA if criterion.sets_tier)))
-    next_tier = F.col("faixa_maximo") + 1
-    at_top = F.col("faixa_maximo") >= TOP_TIER
+    # A tier beyond the range of an int shows as a null `faixa_maximo`, but is still judged by its real value.
+    tier = F.greatest(*(number(criterion.tier) for criterion in CRITERIA if criterion.sets_tier))
+    next_tier = F.col("_next_tier")
+    at_top = F.col("_tier") >= TOP_TIER
+    whole = {
+        "faixa_maximo": truncate_to_int(F.col("_tier")),
+        "_next_tier": F.try_add(F.col("_tier").try_cast("bigint"), F.lit(1)),
+    }
 
     goals = {"faixa_alvo": F.when(at_top, AT_TOP).otherwise(next_tier.cast("string"))}
     for criterion in CRITERIA:
@@ -101,7 +106,7 @@ def _tier_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Colum
     progress["maior_progresso_pct"] = F.when(at_top, 1.0).otherwise(nearest["share"])
     progress["criterio_proximo"] = F.when(at_top, AT_TOP).otherwise(nearest["label"])
     progress["status_qualificacao"] = _standing(at_top)
-    return [{"faixa_maximo": pinned(tier)}, goals, progress]
+    return [{"_tier": pinned(tier)}, whole, goals, progress]
 
 
 def tier_rules(targets: Mapping[str, Sequence[float]] = TARGETS) -> RuleSet:

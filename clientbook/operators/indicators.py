@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clientbook.functions.numbers import amount_or_zero
@@ -26,16 +26,31 @@ SUMMARY_SHEETS = sorted({sheet for sheet, _ in INDICATORS.values()})
 _PERIOD_KEY = ("indicator", "period", "period_start")
 
 
+def _exact_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """A sum as a bigint. It is null, never partial or wrapped around, if a term is null or the sum doesn't fit."""
+    return _whole_sum(value, window).try_cast("bigint")
+
+
+def _whole_sum(value: Column | str, window: WindowSpec | None = None) -> Column:
+    term = (F.col(value) if isinstance(value, str) else value).try_cast("decimal(38, 0)")
+    total, complete = F.try_sum(term), F.bool_and(term.isNotNull())
+    return F.when(complete.over(window), total.over(window)) if window else F.when(complete, total)
+
+
 def file_totals(cells: DataFrame) -> DataFrame:
-    """Each file's total per indicator, where the file has cells for it. Fractions are dropped."""
+    """Each file's total per indicator, where the file has cells for it.
+
+    Fractions are dropped from each cell. A total beyond the range of a bigint is null.
+    """
+    amounts = cells.withColumn("amount", amount_or_zero(F.col("cell_text")))
+    count = F.expr("amount - amount % 1")
     # Cells are summed under their verbatim names, which are then standardised once per file and column.
-    count = amount_or_zero(F.col("cell_text")).try_cast("bigint").cast("decimal(19, 0)")
-    columns = cells.groupBy("file_id", "sheet_name", "header").agg(F.sum(count).alias("total"))
+    columns = amounts.groupBy("file_id", "sheet_name", "header").agg(_whole_sum(count).alias("total"))
     by_place = F.create_map(*(F.lit(text) for name, place in INDICATORS.items() for text in ("/".join(place), name)))
     place = F.concat(standard_name(F.col("sheet_name")), F.lit("/"), standard_name(F.col("header")))
     named = columns.withColumn("indicator", F.try_element_at(by_place, place))
     totals = filter_in_place(named, F.col("indicator").isNotNull()).groupBy("file_id", "indicator")
-    return totals.agg(F.sum("total").try_cast("bigint").alias("total"))
+    return totals.agg(_exact_sum("total").alias("total"))
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -72,7 +87,7 @@ def _in_periods(snapshots: DataFrame, as_of: date | None) -> DataFrame:
 def indicator_summary(snapshots: DataFrame, as_of: date | None = None) -> DataFrame:
     """Each indicator's sum per day, week and month."""
     periods = _in_periods(snapshots, as_of).groupBy(*_PERIOD_KEY, "period_end")
-    return periods.agg(F.sum("total").alias("total"), F.count("*").alias("snapshots"))
+    return periods.agg(_exact_sum("total").alias("total"), F.count("*").alias("snapshots"))
 
 
 def indicator_details(snapshots: DataFrame, as_of: date | None = None, page_size: int = DEFAULT_LIST_SIZE) -> DataFrame:
@@ -81,7 +96,7 @@ def indicator_details(snapshots: DataFrame, as_of: date | None = None, page_size
     position = F.row_number().over(period.orderBy(F.desc("reference_date")))
     return (
         _in_periods(snapshots, as_of)
-        .withColumns({"period_total": F.sum("total").over(period), "position": position})
+        .withColumns({"period_total": _exact_sum("total", period), "position": position})
         .withColumn("page_no", F.ceil(F.col("position") / page_size).cast("int"))
         .select(
             "indicator", "period", "reference_date", "period_start", "period_end", "period_total",

@@ -45,10 +45,9 @@ MAX_ITERATIONS = 30
 
 
 def _magnitudes(columns: Sequence[str]) -> Column:
-    """The logarithm of each cell's amount. Negative cells count as 0, and absurd ones are held at a trillion."""
-    return F.transform(
-        cells_of(columns), lambda cell: F.log1p(F.least(F.greatest(amount_or_zero(cell), F.lit(0.0)), F.lit(1e12)))
-    )
+    """The logarithm of each cell's amount. Negative cells count as 0, and so do those too long to be a number."""
+    logarithms = F.transform(cells_of(columns), lambda cell: F.log1p(F.greatest(amount_or_zero(cell), F.lit(0.0))))
+    return F.transform(logarithms, lambda size: F.when(size < float("inf"), size).otherwise(0.0))
 
 
 def _split(is_held_out: Column) -> Column:

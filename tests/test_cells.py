@@ -123,10 +123,9 @@ def test_every_character_is_reduced_to_ascii_as_nfkd_does(spark):
 def test_huge_cells_are_read_whole_and_fail_nothing(spark):
     spaced = "a" + " " * 200_000 + "b"
     assert evaluate(spark, clean_cell, [f" {spaced} "]) == [spaced]
-    tiers = evaluate(
-        spark, lambda cell: truncate_to_int(parse_amount(cell)) + 1, ["9" * 400, "-" + "9" * 30, "-2,9", "x"]
-    )
-    assert tiers == [2**31 - 1, 3 - 2**31, -1, None]
+    cells = ["2147483647", "-2147483648", "-2,9", "2147483648", "9" * 400, "-" + "9" * 30, "x"]
+    tiers = evaluate(spark, lambda cell: truncate_to_int(parse_amount(cell)), cells)
+    assert tiers == [2**31 - 1, -(2**31), -2, None, None, None, None]
 
 
 def test_a_cell_with_the_separator_is_not_two_blank_cells(spark):
