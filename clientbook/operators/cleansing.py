@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.dates import clean_report_date, parse_date
@@ -15,17 +16,21 @@ from clientbook.layout import AMOUNT_COLUMNS, CLIENT_ID, DATE_COLUMNS, REPORT_DA
 from clientbook.operators.columns import as_text, filter_in_place, map_columns
 
 
+@cache
+def _cleaned(name: str) -> Column:
+    """A column's cleaning rule, built once: for a whole report that takes thousands of calls into the JVM."""
+    rule = clean_tax_id if name in TAX_ID_COLUMNS else clean_report_date if name == REPORT_DATE else clean_cell
+    return rule(F.col(name))
+
+
 def clean_report(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Clean those of the source columns that `rows` has. Cleaning twice equals cleaning once.
 
     Cells lose padding, null markers and spreadsheet fractions; tax ids keep only their digits; the
-    report date gets one spelling.
+    report date gets one spelling. Each column has an expression of its own, so unused ones aren't read.
     """
     present = [name for name in rows.columns if name in columns]
-    special = dict.fromkeys(TAX_ID_COLUMNS, clean_tax_id) | {REPORT_DATE: clean_report_date}
-    cleaned_keys = {name: rule(F.col(name)) for name, rule in special.items() if name in present}
-    rows = as_text(rows, present).withColumns(cleaned_keys)
-    return map_columns(rows, [name for name in present if name not in special], clean_cell)
+    return as_text(rows, present).withColumns({name: _cleaned(name) for name in present})
 
 
 def client_rows(rows: DataFrame) -> DataFrame:
