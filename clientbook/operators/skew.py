@@ -125,10 +125,16 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     return in_lanes.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame of plain columns is small enough to broadcast. Runs a Spark job to measure it."""
+def count_if_small(frame: DataFrame) -> int | None:
+    """The number of rows of a frame of plain columns, or None if it is too large to broadcast. Runs a Spark job."""
     row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + 32 * len(frame.columns)
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
+    count, size = frame.agg(F.count("*"), F.sum(row_bytes)).first()
+    return count if (size or 0) <= MAX_BROADCAST_BYTES else None
+
+
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame of plain columns proves small enough to broadcast."""
+    return count_if_small(frame) is not None
 
 
 def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
@@ -136,3 +142,9 @@ def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     if is_small(few):
         return many.join(F.broadcast(few), list(keys), how)
     return salted_join(many, few, keys, spread_by, how)
+
+
+def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` the others hold too. If those keys prove few, `rows` is filtered without a shuffle."""
+    keys = others.select(key).distinct()
+    return rows.join(F.broadcast(keys) if is_small(keys) else keys, key, "left_semi")

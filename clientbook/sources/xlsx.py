@@ -2,7 +2,7 @@
 
 The first pass checks that a file is whole and lists its sheets, their headers and the places where
 a large sheet can be cut. Spark then decides which sheets and columns it wants, and the second pass
-streams their rows, one task per part of a sheet. Only cell values are read.
+streams their rows. Only cell values are read.
 """
 
 from __future__ import annotations
@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clientbook.functions.dates import SERIAL_EPOCH
+from clientbook.operators.skew import count_if_small
 from clientbook.session import shuffle_partitions
 
 # Tasks carry this module with them, so executors need no copy of the package.
@@ -39,7 +40,7 @@ EMPTY_TEXTS = frozenset({"", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN",
 # The ids of the built-in number formats that show a date or a time.
 DATE_FORMAT_IDS = frozenset(map(str, chain(range(14, 23), range(45, 48))))
 
-# The sheet XML that one task decodes. Each task needs a copy of the file, so a huge sheet gets larger parts.
+# The sheet XML in one part of a divided sheet. Each part needs a copy of the file, so a huge sheet gets larger ones.
 PART_BYTES = 16 * 1024 * 1024
 PARTS_PER_SHEET = 32
 
@@ -48,6 +49,11 @@ _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _BLOCK_BYTES = 1 << 16
 _BATCH_ROWS = 2000
 
+# The address of a row or cell, unless it is plainly within a sheet's limits.
+_UNUSUAL_ADDRESS = re.compile(
+    rb"""<(?:\w++:)?+(c|row)(?:\s[^<>]*?)??\sr\s*+=\s*+["'](?![A-Z]{0,2}+[1-9][0-9]{0,5}+["'])([^"'<>]*+)["']"""
+)
+
 OUTLINE_SCHEMA = """
     error string,
     sheets array<struct<
@@ -119,7 +125,7 @@ class _Workbook:
     def rows(self, path: str, preamble: int = 0, start: int = 0) -> Iterator[tuple[int, dict[int, str]]]:
         """The non-empty rows of a sheet as (row number, texts by column number).
 
-        A row or cell whose address is absent or impossible follows the one before it.
+        A row or cell without an address follows the one before it.
         """
         value_tag, inline_tag = self.namespace + "v", self.namespace + "is"
         stored_text, column_number = lru_cache(1 << 16)(self._stored_text), lru_cache(None)(_column_number)
@@ -141,7 +147,7 @@ class _Workbook:
                 yield row_no, cells
 
     def parts(self, path: str, part_bytes: int) -> list[dict[str, int]]:
-        """Cut a sheet at a numbered row about every `part_bytes`. Raises unless the sheet is whole."""
+        """Cut a sheet at a numbered row about every `part_bytes`. Raises unless it is whole and within limits."""
         part_bytes = max(part_bytes, self.archive.getinfo(path).file_size // PARTS_PER_SHEET)
         parser = expat.ParserCreate()
         cuts = []
@@ -153,7 +159,7 @@ class _Workbook:
                 parser.StartElementHandler = None
 
         position = 0
-        for block in self._blocks(path):
+        for block in _with_checked_addresses(self._blocks(path)):
             if not cuts or position - cuts[-1][0] >= part_bytes:
                 parser.StartElementHandler = note_row
             parser.Parse(block)
@@ -199,6 +205,21 @@ def _column_number(letters: str) -> int | None:
     return number - 1 if number <= _MAX_COLUMNS else None
 
 
+def _with_checked_addresses(blocks: Iterator[bytes]) -> Iterator[bytes]:
+    """Pass sheet XML on, raising at an address that no sheet can have: its value could land under any header."""
+    unfinished = b""
+    for block in blocks:
+        text, bracket, rest = (unfinished + block).rpartition(b"<")
+        unfinished = bracket + rest[:_BLOCK_BYTES]
+        for tag, stated in _UNUSUAL_ADDRESS.findall(text):
+            address = stated.decode(errors="replace")
+            letters = address.rstrip("0123456789")
+            row_exists = _row_number({"r": address.removeprefix(letters)}, default=None) not in (None, HEADER_ROW - 1)
+            if not row_exists or (_column_number(letters) is None if tag == b"c" else letters):
+                raise ValueError(f"the address {address[:20]!r} lies outside any worksheet")
+        yield block
+
+
 def _date_styles(styles: ElementTree.Element) -> set[str]:
     """The indexes of the cell styles whose number format has a date or time part outside its literals."""
     shows_date = dict.fromkeys(DATE_FORMAT_IDS, True)
@@ -227,20 +248,23 @@ def _outline(upload: dict, part_bytes: int) -> Iterator[tuple]:
         yield upload["upload_id"], None, sheets
 
 
-def _rows_of_part(task: dict) -> Iterator[tuple]:
-    book, part, wanted = _Workbook(task["content"]), task["part"], task["columns"]
-    name, path = book.sheets[task["sheet_index"]]
-    sheet = task["upload_id"], task["sheet_index"], name
-    next_row, no_cells = part["first_row"], [None] * len(wanted or ())
+def _rows_of_part(book: _Workbook, sheet_index: int, columns: list[int] | None, part: dict) -> Iterator[tuple]:
+    name, path = book.sheets[sheet_index]
+    next_row, no_cells = part["first_row"], [None] * len(columns or ())
     # Empty rows count only if a filled one follows, so a part reads on to the first filled row after it.
     for row_no, cells in book.rows(path, part["preamble"], part["start"]):
-        yield from ((*sheet, empty_row, no_cells) for empty_row in range(next_row, min(row_no, part["end_row"])))
+        yield from ((sheet_index, name, empty, no_cells) for empty in range(next_row, min(row_no, part["end_row"])))
         if row_no >= part["end_row"]:
             return
-        yield *sheet, row_no, list(map(cells.get, range(max(cells) + 1) if wanted is None else wanted))
+        yield sheet_index, name, row_no, list(map(cells.get, range(max(cells) + 1) if columns is None else columns))
         next_row = max(next_row, row_no + 1)
 
 
+def _rows_of_file(task: dict) -> Iterator[tuple]:
+    book = _Workbook(task["content"])
+    return ((task["upload_id"], *row) for piece in task["pieces"] for row in _rows_of_part(book, **piece))
+
+
 def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
     """Stream back the tuples that `decode` yields for each file: an `upload_id` and the columns of `ddl`."""
     schema = StructType([files.schema["upload_id"], *StructType.fromDDL(ddl)])
@@ -266,8 +290,25 @@ def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
 
     `sheets` has the `upload_id`, `sheet_index` and `parts` of an outline, and the numbers of the
     wanted `columns` in the wanted order, or null for all.
+
+    Each file is decoded where it is read, by one task. Only if there are fewer files than cores are
+    their parts dealt out, each with a copy of its file.
     """
-    tasks = uploads.select("upload_id", "content").join(sheets, "upload_id")
-    tasks = tasks.select("upload_id", "content", "sheet_index", "columns", F.explode("parts").alias("part"))
-    # A fixed count keeps Spark from merging partitions that hold few bytes but much work.
-    return _flat_map(tasks.repartition(shuffle_partitions(uploads.sparkSession)), _rows_of_part, ROW_SCHEMA)
+    spark = uploads.sparkSession
+    wanted = sheets.where(F.array_size("parts") > 0).select("upload_id", "sheet_index", "columns", "parts")
+    whole = F.col("parts")[0].withField("end_row", F.lit(sys.maxsize))
+    by_file = wanted.groupBy("upload_id").agg(
+        F.collect_list(F.struct("sheet_index", "columns", whole.alias("part"))).alias("pieces")
+    )
+    file_count = count_if_small(by_file.select("upload_id", F.to_json("pieces").alias("pieces")))
+    files = uploads.select("upload_id", "content")
+    if file_count is None:
+        tasks = files.join(by_file, "upload_id")
+    elif file_count >= spark.sparkContext.defaultParallelism:
+        tasks = files.join(F.broadcast(by_file), "upload_id")
+    else:
+        parts = files.join(F.broadcast(wanted), "upload_id").withColumn("part", F.explode("parts"))
+        one_each = F.array(F.struct("sheet_index", "columns", "part")).alias("pieces")
+        # A fixed count keeps Spark from merging partitions that hold few bytes but much work.
+        tasks = parts.select("upload_id", "content", one_each).repartition(shuffle_partitions(spark))
+    return _flat_map(tasks, _rows_of_file, ROW_SCHEMA)
