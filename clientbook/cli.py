@@ -9,13 +9,26 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from clientbook.jobs import alerts, history, indicators, load, registry, snapshots, state, tables, workbooks
+from clientbook.jobs import (
+    alerts,
+    history,
+    indicators,
+    ledger,
+    load,
+    registry,
+    snapshots,
+    state,
+    tables,
+    upkeep,
+    workbooks,
+)
 from clientbook.operators import lookup, timeline
 from clientbook.operators.columns import with_standard_names
 from clientbook.operators.history import RETENTION_DAYS
+from clientbook.operators.paging import DEFAULT_LIST_SIZE, MAX_PAGE_SIZE
 from clientbook.operators.quality import MAX_BAD_PCT
+from clientbook.operators.registry import DIVERGENCES_PER_PAGE
 from clientbook.operators.runs import DONE, jobs_with_status
 from clientbook.plans.directory import all_queries
 from clientbook.session import build_session
@@ -53,28 +66,28 @@ def load_workbooks(store: Store, args: Namespace) -> DataFrame:
 
 
 def reprocess_files(store: Store, args: Namespace) -> DataFrame:
-    """Load registered workbooks again from their stored bytes."""
-    files = store.read(tables.CATALOG).where(F.col("id").isin(args.file_ids))
-    return workbooks.load_files(store, files, args.max_bad_pct, triggered_by="reprocess").runs
+    """Load files again from their stored bytes or rows. An unknown file is an error."""
+    return workbooks.reprocess_files(store, args.file_ids, args.at, args.max_bad_pct).runs
 
 
 def load_reports(store: Store, args: Namespace) -> DataFrame:
     """Load decoded report rows that carry etl_job_id, row_no and loaded_at."""
     reports = with_standard_names(read_report(store.spark, args.path, args.format))
-    job = load.reprocess_reports if args.reprocess else load.load_reports
-    return job(store, reports, max_bad_pct=args.max_bad_pct).runs
+    if args.reprocess_at:
+        return load.reprocess_reports(store, reports, args.reprocess_at, max_bad_pct=args.max_bad_pct).runs
+    return load.load_reports(store, reports, max_bad_pct=args.max_bad_pct).runs
 
 
 def resume(store: Store, args: Namespace) -> DataFrame:
     """Finish the loads that a data folder's run ledger shows as interrupted."""
-    runs, steps = (read_table(store.spark, args.data_dir, name) for name in ("load_runs", "load_steps"))
-    return load.resume_loads(store, read_reports(store.spark, args.data_dir, reused=True), runs, steps)
+    records = (read_table(store.spark, args.data_dir, name) for name in ("load_runs", "load_steps"))
+    return load.resume_loads(store, read_reports(store.spark, args.data_dir, reused=True), *records)
 
 
 def watch(store: Store, args: Namespace) -> None:
     """Work off the files that have landed in a folder since the last time, or keep doing so."""
     if args.feed == "workbooks":
-        query = feeds.stream_workbooks(store, landing.stream_folder(store.spark, args.folder), args.interval)
+        query = feeds.stream_workbook_folder(store, args.folder, args.interval)
     else:
         start, schema_of = _TABLE_FEEDS[args.feed]
         query = start(store, landing.stream_table(store.spark, args.folder, schema_of), interval=args.interval)
@@ -83,8 +96,7 @@ def watch(store: Store, args: Namespace) -> None:
 
 def backfill(store: Store, args: Namespace) -> DataFrame:
     """Rebuild the change log from the stored snapshots."""
-    jobs = history.recorded_jobs(store)
-    return history.rebuild_history(store, snapshots.read_snapshots(store), jobs, args.replace, args.dry_run)
+    return history.rebuild_history(store, args.replace, args.dry_run)
 
 
 def update_indicators(store: Store, args: Namespace) -> DataFrame:
@@ -99,18 +111,17 @@ def verify_registry(store: Store, args: Namespace) -> DataFrame:
 
 
 def check_feed(store: Store, args: Namespace) -> DataFrame:
-    """Raise alerts on days without a file, outdated reports and dead loads, and show the new ones."""
+    """Raise alerts on days without a file, repeated and outdated reports and dead loads, and show the new ones."""
     return alerts.check_feed(store, args.first_day, args.last_day)
 
 
 def retain(store: Store, args: Namespace) -> DataFrame:
-    """Expire old events, optionally purge finished snapshots, and list the folders that may now be deleted."""
+    """Expire old events, optionally purge finished snapshots, merge small folders, and list those left unused."""
     history.expire_history(store, args.as_of, args.days)
     if args.purge_snapshots:
         snapshots.purge_jobs(store, jobs_with_status(store.read(tables.RUNS), DONE))
-    released = snapshots.release_folders(store)
-    unused = [(folder,) for table in tables.ALL_TABLES for folder in store.unused_folders(table)]
-    return released.unionByName(store.spark.createDataFrame(unused, "folder string"))
+    upkeep.merge_small_folders(store)
+    return store.spark.createDataFrame([(folder,) for folder in upkeep.unused_folders(store)], "folder string")
 
 
 def export(store: Store, args: Namespace) -> None:
@@ -133,6 +144,28 @@ def client(store: Store, args: Namespace) -> DataFrame:
     return answer.drop("request_id").orderBy("position")
 
 
+def uploads(store: Store, args: Namespace) -> DataFrame:
+    """Show what became of every upload, newest first."""
+    return ledger.upload_ledger(store).orderBy("position")
+
+
+def files(store: Store, args: Namespace) -> DataFrame:
+    """Show a page of the catalogued files, newest first."""
+    return ledger.list_files(store, args.limit, args.offset).orderBy("position")
+
+
+def runs(store: Store, args: Namespace) -> DataFrame:
+    """Show a page of the runs, newest first, or one run with its counters."""
+    if args.id is not None:
+        return ledger.describe_run(store, args.id)
+    return ledger.list_runs(store, args.status, args.limit, args.offset).orderBy("position")
+
+
+def divergences(store: Store, args: Namespace) -> DataFrame:
+    """Show a page of the disagreements with the registry, newest first."""
+    return ledger.list_divergences(store, args.cnpj, args.campo, args.limit, args.offset).orderBy("position")
+
+
 def table(store: Store, args: Namespace) -> DataFrame:
     """Show a stored table."""
     return store.read(_TABLES[args.name]).where(args.where)
@@ -164,17 +197,25 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(name)
         sub.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
         sub.add_argument("--rows", type=int, default=20, help="the number of rows to show")
+        if run in (files, runs, divergences):
+            page_size = DIVERGENCES_PER_PAGE if run is divergences else DEFAULT_LIST_SIZE
+            sub.add_argument("--limit", type=int, default=page_size)
+            sub.add_argument("--offset", type=int, default=0)
+            sub.set_defaults(rows=MAX_PAGE_SIZE)
         if run in (load_workbooks, reprocess_files, load_reports):
             sub.add_argument("--max-bad-pct", type=float, default=MAX_BAD_PCT, help="the tolerated share of blank rows")
         return sub
 
     command(adopt, "store", "data_dir")
     command(load_workbooks, "store", "folder")
-    command(reprocess_files, "store").add_argument("file_ids", nargs="+")
+
+    sub = command(reprocess_files, "store")
+    sub.add_argument("file_ids", nargs="+")
+    sub.add_argument("--at", type=datetime.fromisoformat, required=True, help="the time to log the changes under")
 
     sub = command(load_reports, "store", "path")
     sub.add_argument("--format", default="parquet")
-    sub.add_argument("--reprocess", action="store_true", help="also apply loads that the store has seen")
+    sub.add_argument("--reprocess-at", type=datetime.fromisoformat, help="also apply seen loads, as of this time")
 
     command(resume, "store", "data_dir")
 
@@ -207,6 +248,17 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--limit", type=int)
     sub.add_argument("--offset", type=int)
 
+    command(uploads, "store")
+    command(files, "store")
+
+    sub = command(runs, "store")
+    sub.add_argument("--status", help="list only the runs with this status")
+    sub.add_argument("--id", help="show only this run")
+
+    sub = command(divergences, "store")
+    sub.add_argument("--cnpj", help="list only this company")
+    sub.add_argument("--campo", help="list only this field of the bank's")
+
     sub = command(table, "store")
     sub.add_argument("name", choices=_TABLES)
     sub.add_argument("--where", default="true", help="a Spark SQL condition")

@@ -5,17 +5,19 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import ALERTS, CATALOG, RUNS
+from clientbook.jobs.ledger import latest_runs
+from clientbook.jobs.tables import ALERTS, CATALOG, UPLOADS
 from clientbook.operators.alerts import (
     dead_run_alerts,
     earliest_alerts,
     keyed_signals,
     missing_file_alerts,
+    repeated_file_alerts,
     stale_file_alerts,
 )
-from clientbook.operators.skew import first_per_key
+from clientbook.operators.skew import with_keys_of
+from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 
 
@@ -25,13 +27,19 @@ def record_alerts(store: Store, alerts: DataFrame) -> DataFrame:
         return batch.append_unseen(ALERTS, alerts, ["dedup_key"])
 
 
+def check_repeats(store: Store) -> DataFrame:
+    """Alert on each report date for which the store was offered a file that it already had. Returns the new alerts."""
+    return record_alerts(store, repeated_file_alerts(store.read(UPLOADS)))
+
+
 def check_feed(store: Store, first_day: date, last_day: date) -> DataFrame:
-    """Alert on a store's own days without a file, outdated reports and dead loads. Returns the new alerts."""
-    catalog = store.read(CATALOG)
-    last_attempts = first_per_key(store.read(RUNS, with_batch=True), ["id"], [F.desc("batch")])
+    """Alert on a store's days without a file, repeated and outdated reports, and dead loads. Returns the new alerts."""
+    catalog, uploads = store.read(CATALOG), store.read(UPLOADS)
+    arrivals = catalog.select("downloaded_at").union(uploads.select("uploaded_at"))
     found = (
-        missing_file_alerts(catalog, "downloaded_at", first_day, last_day)
-        .unionByName(dead_run_alerts(last_attempts, catalog))
+        missing_file_alerts(arrivals, "downloaded_at", first_day, last_day)
+        .unionByName(repeated_file_alerts(uploads))
+        .unionByName(dead_run_alerts(latest_runs(store), catalog))
         .unionByName(stale_file_alerts(catalog), allowMissingColumns=True)
     )
     return record_alerts(store, found)
@@ -39,6 +47,7 @@ def check_feed(store: Store, first_day: date, last_day: date) -> DataFrame:
 
 def merge_signals(store: Store, signals: DataFrame) -> None:
     """Take in raised signals in any order: an earlier signal that comes late displaces the stored one."""
+    incoming = materialize(earliest_alerts(keyed_signals(signals)))
     with store.batch() as batch:
-        candidates = batch.read(ALERTS).unionByName(keyed_signals(signals), allowMissingColumns=True)
-        batch.replace(ALERTS, earliest_alerts(candidates))
+        rivals = with_keys_of(batch.read(ALERTS), incoming, "dedup_key")
+        batch.upsert(ALERTS, earliest_alerts(rivals.unionByName(incoming, allowMissingColumns=True)))

@@ -1,48 +1,92 @@
-"""Rebuilding and expiring the stored change log."""
+"""Writing, rebuilding and expiring the stored change log."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.snapshots import live_loads
-from clientbook.jobs.tables import HISTORY, RUNS
-from clientbook.layout import JOB_ID
-from clientbook.operators.history import RETENTION_DAYS, change_events, count_events, is_unexpired, replay_snapshots
+from clientbook.jobs.snapshots import read_snapshots
+from clientbook.jobs.tables import HISTORY, LAST_EVENT, RUNS, SNAPSHOTS
+from clientbook.layout import JOB_ID, REPORT_FIELDS
+from clientbook.operators.history import (
+    RETENTION_DAYS,
+    count_events,
+    in_replay_order,
+    is_unexpired,
+    numbered_events,
+    replay_snapshots,
+    store_changes,
+)
+from clientbook.operators.merge import replay
 from clientbook.operators.skew import first_per_key, number_rows
-from clientbook.sources.store import Store
+from clientbook.sources.folders import materialize
+from clientbook.sources.store import Batch, Store
+
+_log = logging.getLogger(__name__)
 
 
 class HistoryNotEmpty(RuntimeError):
     """A rebuild would replace events, and the caller didn't ask for that."""
 
 
+def last_event_id(tables: Store | Batch) -> int:
+    """An id that no event of the log has ever exceeded, expired ones included."""
+    reserved = tables.read(LAST_EVENT).first() or tables.read(HISTORY).agg(F.max("id")).first()
+    return max(reserved[0] or 0, 0)
+
+
+def log_changes(batch: Batch, changes: DataFrame, replace: bool = False) -> DataFrame:
+    """Write the events of `store_changes` to the history under fresh ids, and return them."""
+    events, last_id = numbered_events(changes, after=last_event_id(batch))
+    reserved = batch.store.spark.range(last_id, last_id + 1, numPartitions=1)
+    write = batch.replace if replace else batch.append
+    return batch.side_by_side(lambda: write(HISTORY, events), lambda: batch.replace(LAST_EVENT, reserved))[0]
+
+
 def recorded_jobs(store: Store) -> DataFrame:
     """A store's own merged loads that still have snapshots, numbered in the order they were first merged."""
-    merged = first_per_key(store.read(RUNS, with_batch=True).where("passed"), ["id"], ["batch"])
-    staged = live_loads(store).select(F.col(JOB_ID).alias("id"))
-    numbered = number_rows(merged.join(staged, "id", "left_semi"), [], ["batch", "load_no"])
+    merged = first_per_key(store.read(RUNS).where("passed"), ["id"], ["batch_no"])
+    staged = store.read(SNAPSHOTS).select(F.col(JOB_ID).alias("id")).distinct()
+    numbered = number_rows(materialize(merged.join(staged, "id", "left_semi")), [], ["batch_no", "load_no"])
     return numbered.selectExpr("id AS job_id", "position AS replay_no", "started_at AS sort_ts", "file_id")
 
 
-def rebuild_history(
+def _rebuild(store: Store, jobs: DataFrame, changes: Callable[[], DataFrame], replace: bool) -> DataFrame:
+    if jobs.isEmpty():
+        _log.warning("no job can be replayed, so the history stays as it is")
+        return count_events(store.read_folders(HISTORY, []))
+    with store.batch() as batch:
+        if not replace and not batch.read(HISTORY).isEmpty():
+            raise HistoryNotEmpty("the history already holds events; rebuild with `replace` to discard them")
+        return count_events(log_changes(batch, changes(), replace=True))
+
+
+def backfill_history(
     store: Store, snapshots: DataFrame, jobs: DataFrame, replace: bool = False, dry_run: bool = False
 ) -> DataFrame:
-    """Write the change log that merging `jobs` one by one would have left, and return its event totals.
+    """Write the log of source fields that merging raw snapshots from elsewhere would have left, and return its totals.
 
-    `jobs` comes from `recorded_jobs` or `replayable_jobs`. A dry run only returns them.
+    `jobs` comes from `replayable_jobs`. A dry run only returns them. Without any, nothing changes.
     """
-    if dry_run:
-        return jobs
-    with store.batch() as batch:
-        if not replace and not batch.read(HISTORY).isEmpty():
-            raise HistoryNotEmpty("the history already holds events; rebuild with `replace` to discard them")
-        return count_events(batch.replace(HISTORY, change_events(replay_snapshots(snapshots, jobs))))
+    return jobs if dry_run else _rebuild(store, jobs, lambda: store_changes(replay_snapshots(snapshots, jobs)), replace)
+
+
+def rebuild_history(store: Store, replace: bool = False, dry_run: bool = False) -> DataFrame:
+    """As `backfill_history`, from the store's own enriched snapshots and so with the derived fields too."""
+    jobs = recorded_jobs(store)
+
+    def changes() -> DataFrame:
+        rows = in_replay_order(read_snapshots(store), jobs)
+        return store_changes(replay(rows, jobs.count(), fields=REPORT_FIELDS), REPORT_FIELDS)
+
+    return jobs if dry_run else _rebuild(store, jobs, changes, replace)
 
 
 def expire_history(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the events that are over `days` old, and return the rest."""
+    """Drop the events that are over `days` old, and return the rest. Only the month of the cutoff is rewritten."""
     with store.batch() as batch:
         return batch.keep_only(HISTORY, is_unexpired(as_of, days))

@@ -1,25 +1,38 @@
 """The load job: check, clean, enrich and merge any number of reports into the client state.
 
 Quarantine, snapshots, events, state and run records are published together. A job that stops
-half-way therefore leaves no trace, and a rerun skips exactly the loads that have a run record.
+half-way therefore leaves no trace, and a rerun skips exactly the loads whose rows it has seen.
 """
 
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientbook.functions.dates import moment
+from clientbook.jobs.history import log_changes
 from clientbook.jobs.snapshots import stage_loads
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, STATE
-from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_FIELDS, ROW_KEY, SOURCE_SCHEMA, STAMP_SCHEMA
+from clientbook.layout import (
+    CLIENT_ID,
+    JOB_ID,
+    REPORT_DATE,
+    REPORT_FIELDS,
+    REPORT_SCHEMA,
+    ROW_KEY,
+    SOURCE_COLUMNS,
+    SOURCE_SCHEMA,
+    STAMP_SCHEMA,
+)
 from clientbook.operators.cleansing import clean_report
-from clientbook.operators.columns import conform
+from clientbook.operators.columns import cells_of, conform
 from clientbook.operators.enrichment import enrich
-from clientbook.operators.history import change_events
-from clientbook.operators.merge import OUTCOMES, count_outcomes, merge_latest, replay
+from clientbook.operators.history import store_changes
+from clientbook.operators.merge import OUTCOMES, count_outcomes, final_steps, replay
 from clientbook.operators.quality import (
     MAX_BAD_PCT,
     TOO_MANY_BAD_ROWS,
@@ -29,7 +42,8 @@ from clientbook.operators.quality import (
     without_blank_rows,
 )
 from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, rows_of_jobs, with_file_id
-from clientbook.operators.skew import Order, is_small, number_rows
+from clientbook.operators.skew import Order, number_rows, with_keys_of
+from clientbook.operators.workbooks import OK
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
@@ -37,8 +51,10 @@ _log = logging.getLogger(__name__)
 
 LOAD_ORDER = ("started_at", JOB_ID)
 
-# A batch with at most this many rows per stored client leaves most of the state alone.
-SMALL_BATCH_SHARE = 0.25
+# A state with more stored bytes than this per incoming row is first cut down to the clients that the batch names.
+STATE_BYTES_PER_ROW = 1_000
+
+_NUMBER_FIELDS = [name for name in REPORT_FIELDS if REPORT_SCHEMA[name] != "string"]
 
 
 class LoadResult(NamedTuple):
@@ -57,21 +73,22 @@ def load_reports(
 ) -> LoadResult:
     """Apply the loads in raw, stamped report rows that the store hasn't seen, in the order they ran.
 
-    `runs` may tell each load's file, which its events then name. A load must come whole: one that
-    was recorded with other rows raises an error instead of being skipped.
+    `runs` may tell each load's file, which its events then name. A load is skipped only if the very
+    same rows are on record. Other rows under a recorded id replace a rejected attempt, but raise an
+    error if the load was applied: it must come whole, or be reprocessed.
     """
     rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
     with store.batch() as batch:
-        return apply_loads(batch, rows, flagged, _unrecorded(loads, batch.read(RUNS)), LOAD_ORDER, triggered_by)
+        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, triggered_by, only=_is_unseen())
 
 
 def reprocess_reports(
-    store: Store, reports: DataFrame, runs: DataFrame | None = None, max_bad_pct: float = MAX_BAD_PCT
+    store: Store, reports: DataFrame, at: datetime, runs: DataFrame | None = None, max_bad_pct: float = MAX_BAD_PCT
 ) -> LoadResult:
-    """Apply loads again, whether or not the store has seen them. No client goes back to older data."""
+    """Apply loads again, seen or not, logging their changes as made `at` a time. No client goes back to older data."""
     rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
     with store.batch() as batch:
-        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, "reprocess")
+        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, "reprocess", at)
 
 
 def resume_loads(store: Store, reports: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
@@ -91,82 +108,114 @@ def _inspect(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float) ->
     if missing := [name for name in schema if name not in reports.columns]:
         raise ValueError(f"the reports lack required columns: {', '.join(missing)}")
     rows = conform(reports, schema)
-    flagged = materialize(flag_blank_rows(rows))
+    row_hash = F.xxhash64("row_no", F.array_join(cells_of(SOURCE_COLUMNS), "\x1f", null_replacement="\x00"))
+    flagged = materialize(flag_blank_rows(rows.withColumn("row_hash", row_hash)))
     extent = [
         F.min("loaded_at").alias("started_at"),
         F.max("loaded_at").alias("finished_at"),
-        F.max("row_no").alias("last_row_no"),
+        F.bit_xor("row_hash").alias("content_hash"),
     ]
-    loads = quality_gate(flagged, max_bad_pct, extra=extent)
-    loads = loads.withColumn("error_message", F.when(~F.col("passed"), TOO_MANY_BAD_ROWS))
+    fault = F.when(~F.col("passed"), TOO_MANY_BAD_ROWS)
+    loads = quality_gate(flagged, max_bad_pct, extra=extent).withColumns(
+        {"error_message": fault, "verdict": fault.otherwise(OK)}
+    )
     if runs is None:
         return rows, flagged, loads.withColumn("file_id", F.lit(None).cast("string"))
     return rows, flagged, with_file_id(loads, runs, spread_by=JOB_ID)
 
 
-def _unrecorded(loads: DataFrame, records: DataFrame) -> DataFrame:
-    recorded = records.groupBy(F.col("id").alias(JOB_ID)).agg(F.collect_set("last_row_no").alias("seen"))
-    complaint = F.format_string("load %s was recorded with other rows; reprocess it whole", JOB_ID)
-    is_new = (
-        F.when(F.col("seen").isNull(), True)
-        .when(F.array_contains("seen", F.col("last_row_no")), False)
-        .otherwise(F.raise_error(complaint))
+def _with_attempts(loads: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each load's earlier `attempts`, their number, and whether any of them was `applied`."""
+    earlier = records.groupBy(F.col("id").alias(JOB_ID)).agg(
+        F.collect_set(F.struct("rows_total", "content_hash", "passed")).alias("attempts"),
+        F.count("*").alias("retry_count"),
+        F.bool_or("passed").alias("applied"),
     )
-    return loads.join(recorded, JOB_ID, "left").where(is_new).drop("seen")
+    return loads.join(earlier, JOB_ID, "left").fillna({"retry_count": 0})
+
 
+def _is_unseen() -> Column:
+    def settles_it(attempt: Column) -> Column:
+        same = (attempt["rows_total"] == F.col("rows_total")) & (attempt["content_hash"] == F.col("content_hash"))
+        return same & (attempt["passed"] | ~F.col("passed"))
 
-def _split_state(state: DataFrame, staged: DataFrame, row_count: int) -> tuple[DataFrame, DataFrame]:
-    """The stored rows that go through the merge, and those that a small batch lets pass without a shuffle."""
-    named = staged.select(CLIENT_ID).distinct()
-    if row_count > state.count() * SMALL_BATCH_SHARE or not is_small(named):
-        return state, state.limit(0)
-    named = F.broadcast(named)
-    return state.join(named, CLIENT_ID, "left_semi"), state.join(named, CLIENT_ID, "left_anti")
+    complaint = F.format_string("load %s was recorded with other rows; reprocess it whole", JOB_ID)
+    seen = F.exists("attempts", settles_it)
+    return F.when(seen, False).when(F.col("applied"), F.raise_error(complaint)).otherwise(True)
+
+
+def _replay_once(batch: Batch, staged: DataFrame, load_count: int, row_count: int) -> DataFrame:
+    """The stored changes of the staged loads. The step with which a client ends keeps its whole row as `final`."""
+    state = batch.read(STATE)
+    if batch.store.size(STATE, batch.store.folders(STATE)) > STATE_BYTES_PER_ROW * row_count:
+        state = with_keys_of(state, staged, CLIENT_ID)
+    # Cells show numbers rounded, so the exact ones travel beside them.
+    steps = replay(staged, load_count, state, REPORT_FIELDS, carry=[F.struct(*_NUMBER_FIELDS).alias("numbers")])
+    final = F.when(F.col("stands"), F.struct("cells", "numbers"))
+    return store_changes(steps.withColumn("final", final).drop("numbers"), REPORT_FIELDS)
+
+
+def _new_state_rows(changes: DataFrame, load_count: int) -> DataFrame:
+    values = {name: f"final.cells[{place}]" for place, name in enumerate(REPORT_FIELDS)}
+    values |= {name: f"final.numbers.{name}" for name in _NUMBER_FIELDS}
+    columns = (f"{value} AS {name}" for name, value in values.items())
+    return final_steps(changes, load_count).selectExpr(CLIENT_ID, REPORT_DATE, *columns)
 
 
 def apply_loads(
-    batch: Batch, rows: DataFrame, flagged: DataFrame, loads: DataFrame, order: Order, triggered_by: str
+    batch: Batch,
+    rows: DataFrame,
+    flagged: DataFrame,
+    loads: DataFrame,
+    order: Order,
+    triggered_by: str,
+    at: datetime | None = None,
+    only: Column | str = "true",
 ) -> LoadResult:
     """Write all effects of some judged loads, applied in `order`.
 
     `loads` has one row per `etl_job_id`, with its `file_id`, whether it `passed`, and whatever else
-    of its run record is known. Raw `rows` and their `flagged` form may hold other loads too.
+    of its run record is known; `only` may choose among them by their earlier attempts. Raw `rows`
+    and their `flagged` form may hold other loads too. Events and run records bear the time `at`, or
+    else that of their rows.
     """
-    loads = materialize(loads)
-    passing_rows = F.sum(F.when(F.col("passed"), F.col("rows_ok")).otherwise(0))
-    totals = loads.agg(F.count("*"), F.count_if(~F.col("passed")), passing_rows, F.sum("rows_bad"))
-    load_count, rejected_count, row_count, blank_count = totals.first()
+    loads = materialize(_with_attempts(loads, batch.read(RUNS)).where(only).drop("attempts"))
+    was_rejected = ~F.col("applied")
+    counts = [F.count_if(~F.col("passed")), F.count_if(was_rejected), F.sum("rows_ok"), F.sum("rows_bad")]
+    load_count, rejected_count, corrected_count, row_count, blank_count = loads.agg(F.count("*"), *counts).first()
     if rejected_count:
         _log.warning("rejecting %d of %d loads; their run records say why", rejected_count, load_count)
     if not load_count:
-        return LoadResult(batch.store.read_batches(RUNS, []), batch.store.read_batches(HISTORY, []))
+        return LoadResult(batch.store.read_folders(RUNS, []), batch.store.read_folders(HISTORY, []))
     loads = number_rows(loads, [], order).withColumnRenamed("position", "load_no")
 
     def quarantine() -> None:
+        if corrected_count:
+            corrected = materialize(loads.where(was_rejected).select(F.col(JOB_ID).alias("corrected")))
+            batch.keep_only(QUARANTINE, ~corrected.where(F.col("corrected") == F.col(JOB_ID).outer()).exists())
         if blank_count:
             batch.append_unseen(QUARANTINE, rows_of_jobs(blank_rows(flagged), loads), ROW_KEY)
 
-    def stage() -> DataFrame:
-        passed = loads.where("passed").select(JOB_ID, "rows_total", "load_no", "file_id")
+    def stage_and_replay() -> DataFrame:
+        passed = loads.where("passed").select(JOB_ID, "load_no", "file_id")
         filled = without_blank_rows(rows)
-        return stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
+        staged = stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
+        return _replay_once(batch, staged, load_count, row_count or 0)
 
-    _, staged = batch.side_by_side(quarantine, stage)
-    state, bystanders = _split_state(batch.read(STATE), staged, row_count)
+    _, changes = batch.side_by_side(quarantine, stage_and_replay)
+    if at:
+        changes = changes.withColumn("loaded_at", moment(at))
+        loads = loads.withColumns({"started_at": moment(at), "finished_at": moment(at)})
 
     def record_runs() -> DataFrame:
-        outcomes = count_outcomes(replay(staged, load_count, state))
-        counted = loads.join(outcomes, JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
-        verdict = {"status": F.when(F.col("passed"), DONE).otherwise(DEAD), "triggered_by": F.lit(triggered_by)}
-        return batch.append(RUNS, counted.withColumnRenamed(JOB_ID, "id").withColumns(verdict))
-
-    def log_changes() -> DataFrame:
-        return batch.append(HISTORY, change_events(replay(staged, load_count, state, REPORT_FIELDS), REPORT_FIELDS))
+        counted = loads.join(count_outcomes(changes), JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
+        status = F.when(F.col("passed"), DONE).otherwise(DEAD)
+        stamps = {"status": status, "triggered_by": F.lit(triggered_by), "batch_no": F.lit(batch.number)}
+        return batch.append(RUNS, counted.withColumnRenamed(JOB_ID, "id").withColumns(stamps))
 
     def advance_state() -> None:
-        if row_count:
-            merged = merge_latest(staged, state, ties=[F.desc("load_no"), F.desc("row_no")])
-            batch.replace(STATE, merged.unionByName(bystanders))
+        if rejected_count < load_count:
+            batch.upsert(STATE, _new_state_rows(changes, load_count))
 
-    run_records, events, _ = batch.side_by_side(record_runs, log_changes, advance_state)
+    run_records, events, _ = batch.side_by_side(record_runs, lambda: log_changes(batch, changes), advance_state)
     return LoadResult(run_records, events)

@@ -7,49 +7,51 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.functions.dates import moment
 from clientbook.jobs.tables import ALERTS, DIVERGENCES, REGISTRY_CACHE, VERIFIED_CLIENTS
 from clientbook.layout import CLIENT_ID
 from clientbook.operators import registry
 from clientbook.operators.alerts import divergence_warnings
-from clientbook.operators.merge import latest_per_client, merge_latest
+from clientbook.operators.merge import latest_per_client
+from clientbook.operators.skew import salted_join, with_keys_of
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 
 
 def refresh_registry(store: Store, replies: DataFrame) -> DataFrame:
-    """Apply landed replies to the stored cache, and return the cache."""
+    """Apply landed replies to the stored cache, writing only their companies, and return the cache."""
     with store.batch() as batch:
-        cache = registry.refresh_cache(batch.read(REGISTRY_CACHE), registry.parse_replies(replies))
-        return batch.replace(REGISTRY_CACHE, cache).select(*registry.CACHE_SCHEMA)
+        concerned = with_keys_of(batch.read(REGISTRY_CACHE), replies, "cnpj")
+        batch.upsert(REGISTRY_CACHE, registry.refresh_cache(concerned, registry.parse_replies(replies)))
+        return batch.read(REGISTRY_CACHE).select(*registry.CACHE_SCHEMA)
 
 
 def verify_companies(store: Store, reports: DataFrame, replies: DataFrame, as_of: datetime) -> DataFrame:
     """Check the companies in raw report rows that are due, using landed replies, and return their outcomes.
 
     The cache, the verified clients, the divergences and one warning about them advance together. A
-    reply is used once: a company stays PENDING until it has one that the cache hasn't taken in.
+    reply is compared once, whether it comes in now or was cached before: a company stays PENDING
+    until it has a newer one than the last that was compared.
     """
     with store.batch() as batch:
         cache = batch.read(REGISTRY_CACHE)
         clients = materialize(latest_per_client(reports))
-        due = registry.due_companies(clients, cache, as_of)
-        parsed = materialize(registry.parse_replies(registry.unapplied_replies(replies, due, cache)))
-        decisive = registry.last_replies(parsed)
-        known = decisive.where("found")
+        due = registry.due_for_comparison(clients, cache, as_of).select("cnpj")
+        parsed = registry.parse_replies(salted_join(replies, due, ["cnpj"], "reply_id", "left_semi"))
+        checked = materialize(registry.take_uncompared(registry.refresh_cache(cache.join(due, "cnpj"), parsed)))
+        known = checked.where("found")
 
         def update_cache() -> DataFrame:
-            return batch.replace(REGISTRY_CACHE, registry.refresh_cache(cache, parsed))
+            return batch.upsert(REGISTRY_CACHE, checked)
 
         def attach_registry_columns() -> DataFrame:
             verified = clients.join(registry.registry_view(known).withColumnRenamed("cnpj", CLIENT_ID), CLIENT_ID)
-            return batch.replace(VERIFIED_CLIENTS, merge_latest(verified, batch.read(VERIFIED_CLIENTS), version=None))
+            return batch.upsert(VERIFIED_CLIENTS, verified)
 
         def record_divergences() -> DataFrame:
-            stamps = {"job_id": F.lit(batch.id), "found_at": moment(as_of)}
-            found = batch.append(DIVERGENCES, registry.compare_with_registry(clients, known).withColumns(stamps))
-            batch.append(ALERTS, divergence_warnings(registry.digest(found, "job_id")))
+            differing = registry.compare_with_registry(clients, known, keep=["found_at"])
+            found = batch.append(DIVERGENCES, differing.withColumn("job_id", F.lit(batch.id)))
+            batch.upsert(ALERTS, divergence_warnings(registry.digest(found, "job_id")))
             return found
 
         *_, divergences = batch.side_by_side(update_cache, attach_registry_columns, record_divergences)
-    return registry.check_outcomes(due, decisive, divergences)
+    return registry.check_outcomes(due, checked, divergences)

@@ -1,17 +1,16 @@
 """Staging, reading and purging the stored rows of each load.
 
-A small index says which stored copy of a load is live, so replacing or purging one load costs
-nothing for the others.
+Every load has a folder of its own, so replacing or purging one neither reads nor rewrites the others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import SNAPSHOT_INDEX, SNAPSHOTS
+from clientbook.jobs.tables import SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_report
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
@@ -19,57 +18,21 @@ from clientbook.operators.skew import lookup_join
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Batch, Store
 
-# A load of this many rows gets a folder of its own. Smaller ones share one, so that thousands of
-# tiny workbooks don't become thousands of tiny files.
-OWN_FOLDER_ROWS = 10_000
-
-LIVE, REPLACED, PURGED = "live", "replaced", "purged"
-
-_FOLDER = ["staged_by", "shelf"]
-
-
-def _is_live() -> Column:
-    return F.col("status") == LIVE
-
-
-def _retire(index: DataFrame, jobs: DataFrame, status: str) -> DataFrame:
-    named = jobs.select(JOB_ID, F.lit(True).alias("named")).distinct()
-    new_status = F.when(_is_live() & F.col("named"), status).otherwise(F.col("status"))
-    return index.join(named, JOB_ID, "left").withColumn("status", new_status).drop("named")
-
-
-def _store_copies(batch: Batch, rows: DataFrame, shelved: DataFrame) -> DataFrame:
-    entries = shelved.select(JOB_ID, "shelf", F.lit(batch.id).alias("staged_by"), F.lit(LIVE).alias("status"))
-    index = _retire(batch.read(SNAPSHOT_INDEX), entries, REPLACED).unionByName(entries)
-    return batch.side_by_side(lambda: batch.append(SNAPSHOTS, rows), lambda: batch.replace(SNAPSHOT_INDEX, index))[0]
-
-
-def _rows_of(store: Store, entries: DataFrame) -> DataFrame:
-    wanted = entries.select(JOB_ID, "shelf", F.col("staged_by").alias("batch"))
-    rows = store.read(SNAPSHOTS, with_batch=True)
-    return lookup_join(rows, wanted, wanted.columns, "row_no", "left_semi").selectExpr(*SNAPSHOTS.schema)
-
-
-def live_loads(store: Store) -> DataFrame:
-    """The index entry of every load that has snapshot rows."""
-    return store.read(SNAPSHOT_INDEX).where(_is_live())
-
 
 def stage_loads(
     batch: Batch, rows: DataFrame, loads: DataFrame, prepare: Callable[[DataFrame], DataFrame] = clean_report
 ) -> DataFrame:
     """Store the prepared rows of some loads in place of any earlier copy, and return them.
 
-    `loads` has each one's `etl_job_id` and `rows_total`. Its further columns are stamped on the rows.
+    `loads` has each one's `etl_job_id`. Its further columns are stamped on the rows.
     """
-    shelf = F.when(F.col("rows_total") >= OWN_FOLDER_ROWS, F.col(JOB_ID)).otherwise("shared")
-    shelved = loads.withColumn("shelf", shelf).drop("rows_total")
-    return _store_copies(batch, prepare(lookup_join(rows, shelved, [JOB_ID], spread_by="row_no")), shelved)
+    batch.drop_subfolders(SNAPSHOTS, loads)
+    return batch.append(SNAPSHOTS, prepare(lookup_join(rows, loads, [JOB_ID], spread_by="row_no")))
 
 
 def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> None:
     """Stage the cleaned, non-blank rows of every load that passes the quality gate."""
-    passed = quality_gate(flag_blank_rows(reports), max_bad_pct).where("passed").select(JOB_ID, "rows_total")
+    passed = quality_gate(flag_blank_rows(reports), max_bad_pct).where("passed").select(JOB_ID)
     with store.batch() as batch:
         stage_loads(batch, without_blank_rows(reports), materialize(passed))
 
@@ -77,12 +40,13 @@ def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD
 def import_snapshots(store: Store, reports: DataFrame) -> None:
     """Stage all given rows, cleaned but unjudged, as when moving snapshots in from elsewhere."""
     with store.batch() as batch:
-        stage_loads(batch, reports, materialize(reports.groupBy(JOB_ID).agg(F.count("*").alias("rows_total"))))
+        batch.drop_subfolders(SNAPSHOTS, reports)
+        batch.append(SNAPSHOTS, clean_report(reports))
 
 
 def read_snapshots(store: Store) -> DataFrame:
-    """The live rows of all staged loads. Folders without any are skipped unread."""
-    return _rows_of(store, live_loads(store)).drop("shelf", "load_no", "file_id")
+    """The stamped report rows of all staged loads."""
+    return store.read(SNAPSHOTS).drop("load_no", "file_id")
 
 
 def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -99,15 +63,4 @@ def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, jobs: DataFrame) -> None:
     """Take all rows of the given jobs out of the snapshot table, without touching those of other jobs."""
     with store.batch() as batch:
-        batch.replace(SNAPSHOT_INDEX, _retire(batch.read(SNAPSHOT_INDEX), jobs, PURGED))
-
-
-def release_folders(store: Store) -> DataFrame:
-    """List every `folder` with replaced or purged rows, for deletion. Live loads that share one move out first."""
-    spent = store.read(SNAPSHOT_INDEX).where(~_is_live()).select(*_FOLDER).distinct()
-    sharing = live_loads(store).join(spent, _FOLDER, "left_semi")
-    if not sharing.isEmpty():
-        with store.batch() as batch:
-            _store_copies(batch, _rows_of(store, sharing), sharing)
-    folder = F.concat(F.lit(store.folder(SNAPSHOTS, batch="")), "staged_by", F.lit("/shelf="), "shelf")
-    return spent.select(folder.alias("folder"))
+        batch.drop_subfolders(SNAPSHOTS, jobs)

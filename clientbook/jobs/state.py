@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clientbook.jobs.tables import SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID
 from clientbook.operators.enrichment import enrich, upgrade_layout
-from clientbook.operators.merge import collapse_spellings, merge_latest
+from clientbook.operators.merge import accepted_rows, collapse_spellings
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 
@@ -29,9 +29,10 @@ def upgrade_state(store: Store, clients: DataFrame) -> DataFrame:
 
 
 def upsert_clients(store: Store, clients: DataFrame) -> DataFrame:
-    """Merge one cleaned row per client into the table of source columns, and return the table."""
+    """Merge one cleaned row per client into the table of source columns, writing only those, and return the table."""
     with store.batch() as batch:
-        return batch.replace(SOURCE_STATE, merge_latest(clients, batch.read(SOURCE_STATE)))
+        batch.upsert(SOURCE_STATE, accepted_rows(clients, batch.read(SOURCE_STATE)))
+        return batch.read(SOURCE_STATE)
 
 
 def dedupe_state(store: Store, clients: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clientbook.layout import JOB_ID, REPORT_SCHEMA, SOURCE_SCHEMA, STAMP_SCHEMA, texts
+from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_SCHEMA, SOURCE_SCHEMA, STAMP_SCHEMA, texts
 from clientbook.operators.alerts import FEED_ALERT_SCHEMA
 from clientbook.operators.merge import OUTCOMES
 from clientbook.operators.registry import REGISTRY_COLUMNS, STAMPED_CACHE_SCHEMA
@@ -10,44 +10,63 @@ from clientbook.sources.store import Table
 from clientbook.sources.tables import SCHEMAS
 
 # One enriched row per client.
-STATE = Table("state", REPORT_SCHEMA)
+STATE = Table("state", REPORT_SCHEMA, key=CLIENT_ID)
 
 # One row per client, for users who keep only the source columns.
-SOURCE_STATE = Table("source_state", SOURCE_SCHEMA)
+SOURCE_STATE = Table("source_state", SOURCE_SCHEMA, key=CLIENT_ID)
 
-# The rows of every load, and the batch and folder (`shelf`) that hold each copy of a load.
+# The rows of every load, in a folder per load. An id that would make a poor folder name is hashed.
 SNAPSHOTS = Table(
     "snapshots",
-    {**STAMP_SCHEMA, **REPORT_SCHEMA, "load_no": "bigint", **texts("file_id", "shelf")},
-    partition_by=("shelf",),
+    {**STAMP_SCHEMA, **REPORT_SCHEMA, "load_no": "bigint", "file_id": "string"},
+    subfolder=("job", rf"IF({JOB_ID} RLIKE r'^[a-z0-9-]{{1,60}}\z', {JOB_ID}, sha2({JOB_ID}, 256))"),
 )
-SNAPSHOT_INDEX = Table("snapshot_index", texts(JOB_ID, "staged_by", "shelf", "status"))
 
-HISTORY = Table("history", SCHEMAS["change_history"])
+# Events expire by the month and are looked up by client.
+HISTORY = Table(
+    "history",
+    SCHEMAS["change_history"],
+    subfolder=("month", "coalesce(year(changed_at) * 100 + month(changed_at), 0)"),
+    sort_by=("documento",),
+)
+
+# One row: the highest event id that has been given out.
+LAST_EVENT = Table("last_event", {"id": "bigint"})
 
 QUARANTINE = Table("quarantine", {JOB_ID: "string", "row_no": "bigint", **texts("reason", "raw_data")})
 
-# One record per load and attempt.
+# One record per load and attempt. Attempts are ordered by `batch_no`, and the loads of a batch by `load_no`.
 RUNS = Table(
     "runs",
     {
-        **texts("id", "file_id", "status", "triggered_by", "error_message"),
+        **texts("id", "file_id", "status", "verdict", "triggered_by", "error_message"),
         "started_at": "timestamp_ntz",
         "finished_at": "timestamp_ntz",
         "passed": "boolean",
-        **dict.fromkeys(
-            ("load_no", "last_row_no", "rows_total", "rows_bad", "rows_ok", "clients", *OUTCOMES), "bigint"
-        ),
+        "retry_count": "int",
+        **dict.fromkeys(("batch_no", "load_no", "content_hash"), "bigint"),
+        **dict.fromkeys(("rows_total", "rows_bad", "rows_ok", "clients", *OUTCOMES), "bigint"),
+    },
+)
+
+# Every upload that was ever offered, repeats included. Only a new one has a `file_id`.
+UPLOADS = Table(
+    "uploads",
+    {
+        "upload_id": "bigint",
+        "uploaded_at": "timestamp_ntz",
+        "file_date": "date",
+        **texts("filename", "hash_sha256", "outcome", "file_id"),
     },
 )
 
-CATALOG = Table("catalog", SCHEMAS["file_catalog"])
+CATALOG = Table("catalog", SCHEMAS["file_catalog"], key="id")
 
 # The bytes of registered files, in a folder per day of arrival.
 RAW_FILES = Table(
     "raw_files",
     {**texts("file_id", "minio_path"), **SCHEMAS["report_uploads"], "arrival_date": "date"},
-    partition_by=("arrival_date",),
+    subfolder=("arrival_date", "date(uploaded_at)"),
     # By default Parquet buffers at least 100 rows before it looks at their size, and a row here is a whole file.
     write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
 )
@@ -68,19 +87,21 @@ INDICATORS = Table(
 )
 
 ALERTS = Table(
-    "alerts", FEED_ALERT_SCHEMA | {"signal_id": "bigint", "created_at": "timestamp_ntz", "suppressed": "bigint"}
+    "alerts",
+    FEED_ALERT_SCHEMA | {"signal_id": "bigint", "created_at": "timestamp_ntz", "suppressed": "bigint"},
+    key="dedup_key",
 )
 
-REGISTRY_CACHE = Table("registry_cache", STAMPED_CACHE_SCHEMA)
+REGISTRY_CACHE = Table("registry_cache", STAMPED_CACHE_SCHEMA, key="cnpj")
 
 # The bank's row of each company that the registry knows, with the registry's columns beside it.
-VERIFIED_CLIENTS = Table("verified_clients", SOURCE_SCHEMA | texts(*REGISTRY_COLUMNS))
+VERIFIED_CLIENTS = Table("verified_clients", SOURCE_SCHEMA | texts(*REGISTRY_COLUMNS), key=CLIENT_ID)
 
 DIVERGENCES = Table(
     "divergences", {**texts("job_id", "cnpj", "campo", "valor_banco", "valor_rf"), "found_at": "timestamp_ntz"}
 )
 
 ALL_TABLES = (
-    STATE, SOURCE_STATE, SNAPSHOTS, SNAPSHOT_INDEX, HISTORY, QUARANTINE, RUNS, CATALOG, RAW_FILES,
+    STATE, SOURCE_STATE, SNAPSHOTS, HISTORY, LAST_EVENT, QUARANTINE, RUNS, UPLOADS, CATALOG, RAW_FILES,
     EXTRACTED_ROWS, UNREADABLE_FILES, INDICATORS, ALERTS, REGISTRY_CACHE, VERIFIED_CLIENTS, DIVERGENCES,
 )

@@ -1,0 +1,18 @@
+"""Keeping a store that takes many small batches quick to read."""
+
+from __future__ import annotations
+
+from clientbook.jobs.tables import ALL_TABLES
+from clientbook.sources.store import Store
+
+
+def merge_small_folders(store: Store) -> None:
+    """Rewrite the small folders of every table as few. No row changes."""
+    with store.batch() as batch:
+        for table in ALL_TABLES:
+            batch.merge_small_folders(table)
+
+
+def unused_folders(store: Store) -> list[str]:
+    """The paths that no table includes any more, which may be deleted while no job is running."""
+    return [path for table in ALL_TABLES for path in store.unused_folders(table)]

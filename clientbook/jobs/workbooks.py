@@ -6,15 +6,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.load import LoadResult, apply_loads
-from clientbook.jobs.tables import CATALOG, RAW_FILES
+from clientbook.jobs.load import LoadResult, apply_loads, reprocess_reports
+from clientbook.jobs.tables import CATALOG, RAW_FILES, SNAPSHOTS, UPLOADS
 from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID
-from clientbook.operators.catalog import catalog_entries, rate_uploads, stable_id
+from clientbook.operators.catalog import FILE_KEY, NEW, catalog_entries, rate_uploads, stable_id
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows
 from clientbook.operators.skew import lookup_join
@@ -42,14 +44,26 @@ class ProcessedWorkbooks(NamedTuple):
 
 
 def register_uploads(store: Store, uploads: DataFrame) -> DataFrame:
-    """Catalogue the new files and keep their bytes. Returns every upload with its `outcome`."""
+    """Record every upload, and catalogue the new files and keep their bytes. Returns each upload's `outcome`.
+
+    The same upload offered again, as in a rerun, is rated KNOWN but not recorded as a repeat.
+    """
     with store.batch() as batch:
         rated = materialize(rate_uploads(uploads, batch.read(CATALOG)))
         entries = catalog_entries(rated)
-        files = uploads.join(entries.select("upload_id", F.col("id").alias("file_id"), "minio_path"), "upload_id")
-        dated = files.withColumn("arrival_date", F.col("uploaded_at").cast("date"))
-        if not entries.isEmpty():
-            batch.side_by_side(lambda: batch.append(CATALOG, entries), lambda: batch.append(RAW_FILES, dated))
+
+        def record_uploads() -> None:
+            unseen = rated.join(batch.read(UPLOADS), ["upload_id", "uploaded_at", *FILE_KEY], "left_anti")
+            file_id = F.when(F.col("outcome") == NEW, stable_id(*FILE_KEY))
+            if not unseen.isEmpty():
+                batch.append(UPLOADS, unseen.withColumn("file_id", file_id))
+
+        def keep_bytes() -> None:
+            places = entries.select("upload_id", F.col("id").alias("file_id"), "minio_path")
+            batch.append(RAW_FILES, lookup_join(uploads, places, ["upload_id"], spread_by="upload_id"))
+
+        for_new_files = [] if entries.isEmpty() else [lambda: batch.upsert(CATALOG, entries), keep_bytes]
+        batch.side_by_side(record_uploads, *for_new_files)
     return rated
 
 
@@ -73,7 +87,11 @@ def load_workbooks(store: Store, uploads: DataFrame, max_bad_pct: float = MAX_BA
 
 
 def load_files(
-    store: Store, files: DataFrame, max_bad_pct: float = MAX_BAD_PCT, triggered_by: str = "upload"
+    store: Store,
+    files: DataFrame,
+    max_bad_pct: float = MAX_BAD_PCT,
+    triggered_by: str = "upload",
+    at: datetime | None = None,
 ) -> LoadResult:
     """Load, or load again, the files of some catalog rows from their stored bytes.
 
@@ -86,7 +104,7 @@ def load_files(
         rows = materialize(extract_rows(uploads, checked.where(F.col("verdict") == OK)))
         loads = judge_workbooks(checked, flag_blank_rows(rows), max_bad_pct).select(
             F.col("upload_id").alias(JOB_ID),
-            "file_id", "arrival_no", "rows_total", "rows_bad", "rows_ok",
+            "file_id", "arrival_no", "verdict", "rows_total", "rows_bad", "rows_ok",
             F.col("uploaded_at").alias("started_at"),
             F.col("uploaded_at").alias("finished_at"),
             (F.col("verdict") == OK).alias("passed"),
@@ -95,24 +113,50 @@ def load_files(
         stamps = checked.select("upload_id", F.col("uploaded_at").alias("loaded_at"))
         stamped = lookup_join(rows, stamps, ["upload_id"], spread_by="row_no").withColumnRenamed("upload_id", JOB_ID)
         order = ["started_at", "arrival_no", JOB_ID]
-        result = apply_loads(batch, stamped, flag_blank_rows(stamped), loads, order, triggered_by)
+        result = apply_loads(batch, stamped, flag_blank_rows(stamped), loads, order, triggered_by, at)
         if not result.runs.isEmpty():
-            batch.replace(CATALOG, _with_verdicts(batch.read(CATALOG), result.runs))
+            batch.upsert(CATALOG, _with_verdicts(batch.read(CATALOG), result.runs))
     return result
 
 
 def _with_verdicts(catalog: DataFrame, runs: DataFrame) -> DataFrame:
+    """The catalog rows of the runs' files, marked as their runs ended."""
     verdicts = runs.select(F.col("file_id").alias("id"), "passed", "error_message")
-    error = F.when(F.col("passed").isNull(), F.col("validation_error")).otherwise(F.col("error_message"))
-    flags = {name: F.coalesce("passed", name) for name in ("is_valid", "is_processed")}
-    return catalog.join(verdicts, "id", "left").withColumns(flags | {"validation_error": error})
+    marks = {"is_valid": F.col("passed"), "is_processed": F.col("passed"), "validation_error": F.col("error_message")}
+    return catalog.join(verdicts, "id").withColumns(marks)
+
+
+def _file_ids(rows: DataFrame) -> set[str]:
+    return {row.file_id for row in rows.select("file_id").distinct().collect()}
+
+
+def reprocess_files(
+    store: Store, file_ids: Collection[str], at: datetime, max_bad_pct: float = MAX_BAD_PCT
+) -> LoadResult:
+    """Load the named files again `at` a time: from their stored bytes or, lacking those, from their snapshot rows.
+
+    Raises a LookupError, before changing anything, if the store has neither for one of them.
+    """
+    files = store.read(CATALOG).where(F.col("id").isin(list(file_ids)))
+    without_bytes = set(file_ids) - _file_ids(stored_uploads(store, files))
+    if not without_bytes:
+        return load_files(store, files, max_bad_pct, "reprocess", at)
+    rows = store.read(SNAPSHOTS).where(F.col("file_id").isin(without_bytes))
+    if unknown := without_bytes - _file_ids(rows):
+        raise LookupError(f"the store has neither bytes nor rows of: {', '.join(sorted(unknown))}")
+    runs = rows.select(F.col(JOB_ID).alias("id"), "file_id").distinct()
+    from_rows = reprocess_reports(store, rows, at, runs, max_bad_pct)
+    if without_bytes == set(file_ids):
+        return from_rows
+    from_bytes = load_files(store, files, max_bad_pct, "reprocess", at)
+    return LoadResult(from_rows.runs.union(from_bytes.runs), from_rows.events.union(from_bytes.events))
 
 
 def process_workbooks(uploads: DataFrame, output: str) -> ProcessedWorkbooks:
     """Write a report with the derived columns for each fit workbook, touching no store.
 
-    Reports go to `<output>/reports/upload_id=<id>` and keep their source cells and unknown columns
-    as they came. `<output>/files` lists every upload with its name and, if refused, the reason.
+    Reports go to `<output>/reports/upload_id=<id>/report.csv` and keep their source cells and unknown
+    columns as they came. `<output>/files` lists every upload with its name and, if refused, the reason.
     """
     checked = materialize(check_headers(find_sheet_named(read_outlines(uploads)), ESSENTIAL_COLUMNS))
     verdicts = uploads.select("upload_id", "filename").join(

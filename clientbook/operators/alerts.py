@@ -15,6 +15,7 @@ from clientbook.operators.runs import DEAD
 from clientbook.operators.skew import first_per_key, salted_join
 
 WARNING, CRITICAL = "WARNING", "CRITICAL"
+HASH_REPEAT = "HASH_REPEAT"
 
 # A report normally arrives on its date or the day after.
 MAX_REPORT_AGE_DAYS = 1
@@ -82,7 +83,7 @@ def repeated_file_alerts(rated: DataFrame) -> DataFrame:
     """An alert for each report date with rated uploads that were not new."""
     repeated = rated.where(F.col("outcome") != NEW).groupBy("file_date").agg(F.count("*").alias("occurrences"))
     message = F.format_string("%d upload(s) repeated a file that was already received.", "occurrences")
-    return as_alerts(repeated, "HASH_REPEAT", WARNING, message)
+    return as_alerts(repeated, HASH_REPEAT, WARNING, message)
 
 
 def dead_run_alerts(runs: DataFrame, catalog: DataFrame) -> DataFrame:

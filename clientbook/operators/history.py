@@ -12,8 +12,9 @@ from clientbook.functions.dates import moment, month_start
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS
 from clientbook.operators.cleansing import clean_report, client_rows
 from clientbook.operators.columns import cells_of, conform, names_of, totals_by_level
-from clientbook.operators.merge import INSERTED, LATE, REPLACED, count_outcomes, replay, version_of
+from clientbook.operators.merge import INSERTED, REPLACED, replay, version_of
 from clientbook.operators.skew import first_per_key, lookup_join
+from clientbook.sources.folders import materialize
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 RETENTION_DAYS = 180
@@ -40,13 +41,52 @@ def changed_fields(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
+def oldest_first() -> list[Column]:
+    """The order of a client's events."""
+    return [F.asc_nulls_last("changed_at"), F.asc("id")]
+
+
+def with_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Add the `changes` that each step of a `replay` logs: one of nulls for a new client, none for a late row."""
+    pairs = F.arrays_zip(
+        names_of(fields).alias("field_name"), F.col("previous").alias("old_value"), F.col("cells").alias("new_value")
+    )
+    differing = F.filter(pairs, lambda pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
+    overwrites = (F.col("outcome") == REPLACED) & (F.col("previous") != F.col("cells"))
+    is_new = F.col("outcome") == INSERTED
+    return replayed.withColumn("changes", F.when(overwrites, differing).when(is_new, F.array(F.lit(None))))
+
+
+def _events_of(steps: DataFrame) -> DataFrame:
+    changes = steps.select("*", F.posexplode("changes").alias("change_no", "change")).select("*", "change.*")
+    kind = F.when(F.col("outcome") == INSERTED, INSERT).otherwise(UPDATE)
+    return changes.withColumn("change_type", kind).withColumnsRenamed(_EVENT_NAMES)
+
+
 def change_events(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     """The events of a `replay`: an INSERT per new client, an UPDATE per changed field, none for late rows."""
-    is_new = F.col("outcome") == INSERTED
-    changes = changed_fields(replayed.where(F.col("outcome") != LATE), fields)
-    events = changes.where(is_new | F.col("field_name").isNotNull())
-    events = events.withColumn("change_type", F.when(is_new, INSERT).otherwise(UPDATE))
-    return conform(events.withColumnsRenamed(_EVENT_NAMES), EVENT_SCHEMA)
+    return conform(_events_of(with_changes(replayed, fields)), EVENT_SCHEMA)
+
+
+def store_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Compute a replay once, keeping each step's `changes` in place of its cells and fixing its place in its task."""
+    serial = F.monotonically_increasing_id()
+    steps = with_changes(replayed, fields).drop("cells", "previous").withColumn("serial", serial)
+    return materialize(steps)
+
+
+def numbered_events(changes: DataFrame, after: int) -> tuple[DataFrame, int]:
+    """The events of `store_changes` with unique ids above `after` that rise with the load, and the last id reserved.
+
+    An id is a number with the digits load, task, row and change, so no sort is needed. The ids have gaps.
+    """
+    # Spark's serial numbers hold the task above bit 33 and the row below it.
+    task, row = F.shiftright("serial", 33), F.col("serial") % (1 << 33)
+    sizes = changes.agg(F.max("load_no"), F.max(task) + 1, F.max(row) + 1, F.max(F.array_size("changes"))).first()
+    loads, tasks, rows, per_row = (size or 0 for size in sizes)
+    event_id = after + 1 + (((F.col("load_no") - 1) * tasks + task) * rows + row) * per_row + F.col("change_no")
+    events = _events_of(changes).withColumn("id", event_id)
+    return conform(events, {"id": "bigint", **EVENT_SCHEMA}), after + loads * tasks * rows * per_row
 
 
 def new_client_events(batch: DataFrame, state: DataFrame) -> DataFrame:
@@ -64,10 +104,15 @@ def field_change_events(batch: DataFrame, state: DataFrame) -> DataFrame:
     return change_events(accepted.withColumn("outcome", F.lit(REPLACED)))
 
 
-def replay_snapshots(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Replay the snapshots of `replayable_jobs` from an empty state, without a quality gate."""
+def in_replay_order(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
+    """The rows of numbered jobs, each with its job's `load_no` and `file_id`."""
     order = jobs.select(F.col("job_id").alias(JOB_ID), F.col("replay_no").alias("load_no"), "file_id")
-    rows = lookup_join(client_rows(snapshots), order, [JOB_ID], spread_by="row_no")
+    return lookup_join(snapshots, order, [JOB_ID], spread_by="row_no")
+
+
+def replay_snapshots(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Replay the raw snapshots of `replayable_jobs` from an empty state, without a quality gate."""
+    rows = in_replay_order(client_rows(snapshots), jobs)
     return replay(clean_report(rows, SOURCE_FIELDS), jobs.count(), ties=("loaded_at", "row_no"))
 
 
@@ -81,9 +126,12 @@ def count_events(events: DataFrame, *keys: str) -> DataFrame:
 
 def replay_summary(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
     """Clients and events per replayed job, and their sums in a row with `replay_no` 0."""
-    replayed = replay_snapshots(snapshots, jobs)
-    clients = count_outcomes(replayed).select(JOB_ID, F.col("clients").alias("source_rows"))
-    counts = clients.join(count_events(change_events(replayed), JOB_ID), JOB_ID, "left")
+    outcome = F.col("outcome")
+    counts = with_changes(replay_snapshots(snapshots, jobs)).groupBy(JOB_ID).agg(
+        F.count("*").alias("source_rows"),
+        F.count_if(outcome == INSERTED).alias("insert_events"),
+        F.sum(F.when(outcome == REPLACED, F.array_size("changes"))).alias("update_events"),
+    )
     per_job = jobs.select("job_id", "replay_no").join(counts.withColumnRenamed(JOB_ID, "job_id"), "job_id", "left")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("source_rows", "insert_events", "update_events")]
     lines = totals_by_level(per_job, {"job": "job_id"}, [F.max("replay_no").alias("replay_no"), *sums])

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import digits_only
-from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE
+from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, REPORT_DATE
 from clientbook.operators.columns import quoted
-from clientbook.operators.paging import answer_pages, only_asked, read_requests
+from clientbook.operators.history import oldest_first
+from clientbook.operators.paging import answer_pages, asked_ids, only_asked, read_requests, with_ids
 from clientbook.operators.registry import REGISTRY_COLUMNS, is_company_id, known_companies
-from clientbook.operators.skew import first_per_key, lookup_join, number_rows, salted_join
+from clientbook.operators.skew import lookup_join, number_rows, salted_join
+from clientbook.sources.folders import materialize
 
 CLIENT_PAGE_SIZE = 1
 CHANGE_PAGE_SIZE = 100
@@ -18,10 +20,27 @@ CHANGE_PAGE_SIZE = 100
 ANSWER_COLUMNS = ("request_id", "position", "documento_consultado", "outcome", "total")
 
 
-def _by_digits(state: DataFrame) -> DataFrame:
-    """Stored rows with the digits of their id as `documento`, and whether the id is `exact`ly those."""
-    digits = digits_only(F.col(CLIENT_ID))
-    return state.withColumns({"documento": digits, "exact": F.col(CLIENT_ID) == digits}).where(digits.isNotNull())
+def exact_matches(state: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows whose id is one of the asked ones (`documento`) as it stands."""
+    return with_ids(state.withColumn("documento", F.col(CLIENT_ID)), ids)
+
+
+def digit_matches(state: DataFrame, ids: DataFrame) -> DataFrame:
+    """The stored rows whose id has the digits of one of the asked ones (`documento`)."""
+    return with_ids(state.withColumn("documento", digits_only(F.col(CLIENT_ID))), ids)
+
+
+def find_clients(state: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each asked id's `exact` match or else its matches by digits, numbered newest first.
+
+    The state is scanned once for the exact matches, and a second time only for the ids that those leave open.
+    """
+    client = F.expr(f"struct({', '.join(map(quoted, state.columns))})").alias("client")
+    exact = materialize(exact_matches(state, ids).select("documento", client))
+    others = materialize(digit_matches(state, ids.join(exact, "documento", "left_anti")).select("documento", client))
+    fallbacks = number_rows(others, ["documento"], [F.desc(f"client.{REPORT_DATE}"), F.asc(f"client.{CLIENT_ID}")])
+    only_match = {"position": F.lit(1), "total": F.lit(1), "exact": F.lit(True)}
+    return fallbacks.withColumn("exact", F.lit(False)).unionByName(exact.withColumns(only_match))
 
 
 def lookup_clients(state: DataFrame, requests: DataFrame) -> DataFrame:
@@ -31,24 +50,18 @@ def lookup_clients(state: DataFrame, requests: DataFrame) -> DataFrame:
     punctuation count (FALLBACK), newest first. The other outcomes are NOT_FOUND and INVALID.
     """
     pages = read_requests(requests, CLIENT_PAGE_SIZE)
-    client = F.expr(f"struct({', '.join(map(quoted, state.columns))})").alias("client")
-    stored = only_asked(_by_digits(state), pages).select("documento", "exact", client)
-    exact = stored.where("exact").withColumns({"position": F.lit(1), "total": F.lit(1)})
-    others = stored.where("NOT exact").join(exact.select("documento"), "documento", "left_anti")
-    order = [F.desc(f"client.{REPORT_DATE}"), F.asc(f"client.{CLIENT_ID}")]
-    fallbacks = number_rows(others, ["documento"], order)
+    matches = find_clients(state, asked_ids(pages))
 
     # An id's first match tells the outcome and the total, and for nearly every request it is the whole page.
     valid, is_first = F.col("valid"), F.col("position") == 1
-    first_matches = fallbacks.where(is_first).unionByName(exact)
     is_empty = ~valid | (F.col("first") > F.col("total"))
     openings = (
-        salted_join(pages, first_matches, ["documento"], spread_by="request_id", how="left")
+        salted_join(pages, matches.where(is_first), ["documento"], spread_by="request_id", how="left")
         .fillna({"total": 0})
         .where(is_empty | (F.col("first") == 1))
         .withColumns({"position": F.when(is_empty, 0).otherwise(1), "client": F.when(~is_empty, F.col("client"))})
     )
-    further = answer_pages(pages.where(F.col("last") > 1), fallbacks.where(~is_first)).withColumn("valid", F.lit(True))
+    further = answer_pages(pages.where(F.col("last") > 1), matches.where(~is_first)).withColumn("valid", F.lit(True))
     found = F.when(F.col("exact"), "EXACT").when(~F.col("exact"), "FALLBACK").otherwise("NOT_FOUND")
     return openings.unionByName(further, allowMissingColumns=True).select(
         "request_id",
@@ -65,10 +78,11 @@ def lookup_with_registry(state: DataFrame, cache: DataFrame, requests: DataFrame
 
     A request with the endpoint `registry` skips the client state.
     """
-    best = first_per_key(_by_digits(state), ["documento"], [F.desc("exact"), F.desc(REPORT_DATE), CLIENT_ID])
-    clients = best.select("documento", CLIENT_ID, "nome_cliente", REPORT_DATE)
-    companies = known_companies(cache).where(is_company_id(F.col("cnpj"))).withColumn("documento", F.col("cnpj"))
     asked = requests.select("request_id", "endpoint", digits_only(F.col("documento")).alias("documento"))
+    ids = asked.where("endpoint != 'registry' AND documento IS NOT NULL").select("documento").distinct()
+    matches = find_clients(state.select(CLIENT_ID, "nome_cliente", REPORT_DATE), ids)
+    clients = matches.where(F.col("position") == 1).select("documento", "client.*")
+    companies = known_companies(cache).where(is_company_id(F.col("cnpj"))).withColumn("documento", F.col("cnpj"))
     answers = salted_join(asked, clients.join(companies, "documento", "full"), ["documento"], "request_id", "left")
 
     from_state = (F.col("endpoint") != "registry") & F.col(CLIENT_ID).isNotNull()
@@ -87,9 +101,7 @@ def lookup_with_registry(state: DataFrame, cache: DataFrame, requests: DataFrame
 def change_log(history: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """A page of a client's events for each request, oldest first, with the file behind each event."""
     pages = read_requests(requests, CHANGE_PAGE_SIZE)
-    # Events written by the load job have no serial id; their job and field order them.
-    order = [F.asc_nulls_last("changed_at"), "id", JOB_ID, "field_name"]
-    events = number_rows(only_asked(history, pages), ["documento"], order)
+    events = number_rows(only_asked(history, pages), ["documento"], oldest_first())
     files = catalog.select(F.col("id").alias("file_id"), "file_date", "filename")
     answers = lookup_join(answer_pages(pages, events), files, ["file_id"], spread_by="request_id", how="left")
     total = F.col("total").alias("total_eventos")

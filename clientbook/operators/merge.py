@@ -58,25 +58,34 @@ def merge_latest(
     return merged.selectExpr(*(f"`{name}`" for name in state.columns))
 
 
+def accepted_rows(batch: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows of a batch, one per client, that `merge_latest` would store. Only ids and versions are read back."""
+    stored = state.select(CLIENT_ID, version_of().alias("_stored_version"))
+    compared = batch.where(F.col(CLIENT_ID).isNotNull()).join(stored, CLIENT_ID, "left")
+    return compared.where(version_of() >= version_of("_stored_version")).drop("_stored_version")
+
+
 def replay(
     rows: DataFrame,
     load_count: int,
     state: DataFrame | None = None,
     fields: Sequence[str] = SOURCE_FIELDS,
     ties: Sequence[str] = ("row_no",),
+    carry: Sequence[Column] = (),
 ) -> DataFrame:
     """What merging the loads one by one would do, computed for all of them at once.
 
     `rows` are cleaned and carry their `file_id` and their load's place `load_no`, from 1 to
     `load_count`. The result has one row per client and load with its `outcome`, the texts of
-    `fields` as `cells`, and the cells stored at that moment as `previous`.
+    `fields` as `cells`, the cells stored at that moment as `previous`, and the `carry` columns. A
+    row that no later load of its era replaces `stands`.
 
     The stored version is always the greatest seen so far, so a running maximum tells which rows
     are late. Repeats are removed first, which leaves a client at most one row per load, and a very
     long series of loads is cut into eras that are replayed side by side.
     """
     cells = field_texts(fields).alias("cells")
-    compact = rows.select(CLIENT_ID, REPORT_DATE, JOB_ID, "row_no", "loaded_at", "file_id", "load_no", cells)
+    compact = rows.select(CLIENT_ID, REPORT_DATE, JOB_ID, "row_no", "loaded_at", "file_id", "load_no", cells, *carry)
     steps = latest_per_load(compact, ties)
     if state is not None:
         stored = state.where(F.col(CLIENT_ID).isNotNull()).select(CLIENT_ID, REPORT_DATE, cells)
@@ -91,12 +100,14 @@ def replay(
     stored_version = F.col("_stored_version")
     outcome = F.when(stored_version.isNull(), INSERTED).when(version_of() >= stored_version, REPLACED).otherwise(LATE)
     accepted_cells = F.when(F.col("outcome") != LATE, F.col("cells"))
+    whole_era = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    winner = F.max(F.struct(version_of(), "load_no")).over(whole_era)
     return (
-        steps.withColumn("_stored_version", F.max(version_of()).over(earlier))
-        .withColumn("outcome", outcome)
+        steps.withColumns({"_stored_version": F.max(version_of()).over(earlier), "_winner": winner})
+        .withColumns({"outcome": outcome, "stands": F.col("load_no") == F.col("_winner.load_no")})
         .withColumn("previous", F.last(accepted_cells, ignorenulls=True).over(earlier))
         .where(F.col("load_no").isNotNull())
-        .drop("_stored_version", "_era")
+        .drop("_stored_version", "_winner", "_era")
     )
 
 
@@ -110,6 +121,12 @@ def _stored_when_era_begins(steps: DataFrame) -> DataFrame:
     return carried.where(F.col("eras_before") > 0).drop("eras_before")
 
 
+def final_steps(replayed: DataFrame, load_count: int) -> DataFrame:
+    """The step of a replay with which each client ends, unless its stored row outlasts them all."""
+    standing = replayed.where("stands")
+    return first_per_key(standing, [CLIENT_ID], [F.desc("load_no")]) if load_count >= LOADS_PER_ERA else standing
+
+
 def count_outcomes(replayed: DataFrame) -> DataFrame:
     """Per load: its `clients`, and how many of them were `inserted`, `replaced` or `late`."""
     by_outcome = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import digits_only
-from clientbook.operators.skew import is_small, number_rows, salted_join, top_per_key
+from clientbook.operators.skew import count_if_small, number_rows, salted_join, top_per_key
 
 MAX_PAGE_SIZE = 500
 MAX_LIST_SIZE = 100
@@ -17,6 +17,9 @@ DEFAULT_LIST_SIZE = 20
 # Spark cuts a ranking short before the shuffle only for limits below this.
 _EARLY_LIMIT = 1000
 
+# Up to this many asked ids are written into a filter, which lets Parquet skip row groups.
+_LISTED_IDS = 20
+
 
 def read_requests(requests: DataFrame, default_limit: int) -> DataFrame:
     """Per request: the digits asked for (`documento`), its `first` and `last` position, and whether it is `valid`."""
@@ -32,10 +35,31 @@ def read_requests(requests: DataFrame, default_limit: int) -> DataFrame:
     )
 
 
+def asked_ids(pages: DataFrame) -> DataFrame:
+    """The distinct `documento` of the valid requests."""
+    return pages.where("valid").select("documento").distinct()
+
+
+def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose `documento` is among the distinct ids, for a table that holds each id only a few times."""
+    filtered = _filter_unshuffled(rows, ids)
+    return rows.join(ids, "documento", "left_semi") if filtered is None else filtered
+
+
 def only_asked(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Skip the rows of clients that nobody asked for, if the asked ids are few enough to broadcast."""
-    asked = pages.where("valid").select("documento").distinct()
-    return rows.join(F.broadcast(asked), "documento", "left_semi") if is_small(asked) else rows
+    """Skip the rows of clients that nobody asked for, if that takes no shuffle."""
+    filtered = _filter_unshuffled(rows, asked_ids(pages))
+    return rows if filtered is None else filtered
+
+
+def _filter_unshuffled(rows: DataFrame, ids: DataFrame) -> DataFrame | None:
+    """A handful of ids becomes a filter that reaches the scan, and more are broadcast. None if they are too many."""
+    count = count_if_small(ids)
+    if count is None:
+        return None
+    if count <= _LISTED_IDS:
+        return rows.where(F.col("documento").isin([row.documento for row in ids.collect()]))
+    return rows.join(F.broadcast(ids), "documento", "left_semi")
 
 
 def answer_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
@@ -59,13 +83,14 @@ def list_recent(
     per: str | None = None,
     limit: int = DEFAULT_LIST_SIZE,
     offset: int = 0,
+    max_limit: int = MAX_LIST_SIZE,
 ) -> DataFrame:
     """One page of a table, newest first and undated rows on top, with `position` and the unpaged `total`.
 
     With `per`, each value of that column gets a page of its own.
     """
-    if not 1 <= limit <= MAX_LIST_SIZE or offset < 0:
-        raise ValueError(f"limit must be from 1 to {MAX_LIST_SIZE}, and offset must not be negative")
+    if not 1 <= limit <= max_limit or offset < 0:
+        raise ValueError(f"limit must be from 1 to {max_limit}, and offset must not be negative")
     order = [F.desc_nulls_first(time), *ties]
     last = offset + limit
     if last >= _EARLY_LIMIT:

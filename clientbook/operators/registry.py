@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from clientbook.functions.dates import moment
 from clientbook.functions.json_text import is_json_object, json_members, quote_bare_values
 from clientbook.functions.text import clean_tax_id, fold_text
-from clientbook.layout import CLIENT_ID, REGISTRY_FIELDS, texts
-from clientbook.operators.columns import conform
-from clientbook.operators.skew import first_per_key, number_all, salted_join, top_per_key
+from clientbook.layout import CLIENT_ID, CONSULTANT_ID, REGISTRY_FIELDS, REPORT_DATE, texts
+from clientbook.operators.columns import conform, filter_in_place, pinned
+from clientbook.operators.skew import number_all, number_rows, top_per_key
 
 NOT_FOUND = "NAO_ENCONTRADO"
 CHECK_VALID_DAYS = 30
 CHECKS_PER_RUN = 300
 DIGEST_EXAMPLES = 5
+DIVERGENCES_PER_PAGE = 50
+
+# The bank's word for an open account, and the registry's words for a company that may no longer trade.
+OPEN_ACCOUNT = "LIBERADA"
+CLOSED_OR_SUSPENDED = ("BAIXADA", "BAIXADO", "SUSPENSA", "SUSPENSO")
 
 # The cache fields that the registry's JSON names differently.
 REPLY_MEMBERS = {
@@ -46,9 +51,14 @@ REGISTRY_COLUMNS = {
 COMPARED_FIELDS = {"nome_cliente": "razao_social", "uf": "uf", "cidade": "municipio", "ramo_atuacao": "cnae_descricao"}
 
 # The cache remembers its newest reply and its newest found reply, so that replies may come in any order.
+# Apart from those, it remembers which reply was last compared with the bank's data.
 _REPLY_STAMP = "struct<fetched_at: timestamp_ntz, reply_id: bigint>"
 CACHE_SCHEMA = {**texts("cnpj", *REGISTRY_FIELDS), "last_checked_at": "timestamp_ntz"}
-STAMPED_CACHE_SCHEMA = CACHE_SCHEMA | {"last_reply": _REPLY_STAMP, "last_found_reply": _REPLY_STAMP}
+STAMPED_CACHE_SCHEMA = {
+    **CACHE_SCHEMA,
+    **dict.fromkeys(("last_reply", "last_found_reply", "compared_reply"), _REPLY_STAMP),
+    "compared_at": "timestamp_ntz",
+}
 
 
 def is_company_id(tax_id: Column) -> Column:
@@ -79,11 +89,21 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.select("reply_id", "cnpj", "fetched_at", found.alias("found"), *fields)
 
 
-def unapplied_replies(replies: DataFrame, due: DataFrame, cache: DataFrame) -> DataFrame:
-    """The replies on due companies that are newer than the last one the cache has taken in."""
-    seen = due.select("cnpj").join(conform(cache, STAMPED_CACHE_SCHEMA).select("cnpj", "last_reply"), "cnpj", "left")
-    is_newer = F.col("last_reply").isNull() | (F.struct("fetched_at", "reply_id") > F.col("last_reply"))
-    return salted_join(replies, seen, ["cnpj"], spread_by="reply_id").where(is_newer).drop("last_reply")
+def _compared_at() -> Column:
+    """When the registry data last held against the bank's was fetched. An adopted row counts as compared."""
+    return F.when(F.col("last_reply").isNull(), F.col("last_checked_at")).otherwise(F.col("compared_at"))
+
+
+def due_for_comparison(rows: DataFrame, cache: DataFrame, as_of: datetime) -> DataFrame:
+    """The `due_companies` by a stored cache, in which a reply that was only cached doesn't count as a check."""
+    return due_companies(rows, cache.withColumn("last_checked_at", _compared_at()), as_of)
+
+
+def take_uncompared(cache: DataFrame) -> DataFrame:
+    """The cache rows whose last reply was never compared, now marked as compared, and whether it `found` them."""
+    marks = {"compared_reply": F.col("last_reply"), "compared_at": F.col("last_checked_at")}
+    waiting = cache.where(~F.col("last_reply").eqNullSafe(F.col("compared_reply")))
+    return waiting.withColumns(marks | {"found": F.col("last_reply").eqNullSafe(F.col("last_found_reply"))})
 
 
 def refresh_cache(cache: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -108,6 +128,7 @@ def refresh_cache(cache: DataFrame, parsed: DataFrame) -> DataFrame:
         "last_checked_at": F.coalesce(last_reply["fetched_at"], F.col("last_checked_at")),
         "last_reply": last_reply,
         "last_found_reply": last_found,
+        "compared_at": _compared_at(),
     }
     merged = conform(cache, STAMPED_CACHE_SCHEMA).join(news, "cnpj", "full")
     return merged.withColumns(updates).select(*STAMPED_CACHE_SCHEMA)
@@ -137,8 +158,12 @@ def with_registry_columns(clients: DataFrame, cache: DataFrame) -> DataFrame:
 
 
 def compare_with_registry(clients: DataFrame, companies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per company and field (`campo`) whose two texts differ beyond case, accents and punctuation."""
-    records = companies.select("cnpj", F.struct(*COMPARED_FIELDS.values()).alias("record"))
+    """One row per company and field (`campo`) whose two texts differ beyond case, accents and punctuation.
+
+    `keep` may name columns of the clients, and `found_at`, the time at which the registry was asked.
+    """
+    record = F.struct(*COMPARED_FIELDS.values())
+    records = companies.select("cnpj", record.alias("record"), F.col("last_checked_at").alias("found_at"))
     pairs = [
         F.struct(
             F.lit(bank).alias("campo"), F.col(bank).alias("valor_banco"), F.col(f"record.{field}").alias("valor_rf")
@@ -166,22 +191,39 @@ def digest(found: DataFrame, key: str, examples: int = DIGEST_EXAMPLES) -> DataF
     )
 
 
-def last_replies(parsed: DataFrame) -> DataFrame:
-    return first_per_key(parsed, ["cnpj"], [F.desc("fetched_at"), F.desc("reply_id")])
-
-
-def check_outcomes(due: DataFrame, replies: DataFrame, found: DataFrame) -> DataFrame:
-    """Per due company: what its last reply says, if it has one, and the number of divergences `found`."""
+def check_outcomes(due: DataFrame, checked: DataFrame, found: DataFrame) -> DataFrame:
+    """Per due company: what its last reply says, if it was `checked`, and the number of divergences `found`."""
     counts = found.groupBy("cnpj").agg(F.count("*").alias("divergences"))
     return (
         due.select("cnpj")
-        .join(replies, "cnpj", "left")
+        .join(checked, "cnpj", "left")
         .join(counts, "cnpj", "left")
         .select(
             "cnpj",
             F.when(F.col("found"), "FOUND").when(~F.col("found"), NOT_FOUND).otherwise("PENDING").alias("outcome"),
-            F.col("fetched_at").alias("checked_at"),
+            F.col("last_checked_at").alias("checked_at"),
             F.coalesce("divergences", F.lit(0)).alias("divergences"),
-            *_registry_columns(),
+            *(F.when(F.col("found"), F.col(field)).alias(name) for name, field in REGISTRY_COLUMNS.items()),
         )
     )
+
+
+def in_pages(found: DataFrame, page_size: int = DIVERGENCES_PER_PAGE) -> DataFrame:
+    """Number all divergences newest first: overall, with their `page_no`, and within their field."""
+    order = [F.desc("found_at"), "cnpj", "campo", "job_id"]
+    within_field = {"position": "field_position", "total": "field_total"}
+    by_field = number_rows(found, ["campo"], order).withColumnsRenamed(within_field)
+    return number_rows(by_field, [], order).selectExpr(
+        "cnpj", "campo", "valor_banco", "valor_rf", "found_at", "position",
+        f"(position - 1) div {page_size} + 1 AS page_no", "total", "field_position", "field_total",
+    )
+
+
+def closed_company_accounts(clients: DataFrame, cache: DataFrame) -> DataFrame:
+    """The clients whose account is open although the registry lists their company as closed or suspended."""
+    described = _without_misses(cache).withColumn("situacao", pinned(fold_text(F.col("descricao_situacao"))))
+    closed = described.where(F.col("situacao").isin(*CLOSED_OR_SUSPENDED)).withColumnRenamed("cnpj", CLIENT_ID)
+    matched = clients.join(closed.select(CLIENT_ID, "razao_social", "situacao", "last_checked_at"), CLIENT_ID)
+    return filter_in_place(matched, fold_text(F.col("status_cc")) == OPEN_ACCOUNT).select(
+        CLIENT_ID, "nome_cliente", CONSULTANT_ID, REPORT_DATE, "razao_social", "situacao", "last_checked_at"
+    )

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientbook.jobs import load
+from clientbook.jobs.history import last_event_id, rebuild_history
 from clientbook.jobs.snapshots import import_snapshots, purge_jobs, read_snapshots, stage_reports, summarize_snapshots
 from clientbook.jobs.state import adopt_state, dedupe_state, upgrade_state, upsert_clients
 from clientbook.jobs.tables import HISTORY, RUNS, SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS, STAMP_COLUMNS
 from clientbook.operators import merge
+from clientbook.operators.audit import reconcile_logs
 from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs, rows_of_jobs
-from clientbook.plans.shapes import ROW_HEAD, client_report, with_source_cells
+from clientbook.operators.skew import number_rows
+from clientbook.plans.shapes import AS_OF, ROW_HEAD, client_report, with_source_cells
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_reports, read_table, table_path
@@ -49,17 +54,47 @@ def load_outcomes(spark: SparkSession, data_dir: str, store: Store | None = None
     return runs.select(JOB_ID, "load_no", "rows_total", "rows_bad", "rows_ok", "passed", "clients", *merge.OUTCOMES)
 
 
-def reprocess_reports(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+def reprocess_reports(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
     """Load all reports, load them again, and return what each passing load did the second time."""
     store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
     load.load_reports(store, reports)
-    second = load.reprocess_reports(store, reports)
+    second = load.reprocess_reports(store, reports, as_of)
     source_changes = second.events.where(F.col("field_name").isin(*SOURCE_FIELDS))
     changes = source_changes.groupBy(JOB_ID).agg(F.count("*").alias("changed_fields"))
     runs = second.runs.where("passed").select(F.col("id").alias(JOB_ID), *merge.OUTCOMES)
     return runs.join(changes, JOB_ID, "left").fillna(0, ["changed_fields"])
 
 
+def ordered_change_log(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Continue the earlier log with all loads and then a reprocess, and number the changes of each client's fields."""
+    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
+    runs = read_table(spark, data_dir, "load_runs")
+    store.initialize(HISTORY, read_table(spark, data_dir, "change_history"))
+    earlier = last_event_id(store)
+    load.load_reports(store, reports, runs)
+    loaded = last_event_id(store)
+    load.reprocess_reports(store, reports, as_of, runs)
+
+    pass_no = F.when(F.col("id") <= earlier, 0).when(F.col("id") <= loaded, 1).otherwise(2)
+    chain = ["documento", "field_name"]
+    details = [name for name in EVENT_SCHEMA if name not in chain]
+    numbered = number_rows(store.read(HISTORY), chain, ["id"])
+    return numbered.select(*chain, F.col("position").alias("change_no"), "id", pass_no.alias("pass_no"), *details)
+
+
+def reconcile_rebuilt_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Load all reports, rebuild the log from their snapshots, and count the events kept, lost and added."""
+    store = store or Store.scratch(spark)
+    store.initialize(HISTORY, read_table(spark, data_dir, "change_history"))
+    before = _consolidated(spark, data_dir, store, read_table(spark, data_dir, "load_runs")).read(HISTORY)
+    rebuild_history(store, replace=True)
+    return reconcile_logs(before, store.read(HISTORY))
+
+
 def resume_interrupted_loads(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Bring the state up to the loads that the run ledger shows as merged, then finish the interrupted ones."""
     store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientbook.operators import lookup, timeline
 from clientbook.plans.shapes import ROW_HEAD, with_source_cells
-from clientbook.sources.tables import read_clients, read_reports, read_table
+from clientbook.sources.tables import read_reports, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
 
 def lookup_clients(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """The current row for each request, whatever punctuation the asked or the stored id has."""
-    answers = lookup.lookup_clients(read_clients(spark, data_dir), _requests(spark, data_dir, "current"))
+    answers = lookup.lookup_clients(read_table(spark, data_dir, "client_state"), _requests(spark, data_dir, "current"))
     shaped = with_source_cells(answers, packed, before=(*lookup.ANSWER_COLUMNS, *ROW_HEAD))
     if packed:
         return shaped.withColumn("source_cells", F.when(F.col("position") > 0, F.col("source_cells")))
@@ -27,7 +27,7 @@ def lookup_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored client for each request, or the registry's record if the company is no client."""
     requests = _requests(spark, data_dir, "current", "registry")
     return lookup.lookup_with_registry(
-        read_clients(spark, data_dir), read_table(spark, data_dir, "registry_cache"), requests
+        read_table(spark, data_dir, "client_state"), read_table(spark, data_dir, "registry_cache"), requests
     )
 
 

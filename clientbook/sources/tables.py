@@ -120,7 +120,7 @@ def read_reports(
     spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS, reused: bool = False
 ) -> DataFrame:
     """Raw report rows with their stamps and the given source columns."""
-    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 64")], reused)
+    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 2048")], reused)
     return rows.selectExpr(*dict.fromkeys([*STAMP_COLUMNS, *columns]))
 
 
