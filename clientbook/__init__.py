@@ -1,3 +1,3 @@
 """Load, enrich, consolidate and query recurring client-portfolio reports on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientbook.functions.dates import month_start
+from clientbook.functions.dates import month_start, parse_date
 from clientbook.functions.numbers import amount_or_zero, parse_amount
 from clientbook.layout import CLIENT_ID, PARTNER_ID, REPORT_DATE, SOURCE_FIELDS
 from clientbook.operators.cleansing import clean_report, dated_client_rows
@@ -28,6 +30,21 @@ QUANTILE_ACCURACY = 10_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
+class Product(NamedTuple):
+    """The columns with a product's start date, monthly amount and status, and the status that means it is in use."""
+
+    start: str
+    amount: str
+    status: str
+    active: str
+
+
+VINTAGE_PRODUCTS = {
+    "terminal": Product("dt_install_maq", "tpv_m0", "status_maq", "ATIVA - TRANSACIONANDO"),
+    "billing": Product("dt_prim_liq_bolcob", "vl_bolcob_liq_mtd", "status_bolcbob", "ATIVO - UTILIZANDO"),
+}
+
+
 def month_away(value: Column | str, key: str, months: int) -> Column:
     """The value that `key` has in the next (1) or the previous (-1) calendar month, null if it has no row then."""
     in_order = Window.partitionBy(key).orderBy(MONTH)
@@ -119,3 +136,27 @@ def amount_quantiles(closing: DataFrame) -> DataFrame:
     )
     named = {name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)}
     return spread.withColumns(named).drop("quantiles")
+
+
+def product_vintages(closing: DataFrame) -> DataFrame:
+    """Per product, month of its start (`vintage`) and later month: its clients, the active ones, and their volume."""
+    uses = [
+        F.struct(
+            F.lit(name).alias("product"),
+            month_start(parse_date(F.col(product.start))).alias("vintage"),
+            (F.col(product.status) == product.active).alias("active"),
+            amount_or_zero(F.col(product.amount)).alias("amount"),
+        )
+        for name, product in VINTAGE_PRODUCTS.items()
+    ]
+    started = apply_rules(closing, TERMINAL, BILLING).select(MONTH, F.inline(F.array(*uses)))
+    return (
+        started.where(F.col("vintage") <= F.col(MONTH))
+        .groupBy("product", "vintage", MONTH, F.months_between(MONTH, "vintage").cast("int").alias("age_months"))
+        .agg(
+            F.count("*").alias("clients"),
+            F.count_if("active").alias("active_clients"),
+            (F.count_if("active") / F.count("*")).alias("active_share"),
+            F.sum("amount").alias("volume"),
+        )
+    )

@@ -78,6 +78,12 @@ LOGGED_EVENTS = """
 
 _PASSING = "SELECT etl_job_id, load_no AS turn FROM gate WHERE passed"
 _FIRST_PASS = (*GATE, *CLIENTS, *merges(_PASSING))
+_BOTH_PASSES = (
+    *GATE,
+    *CLIENTS,
+    "again AS (SELECT etl_job_id, load_no + (SELECT count(*) FROM gate) AS turn FROM gate WHERE passed)",
+    *merges(f"{_PASSING} UNION ALL FROM again"),
+)
 
 CONSOLIDATE_REPORTS = statement(
     f"""SELECT {_ROW}, {each("@", DERIVED_COLUMNS)} FROM accepted_enriched
@@ -101,13 +107,50 @@ REPROCESS_REPORTS = statement(
     SELECT again.etl_job_id, {_OUTCOMES},
         (SELECT count(field_name) FROM logged WHERE logged.turn = again.turn) AS changed_fields
     FROM again LEFT JOIN merges ON merges.turn = again.turn GROUP BY again.etl_job_id, again.turn""",
+    _BOTH_PASSES,
+    logged("accepted", SOURCE_FIELDS),
+)
+
+# The `ordered_change_log` without its ids, whose values are the load job's to choose.
+NUMBERED_CHANGES = statement(
+    """
+    SELECT documento, field_name, row_number() OVER (PARTITION BY documento, field_name ORDER BY pass_no, turn)
+        AS change_no, pass_no, etl_job_id, file_id, data_base, change_type, old_value, new_value, changed_at
+    FROM (
+        SELECT *, 0 AS pass_no, id AS turn FROM change_history
+        UNION ALL BY NAME
+        SELECT * REPLACE (if(pass_no = 2, TIMESTAMP '2026-04-01', changed_at) AS changed_at)
+        FROM (
+            SELECT logged.*, file_id, if(turn > (SELECT count(*) FROM gate), 2, 1) AS pass_no
+            FROM logged LEFT JOIN load_runs ON id = etl_job_id))""",
+    _BOTH_PASSES,
+    enriched("accepted"),
+    logged("accepted_enriched", REPORT_FIELDS),
+)
+
+_REBUILT_EVENTS = statement(
+    LOGGED_EVENTS,
     GATE,
     CLIENTS,
-    ("again AS (SELECT etl_job_id, load_no + (SELECT count(*) FROM gate) AS turn FROM gate WHERE passed)",),
-    merges(f"{_PASSING} UNION ALL FROM again"),
-    logged("accepted", SOURCE_FIELDS),
+    merges(_PASSING, start="(FROM clients LIMIT 0)"),
+    enriched("accepted"),
+    logged("accepted_enriched", REPORT_FIELDS),
 )
 
+_CONTENT = "to_json([etl_job_id, change_type, field_name, documento, old_value, new_value])"
+
+RECONCILE_REBUILT_HISTORY = f"""
+    WITH old AS MATERIALIZED (SELECT * EXCLUDE (id) FROM change_history UNION ALL FROM ({CONSOLIDATE_CHANGE_EVENTS})),
+    new AS MATERIALIZED (FROM ({_REBUILT_EVENTS}) UNION ALL FROM old WHERE NOT EXISTS ({statement(_PASSING, GATE)}))
+    SELECT etl_job_id, change_type, field_name, count(*) FILTER (NOT is_new) AS events_before,
+        count(*) FILTER (is_new) AS events_after, count(*) FILTER (matched) AS kept,
+        events_before - kept AS lost, events_after - kept AS added
+    FROM (
+        SELECT *, false AS is_new, false AS matched FROM old
+        UNION ALL
+        SELECT *, true, {_CONTENT} IN (SELECT {_CONTENT} FROM old) FROM new)
+    GROUP BY etl_job_id, change_type, field_name"""
+
 RESUME_INTERRUPTED_LOADS = statement(
     f"""SELECT etl_job_id, resume_step, passed, {_OUTCOMES}
     FROM resumed LEFT JOIN merges USING (etl_job_id) GROUP BY ALL""",

@@ -137,3 +137,25 @@ FIELD_CHANGE_ACTIVITY = """
         count(old_value) FILTER (new_value IS NULL) AS cleared,
         CAST(rank() OVER (PARTITION BY month_start ORDER BY count(*) DESC) AS INTEGER) AS month_rank
     FROM change_history WHERE change_type = 'UPDATE' GROUP BY month_start, field_name"""
+
+AUDIT_CHANGE_HISTORY = f"""
+    WITH events AS (
+        SELECT *, row_number() OVER own = 1 AS opens, lead(id) OVER own IS NULL AS closes FROM change_history
+        WINDOW own AS (PARTITION BY documento ORDER BY changed_at NULLS LAST, id)),
+    chains AS (
+        SELECT *, row_number() OVER chain AS place, lag(new_value) OVER chain AS before,
+            lead(id) OVER chain IS NULL AS ends
+        FROM change_history WHERE change_type = 'UPDATE' AND list_contains({name_list(SOURCE_FIELDS)}, field_name)
+        WINDOW chain AS (PARTITION BY documento, field_name ORDER BY changed_at NULLS LAST, id)),
+    cells AS (
+        SELECT cd_cpf_cnpj_cliente AS documento, unnest({name_list(SOURCE_FIELDS)}) AS field_name,
+            unnest([{each("@", SOURCE_FIELDS)}]) AS cell
+        FROM client_state)
+    SELECT id, 'BROKEN_CHAIN' AS finding, documento, field_name, old_value AS logged_value, before AS expected_value
+    FROM chains WHERE place > 1 AND old_value IS DISTINCT FROM before
+    UNION ALL SELECT id, 'STATE_DIFFERS', documento, field_name, new_value, cell
+    FROM chains JOIN cells USING (documento, field_name) WHERE ends AND new_value IS DISTINCT FROM cell
+    UNION ALL SELECT id, 'LATE_INSERT', documento, field_name, NULL, NULL
+    FROM events WHERE change_type = 'INSERT' AND NOT opens
+    UNION ALL SELECT id, 'NO_CLIENT', documento, field_name, NULL, NULL
+    FROM events ANTI JOIN cells USING (documento) WHERE closes"""

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clientbook.jobs import registry as jobs
 from clientbook.jobs.tables import DIVERGENCES, REGISTRY_CACHE
-from clientbook.layout import CLIENT_ID, JOB_ID, SOURCE_FIELDS
+from clientbook.layout import CLIENT_ID, CONSULTANT_ID, JOB_ID, SOURCE_FIELDS
 from clientbook.operators import registry
 from clientbook.operators.cleansing import clean_report, client_rows
-from clientbook.operators.merge import latest_per_load
+from clientbook.operators.merge import latest_per_client, latest_per_load
 from clientbook.plans.shapes import AS_OF, ROW_HEAD, with_source_cells
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
@@ -54,6 +54,22 @@ def verify_registry(
     return jobs.verify_companies(store, read_reports(spark, data_dir), _replies(spark, data_dir), as_of)
 
 
+def list_divergences(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Run the registry check, and return all pages of its stored divergences, newest first."""
+    store = store or Store.scratch(spark)
+    verify_registry(spark, data_dir, store, as_of)
+    return registry.in_pages(store.read(DIVERGENCES))
+
+
+def closed_company_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clients with an open account whose company the registry lists as closed or suspended."""
+    clients = latest_per_client(read_reports(spark, data_dir, (*ROW_HEAD, "nome_cliente", CONSULTANT_ID, "status_cc")))
+    cache = registry.refresh_cache(_cache(spark, data_dir), registry.parse_replies(_replies(spark, data_dir)))
+    return registry.closed_company_accounts(clients, cache)
+
+
 def enrich_from_registry(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """Every stored client with the 11 registry columns beside its own."""
     clients = registry.with_registry_columns(read_clients(spark, data_dir), _cache(spark, data_dir))

@@ -113,3 +113,26 @@ DIVERGENCE_DIGEST = statement(
                 PARTITION BY etl_job_id, cd_cpf_cnpj_cliente ORDER BY data_base DESC NULLS LAST, row_no DESC) = 1)""",
     ),
 )
+
+LIST_DIVERGENCES = statement(
+    f"""
+    SELECT cnpj, campo, valor_banco, valor_rf, fetched_at AS found_at,
+        row_number() OVER (ORDER BY found_at DESC, cnpj, campo) AS position, (position + 49) // 50 AS page_no,
+        count(*) OVER () AS total,
+        row_number() OVER (PARTITION BY campo ORDER BY found_at DESC, cnpj) AS field_position,
+        count(*) OVER (PARTITION BY campo) AS field_total
+    FROM ({_disagreements("latest", "last_reply", keep="fetched_at,")}) SEMI JOIN due USING (cnpj)""",
+    LATEST,
+    _DUE,
+    _REPLIES,
+)
+
+CLOSED_COMPANY_ACCOUNTS = statement(
+    f"""
+    SELECT cd_cpf_cnpj_cliente, nome_cliente, cd_cpf_cnpj_consultor, data_base, razao_social,
+        {folded("descricao_situacao")} AS situacao, last_checked_at
+    FROM latest JOIN ({REFRESH_REGISTRY}) ON cnpj = cd_cpf_cnpj_cliente
+    WHERE situacao_cadastral IS DISTINCT FROM 'NAO_ENCONTRADO' AND {folded("status_cc")} = 'LIBERADA'
+        AND situacao IN ('BAIXADA', 'BAIXADO', 'SUSPENSA', 'SUSPENSO')""",
+    LATEST,
+)

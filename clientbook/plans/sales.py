@@ -85,6 +85,12 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.status_transitions(_closing_rows(spark, data_dir, *_STATUS_INPUTS))
 
 
+def product_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's new terminals and billing clients develop as they age."""
+    own = [column for product in monthly.VINTAGE_PRODUCTS.values() for column in (product.start, product.amount)]
+    return monthly.product_vintages(_closing_rows(spark, data_dir, *own, *TERMINAL.inputs, *BILLING.inputs))
+
+
 def approx_distinct_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct clients of each partner, per month and over all time."""
     return monthly.distinct_client_estimates(read_reports(spark, data_dir, (*ROW_HEAD, PARTNER_ID)))

@@ -127,3 +127,20 @@ STATUS_TRANSITIONS = statement(
     GROUP BY field_name, month_start, from_value, to_value""",
     _MONTH_END,
 )
+
+PRODUCT_VINTAGES = statement(
+    f"""
+    SELECT product, CAST(date_trunc('month', began) AS DATE) AS vintage, month_start,
+        CAST(date_diff('month', vintage, month_start) AS INTEGER) AS age_months, count(*) AS clients,
+        count(*) FILTER (active) AS active_clients, active_clients / clients AS active_share, sum(amount) AS volume
+    FROM (
+        SELECT 'terminal' AS product, month_start, {time("dt_install_maq")} AS began, {number("tpv_m0")} AS amount,
+            status_maq = 'ATIVA - TRANSACIONANDO' AS active
+        FROM closing_enriched
+        UNION ALL
+        SELECT 'billing', month_start, {time("dt_prim_liq_bolcob")}, {number("vl_bolcob_liq_mtd")},
+            status_bolcbob = 'ATIVO - UTILIZANDO'
+        FROM closing_enriched)
+    WHERE vintage <= month_start GROUP BY product, vintage, month_start""",
+    _MONTH_END,
+)

@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientbook.jobs import ledger
 from clientbook.jobs import workbooks as jobs
+from clientbook.jobs.alerts import check_repeats
 from clientbook.jobs.state import adopt_state
 from clientbook.jobs.tables import CATALOG, EXTRACTED_ROWS, STATE, UNREADABLE_FILES
 from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, REPORT_DATE
@@ -96,6 +98,14 @@ def load_workbooks(spark: SparkSession, data_dir: str, store: Store | None = Non
     return client_report(store.read(STATE), packed)
 
 
+def upload_ledger(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Load all uploads, and trace each through the store's records: its file, run, events or repeat alert."""
+    store = store or Store.scratch(spark)
+    load_workbooks(spark, data_dir, store)
+    check_repeats(store)
+    return ledger.upload_ledger(store)
+
+
 def process_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a processed report per fit upload, and return the derived columns of all their rows."""
     processed = jobs.process_workbooks(read_uploads(spark, data_dir), output or scratch_folder(spark, "processed"))
