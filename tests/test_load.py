@@ -11,16 +11,22 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs import load as load_job
 from clientbook.jobs import snapshots
-from clientbook.jobs.history import HistoryNotEmpty, expire_history, rebuild_history, recorded_jobs
+from clientbook.jobs.history import HistoryNotEmpty, expire_history, rebuild_history
 from clientbook.jobs.load import load_reports, reprocess_reports, resume_loads
 from clientbook.jobs.state import adopt_state, upsert_clients
-from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, SOURCE_STATE, STATE
+from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, SNAPSHOTS, SOURCE_STATE, STATE
+from clientbook.jobs.workbooks import reprocess_files
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
-from clientbook.operators.merge import merge_latest
+from clientbook.operators.audit import audit_history
+from clientbook.operators.history import state_as_of
+from clientbook.operators.merge import final_steps, merge_latest
 from clientbook.operators.quality import bad_rows, flag_blank_rows, quality_gate, row_rules
 from clientbook.plans.cleansing import quarantine_rows
+from clientbook.plans.consolidation import ordered_change_log
+from clientbook.plans.consolidation_sql import NUMBERED_CHANGES
 from clientbook.sources.store import Store
 from tests.builders import at, client, frame, load, rows_of
+from tests.comparison import assert_matches_sql
 
 # One client through six loads: new, late, still late, corrected, only redated, and emptied.
 SIX_LOADS = [
@@ -77,6 +83,7 @@ def test_a_small_load_into_a_large_state_changes_only_its_own_clients(spark, sto
     assert rows_of(result.runs, "inserted", "replaced", "late") == [(1, 1, 1)]
     assert events_in(store) == [("job", "INSERT", None, None), ("job", "UPDATE", "old", "new")]
     assert rows_of(store.read(STATE), CLIENT_ID, "uf") == list((stored | {"01": "new", "99": "new"}).items())
+    assert [store.scan(STATE, [folder]).count() for folder in store.folders(STATE)] == [40, 2]
 
 
 def test_a_rerun_writes_nothing(spark, loaded):
@@ -84,9 +91,53 @@ def test_a_rerun_writes_nothing(spark, loaded):
     assert versions_of(loaded) == 1
 
 
-def test_the_rest_of_a_load_that_came_in_pieces_is_not_skipped_silently(spark, loaded):
+@pytest.mark.parametrize(
+    "changes", [[{"row_no": 1}], [{"row_no": -1}, {}], [{"uf": "other"}], [{"uf": None, "cidade": "a"}]]
+)
+def test_other_rows_under_an_applied_job_id_are_not_skipped_silently(spark, loaded, changes):
     with pytest.raises(Exception, match="job-1 was recorded with other rows"):
-        load_reports(loaded, frame(spark, "report_rows", [SIX_LOADS[0] | {"row_no": 1}]))
+        load_reports(loaded, frame(spark, "report_rows", [SIX_LOADS[0] | change for change in changes]))
+
+
+def test_a_rejected_load_is_applied_once_it_comes_corrected(spark, store):
+    rejected = frame(spark, "report_rows", [*load("job", 1, client("1"), {}), *load("other", 2, {})])
+    load_reports(store, rejected)
+    assert load_reports(store, rejected).runs.isEmpty()
+    corrected = load_reports(store, frame(spark, "report_rows", load("job", 1, client("1"), client("2"))))
+    assert rows_of(corrected.runs, "status", "retry_count", "inserted") == [("DONE", 1, 2)]
+    assert rows_of(store.read(QUARANTINE), JOB_ID) == [("other",)]
+
+
+def test_the_log_stays_in_order_through_a_reprocess_and_a_rebuild(spark, store):
+    rows = [*load("first", 1, client("1", uf="a", tpv_m0="1")), *load("second", 2, client("1", uf="b", tpv_m0="2"))]
+    runs = frame(spark, "load_runs", [{"id": job, "file_id": f"{job}-file"} for job in ("first", "second")])
+    adopt_state(store, frame(spark, "client_state", [client("1", "2026-01-01", uf="orig")]))
+    load_reports(store, frame(spark, "report_rows", rows), runs)
+    with pytest.raises(LookupError, match="no-such-file"):
+        reprocess_files(store, ["first-file", "no-such-file"], at(9))
+    reprocess_files(store, ["first-file", "second-file"], at(9))
+
+    def changes_of(field: str) -> list[tuple]:
+        events = store.read(HISTORY).where(F.col("field_name") == field)
+        return [row[1:] for row in rows_of(events, "id", "old_value", "new_value", "changed_at")]
+
+    assert changes_of("uf") == [("orig", "a", at(1)), ("a", "b", at(2)), ("b", "a", at(9)), ("a", "b", at(9))]
+    assert audit_history(store.read(HISTORY), store.read(STATE)).isEmpty()
+    past = [rows_of(state_as_of(store.read(STATE), store.read(HISTORY), at(day)), "uf") for day in (0, 1, 5)]
+    assert past == [[("orig",)], [("a",)], [("b",)]]
+
+    ids = rows_of(store.read(HISTORY), "id")
+    rebuild_history(store, replace=True)
+    assert changes_of("total_tpv") == [("1.00", "2.00", at(2))]
+    assert len(set(ids)) == len(ids) and rows_of(store.read(HISTORY), "id")[0] > ids[-1]
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_ids_order_earlier_history_then_loads_then_the_reprocess(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    log = ordered_change_log(spark, data_dir)
+    assert_matches_sql(log.drop("id"), NUMBERED_CHANGES, data_dir)
+    assert log.select(F.count_distinct("id") == F.count("*")).first()[0]
 
 
 def test_reports_without_all_columns_are_refused(spark, store):
@@ -96,7 +147,7 @@ def test_reports_without_all_columns_are_refused(spark, store):
 
 def test_reprocessing_sets_nobody_back_and_replaces_the_snapshots(spark, loaded):
     before = rows_of(loaded.read(STATE))
-    again = reprocess_reports(loaded, frame(spark, "report_rows", SIX_LOADS))
+    again = reprocess_reports(loaded, frame(spark, "report_rows", SIX_LOADS), at(9))
     assert rows_of(again.runs.agg(F.sum("inserted"), F.sum("replaced"), F.sum("late"))) == [(0, 1, 5)]
     assert (rows_of(loaded.read(STATE)), events_in(loaded)) == (before, THEIR_EVENTS)
     assert snapshots.read_snapshots(loaded).count() == 6
@@ -105,11 +156,11 @@ def test_reprocessing_sets_nobody_back_and_replaces_the_snapshots(spark, loaded)
 def test_a_load_that_fails_half_way_leaves_no_trace(spark, loaded, monkeypatch):
     newer = frame(spark, "report_rows", load("job-7", 7, client("1", "2026-03-01", uf="e")))
 
-    def merge_and_fail(*arguments, **options):
-        return merge_latest(*arguments, **options).withColumn("uf", F.raise_error("disk full").cast("string"))
+    def choose_and_fail(*arguments):
+        return final_steps(*arguments).withColumn(REPORT_DATE, F.raise_error("disk full").cast("string"))
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(load_job, "merge_latest", merge_and_fail)
+        patch.setattr(load_job, "final_steps", choose_and_fail)
         load_reports(loaded, newer)
     assert (events_in(loaded), rows_of(loaded.read(STATE), "uf")) == (THEIR_EVENTS, [(None,)])
     assert len(loaded.unused_folders(HISTORY)) == 1
@@ -153,58 +204,53 @@ def test_only_interrupted_loads_are_resumed_and_only_once(spark, store):
 
 
 def test_a_backfill_reproduces_the_log_but_never_replaces_it_unasked(loaded):
-    inputs = loaded, snapshots.read_snapshots(loaded), recorded_jobs(loaded)
-    assert rows_of(
-        rebuild_history(*inputs, dry_run=True), "replay_no", "job_id"
-    ) == [(n, f"job-{n}") for n in range(1, 7)]
+    jobs = rebuild_history(loaded, dry_run=True)
+    assert rows_of(jobs, "replay_no", "job_id") == [(n, f"job-{n}") for n in range(1, 7)]
     with pytest.raises(HistoryNotEmpty):
-        rebuild_history(*inputs)
+        rebuild_history(loaded)
     assert versions_of(loaded) == 1
-    assert rows_of(rebuild_history(*inputs, replace=True)) == [(1, 2)]
+    assert rows_of(rebuild_history(loaded, replace=True)) == [(1, 2)]
     assert events_in(loaded) == THEIR_EVENTS
 
 
-def test_expiry_keeps_the_boundary_and_rewrites_only_batches_with_old_events(spark, store):
-    for times in ([at(1) - timedelta(microseconds=1), at(1), None], [at(2)]):
-        with store.batch() as batch:
-            batch.append(HISTORY, frame(spark, "change_history", [{"changed_at": time} for time in times]))
+def test_a_backfill_without_jobs_changes_nothing(spark, store):
+    store.initialize(HISTORY, frame(spark, "change_history", [{"id": 7}]))
+    assert rows_of(rebuild_history(store, replace=True)) == [(0, 0)]
+    assert (rows_of(store.read(HISTORY), "id"), versions_of(store)) == ([(7,)], 1)
+
+
+def test_expiry_keeps_the_boundary_and_rewrites_only_its_month(spark, store):
+    times = [at(-40), at(5) - timedelta(microseconds=1), at(5), at(40), None]
+    store.initialize(HISTORY, frame(spark, "change_history", [{"changed_at": time} for time in times]))
+    before = set(store.folders(HISTORY))
     for _ in range(2):
-        assert rows_of(expire_history(store, at(181)), "changed_at") == [(None,), (at(1),), (at(2),)]
-    assert versions_of(store) == 3
-    assert len(store.unused_folders(HISTORY)) == 1
+        assert rows_of(expire_history(store, at(185)), "changed_at") == [(None,), (at(5),), (at(40),)]
+    assert versions_of(store) == 2
+    assert {Path(name).name for name in before & set(store.folders(HISTORY))} == {"month=0", "month=202603"}
+    assert [Path(path).name for path in store.unused_folders(HISTORY)] == ["month=202512", "month=202602"]
 
 
-def test_purged_and_replaced_loads_release_exactly_their_folders(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "OWN_FOLDER_ROWS", 2)
-    sizes = {"big-kept": 2, "big-purged": 2, "small-kept": 1, "small-purged": 1}
-    rows = [row for job, size in sizes.items() for row in load(job, 1, *[client("1", uf="old")] * size)]
-    snapshots.stage_reports(store, frame(spark, "report_rows", rows))
+def test_purging_takes_rows_out_of_the_stored_table_and_touches_no_other_file(spark, store):
+    jobs = ["kept", "KEPT", "", "a/b=c kept", "007", "purged", "Also: purged"]
+    rows = frame(spark, "report_rows", [row for job in jobs for row in load(job, 1, client("1"))])
+    snapshots.stage_reports(store, rows)
     files = set(Path(store.root, "snapshots").rglob("*.parquet"))
 
-    snapshots.purge_jobs(store, frame(spark, "report_rows", rows).where(F.col(JOB_ID).endswith("purged")))
-    kept = [("big-kept",), ("big-kept",), ("small-kept",)]
-    assert rows_of(snapshots.read_snapshots(store), JOB_ID) == kept
+    snapshots.purge_jobs(store, rows.where(F.col(JOB_ID).endswith("purged")))
+    kept = [(job,) for job in sorted(jobs[:5])]
+    assert rows_of(store.read(SNAPSHOTS), JOB_ID) == kept
     assert set(Path(store.root, "snapshots").rglob("*.parquet")) == files
 
-    released = [folder for (folder,) in rows_of(snapshots.release_folders(store))]
-    assert [Path(folder).name for folder in released] == ["shelf=big-purged", "shelf=shared"]
-    without = Store(spark, f"{store.root}-without")
-    shutil.copytree(
-        store.root, without.root, ignore=lambda parent, names: [n for n in names if f"{parent}/{n}" in released]
-    )
-    assert rows_of(snapshots.read_snapshots(without), JOB_ID) == kept
-
-
-def test_reading_snapshots_prunes_folders(loaded, capsys):
-    snapshots.read_snapshots(loaded).explain("formatted")
-    assert "dynamicpruningexpression(shelf" in capsys.readouterr().out
+    unused, without = store.unused_folders(SNAPSHOTS), Store(spark, f"{store.root}-without")
+    shutil.copytree(store.root, without.root, ignore=lambda path, names: [n for n in names if f"{path}/{n}" in unused])
+    assert len(unused) == 2 and rows_of(without.read(SNAPSHOTS), JOB_ID) == kept
 
 
 def test_staging_a_job_again_replaces_only_its_rows(spark, store):
     first = [*load("a", 1, client("1", uf="old"), client("2", uf="old")), *load("b", 1, client("1", uf="old"))]
     snapshots.stage_reports(store, frame(spark, "report_rows", first))
     snapshots.stage_reports(store, frame(spark, "report_rows", load("a", 2, client("1", uf="new"))))
-    assert rows_of(snapshots.read_snapshots(store), JOB_ID, "uf") == [("a", "new"), ("b", "old")]
+    assert rows_of(store.read(SNAPSHOTS), JOB_ID, "uf") == [("a", "new"), ("b", "old")]
 
 
 def test_merge_rules_on_any_schema(spark):

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from clientbook.layout import CLIENT_ID
-from clientbook.operators import monthly, portfolio, quality, timeline
+from clientbook.operators import lookup, monthly, portfolio, quality, timeline
 from clientbook.operators.cleansing import clean_report
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.merge import latest_per_client
 from clientbook.plans.directory import all_queries
+from clientbook.sources.tables import read_table
 from tests.builders import arrow_table
 
 
@@ -53,6 +54,19 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_one_cleaned_column_costs_one_read_column(spark, small_dir, capsys):
+    clean_report(read_table(spark, small_dir, "report_rows")).select("uf").explain("formatted")
+    assert "ReadSchema: struct<uf:string>" in capsys.readouterr().out
+
+
+def test_an_exact_id_is_looked_up_at_the_scan_and_answers_scan_no_more(spark, small_dir, plan_of, capsys):
+    asked = spark.range(1).selectExpr("'123' AS documento")
+    lookup.exact_matches(read_table(spark, small_dir, "client_state"), asked).explain("formatted")
+    plan = capsys.readouterr().out
+    assert f"EqualTo({CLIENT_ID},123)" in plan and not re.search("(?i)regexp|rlike|Exchange", plan)
+    assert "client_state.parquet" not in plan_of("lookup_clients") + plan_of("lookup_with_registry")
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(endpoint,changes)" in plan_of("client_change_log")
     assert "EqualTo(change_type,UPDATE)" in plan_of("field_change_activity")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 from collections import Counter
 from pathlib import Path
 from typing import NamedTuple
@@ -20,7 +21,9 @@ from clientbook.operators.enrichment import enrich
 from clientbook.operators.workbooks import check_headers, extract_rows, find_client_sheet, list_sheets, sheet_cells
 from clientbook.plans import workbooks as plans
 from clientbook.plans.workbooks_sql import REGISTER_UPLOADS
-from clientbook.sources.tables import table_path
+from clientbook.sources.folders import materialize
+from clientbook.sources.landing import read_folder
+from clientbook.sources.tables import read_table, table_path
 from clientbook.sources.xlsx import read_outlines
 from tests import brute_force
 from tests.builders import Raw, client, client_sheet, frame, rows_of, sheet_xml, upload, workbook
@@ -129,13 +132,14 @@ def test_verdicts(spark, data_dir, files):
 
 
 def test_loading_equals_merging_the_valid_new_files_one_by_one(spark, store, data_dir, files):
-    new = {row[0] for row in run_sql(REGISTER_UPLOADS, data_dir)[1] if row[-1] == "NEW"}
+    columns, registered = run_sql(REGISTER_UPLOADS, data_dir)
+    rated = {row[0]: dict(zip(columns, row)) for row in registered}
+    new = {upload_id for upload_id, row in rated.items() if row["outcome"] == "NEW"}
     loaded = sorted((file for file in files if file.id in new), key=lambda file: (file.upload["uploaded_at"], file.id))
     stored = pq.read_table(table_path(data_dir, "client_state")).to_pylist()
     state = {row[CLIENT_ID]: row for row in stored if row[CLIENT_ID] is not None}
-    events = [
-        event for file in loaded if file.judgement[0] == "OK" for event in brute_force.merge_load(state, file.rows)
-    ]
+    by_file = {file.id: list(brute_force.merge_load(state, file.rows)) for file in loaded if file.judgement[0] == "OK"}
+    events = [event for own in by_file.values() for event in own]
 
     result = plans.load_workbooks(spark, data_dir, store, packed=False)
 
@@ -147,6 +151,21 @@ def test_loading_equals_merging_the_valid_new_files_one_by_one(spark, store, dat
     assert_same_rows(records, [file.judgement for file in loaded])
     assert store.read(QUARANTINE).count() == sum(file.judgement[2] or 0 for file in loaded)
 
+    def ledger_line(file: Expected) -> tuple:
+        if file.id not in new:
+            return *[None] * 7, f"file_date:{rated[file.id]['file_date']}:HASH_REPEAT"
+        done, inserts = file.id in by_file, sum(event[1] is None for event in by_file.get(file.id, []))
+        return *file.judgement, "DONE" if done else "DEAD", done, inserts, None
+
+    ledger = materialize(plans.upload_ledger(spark, data_dir, store))
+    newest_first = sorted(files, key=lambda file: (file.upload["uploaded_at"], -file.id), reverse=True)
+    shown = "verdict rows_total rows_bad rows_ok status is_processed insert_events alert_key".split()
+    assert rows_of(ledger, "position", "upload_id", "outcome", *shown) == [
+        (position, file.id, rated[file.id]["outcome"], *ledger_line(file))
+        for position, file in enumerate(newest_first, start=1)
+    ]
+    assert ledger.selectExpr("sum(insert_events + update_events)").first()[0] == len(logged)
+
 
 def test_processing_derives_columns_for_every_fit_file(spark, data_dir, files):
     def on_exact_sheet(file: Expected) -> Expected:
@@ -203,12 +222,36 @@ def test_cells_without_addresses_and_dates_from_1904(spark):
     assert decode(spark, content) == [(-1, 1, "5"), (0, 0, "1904-01-02 00:00:00")]
 
 
-def test_impossible_addresses_lose_no_cell_and_stop_nothing(spark):
-    # Addresses corrupted on purpose: a column beyond any sheet, a repeated row and an endless one.
-    rows = [("2", "ZZZZZZZZ2"), ("2", "$B$2"), ("9" * 5000, "C1")]
-    body = "".join(f'<row r="{number}"><c r="{address}"><v>1</v></c></row>' for number, address in rows)
-    content = workbook({"Dados": sheet_xml([], {}).replace("<sheetData>", f"<sheetData>{body}")})
-    assert decode(spark, content) == [(0, 0, "1"), (1, 0, "1"), (2, 2, "1")]
+def test_a_file_with_an_impossible_address_is_refused_and_stops_nothing(spark):
+    def with_cell(row: str, address: str) -> bytes:
+        body = f'<row r="2"><c r="A2"><v>1</v></c></row><row r="{row}"><c s="0" r="{address}"><v>2</v></c></row>'
+        return workbook({"Dados": sheet_xml([], {}).replace("<sheetData>", f"<sheetData>{body}")})
+
+    # Addresses corrupted on purpose, then the last column of a sheet in a repeated row.
+    cells = [("3", "XFE3"), ("3", "$B$3"), ("9" * 5000, "C1"), ("1048577", "A1"), ("0", "A0"), ("2", "XFD2")]
+    uploads = frame(spark, "report_uploads", [upload(number, with_cell(*cell)) for number, cell in enumerate(cells)])
+    outlines = read_outlines(uploads)
+    refused = [error and "lies outside any worksheet" in error for _, error in rows_of(outlines, "upload_id", "error")]
+    assert refused == [True] * 5 + [None]
+    assert rows_of(sheet_cells(uploads, list_sheets(outlines)), "row_no", "col_no") == [(0, 0), (1, 16383)]
+
+
+def test_every_file_of_a_folder_is_an_upload_whatever_its_name_or_size(spark, tmp_path):
+    names = ["plain é.xlsx", "_under.xlsx", ".dot", "_a=b", "_metadata.xlsx", "x._COPYING_", "_sub/in", "sub/_in"]
+    contents = {name: name.encode() for name in names} | {"empty.xlsx": b"", "_empty": b""}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    uploads = read_folder(spark, str(tmp_path))
+    assert rows_of(uploads, "filename", "content") == sorted((Path(name).name, data) for name, data in contents.items())
+    assert uploads.select("upload_id").distinct().count() == len(contents)
+
+
+def test_many_workbooks_are_decoded_without_shuffling_their_bytes(spark, medium_dir, capsys):
+    uploads = read_table(spark, medium_dir, "report_uploads")
+    extract_rows(uploads, materialize(check_headers(find_client_sheet(read_outlines(uploads))))).explain("formatted")
+    exchanged = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert exchanged and "content" not in "".join(exchanged)
 
 
 def test_one_broken_sheet_makes_the_whole_file_unreadable(spark):
@@ -264,7 +307,7 @@ def test_a_processed_report_keeps_raw_cells_and_unknown_columns(spark, tmp_path)
     processed = jobs.process_workbooks(frame(spark, "report_uploads", uploads), str(tmp_path))
 
     assert rows_of(processed.refused, "upload_id", "reason") == [(2, "NO_SHEET")]
-    (path,) = Path(tmp_path, "reports").glob("upload_id=*/part-*")
+    (path,) = Path(tmp_path, "reports").glob("upload_id=*/report.csv")
     with path.open(newline="", encoding="utf-8") as lines:
         first, blank, last = written = list(csv.DictReader(lines))
     assert list(first) == [*map(display_header, REPORT_COLUMNS), "OBSERVAÇÃO"]
