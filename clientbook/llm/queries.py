@@ -15,7 +15,7 @@ from clientbook.llm.quality_classifier import fit_quality_model, score_quality
 from clientbook.llm.quality_rules import judge_quality
 from clientbook.llm.simhash import near_duplicate_groups
 from clientbook.llm.tables import read_documents, read_embeddings, read_labels, read_pages
-from clientbook.llm.texts import text_or_empty, words_of
+from clientbook.llm.texts import text_or_empty, word_count
 from clientbook.llm.token_counts import count_tokens
 from clientbook.llm.top_k import quantize, top_k_by_inner_product
 
@@ -38,9 +38,8 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def corpus_margins() -> list[Margin]:
+def corpus_margins(topic: Column | str) -> list[Margin]:
     """Targets that temper large sources strongly and large languages mildly, and keep the topics in proportion."""
-    topic = vocabulary_topic("text", TOPICS)
     return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7, max_values=300), Margin(topic)]
 
 
@@ -78,17 +77,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cell, its length in words, its calibrated probability, and whether it is drawn."""
-    docs, margins = read_documents(spark, data_dir), corpus_margins()
-    tokens = F.array_size(words_of("text")).cast("bigint")
-    probability = fit_mixture(docs, margins, tokens, KEEP_SHARE).probability
-    return docs.select(
-        "doc_id",
-        "source",
-        "lang",
-        vocabulary_topic("text", TOPICS).alias("topic"),
-        tokens.alias("n_tokens"),
-        probability.alias("keep_probability"),
-        is_sampled(probability).alias("sampled"),
+    topic, tokens = vocabulary_topic("text", TOPICS), word_count("text")
+    docs = read_documents(spark, data_dir).withColumns({"topic": topic, "n_tokens": tokens})
+    mixture = fit_mixture(docs, corpus_margins("topic"), "n_tokens", KEEP_SHARE)
+    sampled = is_sampled(F.col("keep_probability")).alias("sampled")
+    return docs.withColumn("keep_probability", mixture.probability).select(
+        "doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", sampled
     )
 
 

@@ -17,6 +17,9 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 # Python objects are many times larger than their text, so a task works through this much text at a time.
 CHUNK_BYTES = 2 * 1024 * 1024
 
+# UTF-8 never uses this byte, so it can mark where a word ends.
+END_OF_WORD = 0xFF
+
 
 def text_or_empty(text: Column | str) -> Column:
     """The text, with null as empty and with bytes that are not UTF-8 as the replacement character."""
@@ -28,6 +31,10 @@ def words_of(text: Column | str) -> Column:
     return F.regexp_extract_all(text_or_empty(text), F.lit(r"\S+"), 0)
 
 
+def word_count(text: Column | str) -> Column:
+    return F.array_size(words_of(text)).cast("bigint")
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart when ids are null or repeated. Its null fields compare equal in a join."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash"))
@@ -47,6 +54,18 @@ def uniform_draw(*values: Column | str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
+def ended_bytes(words: pa.Array) -> np.ndarray:
+    """The bytes of all words in a row, each followed by `END_OF_WORD`."""
+    ended = pc.binary_join_element_wise(words.cast(pa.binary()), b"", bytes([END_OF_WORD]))
+    return np.frombuffer(ended.buffers()[2] or b"", np.uint8, count=ended.total_values_length)
+
+
+def interleave(choice: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put together two arrays that hold, in order, the values for the true and for the false places of `choice`."""
+    places = np.where(choice, np.cumsum(choice), len(where_true) + np.cumsum(~choice)) - 1
+    return pa.concat_arrays([where_true, where_false]).take(places)
+
+
 def chunks_of(texts: pa.Array) -> Iterator[list[str]]:
     """Cut a batch between texts into lists of about `CHUNK_BYTES`. A longer text stays whole."""
     if len(texts):
