@@ -15,11 +15,11 @@ from clientbook.llm.bpe import load_tokenizer, tokenizer_path
 from clientbook.llm.encoding import build_lexicon, encode_and_decode
 from clientbook.llm.language_id import fit_language_model, language_of
 from clientbook.llm.line_dedup import drop_repeated_lines
-from clientbook.llm.mixing import mix
-from clientbook.llm.queries import ENCODING_TOKENIZER, KEEP_SHARE, corpus_margins, encoding_digests
+from clientbook.llm.mixing import mix, vocabulary_topic
+from clientbook.llm.queries import ENCODING_TOKENIZER, KEEP_SHARE, TOPICS, corpus_margins, encoding_digests
 from clientbook.llm.simhash import drop_near_duplicates
 from clientbook.llm.tables import read_documents
-from clientbook.llm.texts import words_of
+from clientbook.llm.texts import word_count
 from clientbook.session import build_session
 from clientbook.sources.folders import materialize
 
@@ -50,7 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw half of the words, with tempered shares of sources and languages. A null label is a value like others."""
-    return mix(docs, corpus_margins(), F.array_size(words_of("text")), KEEP_SHARE)
+    return mix(docs, corpus_margins(vocabulary_topic("text", TOPICS)), word_count("text"), KEEP_SHARE)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
