@@ -12,14 +12,18 @@ import re
 import sys
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Regex, normalizers
 
+from clientbook.llm.texts import END_OF_WORD, ended_bytes, interleave
+
 # The pattern by which byte-level files split a text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
 
@@ -34,9 +38,10 @@ WORD_LEVEL_NORMALIZER = {
 }
 WORD_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# A task remembers the ids of this many words, each of at most this many characters.
-CACHED_WORDS = 300_000
-CACHED_WORD_LENGTH = 64
+# Words of up to this many bytes are merged together, one merge each per step. Longer ones would take too many steps.
+LONGEST_BATCHED_WORD = 64
+
+TOKEN_IDS = pa.list_(pa.int32())
 
 _LAST_BASIC_CHARACTER = 0xFFFF
 _BEYOND_BASIC_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
@@ -55,14 +60,16 @@ _BYTE_OF = {ord(character): byte for byte, character in enumerate(BYTE_ALPHABET)
 
 @dataclass(frozen=True, eq=False)
 class BytePairTokenizer:
-    """Made by `load_tokenizer`. Its size is that of the vocabulary, so tasks can carry it."""
+    """Made by `load_tokenizer`. Its size is that of the vocabulary, so tasks can carry it.
+
+    `merges` has a row for each merge, by rank: the ids of its left part, its right part and its result.
+    """
 
     tokens: list[str]
     special_ids: dict[str, int]
     byte_ids: list[int]
     last_byte_ids: list[int]
-    merge_ranks: dict[tuple[int, int], int]
-    merged_ids: list[int]
+    merges: np.ndarray
     word_end: str
     normalizer: normalizers.Normalizer | None
     special_pattern: re.Pattern
@@ -90,7 +97,7 @@ class BytePairTokenizer:
         """The ids of one word: its bytes, merged by the lowest-ranked and then leftmost pair, in n log n steps."""
         if word in self.special_ids:
             return (self.special_ids[word],)
-        content, rank_of, gone = word.encode(), self.merge_ranks.get, -1
+        content, rank_of, gone = word.encode(), self._rank_by_pair.get, -1
         ids = [gone, *map(self.byte_ids.__getitem__, content[:-1]), self.last_byte_ids[content[-1]], gone]
         before, after = list(range(-1, len(ids))), list(range(1, len(ids)))
         queue = [(rank, place) for place, rank in enumerate(map(rank_of, pairwise(ids))) if rank is not None]
@@ -100,7 +107,7 @@ class BytePairTokenizer:
             second = after[place]
             if rank_of((ids[place], ids[second])) != rank:
                 continue
-            merged, left, right = self.merged_ids[rank], before[place], after[second]
+            merged, left, right = int(self.merges[rank, 2]), before[place], after[second]
             ids[place], ids[second], after[place], before[right] = merged, gone, right, place
             if (rank := rank_of((ids[left], merged))) is not None:
                 heappush(queue, (rank, left))
@@ -108,6 +115,42 @@ class BytePairTokenizer:
                 heappush(queue, (rank, place))
         return tuple([token_id for token_id in ids if token_id != gone])
 
+    def merge_all(self, words: pa.Array) -> pa.ListArray:
+        """What `merge` gives for each of many words, several times faster."""
+        is_special = pc.is_in(words, pa.array(self.special_ids, pa.string())).to_numpy(zero_copy_only=False)
+        alone = is_special | (pc.binary_length(words).to_numpy() > LONGEST_BATCHED_WORD)
+        one_by_one = pa.array(list(map(self.merge, words.filter(alone).to_pylist())), TOKEN_IDS)
+        return interleave(alone, one_by_one, self._merge_together(ended_bytes(words.filter(~alone))))
+
+    def _merge_together(self, content: np.ndarray) -> pa.ListArray:
+        """All words lie in one array with a gap after each. A word leaves it when none of its pairs has a merge."""
+        gap, ends = len(self.tokens), np.flatnonzero(content == END_OF_WORD)
+        ids = np.array(self.byte_ids)[content]
+        ids[ends], ids[ends - 1] = gap, np.array(self.last_byte_ids)[content[ends - 1]]
+        ranks, origins, sizes = self._ranks(ids, np.roll(ids, -1)), np.arange(len(ids)), np.diff(ends, prepend=-1)
+        final = np.full(len(ids), gap, np.int32)
+        while len(ids):
+            best_pairs = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), sizes.cumsum() - sizes)
+            rank, place = np.divmod(best_pairs, 1 << 32)
+            merging = rank < len(self.merges)
+            stays, place = np.repeat(merging, sizes), place[merging]
+            final[origins[~stays]] = ids[~stays]
+            ids[place] = merged = self.merges[rank[merging], 2]
+            ranks[np.r_[place - 1, place]] = self._ranks(np.r_[ids[place - 1], merged], np.r_[merged, ids[place + 2]])
+            stays[place + 1] = False
+            ids, ranks, origins, sizes = ids[stays], ranks[stays], origins[stays], sizes[merging] - 1
+        offsets = np.r_[0, np.cumsum(final != gap)[ends]].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, final[final != gap])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or the number of merges if it has none."""
+        known = pa.array(self.merges[:, 0] << 32 | self.merges[:, 1])
+        return pc.index_in(pa.array(left << 32 | right), known).fill_null(len(known)).to_numpy().astype(np.int64)
+
+    @cached_property
+    def _rank_by_pair(self) -> dict[tuple[int, int], int]:
+        return {(left, right): rank for rank, (left, right, _) in enumerate(self.merges.tolist())}
+
     def token_bytes(self, token: str) -> bytes:
         """The bytes that a vocabulary string spells, without its word-end mark."""
         if token in self.special_ids:
@@ -115,22 +158,6 @@ class BytePairTokenizer:
         return token.removesuffix(self.word_end).translate(_BYTE_OF).encode("latin-1")
 
 
-class MergeCache(dict):
-    """Maps a word to its ids, merging it on first sight. It starts afresh when full, which bounds a task's memory."""
-
-    def __init__(self, tokenizer: BytePairTokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        ids = self.tokenizer.merge(word)
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        if len(word) <= CACHED_WORD_LENGTH:
-            self[word] = ids
-        return ids
-
-
 @cache
 def _class_ranges(name: str) -> list[tuple[int, int]]:
     """The code points of a class such as `\\p{L}`, asked of `tokenizers`, whose Unicode version is not Python's."""
@@ -194,8 +221,7 @@ def load_tokenizer(path: str) -> BytePairTokenizer:
         special_ids=special_ids,
         byte_ids=[vocabulary[character] for character in BYTE_ALPHABET],
         last_byte_ids=[vocabulary[character + word_end] for character in BYTE_ALPHABET],
-        merge_ranks={(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(merges)},
-        merged_ids=[vocabulary[left + right] for left, right in merges],
+        merges=np.array([[vocabulary[left], vocabulary[right], vocabulary[left + right]] for left, right in merges]),
         word_end=word_end,
         # The split drops all white space, so there is no need to collapse it first.
         normalizer=normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]) if word_end else None,

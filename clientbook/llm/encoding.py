@@ -20,8 +20,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientbook.llm.bpe import BytePairTokenizer, MergeCache
-from clientbook.llm.texts import chunks_of, map_texts, text_or_empty
+from clientbook.llm.bpe import TOKEN_IDS, BytePairTokenizer
+from clientbook.llm.texts import chunks_of, interleave, map_texts, text_or_empty
 from clientbook.llm.transducer import Transducer, compile_transducer
 from clientbook.sources.folders import Location, materialize, scratch_folder
 
@@ -33,8 +33,6 @@ LONGEST_LEXICON_WORD = 64
 # A task hands its word counts to the shuffle whenever it holds this many.
 _COUNTS_PER_FLUSH = 400_000
 
-_IDS = pa.list_(pa.int32())
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -87,7 +85,8 @@ def build_lexicon(
     words = frequent_words(word_counts(docs, tokenizer, text_col), size)
     file_name = f"lexicon-{uuid.uuid4().hex}.bin"
     file = Location(spark, f"{scratch_folder(spark, 'lexicon', lasting=True)}/{file_name}")
-    file.create_bytes(compile_transducer({word: tokenizer.merge(word) for word in words}))
+    ids = tokenizer.merge_all(pa.array(words, pa.string())).to_pylist()
+    file.create_bytes(compile_transducer(dict(zip(words, map(tuple, ids)))))
     spark.sparkContext.addFile(file.path)
     return Lexicon(tokenizer, file_name)
 
@@ -96,18 +95,16 @@ class _Encoder:
     """Encodes lists of texts inside one task."""
 
     def __init__(self, lexicon: Lexicon):
-        self.lexicon, self.merged, self.transducer = lexicon, MergeCache(lexicon.tokenizer), None
+        self.lexicon, self.transducer = lexicon, None
 
     def __call__(self, texts: list[str]) -> pa.ListArray:
         self.transducer = self.transducer or Transducer(SparkFiles.get(self.lexicon.file_name))
         words_by_text = [self.lexicon.tokenizer.words(text) for text in texts]
         words = pa.array(list(chain.from_iterable(words_by_text)), pa.string()).dictionary_encode()
-        listed = self.transducer.look_up(words.dictionary.to_pylist())
-        unseen = pc.indices_nonzero(listed.is_null()).to_numpy()
-        merged = pa.array([self.merged[word] for word in words.dictionary.take(unseen).to_pylist()], _IDS)
-        entries = np.arange(len(listed))
-        entries[unseen] = len(listed) + np.arange(len(unseen))
-        ids_by_word = pa.concat_arrays([listed, merged]).take(entries[words.indices.to_numpy()])
+        listed = self.transducer.look_up(words.dictionary)
+        unseen = listed.is_null().to_numpy(zero_copy_only=False)
+        merged = self.lexicon.tokenizer.merge_all(words.dictionary.filter(unseen))
+        ids_by_word = interleave(unseen, merged, listed.drop_null()).take(words.indices)
         first_words = np.cumsum([0, *map(len, words_by_text)])
         return pa.ListArray.from_arrays(ids_by_word.offsets.take(first_words), ids_by_word.values)
 
@@ -138,7 +135,7 @@ def encode(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFra
     already called `token_ids` is replaced.
     """
     encoder = _Encoder(lexicon)
-    return docs.withColumn("token_ids", map_texts(text_col, lambda texts: [encoder(texts)], ids=_IDS)["ids"])
+    return docs.withColumn("token_ids", map_texts(text_col, lambda texts: [encoder(texts)], ids=TOKEN_IDS)["ids"])
 
 
 def decode(rows: DataFrame, tokenizer: BytePairTokenizer, ids_col: Column | str = "token_ids") -> DataFrame:
@@ -163,5 +160,5 @@ def encode_and_decode(docs: DataFrame, lexicon: Lexicon, text_col: str = "text")
         ids = encoder(texts)
         return [ids, decoder(ids)]
 
-    result = map_texts(text_col, both_ways, token_ids=_IDS, decoded=pa.string())
+    result = map_texts(text_col, both_ways, token_ids=TOKEN_IDS, decoded=pa.string())
     return docs.withColumns({"token_ids": result["token_ids"], "decoded": result["decoded"]})

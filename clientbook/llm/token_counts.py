@@ -6,12 +6,13 @@ count as one token, as the merge order may cut the string elsewhere, so each ent
 
 from __future__ import annotations
 
-from itertools import filterfalse
+from itertools import chain, filterfalse
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from clientbook.llm.bpe import BytePairTokenizer, MergeCache
+from clientbook.llm.bpe import BytePairTokenizer
 from clientbook.llm.texts import map_texts
 
 
@@ -19,19 +20,25 @@ def whole_tokens(tokenizer: BytePairTokenizer) -> frozenset[str]:
     """The vocabulary strings that are proven, by running the merges, to encode alone as exactly one token."""
     # Entries that end inside a character come out as another string here, which is then simply tried as well.
     spellings = {tokenizer.token_bytes(token).decode(errors="ignore") for token in tokenizer.tokens}
-    return frozenset(word for word in spellings if word and len(tokenizer.merge(word)) == 1)
+    words = pa.array(spellings - {""}, pa.string())
+    return frozenset(words.filter(tokenizer.merge_all(words).value_lengths().to_numpy() == 1).to_pylist())
 
 
 def token_count(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
     """The exact number of tokens in each whole text, with no begin or end token. Null and empty texts have 0."""
-    whole, merged = whole_tokens(tokenizer), MergeCache(tokenizer)
-
-    def count(one_text: str) -> int:
-        words = tokenizer.words(one_text)
-        rest = list(filterfalse(whole.__contains__, words))
-        return len(words) - len(rest) + sum(map(len, map(merged.__getitem__, rest)))
-
-    return map_texts(text, lambda texts: [list(map(count, texts))], n_tokens=pa.int64())["n_tokens"]
+    whole = whole_tokens(tokenizer)
+
+    def count(texts: list[str]) -> list[np.ndarray]:
+        direct, rest = [], []
+        for words in map(tokenizer.words, texts):
+            rest.append(list(filterfalse(whole.__contains__, words)))
+            direct.append(len(words) - len(rest[-1]))
+        others = pa.array(list(chain.from_iterable(rest)), pa.string()).dictionary_encode()
+        lengths = tokenizer.merge_all(others.dictionary).value_lengths().take(others.indices).to_numpy()
+        merged = np.diff(np.r_[0, lengths.cumsum()][np.cumsum([0, *map(len, rest)])])
+        return [direct + merged]
+
+    return map_texts(text, count, n_tokens=pa.int64())["n_tokens"]
 
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text") -> DataFrame:

@@ -15,8 +15,7 @@ from itertools import accumulate, chain, groupby
 import numpy as np
 import pyarrow as pa
 
-# Ends every word. UTF-8 never uses this byte.
-_END = b"\xff"
+from clientbook.llm.texts import END_OF_WORD, ended_bytes
 
 _Entry = tuple[bytes, tuple[int, ...]]
 
@@ -35,11 +34,11 @@ def compile_transducer(ids_by_word: Mapping[str, tuple[int, ...]]) -> bytes:
         for byte, group in groupby(entries, key=lambda entry: entry[0][bytes_read]):
             beyond = list(group)
             shared = beyond[0][1] if len(beyond) == 1 else _common_start([ids for _, ids in beyond])
-            target = 0 if byte == _END[0] else state_for(beyond, bytes_read + 1, len(shared))
+            target = 0 if byte == END_OF_WORD else state_for(beyond, bytes_read + 1, len(shared))
             arcs.append((byte, target, shared[ids_written:]))
         return states.setdefault(tuple(arcs), len(states))
 
-    start = state_for(sorted((word.encode() + _END, ids) for word, ids in ids_by_word.items()), 0, 0)
+    start = state_for(sorted((word.encode() + bytes([END_OF_WORD]), ids) for word, ids in ids_by_word.items()), 0, 0)
     keys = [state * 256 + byte for arcs, state in states.items() for byte, _, _ in arcs]
     targets = [target for arcs in states for _, target, _ in arcs]
     outputs = [output for arcs in states for _, _, output in arcs]
@@ -56,10 +55,10 @@ class Transducer:
         self._keys, self._targets, offsets, outputs = np.split(cells[2:], [self.arcs, 2 * self.arcs, 3 * self.arcs + 1])
         self._offsets, self._outputs = offsets, pa.LargeListArray.from_arrays(offsets, outputs)
 
-    def look_up(self, words: Sequence[str]) -> pa.ListArray:
+    def look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word, or null where it is not in the list. All words advance together, a byte a step."""
-        content = np.frombuffer(b"".join(word.encode() + _END for word in words), np.uint8)
-        ends = np.flatnonzero(content == _END[0])
+        content = ended_bytes(words)
+        ends = np.flatnonzero(content == END_OF_WORD)
         walking = np.arange(len(words) if self.arcs else 0)
         places, states = np.r_[0, ends + 1][walking], np.full(len(walking), self._start)
         found, steps = np.zeros(len(words), bool), [np.empty((2, 0), np.int64)]

@@ -8,6 +8,7 @@ import sys
 from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clientbook.llm import bpe, encoding, queries, texts
-from clientbook.llm.bpe import BYTE_ALPHABET, MergeCache, load_tokenizer, tokenizer_path
+from clientbook.llm.bpe import BYTE_ALPHABET, load_tokenizer, tokenizer_path
 from clientbook.llm.encoding import build_lexicon, decode, encode, frequent_words, word_counts
 from clientbook.llm.queries import COUNTING_TOKENIZER, ENCODING_TOKENIZER
 from clientbook.llm.token_counts import count_tokens, whole_tokens
@@ -41,7 +42,11 @@ def library_ids(name: str, text: str | None) -> list[int]:
 
 
 def our_ids(name: str, text: str) -> list[int]:
-    return [token_id for word in ours(name).words(text) for token_id in ours(name).merge(word)]
+    """The ids from merging all words together, which must be those from merging them one by one."""
+    words = ours(name).words(text)
+    together = ours(name).merge_all(pa.array(words, pa.string()))
+    assert together.to_pylist() == [list(ours(name).merge(word)) for word in words]
+    return together.flatten().to_pylist()
 
 
 def changed_file(folder: Path, model: dict, **changes: object) -> str:
@@ -80,14 +85,6 @@ def test_a_file_with_unsupported_settings_is_refused(tmp_path):
         load_tokenizer(changed_file(tmp_path, {}, normalizer={"type": "NFKC"}))
 
 
-def test_the_merge_cache_stays_within_its_bounds(monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_WORDS", 3)
-    merged = MergeCache(ours(COUNTING_TOKENIZER))
-    for word in ["one", "two", "three", "four", "x" * 65]:
-        assert list(merged[word]) == library_ids(COUNTING_TOKENIZER, word)
-    assert list(merged) == ["four"]
-
-
 @both_kinds
 def test_odd_and_repeated_rows_are_counted_whole(spark, name, monkeypatch):
     monkeypatch.setattr(texts, "CHUNK_BYTES", 100)
@@ -117,8 +114,8 @@ def transducer_of(folder: Path, entries: dict[str, tuple[int, ...]]) -> Transduc
 )
 def test_a_transducer_knows_exactly_its_words(tmp_path_factory, entries, others):
     asked = [*others, *entries]
-    found = transducer_of(tmp_path_factory.mktemp("words"), entries).look_up(asked).to_pylist()
-    assert found == [list(entries[word]) if word in entries else None for word in asked]
+    found = transducer_of(tmp_path_factory.mktemp("words"), entries).look_up(pa.array(asked, pa.string()))
+    assert found.to_pylist() == [list(entries[word]) if word in entries else None for word in asked]
 
 
 def test_words_that_end_alike_share_their_tails(tmp_path):
