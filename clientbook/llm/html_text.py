@@ -24,12 +24,15 @@ from clientbook.llm.texts import map_texts
 # The standard deviation of the Gaussian, in lines.
 SMOOTHING_LINES = 1.0
 
-# How many times the dense text of a region counts if the page's headline stands in it.
+# How many times the dense text of a region counts if the page's headline stands in or right above it.
 _HEADLINE_WEIGHT = 5
 
 # A line with more than this share of link text is an entry of a menu, unless it is a paragraph or heading.
 _LINK_SHARE = 0.8
 
+# Among paragraphs, a box of its own with more than this share of link text is an advert.
+_ADVERT_LINK_SHARE = 0.2
+
 # Kinds of HTML element: without content; never shown as text; parts of prose; the page; and parts of the page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = frozenset(
@@ -239,16 +242,23 @@ def two_means_threshold(values: np.ndarray) -> float:
     return descending[np.argmax(descending.cumsum() ** 2 / np.arange(1, len(values) + 1))]
 
 
-def _regions(dense: Sequence[_Line]) -> list[_Element]:
+def _regions(lines: Sequence[_Line], dense: Sequence[_Line]) -> list[_Element]:
     """The region with the most dense text, then those that continue it, such as further sections and its heading."""
+    headed = {line.block.region for line in lines if line.block.tag == "h1" and not line.block.furniture}
+
+    def is_under_heading(region: _Element) -> bool:
+        outer = region.parent and region.parent.region
+        return region not in headed and outer in headed and outer.tag not in _WHOLE_PAGE
+
     mass: Counter[_Element] = Counter()
     for line in dense:
-        mass[line.block.region] += line.own_chars
-    best = max(mass, key=lambda region: mass[region] * (_HEADLINE_WEIGHT if region.holds_headline else 1))
-    if best.tag == "article" or best.parent is None:
+        region = line.block.region
+        favoured = line.block.tag != "h1" and (region in headed or is_under_heading(region))
+        mass[region] += line.own_chars * (_HEADLINE_WEIGHT if favoured else 1)
+    ((best, _),) = mass.most_common(1)
+    if best.tag == "article":
         return [best]
-    outer = best.parent.region
-    under_heading = outer.holds_headline and not best.holds_headline and outer.tag not in _WHOLE_PAGE
+    under_heading = is_under_heading(best)
     with_paragraphs = {line.block.region for line in dense if line.is_paragraph}
 
     def continues(region: _Element) -> bool:
@@ -256,12 +266,12 @@ def _regions(dense: Sequence[_Line]) -> list[_Element]:
         next_door = (region.parent, region.tag) == (best.parent, best.tag) and region is not best
         return next_door and (named_alike or under_heading and region in with_paragraphs)
 
-    return [best, *filter(continues, mass), *([outer] if under_heading else [])]
+    return [best, *filter(continues, mass), *([best.parent.region] if under_heading else [])]
 
 
 def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
     """Everything from the first to the last dense line of the content regions, and their sparse paragraphs beyond."""
-    best, *others = _regions([lines[place] for place in dense])
+    best, *others = _regions(lines, [lines[place] for place in dense])
     regions = {best, *others}
     own = [place for place in dense if lines[place].block.region in regions]
     # Where the text comes in paragraphs, a dense line of another kind before or after them is a notice.
@@ -274,6 +284,9 @@ def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
         is_link = line.link_chars > _LINK_SHARE * len(line.text)
         if line.block.furniture or is_link and (line.block.tag == "li" or line.block.tag not in _PROSE):
             return False
+        in_box = mostly_paragraphs and not line.is_paragraph and line.block.tag == "div"
+        if in_box and line.link_chars > _ADVERT_LINK_SHARE * len(line.text):
+            return False
         in_core = core[0] <= place <= core[-1]
         return in_core or best.tag == "article" or line.is_paragraph and line.block.region in regions
 

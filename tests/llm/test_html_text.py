@@ -33,6 +33,11 @@ LAYOUTS = {
     "flat": f"{LINKS}{BODY}{LINKS}{SMALL_PRINT}",
     "flat with notices": f"<div><p>{prose(3, 40)}</p></div>{LINKS}{BODY}<div>{REMARKS}</div><div>{prose(4, 30)}</div>",
     "beside a long column": f"<div>{BODY}</div><div><h3>Opinions</h3><p>{prose(3, 150)}<p>{prose(4, 150)}</div>",
+    "site name on top": (
+        f"<div><header><h1>Site</h1></header><p>{prose(3, 50)}</p><div>{BODY.replace('h1>', 'h2>')}</div>"
+        f"<div><h3>About</h3><p>{prose(4, 40)}</p></div></div>"
+    ),
+    "unnamed advert": "<div>" + BODY.replace("Yes.</p>", "Yes.</p><div>Cheap flights, <a>book today</a></div>"),
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<tr><td>{SMALL_PRINT}</table>",
     "wrapped in a form": f'<form><div class="page has-sidebar">{LINKS}<div>{BODY}</div></div></form>',
     "unclosed menu": f"<nav>{LINKS}<article>{BODY.replace('</p>', '')}",
