@@ -11,13 +11,13 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.llm.bpe import TOKEN_IDS, BytePairTokenizer
@@ -67,10 +67,10 @@ def word_counts(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "
 def frequent_words(counts: DataFrame, size: int) -> list[str]:
     """At most `size` of the most frequent words that occur more than once. Equally frequent ones go in together."""
     repeated = materialize(counts.where((F.col("n") > 1) & (F.octet_length("word") <= LONGEST_LEXICON_WORD)))
-    # N words have fewer than sqrt(2N) different counts, so this window is small for any corpus.
-    at_least_as_frequent = F.sum("count").over(Window.orderBy(F.desc("n")))
-    spectrum = repeated.groupBy("n").count().withColumn("words", at_least_as_frequent)
-    least = spectrum.where(F.col("words") <= size).agg(F.min("n")).first()[0]
+    # Sorting the few different counts, rather than the words, tells how frequent a word must be.
+    spectrum = repeated.groupBy("n").count().orderBy(F.desc("n")).take(size)
+    fitting = zip((n for n, _ in spectrum), accumulate(words for _, words in spectrum))
+    least = min((n for n, words in fitting if words <= size), default=None)
     return repeated.where(F.col("n") >= least).toArrow()["word"].to_pylist() if least else []
 
 

@@ -2,7 +2,7 @@
 
 Training uses FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013), whose L1 term
 leaves most weights at exactly zero. Shards of the examples are trained side by side and their states averaged
-after each round. Scoring is a sparse dot product per text.
+after each epoch. Scoring is a sparse dot product per text.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ _WORD = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+")
 # Odd constants that spread word hashes over 64 bits.
 _SPREAD, _CHAIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-# A small shard is gone through repeatedly until a round has made this many updates.
+# A small shard is gone through repeatedly until an epoch has made this many updates.
 _MIN_UPDATES = 3_000
 
 _Features = tuple[np.ndarray, np.ndarray]
@@ -47,7 +47,7 @@ class FtrlSettings:
     beta: float = 5.0
     l1: float = 0.03
     l2: float = 0.001
-    rounds: int = 3
+    epochs: int = 3
 
 
 def features(text: str, settings: FtrlSettings) -> _Features:
@@ -129,7 +129,7 @@ def fit_quality_model(
     examples = _examples(texts, marks, max_examples)
     shards = math.ceil(examples.count() / EXAMPLES_PER_SHARD)
 
-    def one_round(start: np.ndarray, seed: int) -> np.ndarray:
+    def one_epoch(start: np.ndarray, seed: int) -> np.ndarray:
         def train(shard: pa.Table) -> pa.Table:
             rows = shard.sort_by("draw").to_pydict()
             own = [(features(text, settings), label) for text, label in zip(rows["text"], rows["label"])]
@@ -143,8 +143,8 @@ def fit_quality_model(
         return sum(np.frombuffer(row.state).reshape(start.shape) for row in trained) / len(trained)
 
     state = np.zeros((2, (1 << settings.bits) + 1))
-    for seed in range(settings.rounds if shards else 0):
-        state = one_round(state, seed)
+    for seed in range(settings.epochs if shards else 0):
+        state = one_epoch(state, seed)
     return QualityModel(_leader(*state, settings), settings)
 
 
