@@ -70,9 +70,9 @@ def change_events(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) ->
 
 def store_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     """Compute a replay once, keeping each step's `changes` in place of its cells and fixing its place in its task."""
-    serial = F.monotonically_increasing_id()
-    steps = with_changes(replayed, fields).drop("cells", "previous").withColumn("serial", serial)
-    return materialize(steps)
+    steps = with_changes(replayed, fields).drop("cells", "previous")
+    counted = steps.withColumn("events", F.array_size("changes"))
+    return materialize(counted.withColumn("serial", F.monotonically_increasing_id()))
 
 
 def numbered_events(changes: DataFrame, after: int) -> tuple[DataFrame, int]:
@@ -82,7 +82,7 @@ def numbered_events(changes: DataFrame, after: int) -> tuple[DataFrame, int]:
     """
     # Spark's serial numbers hold the task above bit 33 and the row below it.
     task, row = F.shiftright("serial", 33), F.col("serial") % (1 << 33)
-    sizes = changes.agg(F.max("load_no"), F.max(task) + 1, F.max(row) + 1, F.max(F.array_size("changes"))).first()
+    sizes = changes.agg(F.max("load_no"), F.max(task) + 1, F.max(row) + 1, F.max("events")).first()
     loads, tasks, rows, per_row = (size or 0 for size in sizes)
     event_id = after + 1 + (((F.col("load_no") - 1) * tasks + task) * rows + row) * per_row + F.col("change_no")
     events = _events_of(changes).withColumn("id", event_id)
