@@ -18,20 +18,26 @@ from clientbook.operators.audit import reconcile_logs
 from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs, rows_of_jobs
 from clientbook.operators.skew import number_rows
 from clientbook.plans.shapes import AS_OF, ROW_HEAD, client_report, with_source_cells
+from clientbook.session import side_by_side
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_reports, read_table, table_path
 
 
-def _with_clients(spark: SparkSession, data_dir: str, store: Store | None) -> Store:
+def _store_and_reports(spark: SparkSession, data_dir: str, store: Store | None) -> tuple[Store, DataFrame]:
+    """A store that starts from the data folder's clients, and the folder's report rows."""
     store = store or Store.scratch(spark)
-    adopt_state(store, read_clients(spark, data_dir))
-    return store
+    reports, _ = side_by_side(
+        spark,
+        lambda: read_reports(spark, data_dir, reused=True),
+        lambda: adopt_state(store, read_clients(spark, data_dir)),
+    )
+    return store, reports
 
 
 def _consolidated(spark: SparkSession, data_dir: str, store: Store | None, runs: DataFrame | None = None) -> Store:
-    store = _with_clients(spark, data_dir, store)
-    load.load_reports(store, read_reports(spark, data_dir, reused=True), runs)
+    store, reports = _store_and_reports(spark, data_dir, store)
+    load.load_reports(store, reports, runs)
     return store
 
 
@@ -58,7 +64,7 @@ def reprocess_reports(
     spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Load all reports, load them again, and return what each passing load did the second time."""
-    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
+    store, reports = _store_and_reports(spark, data_dir, store)
     load.load_reports(store, reports)
     second = load.reprocess_reports(store, reports, as_of)
     source_changes = second.events.where(F.col("field_name").isin(*SOURCE_FIELDS))
@@ -71,7 +77,7 @@ def ordered_change_log(
     spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Continue the earlier log with all loads and then a reprocess, and number the changes of each client's fields."""
-    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
+    store, reports = _store_and_reports(spark, data_dir, store)
     runs = read_table(spark, data_dir, "load_runs")
     store.initialize(HISTORY, read_table(spark, data_dir, "change_history"))
     earlier = last_event_id(store)
@@ -97,7 +103,7 @@ def reconcile_rebuilt_history(spark: SparkSession, data_dir: str, store: Store |
 
 def resume_interrupted_loads(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Bring the state up to the loads that the run ledger shows as merged, then finish the interrupted ones."""
-    store, reports = _with_clients(spark, data_dir, store), read_reports(spark, data_dir, reused=True)
+    store, reports = _store_and_reports(spark, data_dir, store)
     runs, steps = read_table(spark, data_dir, "load_runs"), read_table(spark, data_dir, "load_steps")
     merged = rows_of_jobs(reports, materialize(merged_jobs(steps)))
     # These loads were accepted when they ran, so they aren't judged again.
@@ -147,6 +153,6 @@ def stage_snapshots(spark: SparkSession, data_dir: str, store: Store | None = No
 def purge_snapshots(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Store all report rows as snapshots, purge those of finished jobs, and list the rows that are left."""
     store = store or Store.scratch(spark)
-    import_snapshots(store, read_reports(spark, data_dir))
+    import_snapshots(store, read_reports(spark, data_dir, reused=True))
     purge_jobs(store, jobs_with_status(read_table(spark, data_dir, "load_runs"), DONE))
     return read_snapshots(store).select(*STAMP_COLUMNS, CLIENT_ID, REPORT_DATE)

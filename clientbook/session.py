@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -16,6 +20,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles longer methods, so wide projections are faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A table has a folder per load or day, and a job of its own to list a few hundred costs more than it saves.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every expression dominates the planning of wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -30,3 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that the short stages of one overlap with the long ones of another."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

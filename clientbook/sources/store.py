@@ -12,18 +12,16 @@ import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import copy_context
 from dataclasses import dataclass, field
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientbook.layout import Schema, ddl, texts
 from clientbook.operators.columns import conform
 from clientbook.operators.skew import first_per_key
+from clientbook.session import side_by_side
 from clientbook.sources.folders import Location, scratch_folder
 
 _log = logging.getLogger(__name__)
@@ -220,11 +218,8 @@ class Batch:
         return self._merge(table, with_peers(small))
 
     def side_by_side(self, *writes: Callable[[], DataFrame | None]) -> list[DataFrame | None]:
-        """Run writes to different tables at once, so that the short stages of one overlap with another's long ones."""
-        with ThreadPoolExecutor(len(writes)) as pool:
-            in_thread = inheritable_thread_target(self.store.spark)
-            running = [pool.submit(copy_context().run, in_thread(write)) for write in writes]
-            return [write.result() for write in running]
+        """Run writes to different tables at once."""
+        return side_by_side(self.store.spark, *writes)
 
     def _folders(self, table: Table) -> list[str]:
         return self.contents.get(table.name, [])

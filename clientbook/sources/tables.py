@@ -103,8 +103,8 @@ def spread_if_small(table: DataFrame, path: str, by: Sequence[Column | str], reu
     tasks = min(cores, size // _BYTES_PER_TASK)
     if size >= cores * _BYTES_PER_CORE or len(table.inputFiles()) >= tasks:
         return table
-    spread = table.repartition(tasks, *by)
-    return materialize(spread) if reused else spread
+    # Ranges cost a sampling pass, but keep a load's rows together and so its snapshot in few files.
+    return materialize(table.repartitionByRange(tasks, *by)) if reused else table.repartition(tasks, *by)
 
 
 def read_table(
@@ -120,7 +120,7 @@ def read_reports(
     spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS, reused: bool = False
 ) -> DataFrame:
     """Raw report rows with their stamps and the given source columns."""
-    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 2048")], reused)
+    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 64")], reused)
     return rows.selectExpr(*dict.fromkeys([*STAMP_COLUMNS, *columns]))
 
 
