@@ -41,7 +41,7 @@ def workbook_cells(spark: SparkSession, data_dir: str, store: Store | None = Non
     outlines = materialize(read_outlines(uploads))
     with store.batch() as batch:
         if unreadable := batch.replace(UNREADABLE_FILES, outlines.where(F.col("error").isNotNull())).count():
-            _log.warning("%d upload(s) are not workbooks; see %s", unreadable, store.folder(UNREADABLE_FILES, batch.id))
+            _log.warning("%d upload(s) are not workbooks; see %s in %s", unreadable, UNREADABLE_FILES.name, store.root)
     return sheet_cells(uploads, list_sheets(outlines))
 
 
