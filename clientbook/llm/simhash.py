@@ -208,7 +208,8 @@ def drop_near_duplicates(
     does not depend on the order of the rows.
     """
     members = _members(docs, id_col, text_col, shingle_words, max_distance)
-    keepers = first_per_key(members, ["group"], [F.asc_nulls_last("doc.id"), "doc.text_hash"]).select("doc")
-    keyed = docs.select(F.struct("*").alias("row"), row_key(id_col, text_col).alias("doc"))
-    unrepeated = first_per_key(keyed, ["doc"], [F.to_json(F.col("row").dropFields(text_col))])
-    return unrepeated.join(keepers, "doc", "left_semi").select("row.*")
+    keepers = first_per_key(members, ["group"], [F.asc_nulls_last("doc.id"), "doc.text_hash"])
+    # As text the key needs no cast in the join, so one shuffle of the documents serves the ranking and the join.
+    keyed = docs.select(F.struct("*").alias("row"), F.to_json(row_key(id_col, text_col)).alias("key"))
+    unrepeated = first_per_key(keyed, ["key"], [F.to_json(F.col("row").dropFields(text_col))])
+    return unrepeated.join(keepers.select(F.to_json("doc").alias("key")), "key", "left_semi").select("row.*")
