@@ -8,7 +8,7 @@ posterior probability that it is good. All work on documents is done by Spark's
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -68,21 +68,46 @@ def _matches(text: str, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern))
 
 
-def _repeat_words(sorted_windows: str) -> Column:
-    """How many words lie in a window that occurs twice. Windows come as (window, start), so equal ones adjoin."""
-    neighbours = F.zip_with(
-        sorted_windows,
-        F.slice(sorted_windows, 2, F.array_size(sorted_windows)),
-        lambda one, other: F.when(one["window"] == other["window"], F.array(one["start"], other["start"])),
+def _twins(ordered: str, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array whose key equals a neighbour's, once for each such neighbour."""
+    following = F.slice(ordered, 2, F.array_size(ordered))
+    pairs = F.zip_with(ordered, following, lambda one, other: F.when(key(one) == key(other), F.array(one, other)))
+    return F.flatten(F.array_compact(pairs))
+
+
+def _with_repeat_starts(parts: DataFrame) -> DataFrame:
+    """Add `repeat_starts`, the ascending places at which a window of `words` begins that occurs twice in its text.
+
+    Each window is first one number, 32 bits of hash above its place, since numbers sort quickly. Only the windows
+    that share their hash are then spelt out and compared exactly.
+    """
+    hashes, count = F.col("word_hashes"), F.greatest(F.array_size("words") - (WINDOW_WORDS - 1), F.lit(0))
+
+    def as_number(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, *(hashes[start + step] for step in range(1, WINDOW_WORDS))), 32) + start
+
+    def spelt_out(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        text = F.concat_ws(" ", *(F.col("words")[start + step] for step in range(WINDOW_WORDS)))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    suspects = F.array_distinct(_twins("numbers", lambda number: F.shiftright(number, 32)))
+    return (
+        parts.withColumn("numbers", F.sort_array(F.transform(F.slice(hashes, 1, count), as_number)))
+        .withColumn("windows", F.sort_array(F.transform(suspects, spelt_out)))
+        .withColumn("repeat_starts", F.sort_array(_twins("windows", lambda window: window["text"])["start"]))
     )
-    starts = F.sort_array(F.flatten(F.array_compact(neighbours)))
+
+
+def _words_covered(starts: str) -> Column:
+    """How many words lie in the windows that begin at these ascending places."""
 
     def cover(so_far: Column, start: Column) -> Column:
         added = F.least(F.lit(WINDOW_WORDS), start - so_far["start"])
         return F.struct((so_far["words"] + added).alias("words"), start.alias("start"))
 
     nothing = F.struct(F.lit(0).alias("words"), F.lit(-WINDOW_WORDS).alias("start"))
-    return F.coalesce(F.aggregate(starts, nothing, cover)["words"], F.lit(0))
+    return F.aggregate(starts, nothing, cover)["words"]
 
 
 def text_counts(docs: DataFrame, carry: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -93,24 +118,22 @@ def text_counts(docs: DataFrame, carry: Sequence[str], text_col: str = "text") -
     """
     texts = docs.select(F.struct(*carry).alias("row"), text_or_empty(text_col).alias("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    parts = texts.select("*", words_of("text").alias("words"), lines.alias("lines"))
-    window_at_each_word = rf"\G(?=((?:[^ ]++ ){{{WINDOW_WORDS - 1}}}[^ ]++))[^ ]++ "
-    parts = parts.withColumn("window", F.regexp_extract_all(F.array_join("words", " "), F.lit(window_at_each_word)))
-    numbered = F.arrays_zip("window", F.sequence(F.lit(1), F.array_size("window")).alias("start"))
-    has_repeats = F.array_size(F.array_distinct("window")) < F.array_size("window")
-    parts = parts.withColumn("sorted_windows", F.when(has_repeats, F.sort_array(numbered)))
+    # Most of a text is small letters and spaces. Without them, the searches for rarer characters are short.
+    marks = F.regexp_replace("text", "[a-z ]++", " ")
+    parts = texts.select("*", words_of("text").alias("words"), lines.alias("lines"), marks.alias("marks"))
+    parts = _with_repeat_starts(parts.withColumn("word_hashes", F.transform("words", lambda word: F.xxhash64(word))))
     counts = {
         "n_words": F.array_size("words"),
         "word_chars": F.length(F.array_join("words", "")),
-        "n_symbols": _matches("text", r"[#*$%&|<>]"),
+        "n_symbols": _matches("marks", r"[#*$%&|<>]"),
         "n_dup_lines": F.array_size("lines") - F.array_size(F.array_distinct("lines")),
-        "n_repeat_words": _repeat_words("sorted_windows"),
+        "n_repeat_words": _words_covered("repeat_starts"),
         "n_lines": F.array_size("lines"),
-        "n_distinct_words": F.array_size(F.array_distinct("words")),
+        "n_distinct_words": F.array_size(F.array_distinct("word_hashes")),
         "n_doubled_words": _matches("text", r"\s(\S++)(?= \1(?!\S))"),
-        "n_punctuation": _matches("text", r"[\p{P}\p{S}]"),
-        "n_capitals": _matches("text", r"\p{Lu}"),
-        "n_odd_words": _matches("text", r"\s\p{Punct}++(?!\S)") + _matches("text", r"[!#$%&*+<=>?@^|~]{2,}+"),
+        "n_punctuation": _matches("marks", r"[\p{P}\p{S}]"),
+        "n_capitals": _matches("marks", r"\p{Lu}"),
+        "n_odd_words": _matches("text", r"\s\p{Punct}++(?!\S)") + _matches("marks", r"[!#$%&*+<=>?@^|~]{2,}+"),
         "n_short_words": _matches("text", r"\s\p{L}{1,3}+[.,]?+(?!\S)"),
     }
     return parts.select("row", *(count.cast("bigint").alias(name) for name, count in counts.items()))
