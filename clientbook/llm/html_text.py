@@ -51,10 +51,18 @@ _SELF_ENDING = frozenset("a dd dt li td th tr".split())
 
 # Words in a class, id or role that mark an element as page furniture.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe "
-    "toolbar".split()
+    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disqus footer header masthead menu modal nav "
+    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sidebar "
+    "social sponsor sponsored subscribe toolbar".split()
+)
+
+# The subheadings, and the wordings with which one of them opens the readers' comments.
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:readers?'? |user )?comments(?: ?\(\d+\))?|\d+ (?:comments?|reply|replies|responses?)"
+    r"|leave a (?:comment|reply)):?",
+    re.IGNORECASE,
 )
 
 # A class that starts with one of these describes the element's surroundings or subject, as in "has-sidebar".
@@ -98,6 +106,10 @@ class _Line:
     def own_chars(self) -> int:
         return len(self.text) - self.link_chars
 
+    @property
+    def is_link(self) -> bool:
+        return self.link_chars > _LINK_SHARE * len(self.text)
+
     @property
     def is_paragraph(self) -> bool:
         """Whether this is prose that stands directly in its region, rather than in a box of its own."""
@@ -167,7 +179,9 @@ class _LineReader(HTMLParser):
         _, block, shown = self._stack[-1]
         hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         shown = shown and not hidden
-        furniture = (bool(attributes) or tag in _FURNITURE) and _is_furniture(tag, attributes)
+        # In a code listing, a class such as "comment" only chooses a colour.
+        highlights = tag == "span" and (self._open["pre"] or self._open["code"])
+        furniture = (bool(attributes) or tag in _FURNITURE) and not highlights and _is_furniture(tag, attributes)
         if shown and (furniture or tag in _BLOCKS):
             self._end_line()
             kind = "main" if attributes.get("role") == "main" else tag
@@ -198,10 +212,48 @@ class _LineReader(HTMLParser):
         self._link_chars = 0
 
 
+def _unmark_frames(inner: Sequence[_Element], lines: Sequence[_Line], holding_most: set[_Element]) -> None:
+    """If a page declares no article and seems all furniture, a large form or box around other furniture frames it."""
+    covered = set()
+    for element in inner:
+        if element.tag in ("article", "main"):
+            return
+        if element.furniture or element.parent in covered:
+            covered.add(element)
+    if all(line.block in covered for line in lines if not line.is_link):
+        around_furniture = set()
+        for element in reversed(inner):
+            if element.furniture or element in around_furniture:
+                around_furniture.add(element.parent)
+        for element in holding_most & around_furniture:
+            element.furniture &= element.tag not in ("div", "form")
+
+
+def _mark_comments(inner: Sequence[_Element], lines: Sequence[_Line]) -> None:
+    """Mark a heading such as "3 comments" and what follows it, up to the next heading of its rank or higher."""
+    opened_by: dict[_Element, str] = {}
+    for element in inner:
+        if element.tag == "h1" or element.tag in _SUBHEADINGS and element.tag <= opened_by.get(element.parent, "h6"):
+            opened_by.pop(element.parent, None)
+            one_line = element.tag != "h1" and element.end - element.start == 1
+            if one_line and _COMMENTS_HEADING.fullmatch(lines[element.start].text):
+                opened_by[element.parent] = element.tag
+        element.furniture |= element.parent in opened_by
+
+
+def _titles_article(element: _Element, article: _Element) -> bool:
+    """Whether this is the article's headline or, if it has none, the subheading in its own header."""
+    in_header = element.parent.tag == "header" and element.parent.parent is article
+    return element.tag == "h1" or element.tag == "h2" and in_header and not article.holds_headline
+
+
 def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> None:
     """Hand furniture marks down to descendants, and give each element the region of the page that it lies in."""
     page, *inner = elements
-    chars_before = np.cumsum([0, *(line.own_chars for line in lines)]).tolist()
+    before = np.cumsum([0, *(line.own_chars for line in lines)]).tolist()
+    holding_most = {element for element in inner if 2 * (before[element.end] - before[element.start]) > before[-1]}
+    _unmark_frames(inner, lines, holding_most)
+    _mark_comments(inner, lines)
     for element in reversed(inner):
         element.holds_headline |= element.tag == "h1" and element.end > element.start
         declared = element.tag == "main" or element.tag == "article" and element.holds_headline
@@ -212,11 +264,10 @@ def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> N
     page.container = page.region = page
     for element in inner:
         parent, in_article = element.parent, element.parent.region.tag == "article"
-        holds_most = 2 * (chars_before[element.end] - chars_before[element.start]) > chars_before[-1]
-        if element.holds_article or element.holds_headline and holds_most and element.tag != "header":
+        if element.holds_article or element.holds_headline and element in holding_most and element.tag != "header":
             # Whatever it is called, an element around the article is a wrapper.
             element.furniture = False
-        elif in_article and element.tag == "h1":
+        elif in_article and _titles_article(element, parent.region):
             element.furniture = parent.region.furniture
         else:
             beside_article = parent.holds_article and not in_article and parent.tag != "main"
@@ -281,8 +332,7 @@ def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
 
     def belongs(place: int) -> bool:
         line = lines[place]
-        is_link = line.link_chars > _LINK_SHARE * len(line.text)
-        if line.block.furniture or is_link and (line.block.tag == "li" or line.block.tag not in _PROSE):
+        if line.block.furniture or line.is_link and (line.block.tag == "li" or line.block.tag not in _PROSE):
             return False
         in_box = mostly_paragraphs and not line.is_paragraph and line.block.tag == "div"
         if in_box and line.link_chars > _ADVERT_LINK_SHARE * len(line.text):

@@ -21,6 +21,8 @@ ARTICLE = " ".join(BLOCKS)
 BODY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><div><b>reader</b></div><p>{prose(number, 70)}</p></div>" for number in range(10, 16))
+UNDER_SUBHEADING = BODY.replace("h1>", "h2>")
+PLAIN_REMARKS = "".join(f"<p>{prose(number, 70)}</p>" for number in range(10, 16))
 SMALL_PRINT = '<div><span>©</span> <b>2026</b> <a href="/terms">Terms</a></div>'
 SCRAPS = "< > </ <! <![ <? <p> </p> <div <a> </a> <h1> <article> </div> <nav> &# x = ' \0".split(" ")
 
@@ -34,12 +36,22 @@ LAYOUTS = {
     "flat with notices": f"<div><p>{prose(3, 40)}</p></div>{LINKS}{BODY}<div>{REMARKS}</div><div>{prose(4, 30)}</div>",
     "beside a long column": f"<div>{BODY}</div><div><h3>Opinions</h3><p>{prose(3, 150)}<p>{prose(4, 150)}</div>",
     "site name on top": (
-        f"<div><header><h1>Site</h1></header><p>{prose(3, 50)}</p><div>{BODY.replace('h1>', 'h2>')}</div>"
+        f"<div><header><h1>Site</h1></header><p>{prose(3, 50)}</p><div>{UNDER_SUBHEADING}</div>"
         f"<div><h3>About</h3><p>{prose(4, 40)}</p></div></div>"
     ),
     "unnamed advert": "<div>" + BODY.replace("Yes.</p>", "Yes.</p><div>Cheap flights, <a>book today</a></div>"),
     "table": f"<table><tr><td>{LINKS}<td>{'<br><br>'.join(BLOCKS)}<tr><td>{SMALL_PRINT}</table>",
     "wrapped in a form": f'<form><div class="page has-sidebar">{LINKS}<div>{BODY}</div></div></form>',
+    "framed by a form": f'<form><div id="menu">{LINKS}</div><div>{UNDER_SUBHEADING}</div></form>',
+    "framed with its sidebar": (
+        f'<header><h1>Site</h1></header><div class="content-sidebar-wrap"><div>{UNDER_SUBHEADING}</div>'
+        f'<div class="sidebar"><p>{prose(3, 40)}</p></div></div>'
+    ),
+    "remarks under a heading": f"<div>{BODY}<h3>6 Comments</h3><h4>A reader</h4>{PLAIN_REMARKS}</div>",
+    "remarks in a section": f"<article>{BODY}<section><h2>Comments (6)</h2>{PLAIN_REMARKS}</section></article>",
+    "longer remarks": f"<div>{UNDER_SUBHEADING}</div><div><h2>Reader comments</h2>{PLAIN_REMARKS}</div>",
+    "remarks in a list": f'<div>{BODY}<ol class="commentlist"><li>{prose(3, 70)}<li>{prose(4, 70)}</ol></div>',
+    "titled in its header": f"<article><header>{UNDER_SUBHEADING.replace('</h2>', '</h2></header>')}</article>",
     "unclosed menu": f"<nav>{LINKS}<article>{BODY.replace('</p>', '')}",
     "with teasers": f"<main><article>{BODY}</article><article><h2>Next</h2><p>{prose(3, 40)}</p></article></main>",
     "sections": (
@@ -67,6 +79,21 @@ def test_references_are_decoded_once_and_inline_tags_split_no_word():
     assert main_text(page) == "a &lt; b ©é👍 unbroken, linked too next"
 
 
+def test_comments_in_a_code_listing_stay():
+    page = '<article><h1>Loops</h1><pre><code>x = 1 <span class="comment"># start</span></code></pre></article>'
+    assert main_text(page) == "Loops x = 1 # start"
+
+
+def test_the_article_goes_on_at_the_heading_after_the_remarks():
+    page = f"<article>{BODY}<h2>2 replies</h2>{PLAIN_REMARKS}<h2>Comments on the law</h2><p>Few.</p></article>"
+    assert main_text(page) == f"{ARTICLE} Comments on the law Few."
+
+
+def test_a_lone_form_or_sidebar_is_no_frame():
+    assert main_text(f"<form><p>{prose(1, 40)}</p></form>") == ""
+    assert main_text(f'<article></article><div class="sidebar"><p>{prose(1, 40)}</p><nav>{LINKS}</nav></div>') == ""
+
+
 def test_a_tiny_article_wins_over_long_furniture():
     assert main_text(f"<div>{prose(1, 200)}</div><article><h1>Hi</h1><p>Bye.</p></article>") == "Hi Bye."
 
