@@ -32,7 +32,7 @@ def test_a_store_checks_its_own_feed(spark, store):
     for attempts in ({"dead": "DEAD", "recovered": "DEAD"}, {"dead": "DEAD", "recovered": "DONE"}):
         with store.batch() as batch:
             runs = [{"id": job, "file_id": "f", "status": status} for job, status in attempts.items()]
-            batch.append(RUNS, frame(spark, "load_runs", runs))
+            batch.append(RUNS, frame(spark, "load_runs", runs).withColumn("batch_no", F.lit(batch.number)))
     period = date(2026, 2, 1), date(2026, 2, 2)
     raised = rows_of(check_feed(store, *period), "dedup_key")
     assert raised == [("file_date:2026-02-02:FILE_MISSING",), ("job:dead:ETL_DEAD",)]
