@@ -93,8 +93,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _in_runs(table: DataFrame, tasks: int) -> DataFrame:
+    """Cut files into runs of neighbouring rows, which keeps a load together and so its snapshot in few files."""
+    place = "_metadata.row_index"
+    longest_file = (table.agg(F.max(place)).first()[0] or 0) + 1
+    return table.repartitionById(tasks, F.expr(f"int({place} * {tasks} div {longest_file})"))
+
+
 def spread_if_small(table: DataFrame, path: str, by: Sequence[Column | str], reused: bool = False) -> DataFrame:
-    """Deal a small table, read from `path`, out to the cores: once and for all if it is `reused`.
+    """Deal a small table, read from `path`, out to the cores: `by` some columns, or once and for all if `reused`.
 
     A large one has enough splits and is left alone.
     """
@@ -103,8 +110,7 @@ def spread_if_small(table: DataFrame, path: str, by: Sequence[Column | str], reu
     tasks = min(cores, size // _BYTES_PER_TASK)
     if size >= cores * _BYTES_PER_CORE or len(table.inputFiles()) >= tasks:
         return table
-    # Ranges cost a sampling pass, but keep a load's rows together and so its snapshot in few files.
-    return materialize(table.repartitionByRange(tasks, *by)) if reused else table.repartition(tasks, *by)
+    return materialize(_in_runs(table, tasks)) if reused else table.repartition(tasks, *by)
 
 
 def read_table(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,7 +15,7 @@ from clientbook.operators.cleansing import clean_report
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.merge import latest_per_client
 from clientbook.plans.directory import all_queries
-from clientbook.sources.tables import read_table
+from clientbook.sources.tables import read_table, spread_if_small
 from tests.builders import arrow_table
 
 
@@ -67,6 +69,15 @@ def test_an_exact_id_is_looked_up_at_the_scan_and_answers_scan_no_more(spark, sm
     assert "client_state.parquet" not in plan_of("lookup_clients") + plan_of("lookup_with_registry")
 
 
+def test_a_small_reused_table_is_cut_into_equal_runs_of_neighbouring_rows(spark, tmp_path):
+    path, count = str(tmp_path / "small.parquet"), 60_000
+    pq.write_table(pa.table({"place": np.arange(count), "noise": np.random.default_rng(0).random(count)}), path)
+    spread = spread_if_small(spark.read.parquet(path), path, ["place"], reused=True)
+    runs = sorted(sorted(pq.read_table(file)["place"].to_pylist()) for file in spread.inputFiles())
+    assert spread.columns == ["place", "noise"]
+    assert runs == np.arange(count).reshape(spark.sparkContext.defaultParallelism, -1).tolist()
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(endpoint,changes)" in plan_of("client_change_log")
     assert "EqualTo(change_type,UPDATE)" in plan_of("field_change_activity")
