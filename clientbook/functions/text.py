@@ -100,4 +100,6 @@ def pack_cells(cells: Column) -> Column:
     def escape(cell: Column) -> Column:
         return F.replace(F.replace(cell, F.lit("\\"), F.lit(r"\\")), F.lit("|"), F.lit(r"\|"))
 
-    return F.concat_ws("|", F.transform(cells, lambda cell: F.coalesce(escape(cell), F.lit(r"\N"))))
+    # Few rows hold anything to escape, and one search of the whole row is faster than two in every cell.
+    needs_escapes = F.concat_ws("", cells).contains("|") | F.concat_ws("", cells).contains("\\")
+    return F.array_join(F.when(needs_escapes, F.transform(cells, escape)).otherwise(cells), "|", r"\N")

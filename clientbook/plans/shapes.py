@@ -26,7 +26,8 @@ def with_source_cells(
 ) -> DataFrame:
     """The columns `before`, then the source values as `source_cells` or one by one, then the columns `after`."""
     if packed:
-        return rows.select(*before, pack_cells(cells_of(cells)).alias("source_cells"), *after)
+        gathered = rows.select(*before, cells_of(cells).alias("source_cells"), *after)
+        return gathered.withColumn("source_cells", pack_cells(gathered["source_cells"]))
     return rows.selectExpr(*(name for name in before if name not in cells), *cells, *after)
 
 
