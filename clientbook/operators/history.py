@@ -48,13 +48,16 @@ def oldest_first() -> list[Column]:
 
 def with_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
     """Add the `changes` that each step of a `replay` logs: one of nulls for a new client, none for a late row."""
-    pairs = F.arrays_zip(
-        names_of(fields).alias("field_name"), F.col("previous").alias("old_value"), F.col("cells").alias("new_value")
-    )
-    differing = F.filter(pairs, lambda pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
-    overwrites = (F.col("outcome") == REPLACED) & (F.col("previous") != F.col("cells"))
-    is_new = F.col("outcome") == INSERTED
-    return replayed.withColumn("changes", F.when(overwrites, differing).when(is_new, F.array(F.lit(None))))
+    old, new, outcome = F.col("previous"), F.col("cells"), F.col("outcome")
+
+    def change_at(place: Column) -> Column:
+        parts = {"field_name": names_of(fields), "old_value": old, "new_value": new}
+        return F.struct(*(values[place].alias(name) for name, values in parts.items()))
+
+    places = F.sequence(F.lit(0), F.lit(len(fields) - 1))
+    updates = F.transform(F.filter(places, lambda place: ~old[place].eqNullSafe(new[place])), change_at)
+    changes = F.when(outcome == REPLACED, updates).when(outcome == INSERTED, F.array(F.lit(None)))
+    return replayed.withColumn("changes", changes)
 
 
 def _events_of(steps: DataFrame) -> DataFrame:

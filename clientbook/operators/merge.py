@@ -99,13 +99,17 @@ def replay(
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     stored_version = F.col("_stored_version")
     outcome = F.when(stored_version.isNull(), INSERTED).when(version_of() >= stored_version, REPLACED).otherwise(LATE)
-    accepted_cells = F.when(F.col("outcome") != LATE, F.col("cells"))
     whole_era = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    winner = F.max(F.struct(version_of(), "load_no")).over(whole_era)
+    merit = F.struct(version_of(), "load_no")
+    # None of these depends on another, so one pass over a client's rows computes all three.
+    so_far = {
+        "_stored_version": F.max(version_of()).over(earlier),
+        "previous": F.max_by("cells", merit).over(earlier),
+        "_winner": F.max(merit).over(whole_era),
+    }
     return (
-        steps.withColumns({"_stored_version": F.max(version_of()).over(earlier), "_winner": winner})
+        steps.withColumns(so_far)
         .withColumns({"outcome": outcome, "stands": F.col("load_no") == F.col("_winner.load_no")})
-        .withColumn("previous", F.last(accepted_cells, ignorenulls=True).over(earlier))
         .where(F.col("load_no").isNotNull())
         .drop("_stored_version", "_winner", "_era")
     )
