@@ -2,26 +2,29 @@
 
 The tokens of all documents are totalled by cell, a combination of one value per margin. Iterative proportional
 fitting then finds one factor per value, such that keeping each document with the product of its factors (at most
-1) gives every margin its target. Only the factors go back to the cluster, so sampling needs no join or shuffle.
+1) gives every margin its target. A margin may have any number of values: a table of cells that proves small is raked
+in memory and broadcast, so that no document is shuffled, and a larger one by the same steps on the cluster.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.llm.texts import text_or_empty, uniform_draw
+from clientbook.llm.texts import text_or_empty, uniform_draw, unpack_rows
+from clientbook.operators.skew import is_small, lookup_join
 from clientbook.sources.folders import materialize
 
-# The most cells that are fitted on the submitting machine.
-MAX_CELLS = 4_000_000
+# Raking stops after this many rounds over all margins if they cannot be met together.
+MAX_SWEEPS = 500
 
-_SWEEPS = 500
 _TOLERANCE = 1e-7
 _ERROR_WORTH_A_WARNING = 0.01
 
@@ -33,24 +36,34 @@ class Margin:
     """A property of documents, and the share of the sampled tokens that each of its values should have.
 
     With `weights`, values get shares in proportion to them, and any other value, null included, is left out.
-    Without, shares follow each value's own tokens to the power `exponent`: 1 keeps the mix and 0 levels it. The
-    `max_values` largest values then get a factor each, and all the others, null included, share one.
+    Without, shares follow each value's own tokens to the power `exponent`: 1 keeps the mix and 0 levels it. Null
+    is then a value like any other.
     """
 
     value: Column | str
     weights: Mapping[str, float] | None = None
     exponent: float = 1.0
-    max_values: int = 1_000
 
     def label(self) -> Column:
-        return (F.col(self.value) if isinstance(self.value, str) else self.value).cast("string")
+        """The value as a join key that is never null: its text after an equals sign, or empty for null."""
+        value = F.col(self.value) if isinstance(self.value, str) else self.value
+        return F.concat_ws("=", F.lit(""), value.cast("string"))
+
+    def weight(self, label: Column, tokens: Column) -> Column:
+        """The weight of the value with this label and this many tokens in all."""
+        if self.weights is None:
+            return F.pow(F.greatest(tokens, F.lit(1)), self.exponent)
+        labels = F.lit([f"={value}" for value in self.weights]).cast("array<string>")
+        weights = F.lit([float(weight) for weight in self.weights.values()]).cast("array<double>")
+        return F.coalesce(F.try_element_at(F.map_from_arrays(labels, weights), label), F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """A document's keep `probability`, and the largest distance (`error`) of an expected share from its target."""
+    """The `cells` of some margins, each with its `probability`, and the largest `error` of an expected share."""
 
-    probability: Column
+    margins: Mapping[str, Margin]
+    cells: DataFrame
     error: float
 
 
@@ -77,7 +90,11 @@ def fill_up(weights: np.ndarray, available: np.ndarray, budget: float) -> np.nda
 
 
 def rake(
-    codes: Sequence[np.ndarray], tokens: np.ndarray, weights: Sequence[np.ndarray], keep_share: float
+    codes: Sequence[np.ndarray],
+    tokens: np.ndarray,
+    weights: Sequence[np.ndarray],
+    keep_share: float,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> tuple[list[np.ndarray], float]:
     """Logarithms of the factors of each margin's values, and the error left. `codes` give each cell's values."""
     factors = [np.where(weight > 0, np.log(keep_share) / len(weights), -np.inf) for weight in weights]
@@ -92,7 +109,7 @@ def rake(
     budget = min(keep_share * tokens.sum(), eligible.sum())
     targets = [fill_up(weight, by_value(margin, eligible), budget) for margin, weight in enumerate(weights)]
     error = 0.0
-    for _ in range(_SWEEPS if budget else 0):
+    for _ in range(max_sweeps if budget else 0):
         for margin, target in reversed(list(enumerate(targets))):
             reached = by_value(margin, kept())
             present = reached > 0
@@ -104,26 +121,77 @@ def rake(
     return factors, float(error)
 
 
-def _named_values(cells: DataFrame, column: str, margin: Margin) -> list[str]:
-    if margin.weights is not None:
-        return list(margin.weights)
-    totals = cells.where(F.col(column).isNotNull()).groupBy(column).agg(F.sum("tokens").alias("tokens"))
-    return [row[0] for row in totals.orderBy(F.desc("tokens"), column).take(margin.max_values)]
+def _weights(margin: Margin, labels: pa.Array, tokens: np.ndarray) -> np.ndarray:
+    if margin.weights is None:
+        return np.maximum(tokens, 1.0) ** margin.exponent
+    by_label = {f"={value}": weight for value, weight in margin.weights.items()}
+    return np.array([by_label.get(label, 0) for label in labels.to_pylist()], float)
 
 
-def _code(label: Column, names: Sequence[str]) -> Column:
-    """A value's place among the named ones, from 1, or 0 for all others."""
-    place = F.array_position(F.lit(list(names)).cast("array<string>"), label)
-    return F.coalesce(place, F.lit(0)).cast("int")
+def _rake_in_memory(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float, max_sweeps: int) -> Mixture:
+    table = cells.toArrow().sort_by([(name, "ascending") for name in margins])
+    values = [table[name].combine_chunks().dictionary_encode() for name in margins]
+    codes, tokens = [value.indices.to_numpy() for value in values], table["tokens"].to_numpy().astype(float)
+    weights = [
+        _weights(margin, value.dictionary, np.bincount(code, tokens))
+        for margin, value, code in zip(margins.values(), values, codes)
+    ]
+    factors, error = rake(codes, tokens, weights, keep_share, max_sweeps)
+    probabilities = np.exp(np.minimum(0, sum(factor[code] for factor, code in zip(factors, codes))))
+    raked = table.drop_columns("tokens").append_column("probability", pa.array(probabilities, pa.float64()))
+    return Mixture(margins, cells.sparkSession.createDataFrame(raked), error)
+
+
+def _filled_up(values: DataFrame, budget: float) -> DataFrame:
+    """`fill_up` for a table of values with a `weight` and `available` tokens, which gains their `target`."""
+    weight, available = F.col("weight"), F.col("available")
+    tokens_per_weight, short_before = 0.0, -1
+    while True:
+        short = tokens_per_weight * weight > available
+        totals = values.agg(F.count_if(short), F.sum(F.when(short, available)), F.sum(F.when(~short, weight)))
+        short_values, given, weight_left = totals.first()
+        if short_values <= short_before or not weight_left:
+            return values.withColumn("target", F.least(tokens_per_weight * weight, available))
+        tokens_per_weight, short_before = (budget - (given or 0)) / weight_left, short_values
+
+
+def _rake_on_cluster(cells: DataFrame, margins: Mapping[str, Margin], keep_share: float, max_sweeps: int) -> Mixture:
+    """The steps of `rake` as aggregates and joins. Each cell carries the logarithm of its product of factors."""
+    tokens, reached, target = F.col("tokens"), F.col("reached"), F.col("target")
+    eligible = F.array_min(F.array(*(margin.weight(F.col(name), tokens) for name, margin in margins.items()))) > 0
+    sums = [F.sum(tokens).alias("tokens"), F.sum(F.when(eligible, tokens).otherwise(0)).alias("available")]
+    all_tokens, eligible_tokens = (total or 0 for total in cells.agg(*sums).first())
+    budget, targets = min(keep_share * all_tokens, eligible_tokens), {}
+    for name, margin in margins.items():
+        values = cells.groupBy(name).agg(*sums).withColumn("weight", margin.weight(F.col(name), tokens))
+        targets[name] = _filled_up(materialize(values), budget).select(name, "target")
+
+    raked = cells.withColumns(
+        {"cell": F.xxhash64(*margins), "log_factor": F.when(eligible, math.log(keep_share)).otherwise(-math.inf)}
+    )
+    probability, error = F.exp(F.least("log_factor", F.lit(0.0))), 0.0
+
+    def progress(name: str) -> DataFrame:
+        return raked.groupBy(name).agg(F.sum(tokens * probability).alias("reached")).join(targets[name], name)
+
+    for _ in range(max_sweeps if budget else 0):
+        for name in reversed(margins):
+            step = F.when(reached > 0, F.log(target / reached)).otherwise(0.0)
+            stepped = lookup_join(raked, materialize(progress(name).select(name, step.alias("step"))), [name], "cell")
+            raked = materialize(stepped.withColumn("log_factor", F.expr("log_factor + step")).drop("step"))
+        error = max(progress(name).agg(F.max(F.abs(reached - target))).first()[0] for name in margins) / budget
+        if error < _TOLERANCE:
+            break
+    return Mixture(margins, raked.select(*margins, probability.alias("probability")), error)
 
 
-def _weights(margin: Margin, tokens_by_value: np.ndarray) -> np.ndarray:
-    if margin.weights is not None:
-        return np.array([0.0, *margin.weights.values()])
-    return np.maximum(tokens_by_value, 1.0) ** margin.exponent
+def _labels(margins: Mapping[str, Margin]) -> list[Column]:
+    return [margin.label().alias(name) for name, margin in margins.items()]
 
 
-def fit_mixture(docs: DataFrame, margins: Sequence[Margin], tokens: Column | str, keep_share: float) -> Mixture:
+def fit_mixture(
+    docs: DataFrame, margins: Sequence[Margin], tokens: Column | str, keep_share: float, max_sweeps: int = MAX_SWEEPS
+) -> Mixture:
     """Calibrate keep probabilities so that `keep_share` of all `tokens` stay and each margin has its target shares.
 
     No document is repeated, so a value with fewer tokens than its target is kept whole and the others make up for
@@ -135,30 +203,31 @@ def fit_mixture(docs: DataFrame, margins: Sequence[Margin], tokens: Column | str
         raise ValueError("a mixture needs a margin, and a keep_share above 0 and at most 1")
     if any(not 0 <= weight < np.inf for margin in margins for weight in (margin.weights or {}).values()):
         raise ValueError("weights must be finite and not negative")
-    columns = [f"margin_{place}" for place in range(len(margins))]
-    labelled = docs.select(*(margin.label() for margin in margins), F.greatest(tokens, F.lit(0)).cast("bigint"))
-    cells = materialize(labelled.toDF(*columns, "tokens").groupBy(*columns).agg(F.sum("tokens").alias("tokens")))
-    names = [_named_values(cells, column, margin) for column, margin in zip(columns, margins)]
-
-    coded = cells.groupBy(*(_code(F.col(column), named).alias(column) for column, named in zip(columns, names)))
-    table = coded.agg(F.sum("tokens").alias("tokens")).limit(MAX_CELLS + 1).toArrow()
-    if len(table) > MAX_CELLS:
-        raise ValueError(f"the margins form more than {MAX_CELLS} cells: lower their max_values")
-    table = table.sort_by([(column, "ascending") for column in columns])
-    codes, amounts = [table[column].to_numpy() for column in columns], table["tokens"].to_numpy().astype(float)
-    weights = [
-        _weights(margin, np.bincount(code, amounts, minlength=len(named) + 1))
-        for margin, code, named in zip(margins, codes, names)
-    ]
+    named = {f"margin_{place}": margin for place, margin in enumerate(margins)}
+    labelled = docs.select(*_labels(named), F.greatest(tokens, F.lit(0)).cast("bigint").alias("tokens"))
+    cells = materialize(labelled.groupBy(*named).agg(F.sum("tokens").alias("tokens")))
+    mixture = (_rake_in_memory if is_small(cells) else _rake_on_cluster)(cells, named, keep_share, max_sweeps)
+    if mixture.error > _ERROR_WORTH_A_WARNING:
+        _log.warning("the margins conflict: a share is %.3f off its target; a lower keep_share may help", mixture.error)
+    return mixture
+
+
+def _beside_probability(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each document in the struct `row`, beside the `probability` of its cell."""
+    labelled = docs.select(F.struct("*").alias("row"), *_labels(mixture.margins))
+    hashed = labelled.withColumn("row_hash", F.xxhash64(F.col("row").cast("string")))
+    matched = lookup_join(hashed, mixture.cells, list(mixture.margins), spread_by="row_hash", how="left")
+    return matched.select("row", F.coalesce("probability", F.lit(0.0)).alias("probability"))
+
 
-    factors, error = rake(codes, amounts, weights, keep_share)
-    if error > _ERROR_WORTH_A_WARNING:
-        _log.warning("the margins conflict: a share is %.3f off its target; a lower keep_share may help", error)
-    terms = (F.lit(logs.tolist())[_code(margin.label(), named)] for margin, named, logs in zip(margins, names, factors))
-    return Mixture(F.exp(F.least(sum(terms, F.lit(0.0)), F.lit(0.0))), error)
+def with_keep_probability(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add or replace `keep_probability` in every row. It is 0 in a cell that the mixture was not fitted on."""
+    return unpack_rows(_beside_probability(docs, mixture), docs.columns, {"keep_probability": F.col("probability")})
 
 
-def is_sampled(probability: Column, id_col: str = "doc_id", text_col: str = "text", seed: int = 0) -> Column:
+def is_sampled(
+    probability: Column, id_col: Column | str = "doc_id", text_col: Column | str = "text", seed: int = 0
+) -> Column:
     """Whether a document is drawn. That depends on its id, its text and the seed, so retries and reruns agree."""
     return uniform_draw(id_col, text_col, seed=seed) < probability
 
@@ -176,4 +245,6 @@ def mix(
 
     Rows with a null id or text are drawn like any other. Rows that repeat both id and text stay or go together.
     """
-    return docs.where(is_sampled(fit_mixture(docs, margins, tokens, keep_share).probability, id_col, text_col, seed))
+    rows, row = _beside_probability(docs, fit_mixture(docs, margins, tokens, keep_share)), F.col("row")
+    drawn = rows.where(is_sampled(F.col("probability"), row[id_col], row[text_col], seed))
+    return unpack_rows(drawn, docs.columns, {})

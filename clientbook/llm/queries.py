@@ -10,7 +10,7 @@ from clientbook.llm.encoding import build_lexicon, encode_and_decode
 from clientbook.llm.html_text import extract_main_text
 from clientbook.llm.language_id import fit_language_model, identify_languages
 from clientbook.llm.line_dedup import drop_repeated_lines
-from clientbook.llm.mixing import Margin, fit_mixture, is_sampled, vocabulary_topic
+from clientbook.llm.mixing import Margin, fit_mixture, is_sampled, vocabulary_topic, with_keep_probability
 from clientbook.llm.quality_classifier import fit_quality_model, score_quality
 from clientbook.llm.quality_rules import judge_quality
 from clientbook.llm.simhash import near_duplicate_groups
@@ -40,7 +40,7 @@ def _in_fold(folds: int, fold: int) -> Column:
 
 def corpus_margins(topic: Column | str) -> list[Margin]:
     """Targets that temper large sources strongly and large languages mildly, and keep the topics in proportion."""
-    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7, max_values=300), Margin(topic)]
+    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin(topic)]
 
 
 def encoding_digests() -> list[Column]:
@@ -81,7 +81,7 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).withColumns({"topic": topic, "n_tokens": tokens})
     mixture = fit_mixture(docs, corpus_margins("topic"), "n_tokens", KEEP_SHARE)
     sampled = is_sampled(F.col("keep_probability")).alias("sampled")
-    return docs.withColumn("keep_probability", mixture.probability).select(
+    return with_keep_probability(docs, mixture).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", sampled
     )
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.llm import queries
-from clientbook.llm.mixing import Margin, fill_up, fit_mixture, mix, rake, vocabulary_topic
+from clientbook.llm import mixing, queries
+from clientbook.llm.mixing import Margin, fill_up, fit_mixture, mix, rake, vocabulary_topic, with_keep_probability
+from clientbook.operators import skew
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -36,6 +37,10 @@ def shares(rows: DataFrame, column: str, amount: str) -> dict:
     return {value: total / sum(totals.values()) for value, total in totals.items()}
 
 
+def probabilities(docs: DataFrame, mixture: mixing.Mixture, key: str) -> dict:
+    return dict(rows_of(with_keep_probability(docs, mixture), key, "keep_probability"))
+
+
 def test_raking_equals_scaling_a_table_by_rows_and_columns_in_turn():
     tokens, by_row, by_column = np.array([[40.0, 30, 20], [35, 50, 100]]), np.array([1.0, 1]), np.array([2.0, 1, 1])
     fitted = tokens.copy()
@@ -53,7 +58,7 @@ def test_what_a_small_value_cannot_supply_goes_to_the_others():
 
 def test_expected_tokens_meet_all_margins_at_once(corpus):
     mixture = fit_mixture(corpus, MARGINS, "tokens", 0.3)
-    weighted = corpus.withColumn("p", mixture.probability)
+    weighted = with_keep_probability(corpus, mixture).withColumnRenamed("keep_probability", "p")
     by_source = {None: 0, "web": 0.5, "books": 0.25, "code": 0.25}
     assert shares(weighted, "source", "p * tokens") == pytest.approx(by_source, abs=1e-6)
     assert shares(weighted, "lang", "p * tokens") == pytest.approx({"en": 0.5, "pt": 0.5}, abs=1e-6)
@@ -72,22 +77,42 @@ def test_of_conflicting_margins_the_first_prevails(spark):
     docs = spark.createDataFrame([("a", "x", 100), ("b", "y", 100)], "source string, lang string, tokens int")
     margins = [Margin("source", {"a": 3, "b": 1}), Margin("lang", {"x": 1, "y": 3})]
     mixture = fit_mixture(docs, margins, "tokens", 0.5)
-    assert dict(rows_of(docs, "source", mixture.probability)) == pytest.approx({"a": 0.75, "b": 0.25})
+    assert probabilities(docs, mixture, "source") == pytest.approx({"a": 0.75, "b": 0.25})
     assert mixture.error == pytest.approx(0.5)
 
 
-def test_small_and_null_values_share_a_factor_and_stay_in_the_draw(spark):
-    rows = [("big", 800), ("small", 100), (None, 100), ("none", None), ("negative", -5)]
+def test_small_null_and_empty_values_each_get_their_own_factor(spark):
+    rows = [("big", 650), ("small", 100), (None, 50), ("", 200), ("none", None), ("negative", -5)]
     docs = spark.createDataFrame(rows, "source string, tokens int")
-    probability = fit_mixture(docs, [Margin("source", exponent=0, max_values=1)], "tokens", 0.2).probability
-    expected = {source: 0.125 if source == "big" else 0.5 for source, _ in rows}
-    assert dict(rows_of(docs, "source", probability)) == pytest.approx(expected)
+    mixture = fit_mixture(docs, [Margin("source", exponent=0)], "tokens", 0.16)
+    expected = {"big": 40 / 650, "small": 0.4, None: 0.8, "": 0.2, "none": 0.16, "negative": 0.16}
+    assert probabilities(docs, mixture, "source") == pytest.approx(expected)
+    assert probabilities(spark.sql("SELECT 'unseen' AS source"), mixture, "source") == {"unseen": 0}
+
+
+def test_each_of_thousands_of_sources_meets_its_own_target(spark):
+    docs = spark.range(5_000).selectExpr("id AS source", "1000 + id AS tokens")
+    found = probabilities(docs, fit_mixture(docs, [Margin("source", exponent=0)], "tokens", 0.2), "source")
+    assert found == pytest.approx({source: 0.2 * 3499.5 / (1000 + source) for source in range(5_000)})
+
+
+def test_raking_on_the_cluster_equals_raking_in_memory(corpus, monkeypatch):
+    docs = corpus.where("doc_id < 770").withColumns({"row": F.create_map("lang", "topic"), "probability": F.lit("x")})
+    # Books have too few tokens for their weight, and code and the null source are left out.
+    margins = [Margin("source", {"web": 1, "books": 3, "code": 0}), Margin("topic", exponent=0.5)]
+    in_memory = fit_mixture(docs, margins, "tokens", 0.4, max_sweeps=2)
+    expected = probabilities(docs, in_memory, "doc_id")
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.delattr(mixing, "rake")
+    on_cluster = fit_mixture(docs, margins, "tokens", 0.4, max_sweeps=2)
+    assert probabilities(docs, on_cluster, "doc_id") == pytest.approx(expected)
+    assert on_cluster.error == pytest.approx(in_memory.error)
 
 
 def test_texts_without_tokens_are_drawn_at_the_overall_rate(spark):
     docs = documents(spark, [(1, None), (2, "")])
-    probability = fit_mixture(docs, [Margin("source"), Margin("lang")], F.length("text"), 0.25).probability
-    assert [p for (p,) in rows_of(docs, probability)] == pytest.approx([0.25, 0.25])
+    mixture = fit_mixture(docs, [Margin("source"), Margin("lang")], F.length("text"), 0.25)
+    assert probabilities(docs, mixture, "doc_id") == pytest.approx({1: 0.25, 2: 0.25})
 
 
 def test_topics_follow_the_vocabulary(spark):
