@@ -28,7 +28,7 @@ from clientbook.layout import (
     SOURCE_SCHEMA,
     STAMP_SCHEMA,
 )
-from clientbook.operators.cleansing import clean_report
+from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.columns import cells_of, conform
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.history import store_changes
@@ -199,7 +199,7 @@ def apply_loads(
     def stage_and_replay() -> DataFrame:
         passed = loads.where("passed").select(JOB_ID, "load_no", "file_id")
         filled = without_blank_rows(rows)
-        staged = stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_report(raw), keep_extra=True))
+        staged = stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_whole_rows(raw), keep_extra=True))
         return _replay_once(batch, staged, load_count, row_count or 0)
 
     _, changes = batch.side_by_side(quarantine, stage_and_replay)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs.tables import SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
-from clientbook.operators.cleansing import clean_report
+from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
 from clientbook.operators.skew import lookup_join
 from clientbook.sources.folders import materialize
@@ -20,7 +20,7 @@ from clientbook.sources.store import Batch, Store
 
 
 def stage_loads(
-    batch: Batch, rows: DataFrame, loads: DataFrame, prepare: Callable[[DataFrame], DataFrame] = clean_report
+    batch: Batch, rows: DataFrame, loads: DataFrame, prepare: Callable[[DataFrame], DataFrame] = clean_whole_rows
 ) -> DataFrame:
     """Store the prepared rows of some loads in place of any earlier copy, and return them.
 
@@ -41,7 +41,7 @@ def import_snapshots(store: Store, reports: DataFrame) -> None:
     """Stage all given rows, cleaned but unjudged, as when moving snapshots in from elsewhere."""
     with store.batch() as batch:
         batch.drop_subfolders(SNAPSHOTS, reports)
-        batch.append(SNAPSHOTS, clean_report(reports))
+        batch.append(SNAPSHOTS, clean_whole_rows(reports))
 
 
 def read_snapshots(store: Store) -> DataFrame:

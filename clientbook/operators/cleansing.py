@@ -33,6 +33,16 @@ def clean_report(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> Da
     return as_text(rows, present).withColumns({name: _cleaned(name) for name in present})
 
 
+def clean_whole_rows(rows: DataFrame, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
+    """What `clean_report` gives, for a job that goes on to use every column.
+
+    The plain cells share one copy of their rule, which spares the JVM compiling 76. They are then all read together.
+    """
+    with_own_rule = [name for name in (*TAX_ID_COLUMNS, REPORT_DATE) if name in columns]
+    plain = [name for name in rows.columns if name in columns and name not in with_own_rule]
+    return map_columns(clean_report(rows, with_own_rule), plain, clean_cell)
+
+
 def client_rows(rows: DataFrame) -> DataFrame:
     """The rows that name a client, with only the client id and the report date cleaned.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.dates import moment, month_start
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS
-from clientbook.operators.cleansing import clean_report, client_rows
+from clientbook.operators.cleansing import clean_whole_rows, client_rows
 from clientbook.operators.columns import cells_of, conform, names_of, totals_by_level
 from clientbook.operators.merge import INSERTED, REPLACED, replay, version_of
 from clientbook.operators.skew import first_per_key, lookup_join
@@ -116,7 +116,7 @@ def in_replay_order(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
 def replay_snapshots(snapshots: DataFrame, jobs: DataFrame) -> DataFrame:
     """Replay the raw snapshots of `replayable_jobs` from an empty state, without a quality gate."""
     rows = in_replay_order(client_rows(snapshots), jobs)
-    return replay(clean_report(rows, SOURCE_FIELDS), jobs.count(), ties=("loaded_at", "row_no"))
+    return replay(clean_whole_rows(rows, SOURCE_FIELDS), jobs.count(), ties=("loaded_at", "row_no"))
 
 
 def count_events(events: DataFrame, *keys: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clientbook.layout import DERIVED_COLUMNS, REPORT_COLUMNS, ROW_KEY
-from clientbook.operators.cleansing import clean_report
+from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.commission import ACCOUNT_AGE, COMMISSION_FLAGS, CRITERIA, TIERS
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.products import ACCOUNT, BILLING, CARD, TERMINAL, VOLUME
@@ -22,7 +22,7 @@ def _derive(spark: SparkSession, data_dir: str, rules: RuleSet, *columns: str) -
 
 def enrich_portfolio(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """Every report row, cleaned, with all 28 derived columns."""
-    report = enrich(clean_report(read_reports(spark, data_dir)))
+    report = enrich(clean_whole_rows(read_reports(spark, data_dir)))
     return with_source_cells(report, packed, before=ROW_KEY, after=DERIVED_COLUMNS)
 
 

@@ -11,7 +11,7 @@ import pytest
 
 from clientbook.layout import CLIENT_ID
 from clientbook.operators import lookup, monthly, portfolio, quality, timeline
-from clientbook.operators.cleansing import clean_report
+from clientbook.operators.cleansing import clean_report, clean_whole_rows
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.merge import latest_per_client
 from clientbook.plans.directory import all_queries
@@ -61,6 +61,12 @@ def test_one_cleaned_column_costs_one_read_column(spark, small_dir, capsys):
     assert "ReadSchema: struct<uf:string>" in capsys.readouterr().out
 
 
+def test_cleaning_whole_rows_equals_cleaning_column_by_column(spark, odd_dir):
+    rows = read_table(spark, odd_dir, "report_rows")
+    assert clean_whole_rows(rows).dtypes == clean_report(rows).dtypes
+    assert clean_whole_rows(rows).collect() == clean_report(rows).collect()
+
+
 def test_an_exact_id_is_looked_up_at_the_scan_and_answers_scan_no_more(spark, small_dir, plan_of, capsys):
     asked = spark.range(1).selectExpr("'123' AS documento")
     lookup.exact_matches(read_table(spark, small_dir, "client_state"), asked).explain("formatted")
@@ -92,6 +98,7 @@ def test_no_join_compares_all_pairs(plan_of, name):
 
 WIDE_OPERATORS = {
     "enrich": lambda rows: enrich(clean_report(quality.without_blank_rows(rows))),
+    "enrich whole rows": lambda rows: enrich(clean_whole_rows(quality.without_blank_rows(rows))),
     "filter on derived": lambda rows: enrich(rows).where("criterio_proximo = 'SPENDING' OR status_maq = 'VERIFICAR'"),
     "filter on cleaned": lambda rows: clean_report(rows).where("uf = 'SP'"),
     "bad rows": lambda rows: quality.bad_rows(rows, quality.row_rules()),
