@@ -4,10 +4,14 @@ The blended-spectrum presence kernel counts the byte n-grams, of every length up
 contain, and is normalised to 1 for a text with itself. Under the Nystrom approximation a text is described by its
 kernel values against a few hundred landmarks, and one ridge regression per language, against all the others, is
 solved on those.
+
+A text's overlap with the landmarks levels off as it grows, while its norm does not. So a text is scored in
+consecutive windows of a landmark's size, whose outputs are averaged by length.
 """
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -54,6 +58,18 @@ def spectrum(text: str) -> np.ndarray:
     return ordered[np.r_[True, ordered[1:] != ordered[:-1]]]
 
 
+def _windows(text: str) -> Iterator[str]:
+    """All words of a text, in even pieces of about a landmark's size, cut between words where it has spaces."""
+    words = b" ".join(text.encode().translate(_LETTERS_ONLY).split()).decode()
+    count, start = math.ceil(len(words) / LANDMARK_CHARS), 0
+    for number in range(1, count):
+        cut = number * len(words) // count
+        end = words.rfind(" ", (start + cut) // 2, cut) + 1 or cut
+        yield words[start:end]
+        start = end
+    yield words[start:]
+
+
 def _products(texts: Sequence[str], grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """The texts' unit-length presence vectors, restricted to `grams`, times a matrix with one row per gram."""
     products = [np.empty((0, matrix.shape[1]), matrix.dtype)]
@@ -85,13 +101,26 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         # Rounded, so that the order of additions within a matrix product cannot decide a tie.
-        outputs = _products(texts, self.grams, self.weights).round(9)
+        outputs = np.array([self._outputs(text) for text in texts]).reshape(-1, len(self.languages)).round(9)
         shares = outputs.clip(0, 1)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         best = np.array(self.languages, object)[outputs.argmax(axis=1)]
         scores = shares.max(axis=1) / np.maximum(1, shares.sum(axis=1))
         return np.where(has_letter, best, UNDETERMINED).tolist(), np.where(has_letter, scores, 0.0)
 
+    def _outputs(self, text: str) -> np.ndarray:
+        """Each language's mean output over the windows. Like a repeated n-gram, a repeated window counts once."""
+        total, length, seen = np.zeros(len(self.languages)), 0, set()
+        for window in _windows(text):
+            own = spectrum(window)
+            if (key := own.tobytes()) not in seen:
+                seen.add(key)
+                places = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+                presence = (self.grams[places] == own) * len(own) ** -0.5
+                total += len(window) * (presence @ self.weights.take(places, axis=0))
+                length += len(window)
+        return total / max(1, length)
+
 
 def _excerpt(text: str, length: int) -> str:
     """About `length` characters from a place that the text itself decides, in whole words where it has spaces."""
@@ -173,10 +202,10 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and its `score` to every row, from the whole text alone and without a shuffle.
 
-    The score runs from 0 to 1, and is low for a mixed text or an unknown script. Ties go to the language whose name
-    sorts first. A text that is null or has no letter is `und` with score 0, as is every text if the model knows no
-    language. Repeated rows repeat and an empty table stays empty. Other columns pass through, nulls and all, except
-    that those named like the two new ones are replaced.
+    The score runs from 0 to 1, and is low for a mixed text or an unknown script, but not for a long one. Ties go to
+    the language whose name sorts first. A text that is null or has no letter is `und` with score 0, as is every text
+    if the model knows no language. Repeated rows repeat and an empty table stays empty. Other columns pass through,
+    nulls and all, except that those named like the two new ones are replaced.
     """
     found = language_of(text_col, model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})

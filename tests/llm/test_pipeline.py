@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import subprocess
 import sys
 from concurrent.futures import ThreadPoolExecutor
@@ -102,6 +103,23 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pat
     assert [key for key, count in rows_of(steps[-1], "doc_id", "n_tokens") if count] == sorted(mixed)
 
 
+def test_the_language_stage_judges_texts_of_several_megabytes_like_short_ones(spark):
+    # Languages made up for the test. As in real ones, rare words keep bringing new n-grams.
+    def varied(seed: int, words: int, syllables: str) -> str:
+        draw, letters = random.Random(seed), "abcdefghijklmnopqrstuvwxyz"
+        common = prose(seed, words, syllables).split()
+        return " ".join("".join(draw.choices(letters, k=6)) if draw.random() < 0.1 else word for word in common)
+
+    syllables = {"north": "sk ør bj ul fj ng yk", "south": "ca ño ri ta zo pe mi"}
+    rows = [(key, varied(key, 80, syllables[name]), name) for key, name in enumerate([*syllables] * 40)]
+    clean, aside = varied(100, 600_000, syllables["north"]), varied(101, 2_000, syllables["south"])
+    foreign = prose(102, 100_000, "пр ив ет ка де ла")
+    assert len(clean) > 3_000_000
+    rows += [(100, clean, None), (101, f"{aside} {clean}", None), (102, f"{aside} {foreign}", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, rows), "")
+    assert rows_of(kept, "doc_id") == [(key,) for key in (*range(80), 100, 101)]
+
+
 def test_without_any_label_the_language_stage_keeps_every_text_with_a_letter(spark):
     docs = documents(spark, [(1, "text"), (2, "42"), (3, None)])
     assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id") == [(1,)]
