@@ -3,14 +3,15 @@
 The events of the standard library's parser are folded into lines, one per block, so the layout of the source
 does not matter. Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering finds the
 threshold between dense and sparse lines. The part of the page with the most dense text is the content region; its
-short paragraphs and headings are kept with it. Link text counts as markup, and so does text that the page itself
-marks as a menu, advert, comment or the like.
+short paragraphs and headings are kept with it, and so are the other boxes of dense prose in the article's wrapper.
+Link text counts as markup, and so does text that the page itself marks as a menu, advert, comment or the like.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -320,10 +321,55 @@ def _regions(lines: Sequence[_Line], dense: Sequence[_Line]) -> list[_Element]:
     return [best, *filter(continues, mass), *([best.parent.region] if under_heading else [])]
 
 
+def _wrapper(best: _Element, headlines: Sequence[int], dense: Sequence[int]) -> _Element | None:
+    """The `main` around a region, or else the nearest element with a headline and more dense text, if there is more."""
+
+    def count(places: Sequence[int], element: _Element) -> int:
+        return bisect_left(places, element.end) - bisect_left(places, element.start)
+
+    wrapper, element = None, best
+    while element.tag not in _WHOLE_PAGE:
+        if element.tag == "main":
+            return element
+        if count(headlines, element) and (not wrapper or count(dense, wrapper) == count(dense, best)):
+            wrapper = element
+        element = element.parent
+    return wrapper
+
+
+def _posts(boxes: set[_Element], lines: Sequence[_Line]) -> set[_Element]:
+    """The boxes that are remarks or teasers: several alike, each an article or opening with a link or a byline."""
+    alike = defaultdict(set)
+    for region in {box.region for box in boxes}:
+        first = lines[region.start]
+        has_byline = first.block.tag not in _PROSE and not first.is_paragraph
+        if region.tag == "article" or first.is_link or has_byline:
+            alike[region.parent, region.tag, region.classes].add(region)
+    repeated = {region for group in alike.values() if len(group) > 1 for region in group}
+    return {box for box in boxes if box.region in repeated}
+
+
+def _article_boxes(best: _Element, lines: Sequence[_Line], dense: Sequence[int]) -> set[_Element]:
+    """The boxes that an article is split over, whatever their names: its headline's, and those with dense prose."""
+    headlines = [place for place, line in enumerate(lines) if line.block.tag == "h1" and not line.block.furniture]
+    if best.tag == "article" and best.holds_headline or not (wrapper := _wrapper(best, headlines, dense)):
+        return set()
+    headline = [lines[place].block for place in headlines if wrapper.start <= place < best.end][:1]
+    if best.tag == "article" and not headline:
+        return set()
+    # Outside `main`, what comes before the headline belongs to the site.
+    start = wrapper.start if wrapper.tag == "main" else headline[0].start
+    inside = [lines[place] for place in dense if start <= place < wrapper.end]
+    boxes = {line.block.container for line in inside if line.is_paragraph or line.block.tag in _PROSE}
+    if best.tag == "article":
+        boxes = {box for box in boxes if box.region.tag != "article"}
+    return boxes - _posts(boxes, lines) | {block.container for block in headline}
+
+
 def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
-    """Everything from the first to the last dense line of the content regions, and their sparse paragraphs beyond."""
+    """The content regions from first to last dense line, their sparse paragraphs beyond, and the article's boxes."""
     best, *others = _regions(lines, [lines[place] for place in dense])
-    regions = {best, *others}
+    regions, boxes = {best, *others}, _article_boxes(best, lines, dense)
     own = [place for place in dense if lines[place].block.region in regions]
     # Where the text comes in paragraphs, a dense line of another kind before or after them is a notice.
     paragraphs = [place for place in own if lines[place].is_paragraph]
@@ -338,10 +384,12 @@ def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
         if in_box and line.link_chars > _ADVERT_LINK_SHARE * len(line.text):
             return False
         in_core = core[0] <= place <= core[-1]
-        return in_core or best.tag == "article" or line.is_paragraph and line.block.region in regions
+        in_article = best.tag == "article" or line.block.container in boxes
+        return in_core or in_article or line.is_paragraph and line.block.region in regions
 
-    places = sorted({place for region in regions for place in range(region.start, region.end)})
-    return [lines[place] for place in places if belongs(place)]
+    places = {place for region in regions for place in range(region.start, region.end)}
+    places.update(place for place, line in enumerate(lines) if line.block.container in boxes)
+    return [lines[place] for place in sorted(places) if belongs(place)]
 
 
 def main_text(html: str) -> str:

@@ -74,6 +74,22 @@ def test_only_the_article_is_left(layout, gap):
     assert main_text(page.replace("><", f">{gap}<")) == ARTICLE
 
 
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+@pytest.mark.parametrize("lead_words, body_words", [(60, [100, 100]), (20, [300, 300]), (60, [200])])
+@pytest.mark.parametrize(
+    "box", ['<div class="text">{}</div>', '<section><div class="text">{}</div></section>', "<article>{}</article>"]
+)
+def test_an_article_split_over_differently_named_boxes_is_kept_whole(wrapper, lead_words, body_words, box):
+    lead, body = prose(1, lead_words), [prose(seed, words) for seed, words in enumerate(body_words, 2)]
+    page = (
+        f'{LINKS}<{wrapper}><div class="intro"><h1>The headline</h1><p>{lead}</p></div>'
+        f'<div class="promo"><p>{prose(5, 50)}</p></div>{box.format("".join(f"<p>{text}</p>" for text in body))}'
+        f'<div class="outlook"><h2>Next</h2><p>{prose(6, 80)}</p><p>{prose(7, 80)}</p><p>The end.</p></div>'
+        f"<div>{REMARKS}</div></{wrapper}><div><p>{prose(8, 40)}</p><p>{prose(9, 40)}</p></div>"
+    )
+    assert main_text(page) == " ".join(["The headline", lead, *body, "Next", prose(6, 80), prose(7, 80), "The end."])
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> a &amp;lt; b &copy;&#233;&#x1F44D; un<b>bro</b>ken,\n\t<a href=x>linked</a> too<br>next </p>"
     assert main_text(page) == "a &lt; b ©é👍 unbroken, linked too next"
