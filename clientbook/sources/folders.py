@@ -7,9 +7,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from types import SimpleNamespace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -138,3 +139,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "step")
     frame.write.mode("append").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, SimpleNamespace]:
+    """`materialize` a frame, and return named aggregates of its rows too. The write computes them, not a second job."""
+    observation = Observation()
+    stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, SimpleNamespace(**observation.get)
