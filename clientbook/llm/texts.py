@@ -66,13 +66,17 @@ def interleave(choice: np.ndarray, where_true: pa.Array, where_false: pa.Array)
     return pa.concat_arrays([where_true, where_false]).take(places)
 
 
-def chunks_of(texts: pa.Array) -> Iterator[list[str]]:
-    """Cut a batch between texts into lists of about `CHUNK_BYTES`. A longer text stays whole."""
+def chunk_ranges(texts: pa.Array) -> Iterator[slice]:
+    """Cut a batch between texts into ranges of about `CHUNK_BYTES`. A longer text stays whole."""
     if len(texts):
         chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
         starts = [0, *(np.flatnonzero(np.diff(chunk_numbers)) + 1).tolist()]
-        for start, end in zip(starts, [*starts[1:], len(texts)]):
-            yield texts[start:end].to_pylist()
+        yield from map(slice, starts, [*starts[1:], len(texts)])
+
+
+def chunks_of(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of each of the `chunk_ranges` as a list."""
+    return (texts[chunk].to_pylist() for chunk in chunk_ranges(texts))
 
 
 def map_texts(text: Column | str, compute: Callable[[list[str]], Sequence], **fields: pa.DataType) -> Column:
