@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientbook.llm.bpe import load_tokenizer, tokenizer_path
+from clientbook.llm.embedding_dedup import embedding_groups
 from clientbook.llm.encoding import build_lexicon, encode_and_decode
 from clientbook.llm.html_text import extract_main_text
 from clientbook.llm.language_id import fit_language_model, identify_languages
+from clientbook.llm.lexical_search import rank_documents
 from clientbook.llm.line_dedup import drop_repeated_lines
 from clientbook.llm.mixing import Margin, fit_mixture, is_sampled, vocabulary_topic, with_keep_probability
 from clientbook.llm.quality_classifier import fit_quality_model, score_quality
 from clientbook.llm.quality_rules import judge_quality
 from clientbook.llm.simhash import near_duplicate_groups
-from clientbook.llm.tables import read_documents, read_embeddings, read_labels, read_pages
+from clientbook.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels, read_pages
 from clientbook.llm.texts import text_or_empty, word_count
 from clientbook.llm.token_counts import count_tokens
 from clientbook.llm.top_k import quantize, top_k_by_inner_product
+from clientbook.llm.vector_codes import encode_vectors, fit_codebooks
+from clientbook.operators.skew import lookup_join
+from clientbook.sources.folders import materialize
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_TOKENIZER = "word_bpe_49k.json"
@@ -32,6 +37,10 @@ VECTOR_SCALE = 64
 QUERY_EVERY = 20
 NEIGHBOURS = 20
 
+CODE_SCALE = 4096
+
+DOCUMENTS_PER_ITEM = 50
+
 
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a checksum of the document's id puts it into this fold. A row without an id is in none."""
@@ -124,3 +133,30 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = extract_main_text(read_pages(spark, data_dir))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of near duplicates, its group of them, and whether it stands for that group."""
+    return embedding_groups(read_embeddings(spark, data_dir))
+
+
+def vector_compression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as an eight-byte code, with the error that this causes for it and for its whole label."""
+    # As JSON, a null label is a join key like any other.
+    label, vector = F.to_json(F.struct("label")).alias("label"), quantize("embedding", CODE_SCALE).alias("vector")
+    vectors = materialize(read_embeddings(spark, data_dir).select("vec_id", label, vector))
+    codebooks = fit_codebooks(vectors)
+    coded = materialize(encode_vectors(vectors, codebooks).drop("vector"))
+    by_label = materialize(coded.groupBy("label").agg(F.sum("error").alias("label_error")))
+    return lookup_join(coded, by_label, ["label"], spread_by="vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.checksum()).alias("codebooks_sha256"),
+    )
+
+
+def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that best match each benchmark item, which shows where an evaluation set has leaked."""
+    return rank_documents(read_benchmark(spark, data_dir), read_documents(spark, data_dir), DOCUMENTS_PER_ITEM)

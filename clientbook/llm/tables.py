@@ -28,5 +28,10 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vectors: `vec_id` and `embedding`."""
+    """Vectors: `vec_id`, `embedding` and `label`."""
     return spark.read.parquet(table_path(data_dir, "embeddings"))
+
+
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items of an evaluation set: `item_id` and `text`."""
+    return spark.read.parquet(table_path(data_dir, "benchmark"))

@@ -31,6 +31,9 @@ QUERIES = {
     queries.bpe_encoding: ("doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string", "documents"),
     queries.html_extraction: ("page_id:bigint,url:string,text:string,n_chars:bigint", "pages"),
     queries.top_k_search: ("query_id:bigint,rank:int,vec_id:bigint,score:bigint", None),
+    queries.embedding_dedup: ("vec_id:bigint,n_links:bigint,component_id:bigint,kept:boolean", "embeddings"),
+    queries.vector_compression: ("vec_id:bigint,code:string,error:bigint,label_error:bigint,codebooks_sha256:", None),
+    queries.lexical_search: ("item_id:bigint,rank:int,doc_id:bigint,score:bigint", None),
     corpus_pipeline.run: ("doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string", None),
 }
 
@@ -40,6 +43,7 @@ ODD_TABLES = {
         *((key, prose(key, 40), "xx", f"source {key % 2}") for key in range(20, 50)),
         *[(None, prose(1, 40), "xx"), (20, prose(20, 40), "xx", "source 0")] * 2,
     ],
+    "benchmark": [*enumerate(ODD_TEXTS), (None, "one"), *[(20, prose(20, 10))] * 2],
     "labels": [(21, 1), (21, 1), (22, 0), (23, None), (None, 1)],
     "pages": [(None, None, None), (1, "url", "<p>text"), (1, "url", "<p>text")],
     "embeddings": [(0, [1.0]), (1, [0.5]), (1, [0.5]), (None, [1.0]), (20, None), (40, [float("nan")])],
@@ -48,7 +52,7 @@ ODD_TABLES = {
 # Names that the operators use for their results or along the way.
 CLASHING_NAMES = (
     "id row doc score held_out lang_pred predicted n_tokens n_lines token_ids decoded topic tokens vector text "
-    "bits group keep draw label position quality fingerprint kept count"
+    "bits group keep draw label position quality fingerprint kept count key code error item rank n_links"
 ).split()
 
 
