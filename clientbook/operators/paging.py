@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import digits_only
-from clientbook.operators.skew import count_if_small, number_rows, salted_join, top_per_key
+from clientbook.operators.bloom import might_be_among
+from clientbook.operators.skew import may_broadcast, measure, number_rows, salted_join, top_per_key
+from clientbook.sources.folders import materialize
 
 MAX_PAGE_SIZE = 500
 MAX_LIST_SIZE = 100
@@ -41,27 +43,25 @@ def asked_ids(pages: DataFrame) -> DataFrame:
 
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose `documento` is among the distinct ids, for a table that holds each id only a few times."""
-    filtered = _filter_unshuffled(rows, ids)
-    return rows.join(ids, "documento", "left_semi") if filtered is None else filtered
+    """The rows whose `documento` is among any number of distinct ids. Hardly any other row is shuffled.
 
-
-def only_asked(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    """Skip the rows of clients that nobody asked for, if that takes no shuffle."""
-    filtered = _filter_unshuffled(rows, asked_ids(pages))
-    return rows if filtered is None else filtered
-
-
-def _filter_unshuffled(rows: DataFrame, ids: DataFrame) -> DataFrame | None:
-    """A handful of ids becomes a filter that reaches the scan, and more are broadcast. None if they are too many."""
-    count = count_if_small(ids)
-    if count is None:
-        return None
+    A handful of ids becomes a filter that reaches the scan, and more are broadcast. Beyond that, a Bloom filter of
+    them thins the rows out, and an exact join that spreads large clients settles the rest.
+    """
+    count, size = measure(ids)
+    if not may_broadcast(size):
+        likely = might_be_among(rows, ids, "documento", count).withColumn("_serial", F.monotonically_increasing_id())
+        return materialize(salted_join(materialize(likely), ids, ["documento"], "_serial", "left_semi").drop("_serial"))
     if count <= _LISTED_IDS:
         return rows.where(F.col("documento").isin([row.documento for row in ids.collect()]))
     return rows.join(F.broadcast(ids), "documento", "left_semi")
 
 
+def only_asked(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """The rows of the clients that a valid request asks for."""
+    return with_ids(rows, asked_ids(pages))
+
+
 def answer_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
     """Pair each valid request with the rows of its `documento` whose `position` lies on its page.
 
@@ -79,7 +79,7 @@ def answer_pages(pages: DataFrame, numbered: DataFrame) -> DataFrame:
 def list_recent(
     rows: DataFrame,
     time: str,
-    ties: Sequence[str] = ("id",),
+    ties: Sequence[Column | str] = ("id",),
     per: str | None = None,
     limit: int = DEFAULT_LIST_SIZE,
     offset: int = 0,

@@ -41,15 +41,20 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, carry: str | None = None) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str], order: Order, carry: str | None = None, row_count: int | None = None
+) -> DataFrame:
     """Add each row's `position` within its key, from 1, and the key's `total` number of rows.
 
     With `carry`, also add that column's value in the row before as `previous`. Without keys, all
     rows are numbered as one list. `order` must not have ties.
 
     The keys are counted first, which runs a Spark job. Ordinary keys then go through a window,
-    while oversized ones are cut into ordered slices that are numbered side by side.
+    while oversized ones are cut into ordered slices that are numbered side by side. A stored frame
+    whose `row_count` is known to fit one task needs no counting.
     """
+    if row_count is not None and row_count <= MAX_GROUP_ROWS:
+        return _number_in_window(rows.coalesce(1), keys, order, carry)
     key_hash = F.xxhash64(F.lit(0), *keys)
     sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > MAX_GROUP_ROWS)
     oversized = [row.key_hash for row in sizes.orderBy(F.desc("count")).take(MAX_SPLIT_KEYS)]
@@ -114,6 +119,15 @@ def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, carry:
     return numbered.drop("_key", "_slice", "_serial", "_first", "_rows_before", "_value_before")
 
 
+def with_running_total(rows: DataFrame, position: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of a value up to each row, for rows that are numbered in the column `position`."""
+    blocks = rows.withColumn("_block", F.expr(f"{position} div {MAX_GROUP_ROWS}"))
+    sums = blocks.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    before = sums.select("_block", (F.sum("_sum").over(Window.orderBy("_block")) - F.col("_sum")).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy("_block").orderBy(position))
+    return blocks.join(before, "_block").withColumn(name, F.col("_before") + within).drop("_block", "_before")
+
+
 def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
     """An inner, left or semi join in which `many` may repeat a key without limit and `few` may not.
 
@@ -125,26 +139,36 @@ def salted_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by:
     return in_lanes.join(copies, [*keys, "_lane"], how).drop("_lane")
 
 
-def count_if_small(frame: DataFrame) -> int | None:
-    """The number of rows of a frame of plain columns, or None if it is too large to broadcast. Runs a Spark job."""
-    row_bytes = F.octet_length(F.concat_ws("", *frame.columns)) + 32 * len(frame.columns)
-    count, size = frame.agg(F.count("*"), F.sum(row_bytes)).first()
-    return count if (size or 0) <= MAX_BROADCAST_BYTES else None
+def row_bytes(columns: Sequence[str]) -> Column:
+    """What these plain columns of a row take up in a broadcast."""
+    return F.octet_length(F.concat_ws("", *columns)) + 32 * len(columns)
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame of plain columns proves small enough to broadcast."""
-    return count_if_small(frame) is not None
+def may_broadcast(size: int | None) -> bool:
+    """Whether rows whose `row_bytes` add up to this may be sent to every executor."""
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
-    """Broadcast `few` if it proves small, and fall back to a `salted_join` if not."""
-    if is_small(few):
-        return many.join(F.broadcast(few), list(keys), how)
-    return salted_join(many, few, keys, spread_by, how)
+def measure(frame: DataFrame) -> tuple[int, int]:
+    """The number of rows of a frame of plain columns, and the sum of their `row_bytes`. Runs a Spark job."""
+    count, size = frame.agg(F.count("*"), F.sum(row_bytes(frame.columns))).first()
+    return count, size or 0
 
 
-def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` the others hold too. If those keys prove few, `rows` is filtered without a shuffle."""
-    keys = others.select(key).distinct()
-    return rows.join(F.broadcast(keys) if is_small(keys) else keys, key, "left_semi")
+def is_small(frame: DataFrame) -> bool:
+    """Whether a frame of plain columns proves small enough to broadcast."""
+    return may_broadcast(measure(frame)[1])
+
+
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    few_bytes: int | None = None,
+) -> DataFrame:
+    """Broadcast `few` if it proves small, and fall back to a `salted_join` if not. Its size is measured unless told."""
+    if is_small(few) if few_bytes is None else may_broadcast(few_bytes):
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, spread_by, how)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clientbook.operators import merge, skew
+from clientbook.operators import lookup, merge, paging, skew
+from clientbook.operators.bloom import might_be_among
 from clientbook.operators.paging import list_recent
 from clientbook.plans.directory import all_queries, specification_of
-from tests.builders import rows_of
+from tests.builders import frame, rows_of
 from tests.comparison import assert_matches_sql
 
 
@@ -55,6 +56,42 @@ def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, as_if_h
     assert largest_share(salted.where("name IS NULL OR name <> 'z'")) < 0.3
 
 
+def test_a_running_total_continues_from_block_to_block(spark, as_if_huge):
+    totals = skew.with_running_total(spark.range(1, 8), "id", F.col("id") * 10, "total")
+    assert [total for _, total in rows_of(totals)] == [10, 30, 60, 100, 150, 210, 280]
+
+
+@pytest.mark.parametrize(("stated_count", "most_wrong"), [(20_000, 0.01), (10, 0.5)])
+def test_a_bloom_filter_loses_no_key_even_when_overfull(spark, stated_count, most_wrong):
+    rows = spark.range(200_000).selectExpr("id", "string(id) AS key")
+    passed = might_be_among(rows, rows.where("id % 10 = 0"), "key", stated_count)
+    (_, wrong), (_, right) = rows_of(passed.groupBy(F.col("id") % 10 == 0).count())
+    assert right == 20_000 and wrong < most_wrong * 180_000
+
+
+def test_only_asked_clients_are_numbered_when_their_ids_cannot_be_broadcast(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    events = [{"id": number, "documento": str(number % 500 if number % 3 else 7)} for number in range(3000)]
+    requests = [{"request_id": key, "documento": f"{key}-", "page_limit": 3} for key in (7, 8, 9999)]
+    sizes = {}
+
+    def noting_size(module, name: str) -> None:
+        def call(rows, *arguments, real=getattr(module, name), **options):
+            sizes.setdefault(name, rows.count())
+            return real(rows, *arguments, **options)
+
+        monkeypatch.setattr(module, name, call)
+
+    noting_size(paging, "salted_join")
+    noting_size(lookup, "number_rows")
+    tables = {"change_history": events, "file_catalog": [], "lookup_requests": requests}
+    answers = lookup.change_log(*(frame(spark, name, rows) for name, rows in tables.items()))
+    assert rows_of(answers, "request_id", "total_eventos", "id") == [
+        (7, 1004, 0), (7, 1004, 3), (7, 1004, 6), (8, 4, 8), (8, 4, 508), (8, 4, 1508)
+    ]
+    assert sizes["number_rows"] == 1008 <= sizes["salted_join"] < 1050
+
+
 def test_a_few_long_rows_are_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     short, long = (spark.range(2).select(F.repeat(F.lit("x"), length).alias("text")) for length in (10, 600))
@@ -83,6 +120,8 @@ def test_deep_pages_continue_shallow_ones(as_if_huge, lopsided):
         "backfill_change_history",
         "load_outcomes",
         "consolidate_change_events",
+        "load_with_retention",
+        "audit_state_freshness",
         "new_client_events",
         "purge_snapshots",
         "linked_client_groups",
