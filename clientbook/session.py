@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A table has a folder per load or day, and a job of its own to list a few hundred costs more than it saves.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A merge join need not sort a bucket that was written as one sorted file.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # Recording the Python call site of every expression dominates the planning of wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -33,6 +36,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def register_source(spark: SparkSession, source: type[DataSource]) -> None:
+    """Make a Python data source usable from this thread. Spark looks it up in the thread's active session."""
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    spark.dataSource.register(source)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions, but at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
@@ -40,6 +49,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that the short stages of one overlap with the long ones of another."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(1, len(steps))) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clientbook.functions.display import display_header, field_texts
 from clientbook.layout import DERIVED_SCHEMA, REPORT_COLUMNS
 from clientbook.operators.columns import cells_of
-from clientbook.sources.folders import Location
+from clientbook.sources.named_files import write_named_files
 
 # Quotes are doubled, as spreadsheets expect, and nothing inside a cell is trimmed or translated.
 CSV_OPTIONS = {
@@ -69,18 +69,17 @@ def _csv_line(cells: Column) -> Column:
 def write_report_per_upload(rows: DataFrame, unknown_headers: DataFrame, path: str) -> None:
     """Write one `report.csv` per `upload_id`: the report columns, then that workbook's own unknown columns.
 
-    Headers differ from file to file, so the lines are put together here and written as text. One
-    task writes one file, whose length is bounded by the row limit of a worksheet.
+    Headers differ from file to file, so the lines are put together here. One task writes and names
+    one file, whose length is bounded by the row limit of a worksheet.
     """
     known_headers = F.lit([display_header(name) for name in REPORT_COLUMNS])
     heads = unknown_headers.select(
         "upload_id", F.lit(-1).alias("row_no"), F.concat(known_headers, "headers").alias("cells")
     )
     bodies = rows.select("upload_id", "row_no", F.concat(field_texts(REPORT_COLUMNS), "unknown_cells").alias("cells"))
-    lines = heads.unionByName(bodies).select("upload_id", "row_no", _csv_line(F.col("cells")).alias("line"))
-    in_order = lines.repartition("upload_id").sortWithinPartitions("upload_id", "row_no")
-    in_order.drop("row_no").write.partitionBy("upload_id").text(path)
-    # Spark's writers choose their own file names, and a spreadsheet goes by the extension.
-    for file in list(Location(rows.sparkSession, path).walk()):
-        if file.path.endswith(".txt"):
-            Location(rows.sparkSession, file.path).rename("report.csv")
+    lines = heads.unionByName(bodies).select(
+        F.format_string("upload_id=%s/report.csv", F.url_encode(F.col("upload_id").cast("string"))).alias("name"),
+        F.col("row_no").alias("position"),
+        F.concat(_csv_line(F.col("cells")), F.lit("\n")).alias("content"),
+    )
+    write_named_files(lines, path)

@@ -8,22 +8,12 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from types import SimpleNamespace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
-class ListedFile(NamedTuple):
-    """A file's full path, and its path `below` the folder that was listed."""
-
-    path: str
-    below: str
-    size: int
-    modified_millis: int
-
-
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -33,6 +23,10 @@ class Location:
         self._path = self._hadoop.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute path with its file system, such as `hdfs://name/folder`."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -49,29 +43,6 @@ class Location:
         """The names in this folder."""
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)] if self.exists() else []
 
-    def walk(self) -> Iterator[ListedFile]:
-        """Every file below this folder, hidden and empty ones included."""
-        folders = [(self._path, "")]
-        while folders:
-            folder, prefix = folders.pop()
-            for status in self._fs.listStatus(folder):
-                path = status.getPath()
-                if status.isDirectory():
-                    folders.append((path, f"{prefix}{path.getName()}/"))
-                else:
-                    below = prefix + path.getName()
-                    yield ListedFile(path.toString(), below, status.getLen(), status.getModificationTime())
-
-    def copy_to(self, target: Location) -> None:
-        """Stream this file to a path that doesn't exist yet."""
-        self._hadoop.FileUtil.copy(self._fs, self._path, target._fs, target._path, False, False, self._fs.getConf())
-
-    def rename(self, name: str) -> None:
-        """Give this file another name in its folder. An existing file is never replaced."""
-        target = self._hadoop.Path(self._path.getParent(), name)
-        if self._fs.exists(target) or not self._fs.rename(self._path, target):
-            raise FileExistsError(target.toString())
-
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
