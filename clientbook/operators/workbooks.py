@@ -112,7 +112,7 @@ def extract_rows(uploads: DataFrame, checked: DataFrame, keep_unknown: bool = Fa
     if keep_unknown:
         columns = F.concat(columns, unknown_headers()["col_no"])
         cells.append(f"slice(cells, {len(SOURCE_COLUMNS) + 1}, array_size(cells)) AS unknown_cells")
-    rows = read_rows(uploads, checked.select("upload_id", "sheet_index", "parts", columns.alias("columns")))
+    rows = read_rows(uploads, checked.withColumn("columns", columns))
     return rows.where(F.col("row_no") > HEADER_ROW).selectExpr("upload_id", "row_no", *cells)
 
 

@@ -3,6 +3,10 @@
 The first pass checks that a file is whole and lists its sheets, their headers and the places where
 a large sheet can be cut. Spark then decides which sheets and columns it wants, and the second pass
 streams their rows. Only cell values are read.
+
+Text cells point into a table of shared strings, which can be as large as the sheets. A task holds
+only its beginning, where the frequent strings are. Cells that point further leave the task as
+references, and a join with the rest of the table resolves them.
 """
 
 from __future__ import annotations
@@ -16,20 +20,21 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import lru_cache
-from itertools import batched, chain
+from itertools import batched, chain, islice
 from xml.etree import ElementTree
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clientbook.functions.dates import SERIAL_EPOCH
-from clientbook.operators.skew import count_if_small
+from clientbook.operators.skew import lookup_join, may_broadcast, row_bytes, salted_join
 from clientbook.session import shuffle_partitions
+from clientbook.sources.folders import materialize
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +49,12 @@ DATE_FORMAT_IDS = frozenset(map(str, chain(range(14, 23), range(45, 48))))
 PART_BYTES = 16 * 1024 * 1024
 PARTS_PER_SHEET = 32
 
+# The memory that a task may fill with a workbook's shared strings.
+HELD_STRING_BYTES = 16 * 1024 * 1024
+
+# XML cannot hold this character, so it marks a cell as the number of a shared string.
+_REFERENCE = "\0"
+
 HEADER_ROW = -1
 _MAX_ROWS, _MAX_COLUMNS = 1 << 20, 1 << 14
 _BLOCK_BYTES = 1 << 16
@@ -57,7 +68,7 @@ _UNUSUAL_ADDRESS = re.compile(
 OUTLINE_SCHEMA = """
     error string,
     sheets array<struct<
-        sheet_index: int, sheet_name: string,
+        sheet_index: int, sheet_name: string, string_limit: bigint,
         headers: array<struct<col_no: int, header: string>>,
         parts: array<struct<preamble: bigint, start: bigint, first_row: bigint, end_row: bigint>>>>
 """
@@ -65,9 +76,12 @@ ROW_SCHEMA = "sheet_index int, sheet_name string, row_no bigint, cells array<str
 
 
 class _Workbook:
-    """The sheets of an archive, and the shared strings and date styles that their cells refer to."""
+    """The sheets of an archive, and the shared strings and date styles that their cells refer to.
+
+    It holds `strings` up to `string_limit` bytes, or all without one, and knows of each whether it `is_filled`.
+    """
 
-    def __init__(self, content: bytes):
+    def __init__(self, content: bytes, string_limit: int | None):
         self.archive = zipfile.ZipFile(io.BytesIO(content))
         main = self._links("")["officeDocument"]
         book, links = self._tree(main), self._links(main)
@@ -79,8 +93,21 @@ class _Workbook:
         counts_from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
         self.epoch = datetime(1904, 1, 1) if counts_from_1904 else SERIAL_EPOCH
         self.date_styles = _date_styles(self._tree(links["styles"])) if "styles" in links else set()
-        shared = _children(self._blocks(links["sharedStrings"]), "{*}sst") if "sharedStrings" in links else ()
-        self.strings = [self._joined_text(item) for item in shared]
+        self._strings_path, self.strings, self.is_filled = links.get("sharedStrings"), [], bytearray()
+        room = sys.maxsize if string_limit is None else string_limit
+        for text in self._shared_strings():
+            self.is_filled.append(text not in EMPTY_TEXTS)
+            if (room := room - sys.getsizeof(text)) >= 0:
+                self.strings.append(text)
+
+    def _shared_strings(self) -> Iterator[str]:
+        items = _children(self._blocks(self._strings_path), "{*}sst") if self._strings_path else ()
+        return map(self._joined_text, items)
+
+    def further_strings(self) -> Iterator[tuple[str, str]]:
+        """The shared strings that are not held, each after the reference that stands for it."""
+        further = islice(enumerate(self._shared_strings()), len(self.strings), None)
+        return ((f"{_REFERENCE}{number}", text) for number, text in further)
 
     def _tree(self, path: str) -> ElementTree.Element:
         return ElementTree.fromstring(self.archive.read(path))
@@ -115,7 +142,10 @@ class _Workbook:
             if kind in (None, "n"):
                 return str(int(value)) if value.isdigit() else format(Decimal(repr(float(value))).normalize(), "f")
             if kind == "s":
-                return self.strings[int(value)]
+                number = range(len(self.is_filled))[int(value)]
+                if number < len(self.strings):
+                    return self.strings[number]
+                return f"{_REFERENCE}{number}" if self.is_filled[number] else ""
             if kind == "d":
                 return f"{datetime.fromisoformat(value):%Y-%m-%d %H:%M:%S}"
         except (ValueError, OverflowError, IndexError):
@@ -230,15 +260,22 @@ def _date_styles(styles: ElementTree.Element) -> set[str]:
     return {str(index) for index, style in cell_styles if shows_date.get(style.get("numFmtId"))}
 
 
-def _outline(upload: dict, part_bytes: int) -> Iterator[tuple]:
+def _headers(book: _Workbook, path: str) -> list[tuple[int, str]]:
+    row_no, cells = next(book.rows(path), (None, {}))
+    headers = sorted(cells.items()) if row_no == HEADER_ROW else []
+    references = {header for _, header in headers if header.startswith(_REFERENCE)}
+    texts = dict(islice((entry for entry in book.further_strings() if entry[0] in references), len(references)))
+    return [(col_no, texts.get(header, header)) for col_no, header in headers]
+
+
+def _outline(upload: dict, part_bytes: int, held_string_bytes: int) -> Iterator[tuple]:
     try:
-        book = _Workbook(upload["content"])
-        sheets = []
-        for index, (name, path) in enumerate(book.sheets):
-            row_no, cells = next(book.rows(path), (None, {}))
-            sheets.append(
-                (index, name, sorted(cells.items()) if row_no == HEADER_ROW else [], book.parts(path, part_bytes))
-            )
+        book = _Workbook(upload["content"], held_string_bytes)
+        string_limit = held_string_bytes if len(book.strings) < len(book.is_filled) else None
+        sheets = [
+            (index, name, string_limit, _headers(book, path), book.parts(path, part_bytes))
+            for index, (name, path) in enumerate(book.sheets)
+        ]
     except MemoryError:
         raise
     except Exception as error:
@@ -261,10 +298,14 @@ def _rows_of_part(book: _Workbook, sheet_index: int, columns: list[int] | None,
 
 
 def _rows_of_file(task: dict) -> Iterator[tuple]:
-    book = _Workbook(task["content"])
+    book = _Workbook(task["content"], task["string_limit"])
     return ((task["upload_id"], *row) for piece in task["pieces"] for row in _rows_of_part(book, **piece))
 
 
+def _further_strings(task: dict) -> Iterator[tuple]:
+    return ((task["upload_id"], *entry) for entry in _Workbook(task["content"], task["string_limit"]).further_strings())
+
+
 def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
     """Stream back the tuples that `decode` yields for each file: an `upload_id` and the columns of `ddl`."""
     schema = StructType([files.schema["upload_id"], *StructType.fromDDL(ddl)])
@@ -278,31 +319,50 @@ def _flat_map(files: DataFrame, decode, ddl: str) -> DataFrame:
     return files.mapInArrow(decode_batches, schema)
 
 
-def read_outlines(uploads: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
-    """One row per upload: its `sheets` in workbook order, or the `error` that makes it unreadable."""
-    return _flat_map(
-        uploads.select("upload_id", "content"), lambda upload: _outline(upload, part_bytes), OUTLINE_SCHEMA
-    )
+def read_outlines(
+    uploads: DataFrame, part_bytes: int = PART_BYTES, held_string_bytes: int = HELD_STRING_BYTES
+) -> DataFrame:
+    """One row per upload: its `sheets` in workbook order, or the `error` that makes it unreadable.
+
+    The sheets of a workbook with more than `held_string_bytes` of shared strings have that as their `string_limit`.
+    """
+    files = uploads.select("upload_id", "content")
+    return _flat_map(files, lambda upload: _outline(upload, part_bytes, held_string_bytes), OUTLINE_SCHEMA)
+
+
+def _resolve_references(rows: DataFrame, strings: DataFrame) -> DataFrame:
+    """Put the `text` of each `reference` into the cells. The join is salted, as one string may fill a whole column."""
+
+    def refers(cell: Column) -> Column:
+        return cell.startswith(_REFERENCE)
+
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    reference = F.explode(F.array_distinct(F.filter("cells", refers))).alias("reference")
+    found = salted_join(stored.select("serial", "upload_id", reference), strings, ["upload_id", "reference"], "serial")
+    texts = found.groupBy("serial").agg(F.expr("map_from_entries(collect_list(struct(reference, text))) AS texts"))
+    cells = F.transform("cells", lambda cell: F.when(refers(cell), F.col("texts")[cell]).otherwise(cell))
+    return stored.join(texts, "serial", "left").withColumn("cells", cells).select(*rows.columns)
 
 
 def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
     """The rows of some sheets, from the header row (-1) to the last filled one, each as an array of `cells`.
 
-    `sheets` has the `upload_id`, `sheet_index` and `parts` of an outline, and the numbers of the
-    wanted `columns` in the wanted order, or null for all.
+    `sheets` has the `upload_id`, `sheet_index`, `string_limit` and `parts` of an outline, and the
+    numbers of the wanted `columns` in the wanted order, or null for all.
 
     Each file is decoded where it is read, by one task. Only if there are fewer files than cores are
     their parts dealt out, each with a copy of its file.
     """
-    spark = uploads.sparkSession
-    wanted = sheets.where(F.array_size("parts") > 0).select("upload_id", "sheet_index", "columns", "parts")
+    spark, file = uploads.sparkSession, ["upload_id", "string_limit"]
+    wanted = sheets.where(F.array_size("parts") > 0).select(*file, "sheet_index", "columns", "parts")
     whole = F.col("parts")[0].withField("end_row", F.lit(sys.maxsize))
-    by_file = wanted.groupBy("upload_id").agg(
+    by_file = wanted.groupBy(*file).agg(
         F.collect_list(F.struct("sheet_index", "columns", whole.alias("part"))).alias("pieces")
     )
-    file_count = count_if_small(by_file.select("upload_id", F.to_json("pieces").alias("pieces")))
+    totals = [F.count("*"), F.sum(row_bytes([*file, "pieces"])), F.count("string_limit")]
+    file_count, size, with_references = by_file.withColumn("pieces", F.to_json("pieces")).agg(*totals).first()
     files = uploads.select("upload_id", "content")
-    if file_count is None:
+    if not may_broadcast(size):
         tasks = files.join(by_file, "upload_id")
     elif file_count >= spark.sparkContext.defaultParallelism:
         tasks = files.join(F.broadcast(by_file), "upload_id")
@@ -310,5 +370,9 @@ def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
         parts = files.join(F.broadcast(wanted), "upload_id").withColumn("part", F.explode("parts"))
         one_each = F.array(F.struct("sheet_index", "columns", "part")).alias("pieces")
         # A fixed count keeps Spark from merging partitions that hold few bytes but much work.
-        tasks = parts.select("upload_id", "content", one_each).repartition(shuffle_partitions(spark))
-    return _flat_map(tasks, _rows_of_file, ROW_SCHEMA)
+        tasks = parts.select(*file, "content", one_each).repartition(shuffle_partitions(spark))
+    rows = _flat_map(tasks, _rows_of_file, ROW_SCHEMA)
+    if not with_references:
+        return rows
+    wordy = lookup_join(files, by_file.where("string_limit IS NOT NULL").select(*file), ["upload_id"], "upload_id")
+    return _resolve_references(rows, materialize(_flat_map(wordy, _further_strings, "reference string, text string")))

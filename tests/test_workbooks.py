@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 from clientbook.functions.display import display_header
 from clientbook.jobs import workbooks as jobs
 from clientbook.jobs.indicators import update_indicators_from_files
+from clientbook.jobs.merge import current_rows
 from clientbook.jobs.tables import CATALOG, HISTORY, QUARANTINE, RAW_FILES, RUNS, STATE, UNREADABLE_FILES
 from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, ESSENTIAL_COLUMNS, REPORT_COLUMNS, REPORT_DATE, SOURCE_COLUMNS
 from clientbook.operators.enrichment import enrich
 from clientbook.operators.workbooks import check_headers, extract_rows, find_client_sheet, list_sheets, sheet_cells
 from clientbook.plans import workbooks as plans
 from clientbook.plans.workbooks_sql import REGISTER_UPLOADS
+from clientbook.sources import xlsx
 from clientbook.sources.folders import materialize
 from clientbook.sources.landing import read_folder
 from clientbook.sources.tables import read_table, table_path
@@ -254,6 +256,26 @@ def test_many_workbooks_are_decoded_without_shuffling_their_bytes(spark, medium_
     assert exchanged and "content" not in "".join(exchanged)
 
 
+@pytest.mark.parametrize("held_bytes", [0, 6_000])
+def test_shared_strings_that_a_task_cannot_hold_come_from_a_join(spark, data_dir, held_bytes):
+    uploads = read_table(spark, data_dir, "report_uploads")
+    held, joined = (materialize(read_outlines(uploads, held_string_bytes=limit)) for limit in (10**9, held_bytes))
+    assert list_sheets(held).where("string_limit IS NOT NULL").isEmpty()
+    assert not list_sheets(joined).where(F.col("string_limit") == held_bytes).isEmpty()
+    assert rows_of(list_sheets(joined).drop("string_limit")) == rows_of(list_sheets(held).drop("string_limit"))
+    assert rows_of(sheet_cells(uploads, list_sheets(joined))) == rows_of(sheet_cells(uploads, list_sheets(held)))
+
+
+def test_a_wordy_sheet_is_decoded_in_parts_that_hold_few_of_its_strings(spark):
+    rows = [[f"loja {n}", "SP" if n > 2000 else "N/A"] for n in range(5000)]
+    content = workbook({"Dados": [["NOME_CLIENTE", "UF"], *rows, [], ["nan", "NULL"]]})
+    assert len(xlsx._Workbook(content, string_limit=1_000).strings) < 25
+    uploads = frame(spark, "report_uploads", [upload(1, content)])
+    sheet = check_headers(find_client_sheet(read_outlines(uploads, part_bytes=1, held_string_bytes=1_000)))
+    expected = [(n, f"loja {n}", "SP" if n > 2000 else None) for n in range(5000)]
+    assert rows_of(extract_rows(uploads, materialize(sheet)), "row_no", "nome_cliente", "uf") == expected
+
+
 def test_one_broken_sheet_makes_the_whole_file_unreadable(spark):
     # A sheet cut off on purpose, well after its first rows.
     cut_off = sheet_xml([[n] for n in range(5000)], {})[:-50]
@@ -274,17 +296,17 @@ def test_a_load_that_stopped_after_registration_is_finished_once(spark, store):
     good = workbook({"Visão Cliente": client_sheet(client("1", uf="SP"))})
     uploads = frame(spark, "report_uploads", [upload(1, good, "a 01.02.26.xlsx"), upload(2, b"junk")])
     assert rows_of(jobs.register_uploads(store, uploads), "outcome") == [("NEW",), ("NEW",)]
-    assert rows_of(store.read(CATALOG), "is_valid", "is_processed") == [(True, False)] * 2
+    assert rows_of(current_rows(store, CATALOG), "is_valid", "is_processed") == [(True, False)] * 2
     assert rows_of(store.read(RAW_FILES), "minio_path", "content")[0] == ("2026/02/01/a 01.02.26.xlsx", good)
 
     assert rows_of(jobs.load_workbooks(store, uploads).runs, "status", "inserted") == [("DEAD", 0), ("DONE", 1)]
     assert jobs.load_workbooks(store, uploads).runs.isEmpty()
 
-    refused, loaded = rows_of(store.read(CATALOG), "is_valid", "is_processed", "validation_error")
+    refused, loaded = rows_of(current_rows(store, CATALOG), "is_valid", "is_processed", "validation_error")
     assert refused[:2] == (False, False) and refused[2].startswith("UNREADABLE: ")
     assert loaded == (True, True, None)
     assert (store.read(RAW_FILES).count(), store.read(RUNS).count(), store.read(HISTORY).count()) == (2, 2, 1)
-    assert rows_of(store.read(STATE), CLIENT_ID, "uf") == [("1", "SP")]
+    assert rows_of(current_rows(store, STATE), CLIENT_ID, "uf") == [("1", "SP")]
 
 
 def test_a_reloaded_report_replaces_its_indicators(spark, store):
