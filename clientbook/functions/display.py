@@ -42,16 +42,17 @@ def format_count(cell: Column) -> Column:
     return F.coalesce(clean_cell(cell), F.lit("0"))
 
 
-def field_texts(columns: Iterable[str]) -> Column:
+def field_texts(columns: Iterable[str], inside: str | None = None) -> Column:
     """Report columns as one array of texts: tiers whole, ratios with 10 decimals and money with 2.
 
-    Fixed decimals keep floating-point noise out of the change log.
+    Fixed decimals keep floating-point noise out of the change log. The columns may lie `inside` a struct.
     """
 
-    def as_text(column: str) -> str:
-        if DERIVED_SCHEMA.get(column) != "double":
-            return f"CAST(`{column}` AS string)"
-        zeros = "0" * (10 if "pct" in column else 2)
+    def as_text(name: str) -> str:
+        column = f"{inside}.`{name}`" if inside else f"`{name}`"
+        if DERIVED_SCHEMA.get(name) != "double":
+            return f"CAST({column} AS string)"
+        zeros = "0" * (10 if "pct" in name else 2)
         # Most values are whole, and writing those directly is much faster than the general formatter.
         # The reciprocal rules out negative values, negative zero and values too large to be exact.
         is_whole = f"{column} = rint({column}) AND pow({column}, -1) > 1e-15"

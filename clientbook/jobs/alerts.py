@@ -5,8 +5,10 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from clientbook.jobs.ledger import latest_runs
+from clientbook.jobs.merge import current_rows, merge_rows, rows_with_keys
 from clientbook.jobs.tables import ALERTS, CATALOG, UPLOADS
 from clientbook.operators.alerts import (
     dead_run_alerts,
@@ -16,15 +18,19 @@ from clientbook.operators.alerts import (
     repeated_file_alerts,
     stale_file_alerts,
 )
-from clientbook.operators.skew import with_keys_of
-from clientbook.sources.folders import materialize
+from clientbook.operators.columns import conform
+from clientbook.sources.folders import materialize_observing
 from clientbook.sources.store import Store
 
 
 def record_alerts(store: Store, alerts: DataFrame) -> DataFrame:
     """Append the alerts whose key isn't stored yet, and return those."""
     with store.batch() as batch:
-        return batch.append_unseen(ALERTS, alerts, ["dedup_key"])
+        unseen = conform(alerts, ALERTS.schema).join(current_rows(batch, ALERTS), "dedup_key", "left_anti")
+        new, counted = materialize_observing(unseen.select(*ALERTS.schema), rows=F.count("*"))
+        if counted.rows:
+            merge_rows(batch, ALERTS, new, counted.rows)
+    return new
 
 
 def check_repeats(store: Store) -> DataFrame:
@@ -34,7 +40,7 @@ def check_repeats(store: Store) -> DataFrame:
 
 def check_feed(store: Store, first_day: date, last_day: date) -> DataFrame:
     """Alert on a store's days without a file, repeated and outdated reports, and dead loads. Returns the new alerts."""
-    catalog, uploads = store.read(CATALOG), store.read(UPLOADS)
+    catalog, uploads = current_rows(store, CATALOG), store.read(UPLOADS)
     arrivals = catalog.select("downloaded_at").union(uploads.select("uploaded_at"))
     found = (
         missing_file_alerts(arrivals, "downloaded_at", first_day, last_day)
@@ -47,7 +53,7 @@ def check_feed(store: Store, first_day: date, last_day: date) -> DataFrame:
 
 def merge_signals(store: Store, signals: DataFrame) -> None:
     """Take in raised signals in any order: an earlier signal that comes late displaces the stored one."""
-    incoming = materialize(earliest_alerts(keyed_signals(signals)))
+    incoming, counted = materialize_observing(earliest_alerts(keyed_signals(signals)), rows=F.count("*"))
     with store.batch() as batch:
-        rivals = with_keys_of(batch.read(ALERTS), incoming, "dedup_key")
-        batch.upsert(ALERTS, earliest_alerts(rivals.unionByName(incoming, allowMissingColumns=True)))
+        rivals = rows_with_keys(batch, ALERTS, incoming).unionByName(incoming, allowMissingColumns=True)
+        merge_rows(batch, ALERTS, earliest_alerts(rivals), counted.rows)

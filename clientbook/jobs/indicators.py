@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import standard_name
+from clientbook.jobs.merge import current_rows
 from clientbook.jobs.tables import CATALOG, INDICATORS, RUNS
 from clientbook.jobs.workbooks import stored_uploads
 from clientbook.operators.indicators import SUMMARY_SHEETS, indicator_snapshots, latest_snapshots
@@ -32,10 +33,11 @@ def update_indicators(store: Store, cells: DataFrame, catalog: DataFrame, runs:
 
 def update_indicators_from_files(store: Store, since: date | None = None) -> DataFrame:
     """As `update_indicators`, for the store's loaded workbooks: all, or those that arrived `since` a day."""
-    files = store.read(CATALOG).where("is_processed")
+    files = current_rows(store, CATALOG).where("is_processed")
     uploads = stored_uploads(store, files.where(F.col("downloaded_at") >= F.lit(since)) if since else files)
     uploads = uploads.selectExpr("file_id AS upload_id", "content")
     is_summary = standard_name(F.col("sheet_name")).isin(*SUMMARY_SHEETS)
     sheets = materialize(list_sheets(read_outlines(uploads)).where(is_summary))
     cells = headed_cells(uploads, sheets).withColumnRenamed("upload_id", "file_id")
-    return update_indicators(store, cells, files, store.read(RUNS))
+    # Files that are loaded together finish together, so their arrival tells which is the later.
+    return update_indicators(store, cells, files, store.read(RUNS).withColumn("finished_at", F.col("loaded_at")))

@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientbook.jobs.merge import current_rows, merge_rows, rows_with_keys
 from clientbook.jobs.tables import ALERTS, DIVERGENCES, REGISTRY_CACHE, VERIFIED_CLIENTS
 from clientbook.layout import CLIENT_ID
 from clientbook.operators import registry
 from clientbook.operators.alerts import divergence_warnings
 from clientbook.operators.merge import latest_per_client
-from clientbook.operators.skew import salted_join, with_keys_of
+from clientbook.operators.skew import salted_join
+from clientbook.session import side_by_side
 from clientbook.sources.folders import materialize
 from clientbook.sources.store import Store
 
@@ -20,9 +22,9 @@ from clientbook.sources.store import Store
 def refresh_registry(store: Store, replies: DataFrame) -> DataFrame:
     """Apply landed replies to the stored cache, writing only their companies, and return the cache."""
     with store.batch() as batch:
-        concerned = with_keys_of(batch.read(REGISTRY_CACHE), replies, "cnpj")
-        batch.upsert(REGISTRY_CACHE, registry.refresh_cache(concerned, registry.parse_replies(replies)))
-        return batch.read(REGISTRY_CACHE).select(*registry.CACHE_SCHEMA)
+        concerned = rows_with_keys(batch, REGISTRY_CACHE, replies)
+        merge_rows(batch, REGISTRY_CACHE, registry.refresh_cache(concerned, registry.parse_replies(replies)))
+        return current_rows(batch, REGISTRY_CACHE).select(*registry.CACHE_SCHEMA)
 
 
 def verify_companies(store: Store, reports: DataFrame, replies: DataFrame, as_of: datetime) -> DataFrame:
@@ -33,25 +35,25 @@ def verify_companies(store: Store, reports: DataFrame, replies: DataFrame, as_of
     until it has a newer one than the last that was compared.
     """
     with store.batch() as batch:
-        cache = batch.read(REGISTRY_CACHE)
+        cache = current_rows(batch, REGISTRY_CACHE)
         clients = materialize(latest_per_client(reports))
         due = registry.due_for_comparison(clients, cache, as_of).select("cnpj")
         parsed = registry.parse_replies(salted_join(replies, due, ["cnpj"], "reply_id", "left_semi"))
         checked = materialize(registry.take_uncompared(registry.refresh_cache(cache.join(due, "cnpj"), parsed)))
         known = checked.where("found")
 
-        def update_cache() -> DataFrame:
-            return batch.upsert(REGISTRY_CACHE, checked)
+        def update_cache() -> None:
+            merge_rows(batch, REGISTRY_CACHE, checked)
 
-        def attach_registry_columns() -> DataFrame:
+        def attach_registry_columns() -> None:
             verified = clients.join(registry.registry_view(known).withColumnRenamed("cnpj", CLIENT_ID), CLIENT_ID)
-            return batch.upsert(VERIFIED_CLIENTS, verified)
+            merge_rows(batch, VERIFIED_CLIENTS, verified)
 
         def record_divergences() -> DataFrame:
             differing = registry.compare_with_registry(clients, known, keep=["found_at"])
             found = batch.append(DIVERGENCES, differing.withColumn("job_id", F.lit(batch.id)))
-            batch.upsert(ALERTS, divergence_warnings(registry.digest(found, "job_id")))
+            merge_rows(batch, ALERTS, divergence_warnings(registry.digest(found, "job_id")))
             return found
 
-        *_, divergences = batch.side_by_side(update_cache, attach_registry_columns, record_divergences)
+        *_, divergences = side_by_side(store.spark, update_cache, attach_registry_columns, record_divergences)
     return registry.check_outcomes(due, checked, divergences)

@@ -5,8 +5,7 @@ Every load has a folder of its own, so replacing or purging one neither reads no
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +13,39 @@ from clientbook.jobs.tables import SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
-from clientbook.operators.skew import lookup_join
-from clientbook.sources.folders import materialize
+from clientbook.operators.skew import lookup_join, row_bytes
+from clientbook.sources.folders import materialize_observing
 from clientbook.sources.store import Batch, Store
 
 
-def stage_loads(
-    batch: Batch, rows: DataFrame, loads: DataFrame, prepare: Callable[[DataFrame], DataFrame] = clean_whole_rows
-) -> DataFrame:
-    """Store the prepared rows of some loads in place of any earlier copy, and return them.
+def drop_snapshots(batch: Batch, jobs: DataFrame) -> None:
+    """Take out, unread, the folders of the loads that any of the given rows names."""
+    if folders := batch.folders(SNAPSHOTS):
+        listed = batch.spark.createDataFrame(pa.table({"name": folders}))
+        named = jobs.select(F.expr(SNAPSHOTS.subfolder[1]).alias("job")).distinct()
+        affected = listed.join(named, F.substring_index("name", "=", -1) == F.col("job"), "left_semi")
+        batch.release(SNAPSHOTS, [folder.name for folder in affected.collect()])
+
 
-    `loads` has each one's `etl_job_id`. Its further columns are stamped on the rows.
-    """
-    batch.drop_subfolders(SNAPSHOTS, loads)
-    return batch.append(SNAPSHOTS, prepare(lookup_join(rows, loads, [JOB_ID], spread_by="row_no")))
+def stage_loads(batch: Batch, rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """Store the rows of some loads in place of any earlier copy of those loads, and return them."""
+    drop_snapshots(batch, loads)
+    return batch.append(SNAPSHOTS, rows)
 
 
 def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> None:
     """Stage the cleaned, non-blank rows of every load that passes the quality gate."""
-    passed = quality_gate(flag_blank_rows(reports), max_bad_pct).where("passed").select(JOB_ID)
+    gate = quality_gate(flag_blank_rows(reports), max_bad_pct)
+    passed, keys = materialize_observing(gate.where("passed").select(JOB_ID), size=F.sum(row_bytes([JOB_ID])))
+    rows = lookup_join(without_blank_rows(reports), passed, [JOB_ID], "row_no", few_bytes=keys.size or 0)
     with store.batch() as batch:
-        stage_loads(batch, without_blank_rows(reports), materialize(passed))
+        stage_loads(batch, clean_whole_rows(rows), passed)
 
 
 def import_snapshots(store: Store, reports: DataFrame) -> None:
     """Stage all given rows, cleaned but unjudged, as when moving snapshots in from elsewhere."""
     with store.batch() as batch:
-        batch.drop_subfolders(SNAPSHOTS, reports)
-        batch.append(SNAPSHOTS, clean_whole_rows(reports))
+        stage_loads(batch, clean_whole_rows(reports), reports)
 
 
 def read_snapshots(store: Store) -> DataFrame:
@@ -63,4 +67,4 @@ def summarize_snapshots(snapshots: DataFrame) -> DataFrame:
 def purge_jobs(store: Store, jobs: DataFrame) -> None:
     """Take all rows of the given jobs out of the snapshot table, without touching those of other jobs."""
     with store.batch() as batch:
-        batch.drop_subfolders(SNAPSHOTS, jobs)
+        drop_snapshots(batch, jobs)

@@ -1,15 +1,16 @@
-"""Setting up and migrating the stored client state."""
+"""Setting up, merging into and migrating the stored client state."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientbook.jobs.merge import current_rows, in_buckets_of, last_change, merge_rows, replace_rows
 from clientbook.jobs.tables import SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID
 from clientbook.operators.enrichment import enrich, upgrade_layout
 from clientbook.operators.merge import accepted_rows, collapse_spellings
-from clientbook.sources.folders import materialize
+from clientbook.sources.folders import materialize_observing
 from clientbook.sources.store import Store
 
 
@@ -19,25 +20,29 @@ def _with_id(clients: DataFrame) -> DataFrame:
 
 def adopt_state(store: Store, clients: DataFrame) -> None:
     """Start a store that has no state yet from existing client rows, deriving their 28 columns."""
-    store.initialize(STATE, enrich(_with_id(clients)))
+    with store.batch() as batch:
+        if not last_change(batch, STATE):
+            replace_rows(batch, STATE, enrich(_with_id(clients)), clients.count())
 
 
 def upgrade_state(store: Store, clients: DataFrame) -> DataFrame:
     """Store client rows of the old or the current layout as the state, without recomputing anything."""
     with store.batch() as batch:
-        return batch.replace(STATE, upgrade_layout(_with_id(clients)))
+        replace_rows(batch, STATE, upgrade_layout(_with_id(clients)), clients.count())
+        return current_rows(batch, STATE)
 
 
 def upsert_clients(store: Store, clients: DataFrame) -> DataFrame:
-    """Merge one cleaned row per client into the table of source columns, writing only those, and return the table."""
+    """Merge one cleaned row per client into the table of source columns, unless it is older, and return the table."""
     with store.batch() as batch:
-        batch.upsert(SOURCE_STATE, accepted_rows(clients, batch.read(SOURCE_STATE)))
-        return batch.read(SOURCE_STATE)
+        offered = in_buckets_of(batch, SOURCE_STATE, clients)
+        merge_rows(batch, SOURCE_STATE, accepted_rows(offered, current_rows(batch, SOURCE_STATE)))
+        return current_rows(batch, SOURCE_STATE)
 
 
 def dedupe_state(store: Store, clients: DataFrame) -> DataFrame:
     """Store one row per tax id as the table of source columns, and tell which rows each stands for."""
-    collapsed = materialize(collapse_spellings(clients))
+    collapsed, counted = materialize_observing(collapse_spellings(clients), rows=F.count("*"))
     with store.batch() as batch:
-        batch.replace(SOURCE_STATE, collapsed)
+        replace_rows(batch, SOURCE_STATE, collapsed, counted.rows)
     return collapsed

@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
-from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_SCHEMA, SOURCE_SCHEMA, STAMP_SCHEMA, texts
+from collections.abc import Mapping
+
+from clientbook.layout import CLIENT_ID, ID_DIGITS, JOB_ID, REPORT_SCHEMA, SOURCE_SCHEMA, STAMP_SCHEMA, Schema, texts
 from clientbook.operators.alerts import FEED_ALERT_SCHEMA
 from clientbook.operators.merge import OUTCOMES
 from clientbook.operators.registry import REGISTRY_COLUMNS, STAMPED_CACHE_SCHEMA
 from clientbook.sources.store import Table
 from clientbook.sources.tables import SCHEMAS
 
+
+class KeyedTable:
+    """One row per `key`, kept by `clientbook.jobs.merge` in two plain tables: the `settled` rows and `recent` changes.
+
+    `search_keys` are further stored columns, each a SQL expression of the key. Parquet keeps a Bloom filter of
+    each, so a search for a few values skips the row groups that lack them.
+    """
+
+    def __init__(self, name: str, schema: Schema, key: str, search_keys: Mapping[str, str] | None = None):
+        self.name, self.schema, self.key, self.search_keys = name, schema, key, search_keys or {}
+        stored = {**schema, **texts(*self.search_keys)}
+        options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in self.search_keys}
+        options["parquet.bloom.filter.adaptive.enabled"] = "true"
+        self.settled = Table(name, stored, bucket_by=key, write_options=options)
+        self.recent = Table(f"{name}_changes", stored, sort_by=(key,), write_options=options)
+
+
 # One enriched row per client.
-STATE = Table("state", REPORT_SCHEMA, key=CLIENT_ID)
+STATE = KeyedTable(
+    "state", REPORT_SCHEMA, CLIENT_ID, search_keys={ID_DIGITS: f"nullif(regexp_replace({CLIENT_ID}, '[^0-9]', ''), '')"}
+)
 
 # One row per client, for users who keep only the source columns.
-SOURCE_STATE = Table("source_state", SOURCE_SCHEMA, key=CLIENT_ID)
+SOURCE_STATE = KeyedTable("source_state", SOURCE_SCHEMA, key=CLIENT_ID)
 
 # The rows of every load, in a folder per load. An id that would make a poor folder name is hashed.
 SNAPSHOTS = Table(
@@ -35,17 +56,33 @@ LAST_EVENT = Table("last_event", {"id": "bigint"})
 
 QUARANTINE = Table("quarantine", {JOB_ID: "string", "row_no": "bigint", **texts("reason", "raw_data")})
 
-# One record per load and attempt. Attempts are ordered by `batch_no`, and the loads of a batch by `load_no`.
+# One run per load (`id`) and attempt. Attempts are ordered by `batch_no`, and the loads of a batch by `load_no`.
+# `loaded_at` is the time that the load's data bears; all other times are read from the clock, in UTC.
 RUNS = Table(
     "runs",
     {
-        **texts("id", "file_id", "status", "verdict", "triggered_by", "error_message"),
-        "started_at": "timestamp_ntz",
-        "finished_at": "timestamp_ntz",
+        **texts("id", "run_id", "file_id", "status", "verdict", "triggered_by", "error_message"),
+        **dict.fromkeys(("loaded_at", "started_at", "finished_at"), "timestamp_ntz"),
         "passed": "boolean",
         "retry_count": "int",
         **dict.fromkeys(("batch_no", "load_no", "content_hash"), "bigint"),
         **dict.fromkeys(("rows_total", "rows_bad", "rows_ok", "clients", *OUTCOMES), "bigint"),
+        "steps": (
+            "array<struct<step_no:int,step_name:string,step_status:string,"
+            "step_started_at:timestamp_ntz,step_finished_at:timestamp_ntz,step_error:string>>"
+        ),
+    },
+)
+
+# What retention did at the end of each load that ran with it.
+RETENTION_LOG = Table(
+    "retention_log",
+    {
+        JOB_ID: "string",
+        **dict.fromkeys(("batch_no", "load_no"), "bigint"),
+        "passed": "boolean",
+        "cutoff": "timestamp_ntz",
+        **dict.fromkeys(("rows_purged", "events_logged", "events_expired", "events_kept"), "bigint"),
     },
 )
 
@@ -60,7 +97,7 @@ UPLOADS = Table(
     },
 )
 
-CATALOG = Table("catalog", SCHEMAS["file_catalog"], key="id")
+CATALOG = KeyedTable("catalog", SCHEMAS["file_catalog"], key="id")
 
 # The bytes of registered files, in a folder per day of arrival.
 RAW_FILES = Table(
@@ -86,22 +123,23 @@ INDICATORS = Table(
     },
 )
 
-ALERTS = Table(
+ALERTS = KeyedTable(
     "alerts",
     FEED_ALERT_SCHEMA | {"signal_id": "bigint", "created_at": "timestamp_ntz", "suppressed": "bigint"},
     key="dedup_key",
 )
 
-REGISTRY_CACHE = Table("registry_cache", STAMPED_CACHE_SCHEMA, key="cnpj")
+REGISTRY_CACHE = KeyedTable("registry_cache", STAMPED_CACHE_SCHEMA, key="cnpj")
 
 # The bank's row of each company that the registry knows, with the registry's columns beside it.
-VERIFIED_CLIENTS = Table("verified_clients", SOURCE_SCHEMA | texts(*REGISTRY_COLUMNS), key=CLIENT_ID)
+VERIFIED_CLIENTS = KeyedTable("verified_clients", SOURCE_SCHEMA | texts(*REGISTRY_COLUMNS), key=CLIENT_ID)
 
 DIVERGENCES = Table(
     "divergences", {**texts("job_id", "cnpj", "campo", "valor_banco", "valor_rf"), "found_at": "timestamp_ntz"}
 )
 
-ALL_TABLES = (
-    STATE, SOURCE_STATE, SNAPSHOTS, HISTORY, LAST_EVENT, QUARANTINE, RUNS, UPLOADS, CATALOG, RAW_FILES,
-    EXTRACTED_ROWS, UNREADABLE_FILES, INDICATORS, ALERTS, REGISTRY_CACHE, VERIFIED_CLIENTS, DIVERGENCES,
+KEYED_TABLES = (STATE, SOURCE_STATE, CATALOG, ALERTS, REGISTRY_CACHE, VERIFIED_CLIENTS)
+PLAIN_TABLES = (
+    SNAPSHOTS, HISTORY, LAST_EVENT, QUARANTINE, RUNS, RETENTION_LOG, UPLOADS, RAW_FILES,
+    EXTRACTED_ROWS, UNREADABLE_FILES, INDICATORS, DIVERGENCES,
 )

@@ -12,6 +12,9 @@ PARTNER_ID = "cd_cpf_cnpj_parceiro"
 CONSULTANT_ID = "cd_cpf_cnpj_consultor"
 TAX_ID_COLUMNS = (CLIENT_ID, PARTNER_ID, CONSULTANT_ID)
 
+# The digits of the client id, stored beside it because old ids still carry punctuation.
+ID_DIGITS = "id_digits"
+
 # The as-of date of a row, which serves as its version.
 REPORT_DATE = "data_base"
 

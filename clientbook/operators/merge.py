@@ -15,7 +15,7 @@ from clientbook.functions.display import field_texts
 from clientbook.functions.text import digits_only
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE, SOURCE_FIELDS
 from clientbook.operators.cleansing import clean_report, client_rows
-from clientbook.operators.skew import Order, first_per_key
+from clientbook.operators.skew import Order, first_per_key, salted_join
 
 OUTCOMES = INSERTED, REPLACED, LATE = "inserted", "replaced", "late"
 
@@ -44,25 +44,36 @@ def latest_per_load(rows: DataFrame, ties: Sequence[str] = ("row_no",)) -> DataF
 
 
 def merge_latest(
-    batch: DataFrame, state: DataFrame, key: str = CLIENT_ID, version: str | None = REPORT_DATE, ties: Order = ()
+    batch: DataFrame,
+    state: DataFrame,
+    key: str = CLIENT_ID,
+    version: str | None = REPORT_DATE,
+    ties: Order = (),
+    of_key: Sequence[str] = (),
 ) -> DataFrame:
-    """Upsert a batch into a state and return the new state.
+    """Upsert a batch into a state with distinct keys, and return the new state.
 
     A batch row replaces the whole stored row, nulls included, unless its version is older. Without
     a version column it always does. `ties` orders batch rows of equal key and version, best first.
     Rows without a key are left out, and keys that the batch lacks stay.
+
+    The state only takes part in merge joins on the key. If it is bucketed and the batch is dealt out
+    alike, it is not shuffled, and the result is dealt out alike too. Naming columns that follow from
+    the key as `of_key` lets filters on them reach the batch's files.
     """
-    both = batch.withColumn("_incoming", F.lit(True)).unionByName(state, allowMissingColumns=True)
-    order = [*([version_of(version).desc()] if version else []), F.desc("_incoming"), *ties]
-    merged = first_per_key(both.where(F.col(key).isNotNull()), [key], order)
+    order = [*([version_of(version).desc()] if version else []), *ties, key]
+    newest = first_per_key(batch.where(F.col(key).isNotNull()), [key, *of_key], order)
+    accepted = accepted_rows(newest, state, key, version) if version else newest
+    unchanged = state.where(F.col(key).isNotNull()).join(accepted.select(key).hint("merge"), key, "left_anti")
+    merged = unchanged.unionByName(accepted, allowMissingColumns=True)
     return merged.selectExpr(*(f"`{name}`" for name in state.columns))
 
 
-def accepted_rows(batch: DataFrame, state: DataFrame) -> DataFrame:
-    """The rows of a batch, one per client, that `merge_latest` would store. Only ids and versions are read back."""
-    stored = state.select(CLIENT_ID, version_of().alias("_stored_version"))
-    compared = batch.where(F.col(CLIENT_ID).isNotNull()).join(stored, CLIENT_ID, "left")
-    return compared.where(version_of() >= version_of("_stored_version")).drop("_stored_version")
+def accepted_rows(batch: DataFrame, state: DataFrame, key: str = CLIENT_ID, version: str = REPORT_DATE) -> DataFrame:
+    """The rows of a batch, one per key, that `merge_latest` would store. Only keys and versions are read back."""
+    stored = state.select(key, version_of(version).alias("_stored_version"))
+    compared = batch.where(F.col(key).isNotNull()).join(stored.hint("merge"), key, "left")
+    return compared.where(version_of(version) >= version_of("_stored_version")).drop("_stored_version")
 
 
 def replay(
@@ -72,6 +83,7 @@ def replay(
     fields: Sequence[str] = SOURCE_FIELDS,
     ties: Sequence[str] = ("row_no",),
     carry: Sequence[Column] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """What merging the loads one by one would do, computed for all of them at once.
 
@@ -82,23 +94,21 @@ def replay(
 
     The stored version is always the greatest seen so far, so a running maximum tells which rows
     are late. Repeats are removed first, which leaves a client at most one row per load, and a very
-    long series of loads is cut into eras that are replayed side by side.
+    long series of loads is cut into eras that are replayed side by side. The state is joined last,
+    so one that is bucketed by client into `partitions` is not shuffled.
     """
     cells = field_texts(fields).alias("cells")
     compact = rows.select(CLIENT_ID, REPORT_DATE, JOB_ID, "row_no", "loaded_at", "file_id", "load_no", cells, *carry)
-    steps = latest_per_load(compact, ties)
-    if state is not None:
-        stored = state.where(F.col(CLIENT_ID).isNotNull()).select(CLIENT_ID, REPORT_DATE, cells)
-        steps = steps.unionByName(stored, allowMissingColumns=True)
-    steps = steps.withColumn("_era", F.expr(f"coalesce(load_no div {LOADS_PER_ERA}, 0)"))
-    if load_count >= LOADS_PER_ERA:
+    steps = latest_per_load(compact, ties).withColumn("_era", F.expr(f"load_no div {LOADS_PER_ERA}"))
+    has_eras = load_count >= LOADS_PER_ERA
+    if has_eras:
         steps = steps.unionByName(_stored_when_era_begins(steps), allowMissingColumns=True)
+    elif partitions:
+        steps = steps.repartition(partitions, CLIENT_ID)
 
-    # Stored rows have no load number and come first.
+    # Rows carried over from earlier eras have no load number and come first.
     in_order = Window.partitionBy(CLIENT_ID, "_era").orderBy(F.asc_nulls_first("load_no"))
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    stored_version = F.col("_stored_version")
-    outcome = F.when(stored_version.isNull(), INSERTED).when(version_of() >= stored_version, REPLACED).otherwise(LATE)
     whole_era = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     merit = F.struct(version_of(), "load_no")
     # None of these depends on another, so one pass over a client's rows computes all three.
@@ -107,12 +117,25 @@ def replay(
         "previous": F.max_by("cells", merit).over(earlier),
         "_winner": F.max(merit).over(whole_era),
     }
-    return (
-        steps.withColumns(so_far)
-        .withColumns({"outcome": outcome, "stands": F.col("load_no") == F.col("_winner.load_no")})
-        .where(F.col("load_no").isNotNull())
-        .drop("_stored_version", "_winner", "_era")
-    )
+    steps = steps.withColumns(so_far).where(F.col("load_no").isNotNull())
+    if state is not None:
+        steps = _starting_from(state, steps, fields, has_eras)
+
+    stored_version = F.col("_stored_version")
+    outcome = F.when(stored_version.isNull(), INSERTED).when(version_of() >= stored_version, REPLACED).otherwise(LATE)
+    stands = (F.col("load_no") == F.col("_winner.load_no")) & (outcome != LATE)
+    return steps.withColumns({"outcome": outcome, "stands": stands}).drop("_stored_version", "_winner", "_era")
+
+
+def _starting_from(state: DataFrame, steps: DataFrame, fields: Sequence[str], has_eras: bool) -> DataFrame:
+    """Make a client's row of the state the predecessor of each step before which no load has replaced it."""
+    stored = state.select(CLIENT_ID, F.struct(version_of().alias("_version"), *fields).alias("_first")).hint("merge")
+    keys = [CLIENT_ID]
+    both = salted_join(steps, stored, keys, "_era", "left") if has_eras else steps.join(stored, keys, "left")
+    first, since = F.col("_first._version"), F.col("_stored_version")
+    outlasts = first.isNotNull() & (since.isNull() | (first > since))
+    previous = F.when(outlasts, field_texts(fields, inside="_first")).otherwise(F.col("previous"))
+    return both.withColumns({"previous": previous, "_stored_version": F.greatest(first, since)}).drop("_first")
 
 
 def _stored_when_era_begins(steps: DataFrame) -> DataFrame:

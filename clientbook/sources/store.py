@@ -2,7 +2,7 @@
 
 Plain Parquet can't be updated in place, and overwriting a table destroys it if the job dies. So a
 job writes only to fresh folders below `<root>/<table>`, and finishes by publishing one small file
-that lists the folders making up each table. Nothing is ever overwritten or deleted.
+that lists the folders making up each table. A table is simply all rows of its folders.
 """
 
 from __future__ import annotations
@@ -11,26 +11,22 @@ import json
 import logging
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientbook.layout import Schema, ddl, texts
 from clientbook.operators.columns import conform
-from clientbook.operators.skew import first_per_key
-from clientbook.session import side_by_side
+from clientbook.sources.buckets import read_bucketed, write_bucketed
 from clientbook.sources.folders import Location, scratch_folder
 
 _log = logging.getLogger(__name__)
 
-# Folders below this size are worth merging.
-SMALL_FOLDER_BYTES = 64 * 1024 * 1024
-
-# The most folders of changed rows that may lie on top of a keyed table.
-MAX_UPDATE_FOLDERS = 16
+# The names of each table's folders, oldest first.
+Listing = dict[str, list[str]]
 
 
 @dataclass(frozen=True)
@@ -38,14 +34,14 @@ class Table:
     """How a table is laid out.
 
     `subfolder` is a name and the SQL expression by which each write is divided; its values must be fit for a path.
-    In a table with a `key`, a later write's row takes the place of an earlier one with the same key.
+    A table with `bucket_by` is always written whole, by `Batch.replace_bucketed`.
     """
 
     name: str
     schema: Schema
     subfolder: tuple[str, str] | None = None
     sort_by: tuple[str, ...] = ()
-    key: str | None = None
+    bucket_by: str | None = None
     write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -53,194 +49,135 @@ class Table:
         return ("batch", *(self.subfolder or ())[:1])
 
 
-class Store:
-    """A folder of tables. Any number of jobs may read it; of two that write at once, the later fails."""
+class Tables:
+    """Tables below a root, as a listing has them."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._last_seen: int | None = None
+    def __init__(self, spark: SparkSession, root: str, listing: Listing):
+        self.spark, self.root, self._listing = spark, root, listing
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
-        """An empty store that lasts as long as this Spark application."""
-        return cls(spark, scratch_folder(spark, "store"))
+    def listing(self) -> Listing:
+        return self._listing
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as last published, empty if it was never written."""
-        return self.read_folders(table, self.folders(table))
+    def frozen(self) -> Tables:
+        """The tables as they are now, for a reader that needs several from the same moment."""
+        return Tables(self.spark, self.root, dict(self.listing()))
 
     def folders(self, table: Table) -> list[str]:
-        """The names of the folders that make up a table, oldest first."""
-        return self._published()[1].get(table.name, [])
-
-    def read_folders(self, table: Table, names: Sequence[str]) -> DataFrame:
-        """The rows of a table as the named folders, oldest first, have them."""
-        if not table.key or len(names) < 2:
-            return self.scan(table, names).selectExpr(*table.schema)
-        base, updates = self.scan(table, names[:1]), self.scan(table, names[1:])
-        newest = first_per_key(updates, [table.key], [F.desc("batch")]) if len(names) > 2 else updates
-        unchanged = base.join(updates.select(table.key), table.key, "left_anti")
-        return unchanged.unionByName(newest).selectExpr(*table.schema)
-
-    def scan(self, table: Table, names: Sequence[str]) -> DataFrame:
-        """Every row in the named folders, with the columns that its path holds."""
+        return self.listing().get(table.name, [])
+
+    def path(self, table: Table, folder: str) -> str:
+        return f"{self.root}/{table.name}/batch={folder}"
+
+    def buckets(self, table: Table) -> int:
+        """The number of buckets of a bucketed table, which its folder's name tells; 0 if it was never written."""
+        return max((int(folder.rpartition("=")[2]) for folder in self.folders(table)), default=0)
+
+    def read(self, table: Table) -> DataFrame:
+        """The rows of a table, none if it was never written."""
+        now = self.frozen()
+        if table.bucket_by and (buckets := now.buckets(table)):
+            path = Location(self.spark, now.path(table, *now.folders(table))).uri()
+            return read_bucketed(self.spark, path, table.schema, table.bucket_by, buckets)
+        return now.read_folders(table, now.folders(table))
+
+    def read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return self.scan(table, folders).selectExpr(*table.schema)
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """Every row in the named folders, with the columns that its path holds. `batch` rises from write to write."""
         schema = texts(*table.folder_columns) | table.schema
-        if not names:
+        if not folders:
             return conform(self.spark.range(0).drop("id").where("false"), schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*(self.path(table, name) for name in names))
+        return reader.parquet(*(self.path(table, folder) for folder in folders))
 
-    def path(self, table: Table, name: str) -> str:
-        return f"{self.root}/{table.name}/batch={name}"
 
-    def size(self, table: Table, names: Sequence[str]) -> int:
-        return sum(Location(self.spark, self.path(table, name)).size() for name in names)
+class Store(Tables):
+    """The tables of a folder as last published. Any number of jobs may read; of two that write, the later fails."""
 
-    def written_folders(self, table: Table, write: str) -> list[str]:
-        """The names of the folders that one write made."""
-        if not table.subfolder:
-            return [write]
-        inside = Location(self.spark, self.path(table, write)).names()
-        return [f"{write}/{name}" for name in sorted(inside) if "=" in name]
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root.rstrip("/"), {})
+        self._last_seen: int | None = None
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The paths of replaced rows and of failed jobs, which may be deleted while no job is running."""
-        used = set(self.folders(table))
-        found = sorted(Location(self.spark, f"{self.root}/{table.name}").names())
-        writes = [name.removeprefix("batch=") for name in found if name.startswith("batch=")]
-        names = [name for write in writes for name in self.written_folders(table, write) or [write]]
-        return [self.path(table, name) for name in names if name not in used]
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Store:
+        """An empty store that lasts as long as this Spark application."""
+        return cls(spark, scratch_folder(spark, "store"))
+
+    def listing(self) -> Listing:
+        return self._published()[1]
 
     def initialize(self, table: Table, rows: DataFrame) -> None:
         """Give a table its first rows. One that has been written before is left alone."""
         with self.batch() as batch:
-            if table.name not in batch.contents:
+            if table.name not in batch.listing():
                 batch.replace(table, rows)
 
     @contextmanager
     def batch(self) -> Iterator[Batch]:
         """Group writes. Readers see them all once the block ends, and none if it raises."""
-        version, contents = self._published()
-        batch = Batch(self, version + 1, dict(contents))
+        version, before = self._published()
+        batch = Batch(self, version + 1, dict(before))
         yield batch
-        if changed := [name for name, folders in batch.contents.items() if folders != contents.get(name)]:
-            self._listing(batch.number).create_text(json.dumps(batch.contents))
+        if changed := [name for name, folders in batch.listing().items() if folders != before.get(name)]:
+            self._listing_file(batch.number).create_text(json.dumps(batch.listing()))
             _log.info("published %s in batch %s of %s", ", ".join(changed), batch.id, self.root)
 
-    def _listing(self, version: int) -> Location:
+    def _listing_file(self, version: int) -> Location:
         return Location(self.spark, f"{self.root}/versions/{version:08d}.json")
 
-    def _published(self) -> tuple[int, dict[str, list[str]]]:
+    def _published(self) -> tuple[int, Listing]:
         """The newest version and its folders. Versions are listed once, and from then on only counted up."""
         version = self._last_seen
         if version is None:
             newest = Location(self.spark, f"{self.root}/versions/*.json").last_match()
             version = int(newest.removesuffix(".json")) if newest else 0
-        while self._listing(version + 1).exists():
+        while self._listing_file(version + 1).exists():
             version += 1
         self._last_seen = version
-        return version, json.loads(self._listing(version).read_text()) if version else {}
+        return version, json.loads(self._listing_file(version).read_text()) if version else {}
 
 
-class Batch:
-    """The writes of one job. Each returns the written rows, read back, unless it says otherwise."""
+class Batch(Tables):
+    """The tables with what one job has written so far. Each write returns the written rows, read back."""
 
-    def __init__(self, store: Store, number: int, contents: dict[str, list[str]]):
-        self.store, self.number, self.contents = store, number, contents
-        self.id = f"{number:08d}-{uuid.uuid4().hex[:12]}"
+    def __init__(self, store: Store, number: int, listing: Listing):
+        super().__init__(store.spark, store.root, listing)
+        self.number, self.id = number, f"{number:08d}-{uuid.uuid4().hex[:12]}"
         self._writes: Counter[str] = Counter()
 
-    def read(self, table: Table) -> DataFrame:
-        """A table as it stands, with what this batch has written so far."""
-        return self.store.read_folders(table, self._folders(table))
-
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, instead_of=[])
+        write, divided_by = self._new_folder(table), table.folder_columns[1:]
+        rows = conform(rows, table.schema)
+        if table.subfolder:
+            rows = rows.withColumn(table.subfolder[0], F.expr(table.subfolder[1]))
+        if table.sort_by:
+            rows = rows.sortWithinPartitions(*divided_by, *table.sort_by)
+        rows.write.options(**table.write_options).partitionBy(*divided_by).parquet(self.path(table, write))
+        inside = sorted(Location(self.spark, self.path(table, write)).names()) if divided_by else []
+        written = [f"{write}/{name}" for name in inside if "=" in name] if divided_by else [write]
+        self._listing[table.name] = [*self.folders(table), *written]
+        return self.read_folders(table, [write])
 
     def append_unseen(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append only the rows whose keys the table doesn't hold yet."""
         return self.append(table, rows.join(self.read(table), list(keys), "left_anti"))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        return self._write(table, rows, instead_of=self._folders(table))
-
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Append rows with distinct keys to a keyed table, at a cost that follows their number, not the table's.
-
-        Earlier updates are merged with each other once they are many, and with the rest once they rival it in size.
-        """
-        folders = self._folders(table)
-        base, updates = folders[:1], folders[1:]
-        update_bytes = self.store.size(table, updates)
-        if update_bytes > SMALL_FOLDER_BYTES and 2 * update_bytes > self.store.size(table, base):
-            self._merge(table, folders)
-        elif len(updates) >= MAX_UPDATE_FOLDERS:
-            self._merge(table, updates)
+        self.release(table, self.folders(table))
         return self.append(table, rows)
 
-    def keep_only(self, table: Table, condition: Column) -> DataFrame:
-        """Reduce a table to the rows that meet a never-null condition, and return it.
-
-        A folder with no such row is let go, and only one with rows of both kinds is rewritten.
-        """
-        name = F.concat_ws(f"/{table.folder_columns[-1]}=", *table.folder_columns)
-        rows = self.store.scan(table, self._folders(table)).select(name.alias("name"), condition.alias("stays"))
-        # At most one row per folder of the table comes back.
-        verdicts = rows.groupBy("name").agg(F.bool_or("stays").alias("any"), F.bool_and("stays").alias("all"))
-        affected = verdicts.where(~F.col("all")).collect()
-        if mixed := [folder.name for folder in affected if folder.any]:
-            self.append(table, self.store.scan(table, mixed).where(condition))
-        self._let_go(table, [folder.name for folder in affected])
-        return self.read(table)
-
-    def drop_subfolders(self, table: Table, rows: DataFrame) -> None:
-        """Take out, unread, every subfolder to which any of the given rows would be written."""
-        if folders := self._folders(table):
-            listed = self.store.spark.range(1, numPartitions=1).select(
-                F.explode(F.split(F.lit("\n".join(folders)), "\n")).alias("name")
-            )
-            values = rows.select(F.expr(table.subfolder[1]).alias("value")).distinct()
-            named = listed.join(values, F.substring_index("name", "=", -1) == F.col("value"), "left_semi")
-            self._let_go(table, [folder.name for folder in named.collect()])
-
-    def merge_small_folders(self, table: Table) -> None:
-        """Rewrite a table's small folders as one per subfolder value, and a keyed table's updates as one."""
-        folders = self._folders(table)
-        if table.key:
-            return self._merge(table, folders[1:])
-
-        def with_peers(names: Sequence[str]) -> list[str]:
-            peers = Counter(name.partition("/")[2] for name in names)
-            return [name for name in names if peers[name.partition("/")[2]] > 1]
-
-        small = [name for name in with_peers(folders) if self.store.size(table, [name]) < SMALL_FOLDER_BYTES]
-        return self._merge(table, with_peers(small))
-
-    def side_by_side(self, *writes: Callable[[], DataFrame | None]) -> list[DataFrame | None]:
-        """Run writes to different tables at once."""
-        return side_by_side(self.store.spark, *writes)
-
-    def _folders(self, table: Table) -> list[str]:
-        return self.contents.get(table.name, [])
-
-    def _let_go(self, table: Table, names: Sequence[str]) -> None:
-        if gone := set(names):
-            self.contents[table.name] = [name for name in self._folders(table) if name not in gone]
-
-    def _merge(self, table: Table, names: Sequence[str]) -> None:
-        if len(names) > 1:
-            self._write(table, self.store.read_folders(table, names), instead_of=names)
-
-    def _write(self, table: Table, rows: DataFrame, instead_of: Sequence[str]) -> DataFrame:
+    def replace_bucketed(self, table: Table, rows: DataFrame, buckets: int) -> None:
+        folder = f"{self._new_folder(table)}/buckets={buckets}"
+        path = Location(self.spark, self.path(table, folder)).uri()
+        write_bucketed(conform(rows, table.schema), path, table.bucket_by, buckets, table.write_options)
+        self._listing[table.name] = [folder]
+
+    def release(self, table: Table, folders: Collection[str]) -> None:
+        """Take folders out of a table. Their files stay, for readers that began earlier."""
+        if gone := set(folders):
+            self._listing[table.name] = [folder for folder in self.folders(table) if folder not in gone]
+
+    def _new_folder(self, table: Table) -> str:
         self._writes[table.name] += 1
-        write, divided_by = f"{self.id}-{self._writes[table.name]:02d}", table.folder_columns[1:]
-        rows = conform(rows, table.schema)
-        if table.subfolder:
-            rows = rows.withColumn(table.subfolder[0], F.expr(table.subfolder[1]))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*divided_by, *table.sort_by)
-        rows.write.options(**table.write_options).partitionBy(*divided_by).parquet(self.store.path(table, write))
-        self._let_go(table, instead_of)
-        self.contents[table.name] = [*self._folders(table), *self.store.written_folders(table, write)]
-        return self.store.read_folders(table, [write])
+        return f"{self.id}-{self._writes[table.name]:02d}"

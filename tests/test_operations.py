@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientbook.jobs.alerts import check_feed
+from clientbook.jobs.merge import adopt_rows, current_rows
 from clientbook.jobs.tables import ALERTS, CATALOG, RUNS
 from clientbook.layout import CLIENT_ID, SOURCE_COLUMNS, SOURCE_FIELDS
 from clientbook.operators.alerts import stale_file_alerts
@@ -23,12 +24,12 @@ from tests.builders import at, client, frame, rows_of, upload
 def test_a_rerun_raises_no_alert_twice(spark, store, odd_dir, query):
     raised = query(spark, odd_dir, store).count()
     assert query(spark, odd_dir, store).isEmpty()
-    assert store.read(ALERTS).count() == raised > 0
+    assert current_rows(store, ALERTS).count() == raised > 0
 
 
 def test_a_store_checks_its_own_feed(spark, store):
     files = [{"id": "f", "hash_sha256": "h", "file_date": date(2026, 2, 1), "downloaded_at": at(1.5)}]
-    store.initialize(CATALOG, frame(spark, "file_catalog", files))
+    adopt_rows(store, CATALOG, frame(spark, "file_catalog", files))
     for attempts in ({"dead": "DEAD", "recovered": "DEAD"}, {"dead": "DEAD", "recovered": "DONE"}):
         with store.batch() as batch:
             runs = [{"id": job, "file_id": "f", "status": status} for job, status in attempts.items()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
+from clientbook.jobs.merge import current_rows
 from clientbook.jobs.registry import refresh_registry, verify_companies
 from clientbook.jobs.tables import ALERTS, DIVERGENCES, REGISTRY_CACHE, VERIFIED_CLIENTS
 from clientbook.operators.registry import due_companies, in_batches, parse_replies
@@ -57,7 +58,7 @@ def test_a_miss_keeps_what_an_earlier_reply_found_and_a_rerun_changes_nothing(sp
     replies = frame(spark, "registry_replies", [reply(2, FOUND, None, 404), reply(1, FOUND, '{"uf": "SP"}')])
     first = rows_of(refresh_registry(store, replies))
     assert rows_of(refresh_registry(store, replies)) == first
-    assert rows_of(store.read(REGISTRY_CACHE), "uf", "situacao_cadastral") == [("SP", "NAO_ENCONTRADO")]
+    assert rows_of(current_rows(store, REGISTRY_CACHE), "uf", "situacao_cadastral") == [("SP", "NAO_ENCONTRADO")]
 
 
 def test_the_check_records_its_findings_once(spark, store):
@@ -80,8 +81,8 @@ def test_the_check_records_its_findings_once(spark, store):
     # By now the replies are too old to count as a fresh check, but they must not be used again.
     assert rows_of(verify_companies(*inputs), "outcome") == [("PENDING",)] * 4
 
-    assert rows_of(store.read(REGISTRY_CACHE), "cnpj") == [(FOUND,), (MISSED,), (OTHER,)]
-    assert rows_of(store.read(VERIFIED_CLIENTS), "uf", "rf_uf") == [("SP", "RJ")] * 2
+    assert rows_of(current_rows(store, REGISTRY_CACHE), "cnpj") == [(FOUND,), (MISSED,), (OTHER,)]
+    assert rows_of(current_rows(store, VERIFIED_CLIENTS), "uf", "rf_uf") == [("SP", "RJ")] * 2
     assert store.read(DIVERGENCES).count() == 6
-    ((severity, count, message),) = rows_of(store.read(ALERTS), "severity", "occurrences", "message")
+    ((severity, count, message),) = rows_of(current_rows(store, ALERTS), "severity", "occurrences", "message")
     assert (severity, count, message.count("<>")) == ("WARNING", 6, 5)

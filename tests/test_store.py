@@ -5,9 +5,16 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
-
-from clientbook.sources import store as store_module
-from clientbook.sources.folders import Location, materialize, scratch_folder, scratch_scope, shared_folder
+from pyspark.sql import functions as F
+
+from clientbook.sources.folders import (
+    Location,
+    materialize,
+    materialize_observing,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 from clientbook.sources.store import Store, Table
 from tests.builders import rows_of
 
@@ -45,33 +52,19 @@ def test_only_unseen_keys_are_appended(spark, store):
     assert store.read(OTHERS).count() == 3
 
 
-def test_upserts_write_only_their_rows_until_those_rival_the_table(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPDATE_FOLDERS", 2)
-    keyed = Table("keyed", NUMBERS.schema, key="id")
-    store.initialize(keyed, spark.range(5).selectExpr("id", "'old' AS note"))
-
-    def upsert(key: int, note: str) -> list[int]:
-        with store.batch() as batch:
-            batch.upsert(keyed, spark.range(key, key + 1).selectExpr("id", f"'{note}' AS note"))
-        return [store.scan(keyed, [folder]).count() for folder in store.folders(keyed)]
-
-    assert [upsert(1, "a"), upsert(5, "b"), upsert(1, "c")] == [[5, 1], [5, 1, 1], [5, 2, 1]]
-    assert rows_of(store.read(keyed).where("note != 'old'")) == [(1, "c"), (5, "b")]
-    monkeypatch.setattr(store_module, "SMALL_FOLDER_BYTES", 0)
-    assert upsert(5, "d") == [6, 1]
-    assert [note for _, note in rows_of(store.read(keyed))] == ["old", "c", "old", "old", "old", "d"]
-
-
-def test_small_folders_are_merged_with_those_of_the_same_subfolder(spark, store):
+def test_releasing_a_subfolder_takes_out_its_rows_and_no_others(spark, store):
     divided = Table("divided", OTHERS.schema, subfolder=("tens", "id div 10"))
-    for ids in (spark.range(2), spark.range(9, 11), spark.range(1)):
-        with store.batch() as batch:
-            batch.append(divided, ids)
-    (alone,) = [name for name in store.folders(divided) if name.endswith("tens=1")]
+    store.initialize(divided, spark.range(8, 12))
     with store.batch() as batch:
-        batch.merge_small_folders(divided)
-    assert len(store.folders(divided)) == 2 and alone in store.folders(divided)
-    assert rows_of(store.read(divided)) == [(0,), (0,), (1,), (9,), (10,)]
+        batch.release(divided, [name for name in batch.folders(divided) if name.endswith("tens=0")])
+    assert rows_of(store.read(divided)) == [(10,), (11,)]
+
+
+def test_frozen_tables_stay_as_they_were(spark, store):
+    store.initialize(OTHERS, spark.range(2))
+    frozen = store.frozen()
+    store.initialize(NUMBERS, spark.range(3))
+    assert (frozen.read(OTHERS).count(), frozen.read(NUMBERS).count()) == (2, 0)
 
 
 def test_of_two_writers_the_later_one_fails(spark, store):
@@ -87,6 +80,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
 
 
+@pytest.mark.parametrize(("condition", "expected"), [("id < 4", (4, 6)), ("id < 0", (0, None)), ("false", (0, None))])
+def test_a_write_reports_its_aggregates_even_if_it_is_empty(spark, condition, expected):
+    rows = spark.range(9).distinct().where(condition)
+    stored, seen = materialize_observing(rows, rows=F.count("*"), total=F.sum("id"))
+    assert (seen.rows, seen.total) == expected and stored.count() == seen.rows
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     before = scratch_folder(spark, "test")
     with scratch_scope():
