@@ -1,10 +1,9 @@
-"""Writing, rebuilding and expiring the stored change log."""
+"""Writing and rebuilding the stored change log."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +12,18 @@ from clientbook.jobs.snapshots import read_snapshots
 from clientbook.jobs.tables import HISTORY, LAST_EVENT, RUNS, SNAPSHOTS
 from clientbook.layout import JOB_ID, REPORT_FIELDS
 from clientbook.operators.history import (
-    RETENTION_DAYS,
+    StoredChanges,
     count_events,
     in_replay_order,
-    is_unexpired,
     numbered_events,
     replay_snapshots,
     store_changes,
 )
 from clientbook.operators.merge import replay
 from clientbook.operators.skew import first_per_key, number_rows
+from clientbook.session import side_by_side
 from clientbook.sources.folders import materialize
-from clientbook.sources.store import Batch, Store
+from clientbook.sources.store import Batch, Store, Tables
 
 _log = logging.getLogger(__name__)
 
@@ -33,18 +32,18 @@ class HistoryNotEmpty(RuntimeError):
     """A rebuild would replace events, and the caller didn't ask for that."""
 
 
-def last_event_id(tables: Store | Batch) -> int:
+def last_event_id(tables: Tables) -> int:
     """An id that no event of the log has ever exceeded, expired ones included."""
-    reserved = tables.read(LAST_EVENT).first() or tables.read(HISTORY).agg(F.max("id")).first()
-    return max(reserved[0] or 0, 0)
+    known = next((table for table in (LAST_EVENT, HISTORY) if tables.folders(table)), None)
+    return max(tables.read(known).agg(F.max("id")).first()[0] or 0, 0) if known else 0
 
 
-def log_changes(batch: Batch, changes: DataFrame, replace: bool = False) -> DataFrame:
-    """Write the events of `store_changes` to the history under fresh ids, and return them."""
-    events, last_id = numbered_events(changes, after=last_event_id(batch))
-    reserved = batch.store.spark.range(last_id, last_id + 1, numPartitions=1)
+def log_changes(batch: Batch, changes: StoredChanges, after: int, replace: bool = False) -> DataFrame:
+    """Write the events of stored changes to the history under ids `after` the `last_event_id`, and return them."""
+    events, last_id = numbered_events(changes, after)
+    reserved = batch.spark.range(last_id, last_id + 1, numPartitions=1)
     write = batch.replace if replace else batch.append
-    return batch.side_by_side(lambda: write(HISTORY, events), lambda: batch.replace(LAST_EVENT, reserved))[0]
+    return side_by_side(batch.spark, lambda: write(HISTORY, events), lambda: batch.replace(LAST_EVENT, reserved))[0]
 
 
 def recorded_jobs(store: Store) -> DataFrame:
@@ -55,14 +54,14 @@ def recorded_jobs(store: Store) -> DataFrame:
     return numbered.selectExpr("id AS job_id", "position AS replay_no", "started_at AS sort_ts", "file_id")
 
 
-def _rebuild(store: Store, jobs: DataFrame, changes: Callable[[], DataFrame], replace: bool) -> DataFrame:
+def _rebuild(store: Store, jobs: DataFrame, changes: Callable[[], StoredChanges], replace: bool) -> DataFrame:
     if jobs.isEmpty():
         _log.warning("no job can be replayed, so the history stays as it is")
         return count_events(store.read_folders(HISTORY, []))
     with store.batch() as batch:
         if not replace and not batch.read(HISTORY).isEmpty():
             raise HistoryNotEmpty("the history already holds events; rebuild with `replace` to discard them")
-        return count_events(log_changes(batch, changes(), replace=True))
+        return count_events(log_changes(batch, changes(), last_event_id(batch), replace=True))
 
 
 def backfill_history(
@@ -79,14 +78,8 @@ def rebuild_history(store: Store, replace: bool = False, dry_run: bool = False)
     """As `backfill_history`, from the store's own enriched snapshots and so with the derived fields too."""
     jobs = recorded_jobs(store)
 
-    def changes() -> DataFrame:
+    def changes() -> StoredChanges:
         rows = in_replay_order(read_snapshots(store), jobs)
         return store_changes(replay(rows, jobs.count(), fields=REPORT_FIELDS), REPORT_FIELDS)
 
     return jobs if dry_run else _rebuild(store, jobs, changes, replace)
-
-
-def expire_history(store: Store, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
-    """Drop the events that are over `days` old, and return the rest. Only the month of the cutoff is rewritten."""
-    with store.batch() as batch:
-        return batch.keep_only(HISTORY, is_unexpired(as_of, days))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clientbook.jobs.merge import current_rows
 from clientbook.jobs.tables import ALERTS, CATALOG, DIVERGENCES, HISTORY, RUNS, UPLOADS
 from clientbook.layout import JOB_ID
 from clientbook.operators.alerts import HASH_REPEAT
@@ -12,7 +13,7 @@ from clientbook.operators.catalog import NEW
 from clientbook.operators.history import count_events
 from clientbook.operators.paging import DEFAULT_LIST_SIZE, MAX_PAGE_SIZE, list_recent
 from clientbook.operators.registry import DIVERGENCES_PER_PAGE
-from clientbook.operators.skew import first_per_key, lookup_join, number_rows
+from clientbook.operators.skew import first_per_key, lookup_join, number_rows, salted_join
 from clientbook.sources.store import Store
 
 
@@ -29,20 +30,58 @@ def latest_runs(store: Store) -> DataFrame:
 
 def list_files(store: Store, limit: int = DEFAULT_LIST_SIZE, offset: int = 0) -> DataFrame:
     """A page of the catalogued files, newest first."""
-    return list_recent(store.read(CATALOG), "downloaded_at", limit=limit, offset=offset)
+    return list_recent(current_rows(store, CATALOG), "downloaded_at", limit=limit, offset=offset)
+
+
+def describe_file(store: Store, file_id: str) -> DataFrame:
+    """One file's catalog entry. Raises a LookupError if the store has none of that id."""
+    entry = _matching(current_rows(store, CATALOG), id=file_id)
+    if entry.isEmpty():
+        raise LookupError(f"there is no file {file_id}")
+    return entry
 
 
 def list_runs(store: Store, status: str | None = None, limit: int = DEFAULT_LIST_SIZE, offset: int = 0) -> DataFrame:
     """A page of the runs, newest first: of all, or of those with one status."""
-    return list_recent(_matching(latest_runs(store), status=status), "started_at", limit=limit, offset=offset)
+    runs = _matching(store.read(RUNS).drop("steps"), status=status)
+    return list_recent(runs, "started_at", [F.desc("batch_no"), F.desc("load_no")], limit=limit, offset=offset)
 
 
-def describe_run(store: Store, job_id: str) -> DataFrame:
-    """One run with its counters. Raises a LookupError if the store has none of that id."""
-    run = _matching(latest_runs(store), id=job_id)
+def describe_run(store: Store, run_id: str) -> DataFrame:
+    """One run with its counters and its `steps` in order. The id of a load stands for its last run.
+
+    Raises a LookupError if the store has neither of that id.
+    """
+    run = store.read(RUNS).where((F.col("run_id") == run_id) | (F.col("id") == run_id))
     if run.isEmpty():
-        raise LookupError(f"there is no run {job_id}")
-    return run
+        raise LookupError(f"there is no run {run_id}")
+    return run.orderBy(F.desc("batch_no")).limit(1)
+
+
+def recorded_steps(store: Store) -> DataFrame:
+    """The steps of all runs, in the form of the input table `load_steps`, which the operators on runs take."""
+    return store.read(RUNS).selectExpr("run_id", "inline(steps)").selectExpr(
+        "concat(run_id, '/', step_no) AS id",
+        "run_id AS job_id",
+        "step_name",
+        "step_status AS status",
+        "step_started_at AS started_at",
+        "step_finished_at AS finished_at",
+        "step_error AS error_message",
+    )
+
+
+def trace_uploads(store: Store) -> DataFrame:
+    """One row per registered upload, run and step begun. `pass_no` counts the runs of the upload's file."""
+    tables = store.frozen()
+    uploads = tables.read(UPLOADS).where(F.col("outcome") == NEW).select("upload_id", "file_id")
+    files = uploads.join(current_rows(tables, CATALOG).withColumnRenamed("id", "file_id"), "file_id")
+    runs = number_rows(tables.read(RUNS).where("file_id IS NOT NULL"), ["file_id"], ["batch_no", "load_no"])
+    return salted_join(runs, files, ["file_id"], spread_by="run_id").select("*", F.inline("steps")).selectExpr(
+        "upload_id", "int(position) AS pass_no", "step_no", "file_id", "filename", "file_date", "hash_sha256",
+        "run_id AS job_id", "status", "rows_total", "rows_ok", "rows_bad", "started_at", "finished_at",
+        "step_name", "step_status", "step_started_at", "step_finished_at", "step_error",
+    )
 
 
 def list_divergences(
@@ -63,10 +102,11 @@ def upload_ledger(store: Store) -> DataFrame:
         runs.withColumnRenamed("id", JOB_ID)
         .join(count_events(store.read(HISTORY), JOB_ID), JOB_ID, "left")
         .fillna(0, ["insert_events", "update_events"])
-        .select("file_id", F.col(JOB_ID).alias("job_id"), "verdict", "status", *counters)
+        .select("file_id", F.col("run_id").alias("job_id"), "verdict", "status", *counters)
     )
-    files = store.read(CATALOG).selectExpr("id AS file_id", "is_processed").join(loads, "file_id", "left")
-    alerts = _matching(store.read(ALERTS), event_type=HASH_REPEAT).selectExpr("file_date", "dedup_key AS alert_key")
+    files = current_rows(store, CATALOG).selectExpr("id AS file_id", "is_processed").join(loads, "file_id", "left")
+    repeats = _matching(current_rows(store, ALERTS), event_type=HASH_REPEAT)
+    alerts = repeats.selectExpr("file_date", "dedup_key AS alert_key")
 
     new = uploads.where(F.col("outcome") == NEW).join(files, "file_id", "left")
     repeated = lookup_join(uploads.where(F.col("outcome") != NEW), alerts, ["file_date"], "upload_id", "left")

@@ -2,20 +2,27 @@
 
 Quarantine, snapshots, events, state and run records are published together. A job that stops
 half-way therefore leaves no trace, and a rerun skips exactly the loads whose rows it has seen.
+Every count that steers the job is observed on a write that it makes anyway.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import datetime
+from types import SimpleNamespace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.dates import moment
-from clientbook.jobs.history import log_changes
+from clientbook.jobs.history import last_event_id, log_changes
+from clientbook.jobs.merge import current_rows, merge_rows
+from clientbook.jobs.retention import delete_rows, retain_after_loads
 from clientbook.jobs.snapshots import stage_loads
+from clientbook.jobs.steps import StepClock
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, STATE
 from clientbook.layout import (
     CLIENT_ID,
@@ -28,10 +35,11 @@ from clientbook.layout import (
     SOURCE_SCHEMA,
     STAMP_SCHEMA,
 )
+from clientbook.operators.catalog import stable_id
 from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.columns import cells_of, conform
 from clientbook.operators.enrichment import enrich
-from clientbook.operators.history import store_changes
+from clientbook.operators.history import StoredChanges, store_changes
 from clientbook.operators.merge import OUTCOMES, count_outcomes, final_steps, replay
 from clientbook.operators.quality import (
     MAX_BAD_PCT,
@@ -41,21 +49,23 @@ from clientbook.operators.quality import (
     quality_gate,
     without_blank_rows,
 )
-from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, rows_of_jobs, with_file_id
-from clientbook.operators.skew import Order, number_rows, with_keys_of
+from clientbook.operators.runs import DEAD, DONE, interrupted_jobs, rows_of_jobs
+from clientbook.operators.skew import lookup_join, number_rows, row_bytes
 from clientbook.operators.workbooks import OK
-from clientbook.sources.folders import materialize
+from clientbook.session import side_by_side
+from clientbook.sources.buckets import bucket_count
+from clientbook.sources.folders import materialize, materialize_observing, scratch_scope
 from clientbook.sources.store import Batch, Store
 
 _log = logging.getLogger(__name__)
 
-LOAD_ORDER = ("started_at", JOB_ID)
-
-# A state with more stored bytes than this per incoming row is first cut down to the clients that the batch names.
-STATE_BYTES_PER_ROW = 1_000
+LOAD_ORDER = ("loaded_at", "arrival_no", JOB_ID)
 
 _NUMBER_FIELDS = [name for name in REPORT_FIELDS if REPORT_SCHEMA[name] != "string"]
 
+# Given a batch and its staged rows, tells the rows that their clients had before, in place of the stored state.
+Recall = Callable[[Batch, DataFrame], DataFrame]
+
 
 class LoadResult(NamedTuple):
     """The run records and the events that one call added to the store."""
@@ -64,64 +74,97 @@ class LoadResult(NamedTuple):
     events: DataFrame
 
 
+class JudgedLoads(NamedTuple):
+    """Raw stamped `rows`, their `flagged` form, and one row of `loads` per `etl_job_id`.
+
+    That row has the columns of `LOAD_ORDER`, whether the load `passed`, and whatever else of its run record is known.
+    """
+
+    rows: DataFrame
+    flagged: DataFrame
+    loads: DataFrame
+
+    def union(self, other: JudgedLoads) -> JudgedLoads:
+        return JudgedLoads(*(ours.unionByName(theirs, allowMissingColumns=True) for ours, theirs in zip(self, other)))
+
+
+@dataclass(frozen=True)
+class Occasion:
+    """Why and how some loads run. Their events bear the time `at`, or else that of their rows."""
+
+    triggered_by: str
+    at: datetime | None = None
+    retention_days: int | None = None
+    recall: Recall | None = None
+    clock: StepClock = field(default_factory=StepClock)
+
+
 def load_reports(
     store: Store,
     reports: DataFrame,
     runs: DataFrame | None = None,
     max_bad_pct: float = MAX_BAD_PCT,
     triggered_by: str = "scheduler",
+    retention_days: int | None = None,
+    recall: Recall | None = None,
 ) -> LoadResult:
     """Apply the loads in raw, stamped report rows that the store hasn't seen, in the order they ran.
 
     `runs` may tell each load's file, which its events then name. A load is skipped only if the very
     same rows are on record. Other rows under a recorded id replace a rejected attempt, but raise an
     error if the load was applied: it must come whole, or be reprocessed.
+
+    With `retention_days`, a load that passes keeps no snapshot and expires the events that are that much older than it.
     """
-    rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
-    with store.batch() as batch:
-        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, triggered_by, only=_is_unseen())
+    occasion = Occasion(triggered_by, retention_days=retention_days, recall=recall)
+    with scratch_scope(), store.batch() as batch:
+        return apply_loads(batch, judge_reports(reports, runs, max_bad_pct, occasion), occasion, only=_is_unseen())
 
 
 def reprocess_reports(
-    store: Store, reports: DataFrame, at: datetime, runs: DataFrame | None = None, max_bad_pct: float = MAX_BAD_PCT
+    store: Store,
+    reports: DataFrame,
+    at: datetime,
+    runs: DataFrame | None = None,
+    max_bad_pct: float = MAX_BAD_PCT,
+    retention_days: int | None = None,
 ) -> LoadResult:
     """Apply loads again, seen or not, logging their changes as made `at` a time. No client goes back to older data."""
-    rows, flagged, loads = _inspect(reports, runs, max_bad_pct)
-    with store.batch() as batch:
-        return apply_loads(batch, rows, flagged, loads, LOAD_ORDER, "reprocess", at)
+    occasion = Occasion("reprocess", at, retention_days)
+    with scratch_scope(), store.batch() as batch:
+        return apply_loads(batch, judge_reports(reports, runs, max_bad_pct, occasion), occasion)
 
 
-def resume_loads(store: Store, reports: DataFrame, runs: DataFrame, steps: DataFrame) -> DataFrame:
+def resume_loads(
+    store: Store, reports: DataFrame, runs: DataFrame, steps: DataFrame, retention_days: int | None = None
+) -> DataFrame:
     """Complete the loads that a ledger of `runs` and `steps` shows as interrupted.
 
     Returns their run records with the `resume_step` at which each had stopped.
     """
     interrupted = materialize(interrupted_jobs(runs, steps))
     pending = rows_of_jobs(reports, interrupted)
-    result = load_reports(store, pending, runs, triggered_by="resume")
+    result = load_reports(store, pending, runs, triggered_by="resume", retention_days=retention_days)
     return result.runs.join(interrupted.withColumnRenamed(JOB_ID, "id"), "id")
 
 
-def _inspect(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The reports in the declared schema, their blank flags, and one judged row per load."""
+def judge_reports(reports: DataFrame, runs: DataFrame | None, max_bad_pct: float, occasion: Occasion) -> JudgedLoads:
+    """Bring raw report rows into the declared schema, and hash and judge each of their loads."""
     schema = STAMP_SCHEMA | SOURCE_SCHEMA
     if missing := [name for name in schema if name not in reports.columns]:
         raise ValueError(f"the reports lack required columns: {', '.join(missing)}")
     rows = conform(reports, schema)
     row_hash = F.xxhash64("row_no", F.array_join(cells_of(SOURCE_COLUMNS), "\x1f", null_replacement="\x00"))
-    flagged = materialize(flag_blank_rows(rows.withColumn("row_hash", row_hash)))
-    extent = [
-        F.min("loaded_at").alias("started_at"),
-        F.max("loaded_at").alias("finished_at"),
-        F.bit_xor("row_hash").alias("content_hash"),
-    ]
+    with occasion.clock.during("extract"):
+        flagged = materialize(flag_blank_rows(rows.withColumn("row_hash", row_hash)))
+    extent = [F.min("loaded_at").alias("loaded_at"), F.bit_xor("row_hash").alias("content_hash")]
     fault = F.when(~F.col("passed"), TOO_MANY_BAD_ROWS)
     loads = quality_gate(flagged, max_bad_pct, extra=extent).withColumns(
-        {"error_message": fault, "verdict": fault.otherwise(OK)}
+        {"error_message": fault, "verdict": fault.otherwise(OK), "arrival_no": F.lit(None).cast("bigint")}
     )
     if runs is None:
-        return rows, flagged, loads.withColumn("file_id", F.lit(None).cast("string"))
-    return rows, flagged, with_file_id(loads, runs, spread_by=JOB_ID)
+        return JudgedLoads(rows, flagged, loads.withColumn("file_id", F.lit(None).cast("string")))
+    return JudgedLoads(rows, flagged, loads.join(runs.select(F.col("id").alias(JOB_ID), "file_id"), JOB_ID, "left"))
 
 
 def _with_attempts(loads: DataFrame, records: DataFrame) -> DataFrame:
@@ -144,78 +187,107 @@ def _is_unseen() -> Column:
     return F.when(seen, False).when(F.col("applied"), F.raise_error(complaint)).otherwise(True)
 
 
-def _replay_once(batch: Batch, staged: DataFrame, load_count: int, row_count: int) -> DataFrame:
-    """The stored changes of the staged loads. The step with which a client ends keeps its whole row as `final`."""
-    state = batch.read(STATE)
-    if batch.store.size(STATE, batch.store.folders(STATE)) > STATE_BYTES_PER_ROW * row_count:
-        state = with_keys_of(state, staged, CLIENT_ID)
+def _chosen_loads(batch: Batch, loads: DataFrame, only: Column | str) -> tuple[DataFrame, SimpleNamespace]:
+    """The loads to apply, each with its `load_no`, and their totals."""
+    chosen, totals = materialize_observing(
+        _with_attempts(loads, batch.read(RUNS)).where(only).drop("attempts"),
+        loads=F.count("*"),
+        passed=F.count_if("passed"),
+        corrected=F.count_if(~F.col("applied")),
+        rows=F.coalesce(F.sum("rows_ok"), F.lit(0)),
+        blank_rows=F.sum("rows_bad"),
+        key_bytes=F.sum(row_bytes([JOB_ID, "file_id"])),
+        newest=F.max(F.when(F.col("passed"), F.col("loaded_at"))).cast("string"),
+    )
+    numbered = number_rows(chosen, [], LOAD_ORDER, row_count=totals.loads)
+    return numbered.withColumnRenamed("position", "load_no"), totals
+
+
+def _quarantine(batch: Batch, flagged: DataFrame, loads: DataFrame, totals: SimpleNamespace) -> None:
+    """Set the loads' blank rows aside, in place of those of their rejected attempts."""
+    if totals.corrected:
+        corrected = materialize(loads.where(~F.col("applied")).select(F.col(JOB_ID).alias("corrected")))
+        delete_rows(batch, QUARANTINE, corrected.where(F.col("corrected") == F.col(JOB_ID).outer()).exists())
+    if totals.blank_rows:
+        own = lookup_join(blank_rows(flagged), loads.select(JOB_ID), [JOB_ID], "row_no", "left_semi", totals.key_bytes)
+        batch.append_unseen(QUARANTINE, own, ROW_KEY)
+
+
+def _stage(batch: Batch, rows: DataFrame, loads: DataFrame, totals: SimpleNamespace, occasion: Occasion) -> DataFrame:
+    """Write the snapshots of the loads that passed. Under retention they go to scratch space, and end with the job."""
+    passed = loads.where("passed").select(JOB_ID, "load_no", "file_id")
+    stamped = lookup_join(without_blank_rows(rows), passed, [JOB_ID], "row_no", few_bytes=totals.key_bytes)
+    enriched = enrich(clean_whole_rows(stamped), keep_extra=True)
+    return stage_loads(batch, enriched, passed) if occasion.retention_days is None else materialize(enriched)
+
+
+def replay_on_state(batch: Batch, staged: DataFrame, loads: int, rows: int, recall: Recall | None = None) -> DataFrame:
+    """The `replay` of so many staged loads and rows on the client state, whose buckets they are dealt out to."""
+    state = recall(batch, staged) if recall else current_rows(batch, STATE)
+    # Only a batch that dwarfs the state needs more partitions than that has buckets.
+    partitions = max(batch.buckets(STATE.settled), bucket_count(batch.spark, rows))
     # Cells show numbers rounded, so the exact ones travel beside them.
-    steps = replay(staged, load_count, state, REPORT_FIELDS, carry=[F.struct(*_NUMBER_FIELDS).alias("numbers")])
+    numbers = F.struct(*_NUMBER_FIELDS).alias("numbers")
+    return replay(staged, loads, state, REPORT_FIELDS, carry=[numbers], partitions=partitions)
+
+
+def _store_replay(steps: DataFrame) -> StoredChanges:
+    """The step with which a client ends keeps its whole row as `final`."""
     final = F.when(F.col("stands"), F.struct("cells", "numbers"))
     return store_changes(steps.withColumn("final", final).drop("numbers"), REPORT_FIELDS)
 
 
-def _new_state_rows(changes: DataFrame, load_count: int) -> DataFrame:
+def _advance_state(batch: Batch, changes: StoredChanges, load_count: int) -> None:
     values = {name: f"final.cells[{place}]" for place, name in enumerate(REPORT_FIELDS)}
     values |= {name: f"final.numbers.{name}" for name in _NUMBER_FIELDS}
     columns = (f"{value} AS {name}" for name, value in values.items())
-    return final_steps(changes, load_count).selectExpr(CLIENT_ID, REPORT_DATE, *columns)
-
-
-def apply_loads(
-    batch: Batch,
-    rows: DataFrame,
-    flagged: DataFrame,
-    loads: DataFrame,
-    order: Order,
-    triggered_by: str,
-    at: datetime | None = None,
-    only: Column | str = "true",
-) -> LoadResult:
-    """Write all effects of some judged loads, applied in `order`.
-
-    `loads` has one row per `etl_job_id`, with its `file_id`, whether it `passed`, and whatever else
-    of its run record is known; `only` may choose among them by their earlier attempts. Raw `rows`
-    and their `flagged` form may hold other loads too. Events and run records bear the time `at`, or
-    else that of their rows.
-    """
-    loads = materialize(_with_attempts(loads, batch.read(RUNS)).where(only).drop("attempts"))
-    was_rejected = ~F.col("applied")
-    counts = [F.count_if(~F.col("passed")), F.count_if(was_rejected), F.sum("rows_ok"), F.sum("rows_bad")]
-    load_count, rejected_count, corrected_count, row_count, blank_count = loads.agg(F.count("*"), *counts).first()
-    if rejected_count:
-        _log.warning("rejecting %d of %d loads; their run records say why", rejected_count, load_count)
-    if not load_count:
-        return LoadResult(batch.store.read_folders(RUNS, []), batch.store.read_folders(HISTORY, []))
-    loads = number_rows(loads, [], order).withColumnRenamed("position", "load_no")
+    rows = final_steps(changes.steps, load_count).selectExpr(CLIENT_ID, REPORT_DATE, *columns)
+    merge_rows(batch, STATE, rows, changes.standing)
+
+
+def _record_runs(batch: Batch, loads: DataFrame, changes: StoredChanges, occasion: Occasion) -> DataFrame:
+    counted = loads.join(count_outcomes(changes.steps), JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
+    stamps = {
+        "id": F.col(JOB_ID),
+        "run_id": stable_id(JOB_ID, F.lit(batch.number)),
+        "status": F.when(F.col("passed"), DONE).otherwise(DEAD),
+        "triggered_by": F.lit(occasion.triggered_by),
+        "batch_no": F.lit(batch.number),
+    }
+    return batch.append(RUNS, counted.withColumns(stamps | occasion.clock.run_columns()))
+
+
+def apply_loads(batch: Batch, judged: JudgedLoads, occasion: Occasion, only: Column | str = "true") -> LoadResult:
+    """Write all effects of some judged loads, applied in order. `only` may choose among them by earlier attempts."""
+    clock = occasion.clock
+    with clock.during("validate"):
+        loads, totals = _chosen_loads(batch, judged.loads, only)
+    if not totals.loads:
+        return LoadResult(batch.read_folders(RUNS, []), batch.read_folders(HISTORY, []))
+    if totals.passed < totals.loads:
+        _log.warning("rejecting %d of %d loads; their run records say why", totals.loads - totals.passed, totals.loads)
 
     def quarantine() -> None:
-        if corrected_count:
-            corrected = materialize(loads.where(was_rejected).select(F.col(JOB_ID).alias("corrected")))
-            batch.keep_only(QUARANTINE, ~corrected.where(F.col("corrected") == F.col(JOB_ID).outer()).exists())
-        if blank_count:
-            batch.append_unseen(QUARANTINE, rows_of_jobs(blank_rows(flagged), loads), ROW_KEY)
-
-    def stage_and_replay() -> DataFrame:
-        passed = loads.where("passed").select(JOB_ID, "load_no", "file_id")
-        filled = without_blank_rows(rows)
-        staged = stage_loads(batch, filled, passed, prepare=lambda raw: enrich(clean_whole_rows(raw), keep_extra=True))
-        return _replay_once(batch, staged, load_count, row_count or 0)
-
-    _, changes = batch.side_by_side(quarantine, stage_and_replay)
-    if at:
-        changes = changes.withColumn("loaded_at", moment(at))
-        loads = loads.withColumns({"started_at": moment(at), "finished_at": moment(at)})
-
-    def record_runs() -> DataFrame:
-        counted = loads.join(count_outcomes(changes), JOB_ID, "left").fillna(0, ["clients", *OUTCOMES])
-        status = F.when(F.col("passed"), DONE).otherwise(DEAD)
-        stamps = {"status": status, "triggered_by": F.lit(triggered_by), "batch_no": F.lit(batch.number)}
-        return batch.append(RUNS, counted.withColumnRenamed(JOB_ID, "id").withColumns(stamps))
-
-    def advance_state() -> None:
-        if rejected_count < load_count:
-            batch.upsert(STATE, _new_state_rows(changes, load_count))
-
-    run_records, events, _ = batch.side_by_side(record_runs, lambda: log_changes(batch, changes), advance_state)
-    return LoadResult(run_records, events)
+        with clock.during("validate"):
+            _quarantine(batch, judged.flagged, loads, totals)
+
+    def stage_and_replay() -> tuple[DataFrame, StoredChanges]:
+        with clock.during("clean", "enrich", "stage"):
+            rows = _stage(batch, judged.rows, loads, totals, occasion)
+        with clock.during("upsert"):
+            recall = occasion.recall if totals.passed else None
+            return rows, _store_replay(replay_on_state(batch, rows, totals.loads, totals.rows, recall))
+
+    _, last_id, (staged, changes) = side_by_side(
+        batch.spark, quarantine, lambda: last_event_id(batch), stage_and_replay
+    )
+    if occasion.at:
+        changes = changes._replace(steps=changes.steps.withColumn("loaded_at", moment(occasion.at)))
+        loads = loads.withColumn("loaded_at", moment(occasion.at))
+    with clock.during("upsert"):
+        advance = [lambda: _advance_state(batch, changes, totals.loads)] if totals.passed else []
+        events, *_ = side_by_side(batch.spark, lambda: log_changes(batch, changes, last_id), *advance)
+    if occasion.retention_days is not None:
+        newest = totals.newest and (occasion.at or datetime.fromisoformat(totals.newest))
+        retain_after_loads(batch, loads, staged, events, newest, occasion.retention_days)
+    return LoadResult(_record_runs(batch, loads, changes, occasion), events)

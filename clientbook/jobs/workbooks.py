@@ -7,19 +7,20 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import datetime
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.load import LoadResult, apply_loads, reprocess_reports
-from clientbook.jobs.tables import CATALOG, RAW_FILES, SNAPSHOTS, UPLOADS
-from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID
+from clientbook.jobs.load import JudgedLoads, LoadResult, Occasion, Recall, apply_loads, judge_reports
+from clientbook.jobs.merge import current_rows, in_buckets_of, merge_rows
+from clientbook.jobs.tables import CATALOG, QUARANTINE, RAW_FILES, RUNS, SNAPSHOTS, UPLOADS
+from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID, ROW_KEY
 from clientbook.operators.catalog import FILE_KEY, NEW, catalog_entries, rate_uploads, stable_id
 from clientbook.operators.enrichment import enrich
-from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows
-from clientbook.operators.skew import lookup_join
+from clientbook.operators.quality import BLANK_ROW, MAX_BAD_PCT, flag_blank_rows
+from clientbook.operators.skew import lookup_join, row_bytes
 from clientbook.operators.workbooks import (
     OK,
     check_headers,
@@ -30,11 +31,17 @@ from clientbook.operators.workbooks import (
     refusal_reason,
     unknown_headers,
 )
+from clientbook.session import side_by_side
 from clientbook.sources.exports import write_report, write_report_per_upload
-from clientbook.sources.folders import materialize
-from clientbook.sources.store import Store
+from clientbook.sources.folders import materialize, materialize_observing, scratch_scope
+from clientbook.sources.landing import read_folder
+from clientbook.sources.named_files import write_named_files
+from clientbook.sources.store import Batch, Store, Tables
 from clientbook.sources.xlsx import read_outlines
 
+# File systems take names of 255 bytes.
+_ARCHIVED_NAME_CHARS = 200
+
 
 class ProcessedWorkbooks(NamedTuple):
     """The enriched rows of the accepted files, and the other files with the `reason` for refusing them."""
@@ -49,107 +56,158 @@ def register_uploads(store: Store, uploads: DataFrame) -> DataFrame:
     The same upload offered again, as in a rerun, is rated KNOWN but not recorded as a repeat.
     """
     with store.batch() as batch:
-        rated = materialize(rate_uploads(uploads, batch.read(CATALOG)))
-        entries = catalog_entries(rated)
-
-        def record_uploads() -> None:
-            unseen = rated.join(batch.read(UPLOADS), ["upload_id", "uploaded_at", *FILE_KEY], "left_anti")
-            file_id = F.when(F.col("outcome") == NEW, stable_id(*FILE_KEY))
-            if not unseen.isEmpty():
-                batch.append(UPLOADS, unseen.withColumn("file_id", file_id))
-
-        def keep_bytes() -> None:
+        identity = ["upload_id", "uploaded_at", *FILE_KEY]
+        recorded = batch.read(UPLOADS).select(*identity, F.lit(True).alias("recorded")).distinct()
+        outcomes, is_new = rate_uploads(uploads, current_rows(batch, CATALOG)), F.col("outcome") == NEW
+        rated, totals = materialize_observing(
+            outcomes.join(recorded, identity, "left"),
+            unrecorded=F.count_if(F.col("recorded").isNull()),
+            new=F.count_if(is_new),
+            new_bytes=F.sum(F.when(is_new, row_bytes(["upload_id", "hash_sha256", "minio_path"]))),
+        )
+        entries, writes = catalog_entries(rated), []
+        if totals.unrecorded:
+            unseen = rated.where("recorded IS NULL").withColumn("file_id", F.when(is_new, stable_id(*FILE_KEY)))
+            writes.append(lambda: batch.append(UPLOADS, unseen))
+        if totals.new:
             places = entries.select("upload_id", F.col("id").alias("file_id"), "minio_path")
-            batch.append(RAW_FILES, lookup_join(uploads, places, ["upload_id"], spread_by="upload_id"))
-
-        for_new_files = [] if entries.isEmpty() else [lambda: batch.upsert(CATALOG, entries), keep_bytes]
-        batch.side_by_side(record_uploads, *for_new_files)
-    return rated
+            files = lookup_join(uploads, places, ["upload_id"], "upload_id", few_bytes=totals.new_bytes)
+            writes += [lambda: merge_rows(batch, CATALOG, entries, totals.new), lambda: batch.append(RAW_FILES, files)]
+        side_by_side(store.spark, *writes)
+    return rated.select(*outcomes.columns)
 
 
-def stored_uploads(store: Store, files: DataFrame) -> DataFrame:
+def stored_uploads(tables: Tables, files: DataFrame) -> DataFrame:
     """The stored bytes of some catalog rows as uploads. Only the folders of their arrival days are read.
 
     Upload ids of different deliveries may coincide. So `upload_id` becomes the id of the file's
     load, and the original, now `arrival_no`, only breaks ties.
     """
-    (days,) = files.agg(F.collect_set(F.col("downloaded_at").cast("date"))).first()
-    stored = store.read(RAW_FILES).where(F.col("arrival_date").isin(days))
-    wanted = lookup_join(stored, files.selectExpr("id AS file_id"), ["file_id"], "file_id", "left_semi")
+    ids, found = materialize_observing(
+        files.selectExpr("id AS file_id", "downloaded_at"),
+        days=F.concat_ws(" ", F.collect_set(F.col("downloaded_at").cast("date").cast("string"))),
+        size=F.sum(row_bytes(["file_id"])),
+    )
+    days = list(map(date.fromisoformat, found.days.split()))
+    stored = tables.read(RAW_FILES).where(F.col("arrival_date").isin(days))
+    wanted = lookup_join(stored, ids.select("file_id"), ["file_id"], "file_id", "left_semi", found.size or 0)
     return wanted.withColumns({"arrival_no": F.col("upload_id"), "upload_id": stable_id(F.lit("load"), "file_id")})
 
 
-def load_workbooks(store: Store, uploads: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> LoadResult:
-    """Register uploads, then load every registered file that is still waiting, in order of arrival."""
-    register_uploads(store, uploads)
-    waiting = store.read(CATALOG).where(F.col("is_valid") & ~F.col("is_processed"))
-    return load_files(store, waiting, max_bad_pct)
-
-
-def load_files(
+def load_workbooks(
     store: Store,
-    files: DataFrame,
+    uploads: DataFrame,
     max_bad_pct: float = MAX_BAD_PCT,
-    triggered_by: str = "upload",
-    at: datetime | None = None,
+    retention_days: int | None = None,
+    recall: Recall | None = None,
 ) -> LoadResult:
-    """Load, or load again, the files of some catalog rows from their stored bytes.
+    """Register uploads, then load every registered file that is still waiting, in order of arrival.
 
     A file that is unreadable or invalid gets a DEAD run and an error in the catalog, and changes nothing else.
+    `retention_days` works as in `load_reports`.
     """
-    with store.batch() as batch:
-        uploads = stored_uploads(store, files)
+    with scratch_scope():
+        register_uploads(store, uploads)
+        occasion = Occasion("upload", retention_days=retention_days, recall=recall)
+        with store.batch() as batch:
+            waiting = current_rows(batch, CATALOG).where(F.col("is_valid") & ~F.col("is_processed"))
+            return _apply_files(batch, _judge_files(stored_uploads(batch, waiting), max_bad_pct, occasion), occasion)
+
+
+def _judge_files(uploads: DataFrame, max_bad_pct: float, occasion: Occasion) -> JudgedLoads:
+    """Decode `stored_uploads`, and judge each as a load."""
+    with occasion.clock.during("extract", "clean"):
         sheets = check_headers(find_client_sheet(read_outlines(uploads)))
-        checked = materialize(sheets.join(uploads.drop("content"), "upload_id"))
-        rows = materialize(extract_rows(uploads, checked.where(F.col("verdict") == OK)))
-        loads = judge_workbooks(checked, flag_blank_rows(rows), max_bad_pct).select(
-            F.col("upload_id").alias(JOB_ID),
-            "file_id", "arrival_no", "verdict", "rows_total", "rows_bad", "rows_ok",
-            F.col("uploaded_at").alias("started_at"),
-            F.col("uploaded_at").alias("finished_at"),
-            (F.col("verdict") == OK).alias("passed"),
-            refusal_reason().alias("error_message"),
+        checked, stamps = materialize_observing(
+            sheets.join(uploads.drop("content"), "upload_id"), size=F.sum(row_bytes(["upload_id", "uploaded_at"]))
         )
-        stamps = checked.select("upload_id", F.col("uploaded_at").alias("loaded_at"))
-        stamped = lookup_join(rows, stamps, ["upload_id"], spread_by="row_no").withColumnRenamed("upload_id", JOB_ID)
-        order = ["started_at", "arrival_no", JOB_ID]
-        result = apply_loads(batch, stamped, flag_blank_rows(stamped), loads, order, triggered_by, at)
-        if not result.runs.isEmpty():
-            batch.upsert(CATALOG, _with_verdicts(batch.read(CATALOG), result.runs))
+        rows = materialize(extract_rows(uploads, checked.where(F.col("verdict") == OK)))
+    loads = judge_workbooks(checked, flag_blank_rows(rows), max_bad_pct).select(
+        F.col("upload_id").alias(JOB_ID),
+        "file_id", "arrival_no", "verdict", "rows_total", "rows_bad", "rows_ok",
+        F.col("uploaded_at").alias("loaded_at"),
+        (F.col("verdict") == OK).alias("passed"),
+        refusal_reason().alias("error_message"),
+    )
+    times = checked.select("upload_id", F.col("uploaded_at").alias("loaded_at"))
+    stamped = lookup_join(rows, times, ["upload_id"], "row_no", few_bytes=stamps.size or 0)
+    stamped = stamped.withColumnRenamed("upload_id", JOB_ID)
+    return JudgedLoads(stamped, flag_blank_rows(stamped), loads)
+
+
+def _apply_files(batch: Batch, judged: JudgedLoads, occasion: Occasion) -> LoadResult:
+    """Apply the loads of some files, and mark those in the catalog as their runs ended."""
+    recorded = batch.folders(RUNS)
+    result = apply_loads(batch, judged, occasion)
+    if batch.folders(RUNS) != recorded:
+        last = F.max_by(F.struct("passed", "error_message"), "load_no").alias("run")
+        verdicts = in_buckets_of(batch, CATALOG, result.runs.groupBy(F.col("file_id").alias("id")).agg(last))
+        passed, error = F.col("run.passed"), F.col("run.error_message")
+        marks = {"is_valid": passed, "is_processed": passed, "validation_error": error}
+        merge_rows(batch, CATALOG, current_rows(batch, CATALOG).join(verdicts, "id").withColumns(marks))
     return result
 
 
-def _with_verdicts(catalog: DataFrame, runs: DataFrame) -> DataFrame:
-    """The catalog rows of the runs' files, marked as their runs ended."""
-    verdicts = runs.select(F.col("file_id").alias("id"), "passed", "error_message")
-    marks = {"is_valid": F.col("passed"), "is_processed": F.col("passed"), "validation_error": F.col("error_message")}
-    return catalog.join(verdicts, "id").withColumns(marks)
-
-
 def _file_ids(rows: DataFrame) -> set[str]:
     return {row.file_id for row in rows.select("file_id").distinct().collect()}
 
 
+def _judge_snapshots(batch: Batch, staged: DataFrame, max_bad_pct: float, occasion: Occasion) -> JudgedLoads:
+    """Judge staged rows again as loads. Their blank rows come back from the quarantine, so the counters hold."""
+    loads = staged.groupBy(JOB_ID).agg(F.min("file_id").alias("file_id"), F.min("loaded_at").alias("loaded_at"))
+    set_aside = batch.read(QUARANTINE).where(F.col("reason") == BLANK_ROW).select(*ROW_KEY)
+    blanks = lookup_join(set_aside, loads, [JOB_ID], "row_no").join(staged, list(ROW_KEY), "left_anti")
+    whole = staged.unionByName(blanks, allowMissingColumns=True)
+    return judge_reports(whole, loads.withColumnRenamed(JOB_ID, "id"), max_bad_pct, occasion)
+
+
 def reprocess_files(
-    store: Store, file_ids: Collection[str], at: datetime, max_bad_pct: float = MAX_BAD_PCT
+    store: Store,
+    file_ids: Collection[str],
+    at: datetime,
+    max_bad_pct: float = MAX_BAD_PCT,
+    retention_days: int | None = None,
 ) -> LoadResult:
     """Load the named files again `at` a time: from their stored bytes or, lacking those, from their snapshot rows.
 
-    Raises a LookupError, before changing anything, if the store has neither for one of them.
+    All apply together, in order of arrival. Raises a LookupError, before changing anything, if the store has neither
+    bytes nor rows of one of them.
     """
-    files = store.read(CATALOG).where(F.col("id").isin(list(file_ids)))
-    without_bytes = set(file_ids) - _file_ids(stored_uploads(store, files))
-    if not without_bytes:
-        return load_files(store, files, max_bad_pct, "reprocess", at)
-    rows = store.read(SNAPSHOTS).where(F.col("file_id").isin(without_bytes))
-    if unknown := without_bytes - _file_ids(rows):
-        raise LookupError(f"the store has neither bytes nor rows of: {', '.join(sorted(unknown))}")
-    runs = rows.select(F.col(JOB_ID).alias("id"), "file_id").distinct()
-    from_rows = reprocess_reports(store, rows, at, runs, max_bad_pct)
-    if without_bytes == set(file_ids):
-        return from_rows
-    from_bytes = load_files(store, files, max_bad_pct, "reprocess", at)
-    return LoadResult(from_rows.runs.union(from_bytes.runs), from_rows.events.union(from_bytes.events))
+    occasion = Occasion("reprocess", at, retention_days)
+    with scratch_scope(), store.batch() as batch:
+        uploads = stored_uploads(batch, current_rows(batch, CATALOG).where(F.col("id").isin(list(file_ids))))
+        without_bytes = set(file_ids) - _file_ids(uploads)
+        staged = batch.read(SNAPSHOTS).where(F.col("file_id").isin(without_bytes))
+        if unknown := without_bytes - _file_ids(staged):
+            raise LookupError(f"the store has neither bytes nor rows of: {', '.join(sorted(unknown))}")
+        judged = _judge_files(uploads, max_bad_pct, occasion)
+        if without_bytes:
+            judged = judged.union(_judge_snapshots(batch, staged, max_bad_pct, occasion))
+        return _apply_files(batch, judged, occasion)
+
+
+def reprocess_catalogued(store: Store, files: DataFrame, at: datetime, max_bad_pct: float = MAX_BAD_PCT) -> LoadResult:
+    """As `reprocess_files`, for any number of catalog rows. Those whose bytes the store lacks are passed over."""
+    occasion = Occasion("reprocess", at)
+    with scratch_scope(), store.batch() as batch:
+        return _apply_files(batch, _judge_files(stored_uploads(batch, files), max_bad_pct, occasion), occasion)
+
+
+def archive_uploads(uploads: DataFrame, folder: str) -> DataFrame:
+    """Write each upload as a file below `<folder>/files/YYYY/MM/DD`, and return its size and hash as read back.
+
+    A file's name is its `upload_id`, which must be unique, and the end of its own name in plain characters.
+    """
+    plain = F.right(F.regexp_replace("filename", "[^A-Za-z0-9._-]", "_"), F.lit(_ARCHIVED_NAME_CHARS))
+    day = F.date_format(F.col("uploaded_at").cast("date"), "yyyy/MM/dd")
+    name = F.format_string("files/%s/%s_%s", day, "upload_id", plain)
+    write_named_files(uploads.select(name.alias("name"), F.lit(0).alias("position"), "content"), folder)
+    return read_folder(uploads.sparkSession, folder).where("filename != '_SUCCESS'").selectExpr(
+        "bigint(substring_index(filename, '_', 1)) AS upload_id",
+        "filename AS archived_as",
+        "bigint(octet_length(content)) AS size",
+        "sha2(content, 256) AS hash_sha256",
+    )
 
 
 def process_workbooks(uploads: DataFrame, output: str) -> ProcessedWorkbooks:

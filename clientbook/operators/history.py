@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOUR
 from clientbook.operators.cleansing import clean_whole_rows, client_rows
 from clientbook.operators.columns import cells_of, conform, names_of, totals_by_level
 from clientbook.operators.merge import INSERTED, REPLACED, replay, version_of
-from clientbook.operators.skew import first_per_key, lookup_join
-from clientbook.sources.folders import materialize
+from clientbook.operators.skew import first_per_key, lookup_join, number_rows, with_running_total
+from clientbook.sources.folders import materialize, materialize_observing
 
 INSERT, UPDATE = "INSERT", "UPDATE"
 RETENTION_DAYS = 180
@@ -71,24 +72,45 @@ def change_events(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) ->
     return conform(_events_of(with_changes(replayed, fields)), EVENT_SCHEMA)
 
 
-def store_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+class StoredChanges(NamedTuple):
+    """The `steps` of a replay, how many of them are `standing`, and the extents that event ids are made from."""
+
+    steps: DataFrame
+    standing: int
+    loads: int
+    tasks: int
+    rows_per_task: int
+    changes_per_row: int
+
+
+def _task_and_row() -> tuple[Column, Column]:
+    """Spark's serial numbers hold the task above bit 33 and the row below it."""
+    return F.shiftright("serial", 33), F.col("serial") % (1 << 33)
+
+
+def store_changes(replayed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> StoredChanges:
     """Compute a replay once, keeping each step's `changes` in place of its cells and fixing its place in its task."""
-    steps = with_changes(replayed, fields).drop("cells", "previous")
-    counted = steps.withColumn("events", F.array_size("changes"))
-    return materialize(counted.withColumn("serial", F.monotonically_increasing_id()))
+    task, row = _task_and_row()
+    steps, extents = materialize_observing(
+        with_changes(replayed, fields).drop("cells", "previous").withColumn("serial", F.monotonically_increasing_id()),
+        standing=F.count_if("stands"),
+        loads=F.max("load_no"),
+        tasks=F.max(task) + 1,
+        rows_per_task=F.max(row) + 1,
+        changes_per_row=F.max(F.array_size("changes")),
+    )
+    return StoredChanges(steps, **{name: extent or 0 for name, extent in vars(extents).items()})
 
 
-def numbered_events(changes: DataFrame, after: int) -> tuple[DataFrame, int]:
-    """The events of `store_changes` with unique ids above `after` that rise with the load, and the last id reserved.
+def numbered_events(changes: StoredChanges, after: int) -> tuple[DataFrame, int]:
+    """The events of stored changes with unique ids above `after` that rise with the load, and the last id reserved.
 
     An id is a number with the digits load, task, row and change, so no sort is needed. The ids have gaps.
     """
-    # Spark's serial numbers hold the task above bit 33 and the row below it.
-    task, row = F.shiftright("serial", 33), F.col("serial") % (1 << 33)
-    sizes = changes.agg(F.max("load_no"), F.max(task) + 1, F.max(row) + 1, F.max("events")).first()
-    loads, tasks, rows, per_row = (size or 0 for size in sizes)
+    task, row = _task_and_row()
+    steps, _, loads, tasks, rows, per_row = changes
     event_id = after + 1 + (((F.col("load_no") - 1) * tasks + task) * rows + row) * per_row + F.col("change_no")
-    events = _events_of(changes).withColumn("id", event_id)
+    events = _events_of(steps).withColumn("id", event_id)
     return conform(events, {"id": "bigint", **EVENT_SCHEMA}), after + loads * tasks * rows * per_row
 
 
@@ -148,6 +170,36 @@ def is_unexpired(as_of: datetime, days: int = RETENTION_DAYS) -> Column:
     return changed_at.isNull() | (changed_at >= moment(as_of - timedelta(days=days)))
 
 
+def account_for_retention(
+    loads: DataFrame, snapshots: DataFrame, logged: DataFrame, history: DataFrame, expired: DataFrame, days: int
+) -> DataFrame:
+    """What each of some loads, numbered in order of time, would have done had it ended with retention by itself.
+
+    A load that passed purges its `snapshots` and expires the events before its `cutoff`. `history` holds the events
+    that the loads `logged` and the earlier ones, and `expired` those of it that the last cutoff removes. Cutoffs and
+    expired events are put into one order, in which the events between two cutoffs are the work of the later.
+    """
+    loads = loads.select(
+        JOB_ID, "load_no", "passed", F.expr(f"IF(passed, loaded_at - make_dt_interval({days}), NULL) AS cutoff")
+    )
+    cutoffs = loads.where("passed").selectExpr(JOB_ID, "load_no", "cutoff AS changed_at")
+    moments = cutoffs.unionByName(expired.select("changed_at", "id"), allowMissingColumns=True)
+    placed = number_rows(moments, [], ["changed_at", F.asc_nulls_last("load_no"), "id"]).where("load_no IS NOT NULL")
+    places = materialize(placed.selectExpr(JOB_ID, "position AS place"))
+    gaps = number_rows(places, [], ["place"], carry="place")
+
+    counts = ["rows_purged", "events_logged", "events_expired"]
+    accounts, totals = materialize_observing(
+        loads.join(snapshots.groupBy(JOB_ID).agg(F.count("*").alias("rows_purged")), JOB_ID, "left")
+        .join(logged.groupBy(JOB_ID).agg(F.count("*").alias("events_logged")), JOB_ID, "left")
+        .join(gaps.selectExpr(JOB_ID, "place - coalesce(previous, 0) - 1 AS events_expired"), JOB_ID, "left")
+        .fillna(0, counts),
+        logged=F.sum("events_logged"),
+    )
+    grown = with_running_total(accounts, "load_no", F.expr("events_logged - events_expired"), "growth")
+    return grown.withColumn("events_kept", F.col("growth") + (history.count() - totals.logged)).drop("growth")
+
+
 def state_as_of(state: DataFrame, history: DataFrame, past: datetime) -> DataFrame:
     """The source fields of every client as they stood at a past moment, found by undoing later events."""
     later = history.where(F.col("changed_at") > moment(past)).withColumnRenamed("documento", CLIENT_ID)

@@ -13,7 +13,7 @@ from clientbook.sources.folders import materialize
 # The steps of a load, in order.
 STEPS = ("extract", "clean", "enrich", "validate", "stage", "upsert")
 
-DONE, DEAD = "DONE", "DEAD"
+DONE, DEAD, FAILED = "DONE", "DEAD", "FAILED"
 UNFINISHED = ("QUEUED", "RUNNING", "RETRYING")
 
 RUN_DETAILS = ("triggered_by", "rows_total", "rows_ok", "rows_bad", "retry_count", "started_at", "finished_at")
@@ -105,7 +105,7 @@ def step_durations(steps: DataFrame) -> DataFrame:
     seconds = F.when(micros >= 0, micros / 1e6)
     return steps.groupBy("step_name").agg(
         F.count("*").alias("attempts"),
-        F.count_if(F.col("status") == "FAILED").alias("failures"),
+        F.count_if(F.col("status") == FAILED).alias("failures"),
         F.count(seconds).alias("timed"),
         F.avg(seconds).alias("mean_seconds"),
         F.max(seconds).alias("max_seconds"),

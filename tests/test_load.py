@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs import load as load_job
 from clientbook.jobs import snapshots
-from clientbook.jobs.history import HistoryNotEmpty, expire_history, rebuild_history
+from clientbook.jobs.history import HistoryNotEmpty, rebuild_history
 from clientbook.jobs.load import load_reports, reprocess_reports, resume_loads
+from clientbook.jobs.merge import current_rows
+from clientbook.jobs.retention import expire_history, unused_folders
 from clientbook.jobs.state import adopt_state, upsert_clients
 from clientbook.jobs.tables import HISTORY, QUARANTINE, RUNS, SNAPSHOTS, SOURCE_STATE, STATE
 from clientbook.jobs.workbooks import reprocess_files
@@ -61,7 +63,7 @@ def loaded(store, loaded_once) -> Store:
 def test_late_rows_change_nothing_and_never_supply_an_old_value(loaded):
     assert events_in(loaded) == THEIR_EVENTS
     assert rows_of(
-        loaded.read(STATE), REPORT_DATE, "uf", "status_maq"
+        current_rows(loaded, STATE), REPORT_DATE, "uf", "status_maq"
     ) == [("2026-02-21 00:00:00", None, "NAO ELEGIVEL")]
     outcomes = [row[1:] for row in rows_of(loaded.read(RUNS), "load_no", "inserted", "replaced", "late")]
     assert outcomes == [(1, 0, 0), (0, 0, 1), (0, 0, 1), (0, 1, 0), (0, 1, 0), (0, 1, 0)]
@@ -82,8 +84,8 @@ def test_a_small_load_into_a_large_state_changes_only_its_own_clients(spark, sto
     result = load_reports(store, frame(spark, "report_rows", rows))
     assert rows_of(result.runs, "inserted", "replaced", "late") == [(1, 1, 1)]
     assert events_in(store) == [("job", "INSERT", None, None), ("job", "UPDATE", "old", "new")]
-    assert rows_of(store.read(STATE), CLIENT_ID, "uf") == list((stored | {"01": "new", "99": "new"}).items())
-    assert [store.scan(STATE, [folder]).count() for folder in store.folders(STATE)] == [40, 2]
+    assert rows_of(current_rows(store, STATE), CLIENT_ID, "uf") == list((stored | {"01": "new", "99": "new"}).items())
+    assert [store.read(part).count() for part in (STATE.settled, STATE.recent)] == [40, 2]
 
 
 def test_a_rerun_writes_nothing(spark, loaded):
@@ -122,8 +124,8 @@ def test_the_log_stays_in_order_through_a_reprocess_and_a_rebuild(spark, store):
         return [row[1:] for row in rows_of(events, "id", "old_value", "new_value", "changed_at")]
 
     assert changes_of("uf") == [("orig", "a", at(1)), ("a", "b", at(2)), ("b", "a", at(9)), ("a", "b", at(9))]
-    assert audit_history(store.read(HISTORY), store.read(STATE)).isEmpty()
-    past = [rows_of(state_as_of(store.read(STATE), store.read(HISTORY), at(day)), "uf") for day in (0, 1, 5)]
+    assert audit_history(store.read(HISTORY), current_rows(store, STATE)).isEmpty()
+    past = [rows_of(state_as_of(current_rows(store, STATE), store.read(HISTORY), at(day)), "uf") for day in (0, 1, 5)]
     assert past == [[("orig",)], [("a",)], [("b",)]]
 
     ids = rows_of(store.read(HISTORY), "id")
@@ -146,10 +148,10 @@ def test_reports_without_all_columns_are_refused(spark, store):
 
 
 def test_reprocessing_sets_nobody_back_and_replaces_the_snapshots(spark, loaded):
-    before = rows_of(loaded.read(STATE))
+    before = rows_of(current_rows(loaded, STATE))
     again = reprocess_reports(loaded, frame(spark, "report_rows", SIX_LOADS), at(9))
     assert rows_of(again.runs.agg(F.sum("inserted"), F.sum("replaced"), F.sum("late"))) == [(0, 1, 5)]
-    assert (rows_of(loaded.read(STATE)), events_in(loaded)) == (before, THEIR_EVENTS)
+    assert (rows_of(current_rows(loaded, STATE)), events_in(loaded)) == (before, THEIR_EVENTS)
     assert snapshots.read_snapshots(loaded).count() == 6
 
 
@@ -162,8 +164,8 @@ def test_a_load_that_fails_half_way_leaves_no_trace(spark, loaded, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
         patch.setattr(load_job, "final_steps", choose_and_fail)
         load_reports(loaded, newer)
-    assert (events_in(loaded), rows_of(loaded.read(STATE), "uf")) == (THEIR_EVENTS, [(None,)])
-    assert len(loaded.unused_folders(HISTORY)) == 1
+    assert (events_in(loaded), rows_of(current_rows(loaded, STATE), "uf")) == (THEIR_EVENTS, [(None,)])
+    assert len(unused_folders(loaded, HISTORY)) == 1
 
     load_reports(loaded, newer)
     assert events_in(loaded) == [*THEIR_EVENTS, ("job-7", "UPDATE", None, "e")]
@@ -182,7 +184,7 @@ def test_five_blank_rows_in_a_hundred_pass_and_six_fail(spark, store):
     assert rows_of(
         load_reports(store, reports).runs, "id", "status", "clients"
     ) == [("five", "DONE", 1), ("six", "DEAD", 0)]
-    assert rows_of(store.read(STATE), CLIENT_ID) == [("5",)]
+    assert rows_of(current_rows(store, STATE), CLIENT_ID) == [("5",)]
     assert rows_of(snapshots.read_snapshots(store).groupBy(JOB_ID).count()) == [("five", 95)]
     assert rows_of(store.read(QUARANTINE)) == rows_of(bad_rows(reports, row_rules()).where("reason = 'all_null_row'"))
 
@@ -227,7 +229,7 @@ def test_expiry_keeps_the_boundary_and_rewrites_only_its_month(spark, store):
         assert rows_of(expire_history(store, at(185)), "changed_at") == [(None,), (at(5),), (at(40),)]
     assert versions_of(store) == 2
     assert {Path(name).name for name in before & set(store.folders(HISTORY))} == {"month=0", "month=202603"}
-    assert [Path(path).name for path in store.unused_folders(HISTORY)] == ["month=202512", "month=202602"]
+    assert [Path(path).name for path in unused_folders(store, HISTORY)] == ["month=202512", "month=202602"]
 
 
 def test_purging_takes_rows_out_of_the_stored_table_and_touches_no_other_file(spark, store):
@@ -241,7 +243,7 @@ def test_purging_takes_rows_out_of_the_stored_table_and_touches_no_other_file(sp
     assert rows_of(store.read(SNAPSHOTS), JOB_ID) == kept
     assert set(Path(store.root, "snapshots").rglob("*.parquet")) == files
 
-    unused, without = store.unused_folders(SNAPSHOTS), Store(spark, f"{store.root}-without")
+    unused, without = unused_folders(store, SNAPSHOTS), Store(spark, f"{store.root}-without")
     shutil.copytree(store.root, without.root, ignore=lambda path, names: [n for n in names if f"{path}/{n}" in unused])
     assert len(unused) == 2 and rows_of(without.read(SNAPSHOTS), JOB_ID) == kept
 
@@ -271,4 +273,4 @@ def test_a_failed_upsert_leaves_the_earlier_state_readable(spark, store):
     upsert_clients(store, frame(spark, "client_state", [client("1", uf="SP")]))
     with pytest.raises(Exception, match="disk full"):
         upsert_clients(store, frame(spark, "client_state", [client("1")]).withColumn("uf", F.raise_error("disk full")))
-    assert rows_of(store.read(SOURCE_STATE), "uf") == [("SP",)]
+    assert rows_of(current_rows(store, SOURCE_STATE), "uf") == [("SP",)]
