@@ -16,20 +16,22 @@ from clientbook.jobs import (
     indicators,
     ledger,
     load,
+    merge,
     registry,
+    retention,
+    serving,
     snapshots,
     state,
     tables,
-    upkeep,
     workbooks,
 )
-from clientbook.operators import lookup, timeline
+from clientbook.jobs.steps import utc_now
 from clientbook.operators.columns import with_standard_names
 from clientbook.operators.history import RETENTION_DAYS
 from clientbook.operators.paging import DEFAULT_LIST_SIZE, MAX_PAGE_SIZE
 from clientbook.operators.quality import MAX_BAD_PCT
 from clientbook.operators.registry import DIVERGENCES_PER_PAGE
-from clientbook.operators.runs import DONE, jobs_with_status
+from clientbook.operators.runs import DONE, jobs_with_status, step_durations
 from clientbook.plans.directory import all_queries
 from clientbook.session import build_session
 from clientbook.sources import landing
@@ -39,7 +41,7 @@ from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_reports, read_table, table_path
 from clientbook.streaming import feeds
 
-_TABLES = {table.name: table for table in tables.ALL_TABLES}
+_TABLES = {table.name: table for table in (*tables.KEYED_TABLES, *tables.PLAIN_TABLES)}
 
 # The feeds of Parquet files, each with the input table whose schema it has.
 _TABLE_FEEDS = {
@@ -48,49 +50,61 @@ _TABLE_FEEDS = {
     "replies": (feeds.stream_replies, "registry_replies"),
 }
 
+_PAGED_VIEWS = {
+    "matches": serving.serve_matches,
+    "timeline": serving.serve_timelines,
+    "changes": serving.serve_change_logs,
+}
+
 
 def adopt(store: Store, args: Namespace) -> None:
     """Start a store from the clients, catalog, history and registry cache that a data folder has."""
     spark, folder = store.spark, args.data_dir
     if Location(spark, table_path(folder, "client_state")).exists():
         state.adopt_state(store, read_clients(spark, folder))
-    others = {"file_catalog": tables.CATALOG, "change_history": tables.HISTORY, "registry_cache": tables.REGISTRY_CACHE}
-    for name, table in others.items():
+    for name, table in {"file_catalog": tables.CATALOG, "registry_cache": tables.REGISTRY_CACHE}.items():
         if Location(spark, table_path(folder, name)).exists():
-            store.initialize(table, read_table(spark, folder, name))
+            merge.adopt_rows(store, table, read_table(spark, folder, name))
+    if Location(spark, table_path(folder, "change_history")).exists():
+        store.initialize(tables.HISTORY, read_table(spark, folder, "change_history"))
 
 
 def load_workbooks(store: Store, args: Namespace) -> DataFrame:
     """Register, validate and load a folder of workbooks."""
-    return workbooks.load_workbooks(store, landing.read_folder(store.spark, args.folder), args.max_bad_pct).runs
+    landed = landing.read_folder(store.spark, args.folder)
+    return workbooks.load_workbooks(store, landed, args.max_bad_pct, args.retention_days).runs
 
 
 def reprocess_files(store: Store, args: Namespace) -> DataFrame:
     """Load files again from their stored bytes or rows. An unknown file is an error."""
-    return workbooks.reprocess_files(store, args.file_ids, args.at, args.max_bad_pct).runs
+    return workbooks.reprocess_files(store, args.file_ids, args.at, args.max_bad_pct, args.retention_days).runs
 
 
 def load_reports(store: Store, args: Namespace) -> DataFrame:
     """Load decoded report rows that carry etl_job_id, row_no and loaded_at."""
     reports = with_standard_names(read_report(store.spark, args.path, args.format))
+    options = {"max_bad_pct": args.max_bad_pct, "retention_days": args.retention_days}
     if args.reprocess_at:
-        return load.reprocess_reports(store, reports, args.reprocess_at, max_bad_pct=args.max_bad_pct).runs
-    return load.load_reports(store, reports, max_bad_pct=args.max_bad_pct).runs
+        return load.reprocess_reports(store, reports, args.reprocess_at, **options).runs
+    return load.load_reports(store, reports, **options).runs
 
 
 def resume(store: Store, args: Namespace) -> DataFrame:
     """Finish the loads that a data folder's run ledger shows as interrupted."""
     records = (read_table(store.spark, args.data_dir, name) for name in ("load_runs", "load_steps"))
-    return load.resume_loads(store, read_reports(store.spark, args.data_dir, reused=True), *records)
+    reports = read_reports(store.spark, args.data_dir, reused=True)
+    return load.resume_loads(store, reports, *records, args.retention_days)
 
 
 def watch(store: Store, args: Namespace) -> None:
     """Work off the files that have landed in a folder since the last time, or keep doing so."""
     if args.feed == "workbooks":
-        query = feeds.stream_workbook_folder(store, args.folder, args.interval)
+        query = feeds.stream_workbook_folder(store, args.folder, args.interval, args.retention_days)
     else:
         start, schema_of = _TABLE_FEEDS[args.feed]
-        query = start(store, landing.stream_table(store.spark, args.folder, schema_of), interval=args.interval)
+        options = {"retention_days": args.retention_days} if args.feed == "reports" else {}
+        landed = landing.stream_table(store.spark, args.folder, schema_of)
+        query = start(store, landed, interval=args.interval, **options)
     query.awaitTermination()
 
 
@@ -116,32 +130,32 @@ def check_feed(store: Store, args: Namespace) -> DataFrame:
 
 
 def retain(store: Store, args: Namespace) -> DataFrame:
-    """Expire old events, optionally purge finished snapshots, merge small folders, and list those left unused."""
-    history.expire_history(store, args.as_of, args.days)
+    """Expire old events, optionally purge finished snapshots, and list the folders that no table uses any more."""
+    retention.expire_history(store, args.as_of, args.days)
     if args.purge_snapshots:
         snapshots.purge_jobs(store, jobs_with_status(store.read(tables.RUNS), DONE))
-    upkeep.merge_small_folders(store)
-    return store.spark.createDataFrame([(folder,) for folder in upkeep.unused_folders(store)], "folder string")
+    return store.spark.createDataFrame([(folder,) for folder in retention.unused_folders(store)], "folder string")
+
+
+def fold(store: Store, args: Namespace) -> None:
+    """Rewrite the bucketed tables with their recent changes, which makes them quicker to read."""
+    merge.fold_changes(store)
 
 
 def export(store: Store, args: Namespace) -> None:
     """Write the current client state under the report's display headers."""
-    write_report(store.read(tables.STATE), args.target, args.format)
+    write_report(merge.current_rows(store, tables.STATE), args.target, args.format)
 
 
 def client(store: Store, args: Namespace) -> DataFrame:
-    """Show one client's current row, timeline or change log."""
+    """Show one client's current row or the registry's record, all matching rows, its timeline or its change log."""
     request = store.spark.createDataFrame(
         [(1, args.tax_id, args.limit, args.offset)],
         "request_id bigint, documento string, page_limit int, page_offset int",
     )
-    if args.view == "timeline":
-        answer = timeline.list_changes(timeline.ordered_snapshots(snapshots.read_snapshots(store), request))
-    elif args.view == "changes":
-        answer = lookup.change_log(store.read(tables.HISTORY), store.read(tables.CATALOG), request)
-    else:
-        answer = lookup.lookup_clients(store.read(tables.STATE), request)
-    return answer.drop("request_id").orderBy("position")
+    if args.view in _PAGED_VIEWS:
+        return _PAGED_VIEWS[args.view](store, request).drop("request_id").orderBy("position")
+    return serving.serve_clients(store, request, args.as_of or utc_now(), not args.no_registry).drop("request_id")
 
 
 def uploads(store: Store, args: Namespace) -> DataFrame:
@@ -150,17 +164,29 @@ def uploads(store: Store, args: Namespace) -> DataFrame:
 
 
 def files(store: Store, args: Namespace) -> DataFrame:
-    """Show a page of the catalogued files, newest first."""
+    """Show a page of the catalogued files, newest first, or one file."""
+    if args.id is not None:
+        return ledger.describe_file(store, args.id)
     return ledger.list_files(store, args.limit, args.offset).orderBy("position")
 
 
 def runs(store: Store, args: Namespace) -> DataFrame:
-    """Show a page of the runs, newest first, or one run with its counters."""
+    """Show a page of the runs, newest first, or one run with its counters and steps."""
     if args.id is not None:
         return ledger.describe_run(store, args.id)
     return ledger.list_runs(store, args.status, args.limit, args.offset).orderBy("position")
 
 
+def steps(store: Store, args: Namespace) -> DataFrame:
+    """Show how often each step of the load ran and failed, and how long it took."""
+    return step_durations(ledger.recorded_steps(store))
+
+
+def freshness(store: Store, args: Namespace) -> DataFrame:
+    """Show how current each client is: frozen by a bad date, never or no longer reported, or ignored as late."""
+    return serving.state_freshness(store, args.as_of or utc_now())
+
+
 def divergences(store: Store, args: Namespace) -> DataFrame:
     """Show a page of the disagreements with the registry, newest first."""
     return ledger.list_divergences(store, args.cnpj, args.campo, args.limit, args.offset).orderBy("position")
@@ -168,7 +194,9 @@ def divergences(store: Store, args: Namespace) -> DataFrame:
 
 def table(store: Store, args: Namespace) -> DataFrame:
     """Show a stored table."""
-    return store.read(_TABLES[args.name]).where(args.where)
+    chosen = _TABLES[args.name]
+    rows = merge.current_rows(store, chosen) if chosen in tables.KEYED_TABLES else store.read(chosen)
+    return rows.where(args.where)
 
 
 def process_workbooks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -204,6 +232,10 @@ def build_parser() -> ArgumentParser:
             sub.set_defaults(rows=MAX_PAGE_SIZE)
         if run in (load_workbooks, reprocess_files, load_reports):
             sub.add_argument("--max-bad-pct", type=float, default=MAX_BAD_PCT, help="the tolerated share of blank rows")
+        if run in (load_workbooks, reprocess_files, load_reports, resume, watch):
+            sub.add_argument("--retention-days", type=int, help="keep no snapshots, and no events older than this")
+        if run in (client, freshness):
+            sub.add_argument("--as-of", type=datetime.fromisoformat, help="the time to take as now, in UTC")
         return sub
 
     command(adopt, "store", "data_dir")
@@ -241,15 +273,19 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--days", type=int, default=RETENTION_DAYS)
     sub.add_argument("--purge-snapshots", action="store_true", help="timelines and backfills lose the purged loads")
 
+    command(fold, "store")
     command(export, "store", "target").add_argument("--format", default="csv")
 
     sub = command(client, "store", "tax_id")
-    sub.add_argument("--view", choices=["current", "timeline", "changes"], default="current")
+    sub.add_argument("--view", choices=["current", *_PAGED_VIEWS], default="current")
+    sub.add_argument("--no-registry", action="store_true", help="don't answer for other companies from the registry")
     sub.add_argument("--limit", type=int)
     sub.add_argument("--offset", type=int)
 
     command(uploads, "store")
-    command(files, "store")
+    command(files, "store").add_argument("--id", help="show only this file")
+    command(steps, "store")
+    command(freshness, "store")
 
     sub = command(runs, "store")
     sub.add_argument("--status", help="list only the runs with this status")

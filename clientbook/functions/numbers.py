@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
+
 _DECIMAL = r"^-?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 
 
@@ -30,5 +32,5 @@ def amount_or_zero(cell: Column) -> Column:
 
 
 def truncate_to_int(number: Column) -> Column:
-    """Drop the fraction. Every value that fits an int is exact; a larger one is null rather than another number."""
-    return number.try_cast("int")
+    """Drop the fraction. A value beyond the range of an int becomes the nearer bound, and null stays null."""
+    return F.when(number > _INT_MAX, _INT_MAX).when(number < _INT_MIN, _INT_MIN).otherwise(number.try_cast("int"))

@@ -74,15 +74,16 @@ def _standing(at_top: Column) -> Column:
     return first_match((holds, f"Status: {code}\nDescrição: {STANDINGS[code]}") for holds, code in cases)
 
 
+def _top_tier(**instead: Column) -> Column:
+    """The greatest tier of the criteria that count, as the report states them unless given here by name."""
+    return F.greatest(*(instead.get(name, number(tier)) for name, tier, *_, sets_tier in CRITERIA if sets_tier))
+
+
 def _tier_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Column]]:
-    # A tier beyond the range of an int shows as a null `faixa_maximo`, but is still judged by its real value.
-    tier = F.greatest(*(number(criterion.tier) for criterion in CRITERIA if criterion.sets_tier))
     next_tier = F.col("_next_tier")
     at_top = F.col("_tier") >= TOP_TIER
-    whole = {
-        "faixa_maximo": truncate_to_int(F.col("_tier")),
-        "_next_tier": F.try_add(F.col("_tier").try_cast("bigint"), F.lit(1)),
-    }
+    reached = truncate_to_int(F.col("_tier"))
+    whole = {"faixa_maximo": reached, "_next_tier": reached.cast("bigint") + 1}
 
     goals = {"faixa_alvo": F.when(at_top, AT_TOP).otherwise(next_tier.cast("string"))}
     for criterion in CRITERIA:
@@ -106,7 +107,7 @@ def _tier_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Colum
     progress["maior_progresso_pct"] = F.when(at_top, 1.0).otherwise(nearest["share"])
     progress["criterio_proximo"] = F.when(at_top, AT_TOP).otherwise(nearest["label"])
     progress["status_qualificacao"] = _standing(at_top)
-    return [{"_tier": pinned(tier)}, whole, goals, progress]
+    return [{"_tier": pinned(_top_tier())}, whole, goals, progress]
 
 
 def tier_rules(targets: Mapping[str, Sequence[float]] = TARGETS) -> RuleSet:
@@ -122,6 +123,22 @@ def tier_rules(targets: Mapping[str, Sequence[float]] = TARGETS) -> RuleSet:
     )
 
 
+def _earned_layers(targets: Mapping[str, Sequence[float]]) -> list[dict[str, Column]]:
+    earned, checks = {}, []
+    for name, tier, value, *_ in MEASURED_CRITERIA:
+        earned[name] = sum((number(value) >= target).cast("int") for target in targets[name])
+        parts = {"criterion": F.lit(name.upper()), "amount": number(value), "stated_tier": number(tier)}
+        checks.append(F.struct(*(part.alias(key) for key, part in (parts | {"earned_tier": earned[name]}).items())))
+    tops = {"faixa_maximo": truncate_to_int(_top_tier()), "earned_maximo": truncate_to_int(_top_tier(**earned))}
+    return [tops | {"tier_checks": F.array(*checks)}]
+
+
+def earned_tier_rules(targets: Mapping[str, Sequence[float]] = TARGETS) -> RuleSet:
+    """Each measured criterion's stated tier beside the one its amount reaches, and the top tier by either."""
+    values = (criterion.value for criterion in MEASURED_CRITERIA)
+    return RuleSet(partial(_earned_layers, targets), numbers=(*(criterion.tier for criterion in CRITERIA), *values))
+
+
 def _flags() -> list[dict[str, Column]]:
     # The report spells "no" differently in the two columns.
     ever_paid = F.when(number("ja_pago_comiss") > 0, "SIM").otherwise("Não")

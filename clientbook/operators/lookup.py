@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.functions.text import digits_only
-from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, REPORT_DATE
+from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, ID_DIGITS, REPORT_DATE
 from clientbook.operators.columns import quoted
 from clientbook.operators.history import oldest_first
 from clientbook.operators.paging import answer_pages, asked_ids, only_asked, read_requests, with_ids
-from clientbook.operators.registry import REGISTRY_COLUMNS, is_company_id, known_companies
+from clientbook.operators.registry import (
+    REGISTRY_COLUMNS,
+    is_company_id,
+    is_due,
+    known_companies,
+    with_registry_columns,
+)
 from clientbook.operators.skew import lookup_join, number_rows, salted_join
 from clientbook.sources.folders import materialize
 
@@ -26,8 +34,12 @@ def exact_matches(state: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def digit_matches(state: DataFrame, ids: DataFrame) -> DataFrame:
-    """The stored rows whose id has the digits of one of the asked ones (`documento`)."""
-    return with_ids(state.withColumn("documento", digits_only(F.col(CLIENT_ID))), ids)
+    """The stored rows whose id has the digits of one of the asked ones (`documento`).
+
+    A state that stores those digits is searched by them, so that Parquet can skip row groups.
+    """
+    digits = F.col(ID_DIGITS) if ID_DIGITS in state.columns else digits_only(F.col(CLIENT_ID))
+    return with_ids(state.withColumn("documento", digits), ids)
 
 
 def find_clients(state: DataFrame, ids: DataFrame) -> DataFrame:
@@ -35,7 +47,7 @@ def find_clients(state: DataFrame, ids: DataFrame) -> DataFrame:
 
     The state is scanned once for the exact matches, and a second time only for the ids that those leave open.
     """
-    client = F.expr(f"struct({', '.join(map(quoted, state.columns))})").alias("client")
+    client = F.expr(f"struct({', '.join(quoted(name) for name in state.columns if name != ID_DIGITS)}) AS client")
     exact = materialize(exact_matches(state, ids).select("documento", client))
     others = materialize(digit_matches(state, ids.join(exact, "documento", "left_anti")).select("documento", client))
     fallbacks = number_rows(others, ["documento"], [F.desc(f"client.{REPORT_DATE}"), F.asc(f"client.{CLIENT_ID}")])
@@ -98,6 +110,44 @@ def lookup_with_registry(state: DataFrame, cache: DataFrame, requests: DataFrame
     )
 
 
+def client_view(
+    state: DataFrame, cache: DataFrame, requests: DataFrame, as_of: datetime, registry_fallback: bool = True
+) -> DataFrame:
+    """One answer per request, with all columns of the state and the registry's 11. Paging is ignored.
+
+    The `outcome` is INVALID without digits, or CLIENT for the first match of `lookup_clients`. For another company it
+    is REGISTRY if a check of the last 30 days found it, and CHECK_DUE if there was no such check; neither is given
+    without `registry_fallback`. All else is NOT_FOUND.
+    """
+    documento = F.col("documento")
+    asked = requests.select("request_id", digits_only(documento).alias("documento"))
+    ids = asked.where(documento.isNotNull()).select("documento").distinct()
+    clients = find_clients(state, ids).where(F.col("position") == 1).select("documento", "client.*")
+    concerned = ids.union(clients.select(CLIENT_ID)).distinct()
+    cached = materialize(with_ids(cache.withColumn("documento", F.col("cnpj")), concerned))
+
+    answers = with_registry_columns(clients, cached).withColumn("outcome", F.lit("CLIENT"))
+    checked = cached.where(F.lit(registry_fallback) & is_company_id(documento) & ~is_due(as_of))
+    checked = checked.join(clients.select("documento"), "documento", "left_anti")
+    companies = checked.select("documento").join(known_companies(checked), documento == F.col("cnpj"), "left")
+    as_client = {
+        "outcome": F.when(F.col("cnpj").isNull(), "NOT_FOUND").otherwise("REGISTRY"),
+        CLIENT_ID: F.col("cnpj"),
+        "nome_cliente": F.col("rf_razao_social"),
+    }
+    answers = answers.unionByName(companies.withColumns(as_client), allowMissingColumns=True)
+
+    check_due = F.lit(registry_fallback) & is_company_id(documento)
+    unanswered = F.when(documento.isNull(), "INVALID").when(check_due, "CHECK_DUE").otherwise("NOT_FOUND")
+    return salted_join(asked, answers, ["documento"], "request_id", "left").select(
+        "request_id",
+        documento.alias("documento_consultado"),
+        F.coalesce("outcome", unanswered).alias("outcome"),
+        *clients.drop("documento").columns,
+        *REGISTRY_COLUMNS,
+    )
+
+
 def change_log(history: DataFrame, catalog: DataFrame, requests: DataFrame) -> DataFrame:
     """A page of a client's events for each request, oldest first, with the file behind each event."""
     pages = read_requests(requests, CHANGE_PAGE_SIZE)

@@ -65,12 +65,16 @@ def is_company_id(tax_id: Column) -> Column:
     return tax_id.rlike(r"^[0-9]{14}\z")
 
 
+def is_due(as_of: datetime, valid_days: int = CHECK_VALID_DAYS) -> Column:
+    """Whether a company was never checked, or not within `valid_days`."""
+    checked_at = F.col("last_checked_at")
+    return checked_at.isNull() | (checked_at < moment(as_of - timedelta(days=valid_days)))
+
+
 def due_companies(rows: DataFrame, cache: DataFrame, as_of: datetime, valid_days: int = CHECK_VALID_DAYS) -> DataFrame:
     """The reported companies that were never checked, or not within `valid_days`. A miss counts as a check."""
     companies = rows.select(clean_tax_id(F.col(CLIENT_ID)).alias("cnpj")).where(is_company_id(F.col("cnpj"))).distinct()
-    checked_at = F.col("last_checked_at")
-    due = checked_at.isNull() | (checked_at < moment(as_of - timedelta(days=valid_days)))
-    return companies.join(cache.select("cnpj", checked_at), "cnpj", "left").where(due)
+    return companies.join(cache.select("cnpj", "last_checked_at"), "cnpj", "left").where(is_due(as_of, valid_days))
 
 
 def in_batches(due: DataFrame, size: int = CHECKS_PER_RUN) -> DataFrame:

@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs import load
 from clientbook.jobs.history import last_event_id, rebuild_history
+from clientbook.jobs.merge import adopt_rows, current_rows
+from clientbook.jobs.retention import retention_report
 from clientbook.jobs.snapshots import import_snapshots, purge_jobs, read_snapshots, stage_reports, summarize_snapshots
 from clientbook.jobs.state import adopt_state, dedupe_state, upgrade_state, upsert_clients
 from clientbook.jobs.tables import HISTORY, RUNS, SOURCE_STATE, STATE
 from clientbook.layout import CLIENT_ID, EVENT_SCHEMA, JOB_ID, REPORT_DATE, SOURCE_FIELDS, STAMP_COLUMNS
 from clientbook.operators import merge
-from clientbook.operators.audit import reconcile_logs
+from clientbook.operators.audit import audit_freshness, reconcile_logs
+from clientbook.operators.cleansing import client_rows
+from clientbook.operators.history import RETENTION_DAYS
+from clientbook.operators.quality import flag_blank_rows, quality_gate
 from clientbook.operators.runs import DONE, jobs_with_status, merged_jobs, rows_of_jobs
-from clientbook.operators.skew import number_rows
+from clientbook.operators.skew import lookup_join, number_rows
 from clientbook.plans.shapes import AS_OF, ROW_HEAD, client_report, with_source_cells
 from clientbook.session import side_by_side
-from clientbook.sources.folders import materialize
+from clientbook.sources.folders import materialize, materialize_observing
 from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_reports, read_table, table_path
 
@@ -45,7 +50,7 @@ def consolidate_reports(
     spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
 ) -> DataFrame:
     """Run the load job over all reports, and return the current, enriched row of every client."""
-    return client_report(_consolidated(spark, data_dir, store).read(STATE), packed)
+    return client_report(current_rows(_consolidated(spark, data_dir, store), STATE), packed)
 
 
 def consolidate_change_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -60,6 +65,26 @@ def load_outcomes(spark: SparkSession, data_dir: str, store: Store | None = None
     return runs.select(JOB_ID, "load_no", "rows_total", "rows_bad", "rows_ok", "passed", "clients", *merge.OUTCOMES)
 
 
+def load_with_retention(
+    spark: SparkSession, data_dir: str, store: Store | None = None, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Continue the earlier log with all loads, each ending with retention, and return what each purged and expired."""
+    store, reports = _store_and_reports(spark, data_dir, store)
+    store.initialize(HISTORY, read_table(spark, data_dir, "change_history"))
+    load.load_reports(store, reports, read_table(spark, data_dir, "load_runs"), retention_days=days)
+    return retention_report(store)
+
+
+def audit_state_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """How current each client is after all loads: frozen by a bad date, never or no longer reported, or ignored."""
+    reports = read_table(spark, data_dir, "report_rows")
+    gate = quality_gate(flag_blank_rows(reports), extra=[F.min("loaded_at").alias("began")])
+    passed, counted = materialize_observing(gate.where("passed"), loads=F.count("*"))
+    order = number_rows(passed, [], ["began", JOB_ID], row_count=counted.loads)
+    rows = lookup_join(client_rows(reports), order.selectExpr(JOB_ID, "position AS load_no"), [JOB_ID], "row_no")
+    return audit_freshness(read_clients(spark, data_dir), rows, counted.loads, as_of)
+
+
 def reprocess_reports(
     spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
@@ -122,7 +147,7 @@ def latest_per_client(spark: SparkSession, data_dir: str, packed: bool = True) -
 def merge_latest(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
     """Upsert every client's newest report row into the stored clients, and return the merged table."""
     store = store or Store.scratch(spark)
-    store.initialize(SOURCE_STATE, read_clients(spark, data_dir))
+    adopt_rows(store, SOURCE_STATE, read_clients(spark, data_dir))
     return with_source_cells(upsert_clients(store, merge.latest_per_client(read_reports(spark, data_dir))), packed)
 
 

@@ -18,6 +18,7 @@ from clientbook.plans.sql_parts import (
     name_list,
     packed,
     statement,
+    whole,
 )
 
 _ROW = f"data_base, cd_cpf_cnpj_cliente, {packed()} AS source_cells"
@@ -85,13 +86,14 @@ _BOTH_PASSES = (
     *merges(f"{_PASSING} UNION ALL FROM again"),
 )
 
-CONSOLIDATE_REPORTS = statement(
-    f"""SELECT {_ROW}, {each("@", DERIVED_COLUMNS)} FROM accepted_enriched
-    QUALIFY turn = max(turn) OVER (PARTITION BY cd_cpf_cnpj_cliente)""",
+CONSOLIDATED_STATE = statement(
+    "FROM accepted_enriched QUALIFY turn = max(turn) OVER (PARTITION BY cd_cpf_cnpj_cliente)",
     _FIRST_PASS,
     enriched("accepted"),
 )
 
+CONSOLIDATE_REPORTS = f"SELECT {_ROW}, {each('@', DERIVED_COLUMNS)} FROM ({CONSOLIDATED_STATE})"
+
 CONSOLIDATE_CHANGE_EVENTS = statement(
     LOGGED_EVENTS, _FIRST_PASS, enriched("accepted"), logged("accepted_enriched", REPORT_FIELDS)
 )
@@ -102,6 +104,45 @@ LOAD_OUTCOMES = statement(
     _FIRST_PASS,
 )
 
+LOAD_WITH_RETENTION = statement(
+    """
+    SELECT etl_job_id, load_no, passed, cutoff, if(passed, rows_ok, 0) AS rows_purged,
+        (SELECT count(*) FROM lives WHERE turn = load_no) AS events_logged,
+        (SELECT count(*) FROM lives WHERE expired_by = load_no) AS events_expired,
+        (SELECT count(*) FROM lives WHERE turn <= load_no AND coalesce(expired_by > load_no, true)) AS events_kept
+    FROM cutoffs""",
+    _FIRST_PASS,
+    enriched("accepted"),
+    logged("accepted_enriched", REPORT_FIELDS),
+    (
+        """cutoffs AS MATERIALIZED (
+            SELECT *, if(passed, began - INTERVAL 180 DAY, NULL) AS cutoff
+            FROM gate JOIN (SELECT etl_job_id, min(loaded_at) AS began FROM cleaned GROUP BY ALL) USING (etl_job_id))""",
+        """lives AS MATERIALIZED (
+            SELECT turn, (SELECT min(load_no) FROM cutoffs WHERE load_no >= turn AND changed_at < cutoff) AS expired_by
+            FROM (SELECT 0 AS turn, changed_at FROM change_history UNION ALL SELECT turn, changed_at FROM logged))""",
+    ),
+)
+
+AUDIT_STATE_FRESHNESS = statement(
+    """
+    SELECT cd_cpf_cnpj_cliente, data_base,
+        CASE WHEN data_base > '2026-04-01 00:00:00' THEN 'FROZEN' WHEN loads_seen = 0 THEN 'NEVER_REPORTED'
+            WHEN loads_missed > 0 THEN 'ABSENT' WHEN loads_ignored > 0 THEN 'IGNORED' ELSE 'CURRENT' END AS finding,
+        source_job_id, last_job_id, loads_seen, loads_missed, loads_ignored
+    FROM (SELECT *, (SELECT count(*) FROM gate WHERE passed AND load_no > last_turn) AS loads_missed FROM seen)""",
+    _FIRST_PASS,
+    (
+        """seen AS (
+            SELECT cd_cpf_cnpj_cliente, s.data_base, s.etl_job_id AS source_job_id,
+                arg_max(m.etl_job_id, m.turn) AS last_job_id, max(m.turn) AS last_turn,
+                count(*) FILTER (m.turn > 0) AS loads_seen,
+                count(*) FILTER (m.turn > s.turn AND m.outcome = 'late') AS loads_ignored
+            FROM (FROM accepted QUALIFY turn = max(turn) OVER (PARTITION BY cd_cpf_cnpj_cliente)) s
+            JOIN merges m USING (cd_cpf_cnpj_cliente) GROUP BY ALL)""",
+    ),
+)
+
 REPROCESS_REPORTS = statement(
     f"""
     SELECT again.etl_job_id, {_OUTCOMES},
@@ -198,7 +239,7 @@ DEDUPE_LEGACY_STATE = f"""
         PARTITION BY cd_cpf_cnpj_cliente ORDER BY data_base DESC NULLS LAST, stored_id DESC) = 1"""
 
 _CARRIED_OVER = {
-    "faixa_maximo": f"trunc({amount('faixa_max')})",
+    "faixa_maximo": whole(amount("faixa_max")),
     "threshold_cash_in": amount("threshiold_cash_in"),
     "thereshold_saldo_medio": amount("threshold_saldo_medio"),
 }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from clientbook.layout import DERIVED_COLUMNS, DERIVED_SCHEMA, REPORT_COLUMNS
-from clientbook.plans.sql_parts import CLEANED, day, each, money, name_list, number, packed, statement, time
+from clientbook.plans.sql_parts import CLEANED, day, each, money, name_list, number, packed, statement, time, whole
 
 _NUMBERS = """
     tpv_m0 tpv_m1 tpv_m2 limite_cartao limite_alocado_cartao_cdb vl_spending_total_mtd fl_elegivel_venda_c6pay
@@ -149,8 +149,8 @@ def enriched(source: str) -> tuple[str, ...]:
             SELECT *, n_tpv_m0 + n_tpv_m1 + n_tpv_m2 AS total_tpv, {money("total_tpv")} AS m_total_tpv,
                 {_CARD_CLASS} AS card, {_TERMINAL_FACTS} AS facts, {_TERMINAL_CLASS} AS terminal,
                 {_BILLING_CLASS} AS billing, t_data_base >= t_dt_fundacao_empresa + INTERVAL 366 DAY AS is_old,
-                CAST(trunc(greatest(n_faixa_cash_in, n_faixa_domicilio, n_faixa_saldo_medio, n_faixa_cash_in_global))
-                    AS INTEGER) AS faixa_maximo,
+                {whole("greatest(n_faixa_cash_in, n_faixa_domicilio, n_faixa_saldo_medio, n_faixa_cash_in_global)")}
+                    AS faixa_maximo,
                 if(faixa_maximo >= 4, 'MAX', CAST(faixa_maximo + 1 AS VARCHAR)) AS faixa_alvo
             FROM {source}_parsed)""",
         f"{source}_worded AS (SELECT *, {_WORDING}, {_CRITERIA} FROM {source}_classed)",

@@ -2,25 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clientbook.jobs.serving import serve_clients, serve_matches
+from clientbook.jobs.state import adopt_state
+from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, REPORT_DATE
 from clientbook.operators import lookup, timeline
-from clientbook.plans.shapes import ROW_HEAD, with_source_cells
-from clientbook.sources.tables import read_reports, read_table
+from clientbook.operators.registry import REGISTRY_COLUMNS
+from clientbook.plans.consolidation import consolidate_reports
+from clientbook.plans.registry import refresh_registry
+from clientbook.plans.shapes import AS_OF, ROW_HEAD, with_source_cells
+from clientbook.sources.store import Store
+from clientbook.sources.tables import read_clients, read_reports, read_table
 
 
 def _requests(spark: SparkSession, data_dir: str, *endpoints: str) -> DataFrame:
     return read_table(spark, data_dir, "lookup_requests").where(F.col("endpoint").isin(*endpoints))
 
 
+def _shaped(answers: DataFrame, packed: bool, has_row: Column, before: tuple, after: tuple = ()) -> DataFrame:
+    """Answers `with_source_cells`, which are null where there is no stored row."""
+    shaped = with_source_cells(answers, packed, before, after)
+    return shaped.withColumn("source_cells", F.when(has_row, F.col("source_cells"))) if packed else shaped
+
+
 def lookup_clients(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """The current row for each request, whatever punctuation the asked or the stored id has."""
     answers = lookup.lookup_clients(read_table(spark, data_dir, "client_state"), _requests(spark, data_dir, "current"))
-    shaped = with_source_cells(answers, packed, before=(*lookup.ANSWER_COLUMNS, *ROW_HEAD))
-    if packed:
-        return shaped.withColumn("source_cells", F.when(F.col("position") > 0, F.col("source_cells")))
-    return shaped
+    return _shaped(answers, packed, F.col("position") > 0, (*lookup.ANSWER_COLUMNS, *ROW_HEAD))
+
+
+def lookup_stored_clients(
+    spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True
+) -> DataFrame:
+    """Adopt the clients into a store, and answer each request from there by the stored digits, with derived columns."""
+    store = store or Store.scratch(spark)
+    adopt_state(store, read_clients(spark, data_dir))
+    answers = serve_matches(store, _requests(spark, data_dir, "current"))
+    return _shaped(answers, packed, F.col("position") > 0, (*lookup.ANSWER_COLUMNS, *ROW_HEAD), DERIVED_COLUMNS)
+
+
+def serve_client_view(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF, packed: bool = True
+) -> DataFrame:
+    """Load all reports and registry replies into one store, and answer each request from its state or its cache."""
+    store = store or Store.scratch(spark)
+    consolidate_reports(spark, data_dir, store)
+    refresh_registry(spark, data_dir, store)
+    answers = serve_clients(store, _requests(spark, data_dir, "current"), as_of)
+    before = ("request_id", "documento_consultado", "outcome", CLIENT_ID, "nome_cliente", REPORT_DATE)
+    return _shaped(answers, packed, F.col("outcome") == "CLIENT", before, (*DERIVED_COLUMNS, *REGISTRY_COLUMNS))
 
 
 def lookup_with_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from clientbook.layout import DERIVED_COLUMNS
+from clientbook.operators.registry import REGISTRY_COLUMNS
+from clientbook.plans.consolidation_sql import CONSOLIDATED_STATE
+from clientbook.plans.enrichment_sql import enriched
 from clientbook.plans.history_sql import TIMELINE
-from clientbook.plans.registry_sql import COMPANIES
-from clientbook.plans.sql_parts import CLIENTS, digits, packed, statement
+from clientbook.plans.registry_sql import COMPANIES, REFRESH_REGISTRY
+from clientbook.plans.sql_parts import CLIENTS, digits, each, packed, statement
 
 _ON_PAGE = "position > skipped AND position <= skipped + size"
 
@@ -43,6 +47,34 @@ LOOKUP_CLIENTS = statement(
     _MATCHES,
 )
 
+LOOKUP_STORED_CLIENTS = f"""
+    SELECT answers.*, {each("@", DERIVED_COLUMNS)}
+    FROM ({LOOKUP_CLIENTS}) answers
+    LEFT JOIN ({statement("FROM clients_enriched", CLIENTS, enriched("clients"))}) USING (cd_cpf_cnpj_cliente)"""
+
+SERVE_CLIENT_VIEW = f"""
+    WITH state AS MATERIALIZED (
+        SELECT *, {digits("cd_cpf_cnpj_cliente")} AS asked, {packed()} AS source_cells FROM ({CONSOLIDATED_STATE})),
+    cache AS MATERIALIZED ({REFRESH_REGISTRY}),
+    answers AS (
+        SELECT request_id, r.asked AS documento_consultado, CASE
+            WHEN r.asked IS NULL THEN 'INVALID' WHEN s.asked IS NOT NULL THEN 'CLIENT'
+            WHEN length(r.asked) <> 14 THEN 'NOT_FOUND'
+            WHEN coalesce(last_checked_at < TIMESTAMP '2026-03-02', true) THEN 'CHECK_DUE'
+            WHEN situacao_cadastral = 'NAO_ENCONTRADO' THEN 'NOT_FOUND' ELSE 'REGISTRY' END AS outcome,
+            if(outcome = 'REGISTRY', cnpj, cd_cpf_cnpj_cliente) AS shown_id, s.*
+        FROM (SELECT request_id, {digits("documento")} AS asked FROM lookup_requests WHERE endpoint = 'current') r
+        LEFT JOIN (
+            FROM state QUALIFY row_number() OVER (PARTITION BY asked
+                ORDER BY asked = cd_cpf_cnpj_cliente DESC, data_base DESC NULLS LAST, cd_cpf_cnpj_cliente) = 1
+        ) s ON s.asked = r.asked
+        LEFT JOIN cache ON cnpj = r.asked)
+    SELECT request_id, documento_consultado, outcome, shown_id AS cd_cpf_cnpj_cliente,
+        if(outcome = 'REGISTRY', razao_social, nome_cliente) AS nome_cliente, data_base, source_cells,
+        {each("@", DERIVED_COLUMNS)}, {", ".join(f"{field} AS {name}" for name, field in REGISTRY_COLUMNS.items())}
+    FROM answers LEFT JOIN cache ON cnpj = shown_id AND situacao_cadastral IS DISTINCT FROM 'NAO_ENCONTRADO'
+"""
+
 LOOKUP_WITH_REGISTRY = statement(
     f"""
     SELECT request_id, documento_consultado,

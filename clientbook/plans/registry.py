@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clientbook.jobs import registry as jobs
+from clientbook.jobs.merge import adopt_rows
 from clientbook.jobs.tables import DIVERGENCES, REGISTRY_CACHE
 from clientbook.layout import CLIENT_ID, CONSULTANT_ID, JOB_ID, SOURCE_FIELDS
 from clientbook.operators import registry
@@ -41,7 +42,7 @@ def parse_registry_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_registry(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Apply all landed replies to the registry cache, and return the cache."""
     store = store or Store.scratch(spark)
-    store.initialize(REGISTRY_CACHE, _cache(spark, data_dir))
+    adopt_rows(store, REGISTRY_CACHE, _cache(spark, data_dir))
     return jobs.refresh_registry(store, _replies(spark, data_dir))
 
 
@@ -50,7 +51,7 @@ def verify_registry(
 ) -> DataFrame:
     """Run the registry check on all due companies, and return each one's outcome and registry columns."""
     store = store or Store.scratch(spark)
-    store.initialize(REGISTRY_CACHE, _cache(spark, data_dir))
+    adopt_rows(store, REGISTRY_CACHE, _cache(spark, data_dir))
     return jobs.verify_companies(store, read_reports(spark, data_dir), _replies(spark, data_dir), as_of)
 
 

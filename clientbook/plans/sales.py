@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from clientbook.layout import CONSULTANT_ID, PARTNER_ID
-from clientbook.operators import groups, models, monthly, portfolio, scoring
+from clientbook.operators import audit, groups, models, monthly, portfolio, scoring
 from clientbook.operators.commission import TIERS
 from clientbook.operators.merge import latest_per_client
 from clientbook.operators.products import BILLING, CARD, TERMINAL, VOLUME
@@ -75,6 +75,11 @@ def client_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.month_end(_closing_rows(spark, data_dir, *_MONTHLY_INPUTS, *TIERS.inputs))
 
 
+def audit_commission_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the tier that the bank states at a month's close is not the one that the reported amount reaches."""
+    return audit.audit_tiers(_closing_rows(spark, data_dir, PARTNER_ID, *TIERS.inputs))
+
+
 def monthly_partner_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partner's clients, newcomers, cash-in and volume from month to month."""
     return monthly.partner_trend(_closing_rows(spark, data_dir, *_MONTHLY_INPUTS))

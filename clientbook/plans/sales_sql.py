@@ -3,7 +3,18 @@
 from __future__ import annotations
 
 from clientbook.plans.enrichment_sql import enriched
-from clientbook.plans.sql_parts import CLEANED, LATEST, NEWEST_FIRST, digits, each, name_list, number, statement, time
+from clientbook.plans.sql_parts import (
+    CLEANED,
+    LATEST,
+    NEWEST_FIRST,
+    digits,
+    each,
+    name_list,
+    number,
+    statement,
+    time,
+    whole,
+)
 
 _CURRENT = (*LATEST, *enriched("latest"))
 
@@ -95,6 +106,27 @@ _MONTH_END = (
 
 CLIENT_MONTH_END = statement("SELECT * FROM month_end", _MONTH_END)
 
+AUDIT_COMMISSION_TIERS = statement(
+    f"""
+    SELECT cd_cpf_cnpj_cliente, month_start, ['CASH_IN', 'SPENDING', 'SALDO_MEDIO', 'CONTA_GLOBAL'][n] AS criterion,
+        data_base, cd_cpf_cnpj_parceiro, amounts[n] AS amount, stated[n] AS stated_tier,
+        CAST(earned[n] AS INTEGER) AS earned_tier, if(stated[n] < earned[n], 'UNDERSTATED', 'OVERSTATED') AS finding,
+        faixa_maximo, {whole("greatest(earned[1], earned[3], earned[4], n_faixa_domicilio)")} AS earned_maximo
+    FROM tiers, range(1, 5) criteria(n) WHERE stated[n] <> earned[n]""",
+    _MONTH_END,
+    (
+        """tiers AS (
+            SELECT *, [n_faixa_cash_in, n_faixa_spending, n_faixa_saldo_medio, n_faixa_cash_in_global] AS stated,
+                [n_vl_cash_in_mtd, n_vl_spending_total_mtd, n_vl_saldo_medio_mensalizado, n_vl_cash_in_conta_global_mtd]
+                    AS amounts,
+                [len([t FOR t IN [6000, 15000, 30000, 50000] IF n_vl_cash_in_mtd >= t]),
+                    len([t FOR t IN [5000, 8000, 11000, 15000] IF n_vl_spending_total_mtd >= t]),
+                    len([t FOR t IN [1000, 2000, 4000, 8000] IF n_vl_saldo_medio_mensalizado >= t]),
+                    len([t FOR t IN [5000, 10000, 20000, 30000] IF n_vl_cash_in_conta_global_mtd >= t])] AS earned
+            FROM closing_enriched)""",
+    ),
+)
+
 MONTHLY_PARTNER_TREND = statement(
     """
     SELECT t.*, p.clients AS previous_clients, p.cash_in AS previous_cash_in

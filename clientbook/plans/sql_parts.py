@@ -40,6 +40,11 @@ def number(cell: str) -> str:
     return f"coalesce({amount(cell)}, 0)"
 
 
+def whole(value: str) -> str:
+    bounds = f"WHEN {value} > 2147483647 THEN 2147483647 WHEN {value} < -2147483648 THEN -2147483648"
+    return f"CAST(CASE {bounds} ELSE trunc({value}) END AS INTEGER)"
+
+
 def time(cell: str) -> str:
     """The time in a cleaned cell."""
 

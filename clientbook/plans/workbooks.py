@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from clientbook.jobs import ledger
 from clientbook.jobs import workbooks as jobs
 from clientbook.jobs.alerts import check_repeats
+from clientbook.jobs.merge import adopt_rows, current_rows
 from clientbook.jobs.state import adopt_state
 from clientbook.jobs.tables import CATALOG, EXTRACTED_ROWS, STATE, UNREADABLE_FILES
 from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, REPORT_DATE
@@ -25,7 +27,7 @@ from clientbook.operators.workbooks import (
     list_sheets,
     sheet_cells,
 )
-from clientbook.plans.shapes import ROW_HEAD, client_report, with_source_cells
+from clientbook.plans.shapes import AS_OF, ROW_HEAD, client_report, with_source_cells
 from clientbook.sources.folders import materialize, scratch_folder
 from clientbook.sources.store import Store
 from clientbook.sources.tables import read_clients, read_table, read_uploads
@@ -85,17 +87,17 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_uploads(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Add the new uploads to the catalog, and return each upload's hash, date, path and outcome."""
     store = store or Store.scratch(spark)
-    store.initialize(CATALOG, read_table(spark, data_dir, "file_catalog"))
+    adopt_rows(store, CATALOG, read_table(spark, data_dir, "file_catalog"))
     return jobs.register_uploads(store, read_uploads(spark, data_dir))
 
 
 def load_workbooks(spark: SparkSession, data_dir: str, store: Store | None = None, packed: bool = True) -> DataFrame:
     """Register, validate and load all uploads on top of the stored clients, and return the client state."""
     store = store or Store.scratch(spark)
-    store.initialize(CATALOG, read_table(spark, data_dir, "file_catalog"))
+    adopt_rows(store, CATALOG, read_table(spark, data_dir, "file_catalog"))
     adopt_state(store, read_clients(spark, data_dir))
     jobs.load_workbooks(store, read_uploads(spark, data_dir))
-    return client_report(store.read(STATE), packed)
+    return client_report(current_rows(store, STATE), packed)
 
 
 def upload_ledger(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -106,6 +108,22 @@ def upload_ledger(spark: SparkSession, data_dir: str, store: Store | None = None
     return ledger.upload_ledger(store)
 
 
+def trace_load_steps(
+    spark: SparkSession, data_dir: str, store: Store | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Load all uploads and then reprocess them, and list every step that each run began, with its real times."""
+    store = store or Store.scratch(spark)
+    load_workbooks(spark, data_dir, store)
+    jobs.reprocess_catalogued(store, current_rows(store, CATALOG), as_of)
+    return ledger.trace_uploads(store)
+
+
+def archive_uploads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every upload as a file of its own under its day of arrival, and return what reads back from there."""
+    folder = output or f"{scratch_folder(spark, 'uploads')}/archive"
+    return jobs.archive_uploads(read_table(spark, data_dir, "report_uploads"), folder)
+
+
 def process_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a processed report per fit upload, and return the derived columns of all their rows."""
     processed = jobs.process_workbooks(read_uploads(spark, data_dir), output or scratch_folder(spark, "processed"))

@@ -12,3 +12,9 @@ REGISTER_UPLOADS = r"""
             CAST(coalesce(try_strptime(named[:6] || '20' || named[7:], '%d.%m.%Y'), uploaded_at) AS DATE) AS file_date,
             strftime(uploaded_at, '%Y/%m/%d/') || filename AS minio_path
         FROM (SELECT *, regexp_extract(filename, '[0-9]{2}\.[0-9]{2}\.[0-9]{2}') AS named FROM report_uploads)) u"""
+
+ARCHIVE_UPLOADS = """
+    SELECT upload_id,
+        upload_id || '_' || right(regexp_replace(filename, '[^A-Za-z0-9._-]', '_', 'g'), 200) AS archived_as,
+        octet_length(content) AS size, sha256(content) AS hash_sha256
+    FROM report_uploads"""

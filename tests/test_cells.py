@@ -125,7 +125,7 @@ def test_huge_cells_are_read_whole_and_fail_nothing(spark):
     assert evaluate(spark, clean_cell, [f" {spaced} "]) == [spaced]
     cells = ["2147483647", "-2147483648", "-2,9", "2147483648", "9" * 400, "-" + "9" * 30, "x"]
     tiers = evaluate(spark, lambda cell: truncate_to_int(parse_amount(cell)), cells)
-    assert tiers == [2**31 - 1, -(2**31), -2, None, None, None, None]
+    assert tiers == [2**31 - 1, -(2**31), -2, 2**31 - 1, 2**31 - 1, -(2**31), None]
 
 
 def test_a_cell_with_the_separator_is_not_two_blank_cells(spark):
