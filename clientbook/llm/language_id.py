@@ -6,21 +6,24 @@ kernel values against a few hundred landmarks, and one ridge regression per lang
 solved on those.
 
 A text's overlap with the landmarks levels off as it grows, while its norm does not. So a text is scored in
-consecutive windows of a landmark's size, whose outputs are averaged by length.
+consecutive windows of a landmark's size, whose outputs are averaged by length. The windows of many texts are
+stacked and multiplied together.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from clientbook.llm.texts import map_texts, text_or_empty, uniform_draw
 from clientbook.operators.skew import top_per_key
@@ -70,19 +73,20 @@ def _windows(text: str) -> Iterator[str]:
     yield words[start:]
 
 
-def _products(texts: Sequence[str], grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """The texts' unit-length presence vectors, restricted to `grams`, times a matrix with one row per gram."""
+def _products(spectra: Iterable[np.ndarray], grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Unit-length presence vectors, restricted to `grams` and stacked, times a matrix with one row per gram."""
     products = [np.empty((0, matrix.shape[1]), matrix.dtype)]
-    for some in batched(texts, max(1, _CELLS_PER_PRODUCT // len(grams))):
+    for some in batched(spectra, max(1, _CELLS_PER_PRODUCT // len(grams))):
         products.append(_presence(some, grams, matrix.dtype) @ matrix)
     return np.concatenate(products)
 
 
-def _presence(texts: Sequence[str], grams: np.ndarray, dtype: np.dtype) -> np.ndarray:
-    rows = np.zeros((len(texts), len(grams)), dtype)
-    for row, own in zip(rows, map(spectrum, texts)):
-        places = np.minimum(np.searchsorted(grams, own), len(grams) - 1)
-        row[places[grams[places] == own]] = len(own) ** -0.5
+def _presence(spectra: Sequence[np.ndarray], grams: np.ndarray, dtype: np.dtype) -> np.ndarray:
+    sizes = np.array([len(own) for own in spectra])
+    places = pc.index_in(np.concatenate(spectra), pa.array(grams)).fill_null(-1).to_numpy()
+    owners = np.repeat(np.arange(len(spectra)), sizes)[places >= 0]
+    rows = np.zeros((len(spectra), len(grams)), dtype)
+    rows[owners, places[places >= 0]] = (sizes**-0.5)[owners]
     return rows
 
 
@@ -101,25 +105,31 @@ class LanguageModel:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
         # Rounded, so that the order of additions within a matrix product cannot decide a tie.
-        outputs = np.array([self._outputs(text) for text in texts]).reshape(-1, len(self.languages)).round(9)
+        outputs = self._outputs(texts).round(9)
         shares = outputs.clip(0, 1)
         has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
         best = np.array(self.languages, object)[outputs.argmax(axis=1)]
         scores = shares.max(axis=1) / np.maximum(1, shares.sum(axis=1))
         return np.where(has_letter, best, UNDETERMINED).tolist(), np.where(has_letter, scores, 0.0)
 
-    def _outputs(self, text: str) -> np.ndarray:
-        """Each language's mean output over the windows. Like a repeated n-gram, a repeated window counts once."""
-        total, length, seen = np.zeros(len(self.languages)), 0, set()
-        for window in _windows(text):
-            own = spectrum(window)
-            if (key := own.tobytes()) not in seen:
-                seen.add(key)
-                places = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-                presence = (self.grams[places] == own) * len(own) ** -0.5
-                total += len(window) * (presence @ self.weights.take(places, axis=0))
-                length += len(window)
-        return total / max(1, length)
+    def _outputs(self, texts: Sequence[str]) -> np.ndarray:
+        """Each language's mean output over a text's windows. Like a repeated n-gram, a repeated window counts once."""
+        owners, lengths = [], []
+
+        def spectra() -> Iterator[np.ndarray]:
+            for number, text in enumerate(texts):
+                seen = set()
+                for window in _windows(text):
+                    own = spectrum(window)
+                    if (key := xxh3_64_intdigest(own)) not in seen:
+                        seen.add(key)
+                        owners.append(number)
+                        lengths.append(len(window))
+                        yield own
+
+        by_window = _products(spectra(), self.grams, self.weights)
+        totals = np.column_stack([np.bincount(owners, outputs * lengths) for outputs in by_window.T])
+        return totals / np.maximum(1, np.bincount(owners, lengths))[:, None]
 
 
 def _excerpt(text: str, length: int) -> str:
@@ -132,14 +142,16 @@ def _excerpt(text: str, length: int) -> str:
 
 def _training_sample(labelled: DataFrame, sample_size: int, landmarks: int) -> tuple[list[str], DataFrame]:
     """The languages, and an equal quota of distinct texts of each, numbered by `position` in a fixed random order."""
-    sizes = dict(labelled.groupBy("lang").count().take(landmarks + 1))
+    drawn = labelled.withColumn("draw", uniform_draw("text", seed=0))
+    # Copies share their draw, so they neither add to a language's size nor take a second place in its quota.
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(landmarks + 1))
     if len(sizes) > min(landmarks, sample_size):
         raise ValueError("there are more languages than landmarks or sampled texts: raise both")
     quota = sample_size // max(1, len(sizes))
-    shares = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit([quota / n for n in sizes.values()]))
-    drawn = labelled.withColumn("draw", uniform_draw("text", seed=0))
-    # A quarter more than needed is drawn, to make up for copies.
-    candidates = drawn.where(F.col("draw") < 1.25 * shares[F.col("lang")]).distinct()
+    # Only texts that may be among the smallest draws are shuffled. The margin covers chance and the estimate's error.
+    reach = [(1.25 * quota + 50) / size for size in sizes.values()]
+    reaches = F.map_from_arrays(F.lit(list(sizes)).cast("array<string>"), F.lit(reach))
+    candidates = drawn.where(F.col("draw") < reaches[F.col("lang")]).distinct()
     return sorted(sizes), materialize(top_per_key(candidates, ["lang"], ["draw"], quota))
 
 
@@ -156,11 +168,12 @@ def _normal_equations(
             texts = batch["text"].to_pylist()
             targets = np.array(batch["lang"].to_pylist(), object)[:, None] == np.array(languages, object)
             for examples in (texts, *([_excerpt(text, length) for text in texts] for length in _EXCERPT_CHARS)):
-                kernel = _products(examples, grams, by_gram).astype(np.float64)
+                kernel = _products(map(spectrum, examples), grams, by_gram).astype(np.float64)
                 sums += kernel.T @ np.hstack([kernel, targets])
         yield pa.record_batch({"sums": [sums.tobytes()]})
 
-    parts = sample.select("text", "lang").repartition(_TRAINING_TASKS).mapInArrow(accumulate, "sums binary").collect()
+    dealt = sample.repartitionById(_TRAINING_TASKS, "position").sortWithinPartitions("position", "lang")
+    parts = dealt.select("text", "lang").mapInArrow(accumulate, "sums binary").collect()
     return sum(np.frombuffer(part.sums).reshape(len(landmarks), -1) for part in parts)
 
 
@@ -186,8 +199,9 @@ def fit_language_model(
     if not passages:
         return LanguageModel([], np.empty(0, np.uint32), np.empty((0, 0)))
 
-    grams = np.unique(np.concatenate([spectrum(passage) for passage in passages]))
-    basis = _presence(passages, grams, np.dtype(np.float64))
+    spectra = list(map(spectrum, passages))
+    grams = np.unique(np.concatenate(spectra))
+    basis = _presence(spectra, grams, np.dtype(np.float64))
     gram_matrix, moments = np.hsplit(_normal_equations(sample, languages, grams, basis), [len(passages)])
     # Landmarks may be equal or nearly so, which makes the system singular; least squares copes with that.
     coefficients = np.linalg.lstsq(gram_matrix + ridge * basis @ basis.T, moments, rcond=1e-9)[0]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clientbook.llm import queries
+from clientbook.llm import language_id, queries
 from clientbook.llm.language_id import fit_language_model, identify_languages, spectrum
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
@@ -45,6 +45,36 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
     assert np.mean([truth[key] == found for key, held_out, found, _ in result if held_out]) > 0.99
 
 
+def test_a_million_copies_of_one_text_teach_what_one_copy_does(spark):
+    error_page = spark.range(1_000_000).selectExpr("id AS doc_id", "'page not found' AS text", "'south' AS lang")
+    varied = documents(spark, labelled(80)).select(*error_page.columns)
+    once, often = (
+        fit_language_model(varied.union(copies), sample_size=60, landmarks=16)
+        for copies in (error_page.limit(1), error_page)
+    )
+    assert np.array_equal(once.grams, often.grams) and np.array_equal(once.weights, often.weights)
+    found, scores = often.predict([prose(seed, 50, SYLLABLES["south"]) for seed in range(100, 120)])
+    assert set(found) == {"south"} and scores.min() > 0.8
+
+
+def test_with_every_text_as_a_landmark_it_is_plain_kernel_ridge_regression(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_EXCERPT_CHARS", ())
+    rows = [(key, text[:200], name) for key, text, name in labelled(12)]
+    mixed = [f"{prose(n, n, SYLLABLES['north'])} {prose(n, 20 - n, SYLLABLES['south'])}" for n in range(21)]
+
+    def kernel(texts: list[str]) -> np.ndarray:
+        left, right = ([set(spectrum(text)) for text in side] for side in (texts, [text for _, text, _ in rows]))
+        return np.array([[len(one & other) / (len(one) * len(other)) ** 0.5 for other in right] for one in left])
+
+    targets = np.array([[name == language for language in SYLLABLES] for *_, name in rows], float)
+    duals = np.linalg.solve(kernel([text for _, text, _ in rows]) + language_id.RIDGE * np.eye(len(rows)), targets)
+    outputs = (kernel(mixed) @ duals).clip(0, 1)
+    predicted = identify_languages(documents(spark, enumerate(mixed)), fit_language_model(documents(spark, rows)))
+    _, found, scores = zip(*rows_of(predicted, "doc_id", "lang_pred", "score"))
+    assert list(found) == [list(SYLLABLES)[best] for best in outputs.argmax(axis=1)]
+    assert scores == pytest.approx(outputs.max(axis=1) / np.maximum(1, outputs.sum(axis=1)), abs=1e-4)
+
+
 def test_every_odd_row_gets_a_defined_answer(spark, model):
     rows = [*enumerate([*ODD_TEXTS, "12 + 3 = 15", "👍"]), (3, ODD_TEXTS[3])]
     docs = documents(spark, rows).withColumns({"score": F.lit("stale"), "lang_pred": F.lit(0)})
