@@ -1,417 +1,81 @@
 """The main text of web pages, by text-to-tag ratios (Weninger, Hsu and Han, "CETR", 2010).
 
-The events of the standard library's parser are folded into lines, one per block, so the layout of the source
-does not matter. Each line's ratio of text to tags is smoothed with a Gaussian, and two-means clustering finds the
-threshold between dense and sparse lines. The part of the page with the most dense text is the content region; its
-short paragraphs and headings are kept with it, and so are the other boxes of dense prose in the article's wrapper.
-Link text counts as markup, and so does text that the page itself marks as a menu, advert, comment or the like.
+A page is read as lines, and each line's ratio of text to tags, weighted by what the markup says of it, is smoothed
+with a Gaussian. Two-means clustering finds the threshold between dense and sparse lines. The content is every run of
+like lines that has a dense one, so headings and short paragraphs stay with the text around them.
 """
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
-from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clientbook.llm.html_lines import Line, read_lines
+from clientbook.llm.html_weights import line_weights
 from clientbook.llm.texts import map_texts
 
 # The standard deviation of the Gaussian, in lines.
 SMOOTHING_LINES = 1.0
 
-# How many times the dense text of a region counts if the page's headline stands in or right above it.
-_HEADLINE_WEIGHT = 5
 
-# A line with more than this share of link text is an entry of a menu, unless it is a paragraph or heading.
-_LINK_SHARE = 0.8
-
-# Among paragraphs, a box of its own with more than this share of link text is an advert.
-_ADVERT_LINK_SHARE = 0.2
-
-# Kinds of HTML element: without content; never shown as text; parts of prose; the page; and parts of the page.
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSHOWN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_PROSE = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "table tbody tfoot th thead tr ul".split()
-)
-_WHOLE_PAGE = frozenset("page html body".split())
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_BLOCKS = _PROSE | _FURNITURE | set("address article body center details div fieldset main section summary td".split())
-
-# Elements that end when another of their kind begins.
-_SELF_ENDING = frozenset("a dd dt li td th tr".split())
-
-# Words in a class, id or role that mark an element as page furniture.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment commentlist comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply respond share sidebar "
-    "social sponsor sponsored subscribe toolbar".split()
-)
-
-# The subheadings, and the wordings with which one of them opens the readers' comments.
-_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
-_COMMENTS_HEADING = re.compile(
-    r"(?:(?:readers?'? |user )?comments(?: ?\(\d+\))?|\d+ (?:comments?|reply|replies|responses?)"
-    r"|leave a (?:comment|reply)):?",
-    re.IGNORECASE,
-)
-
-# A class that starts with one of these describes the element's surroundings or subject, as in "has-sidebar".
-_QUALIFIERS = frozenset("category has no tag with without".split())
-
-# A numeric reference with thousands of digits makes Python's conversion raise, so these are shortened first.
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-
-@dataclass(eq=False, slots=True)
-class _Element:
-    """An element, and the lines from `start` up to `end` that it spans.
-
-    Its `container` is the nearest element, itself included, that is not mere prose. Its `region` is the nearest
-    container of several lines, or the article that it lies in.
-    """
-
-    tag: str
-    classes: str
-    parent: _Element | None
-    furniture: bool
-    start: int
-    end: int = 0
-    holds_headline: bool = False
-    holds_article: bool = False
-    container: _Element | None = None
-    region: _Element | None = None
-
-
-@dataclass(slots=True)
-class _Line:
-    text: str
-    link_chars: int
-    tags: int
-    block: _Element
-
-    @property
-    def own_chars(self) -> int:
-        return len(self.text) - self.link_chars
-
-    @property
-    def is_link(self) -> bool:
-        return self.link_chars > _LINK_SHARE * len(self.text)
-
-    @property
-    def is_paragraph(self) -> bool:
-        """Whether this is prose that stands directly in its region, rather than in a box of its own."""
-        return self.block.container is self.block.region
-
-
-def _is_furniture(tag: str, attributes: dict[str, str | None]) -> bool:
-    if tag in _FURNITURE:
-        return True
-    if tag in _WHOLE_PAGE or tag in ("main", "h1"):
-        return False
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
-        parts = [part.lower() for part in _NAME_PARTS.findall(name)]
-        if not _FURNITURE_WORDS.isdisjoint(parts) and parts[0] not in _QUALIFIERS:
-            return True
-    return False
-
-
-class _LineReader(HTMLParser):
-    """Folds parser events into lines. Missing and stray end tags are forgiven much as a browser forgives them."""
-
-    def __init__(self) -> None:
-        super().__init__(convert_charrefs=True)
-        self.lines: list[_Line] = []
-        self.elements = [_Element("page", "", None, False, 0)]
-        # For each open tag: its name, the block that it lies in or is, and whether its text is shown.
-        self._stack = [("", self.elements[0], True)]
-        self._open: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = self._tags = 0
-
-    def read(self, html: str) -> None:
-        self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-        self.close()
-        while self._stack:
-            self._pop()
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and self._stack[-1][2]:
-            self._close("p")
-        if tag in _SELF_ENDING and self._stack[-1][0] == tag:
-            self._pop()
-        if tag in ("br", "hr"):
-            self._end_line()
-        if tag not in _VOID:
-            self._push(tag, dict(attrs))
-        self._tags += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._tags += 1
-        if tag == "br" or tag in _BLOCKS and self._stack[-1][2]:
-            self._end_line()
-        # An inline element that was left open must not take the blocks inside it along.
-        if tag in _BLOCKS or tag in _UNSHOWN or self._stack[-1][0] not in _BLOCKS:
-            self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        if self._stack[-1][2]:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._open["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read `<![...>` as a comment, as browsers do; the base class raises on most of these."""
-        return self.parse_bogus_comment(i, report)
-
-    def _push(self, tag: str, attributes: dict[str, str | None]) -> None:
-        _, block, shown = self._stack[-1]
-        hidden = tag in _UNSHOWN or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
-        shown = shown and not hidden
-        # In a code listing, a class such as "comment" only chooses a colour.
-        highlights = tag == "span" and (self._open["pre"] or self._open["code"])
-        furniture = (bool(attributes) or tag in _FURNITURE) and not highlights and _is_furniture(tag, attributes)
-        if shown and (furniture or tag in _BLOCKS):
-            self._end_line()
-            kind = "main" if attributes.get("role") == "main" else tag
-            block = _Element(kind, attributes.get("class") or "", block, furniture, len(self.lines))
-            self.elements.append(block)
-        self._stack.append((tag, block, shown))
-        self._open[tag] += 1
-
-    def _pop(self) -> str:
-        tag, block, _ = self._stack[-1]
-        if len(self._stack) == 1 or self._stack[-2][1] is not block:
-            self._end_line()
-            block.end = len(self.lines)
-        self._stack.pop()
-        self._open[tag] -= 1
-        return tag
-
-    def _close(self, tag: str) -> None:
-        while self._open[tag] and self._pop() != tag:
-            pass
-
-    def _end_line(self) -> None:
-        """Tags without any text count towards the next line."""
-        if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(_Line(text, min(self._link_chars, len(text)), self._tags, self._stack[-1][1]))
-            self._tags = 0
-        self._pieces.clear()
-        self._link_chars = 0
-
-
-def _unmark_frames(inner: Sequence[_Element], lines: Sequence[_Line], holding_most: set[_Element]) -> None:
-    """If a page declares no article and seems all furniture, a large form or box around other furniture frames it."""
-    covered = set()
-    for element in inner:
-        if element.tag in ("article", "main"):
-            return
-        if element.furniture or element.parent in covered:
-            covered.add(element)
-    if all(line.block in covered for line in lines if not line.is_link):
-        around_furniture = set()
-        for element in reversed(inner):
-            if element.furniture or element in around_furniture:
-                around_furniture.add(element.parent)
-        for element in holding_most & around_furniture:
-            element.furniture &= element.tag not in ("div", "form")
-
-
-def _mark_comments(inner: Sequence[_Element], lines: Sequence[_Line]) -> None:
-    """Mark a heading such as "3 comments" and what follows it, up to the next heading of its rank or higher."""
-    opened_by: dict[_Element, str] = {}
-    for element in inner:
-        if element.tag == "h1" or element.tag in _SUBHEADINGS and element.tag <= opened_by.get(element.parent, "h6"):
-            opened_by.pop(element.parent, None)
-            one_line = element.tag != "h1" and element.end - element.start == 1
-            if one_line and _COMMENTS_HEADING.fullmatch(lines[element.start].text):
-                opened_by[element.parent] = element.tag
-        element.furniture |= element.parent in opened_by
-
-
-def _titles_article(element: _Element, article: _Element) -> bool:
-    """Whether this is the article's headline or, if it has none, the subheading in its own header."""
-    in_header = element.parent.tag == "header" and element.parent.parent is article
-    return element.tag == "h1" or element.tag == "h2" and in_header and not article.holds_headline
-
-
-def _settle_structure(elements: Sequence[_Element], lines: Sequence[_Line]) -> None:
-    """Hand furniture marks down to descendants, and give each element the region of the page that it lies in."""
-    page, *inner = elements
-    before = np.cumsum([0, *(line.own_chars for line in lines)]).tolist()
-    holding_most = {element for element in inner if 2 * (before[element.end] - before[element.start]) > before[-1]}
-    _unmark_frames(inner, lines, holding_most)
-    _mark_comments(inner, lines)
-    for element in reversed(inner):
-        element.holds_headline |= element.tag == "h1" and element.end > element.start
-        declared = element.tag == "main" or element.tag == "article" and element.holds_headline
-        element.holds_article |= declared and element.end > element.start
-        element.parent.holds_headline |= element.holds_headline
-        element.parent.holds_article |= element.holds_article
-
-    page.container = page.region = page
-    for element in inner:
-        parent, in_article = element.parent, element.parent.region.tag == "article"
-        if element.holds_article or element.holds_headline and element in holding_most and element.tag != "header":
-            # Whatever it is called, an element around the article is a wrapper.
-            element.furniture = False
-        elif in_article and _titles_article(element, parent.region):
-            element.furniture = parent.region.furniture
-        else:
-            beside_article = parent.holds_article and not in_article and parent.tag != "main"
-            # An article within an article is a comment on it.
-            element.furniture |= parent.furniture or beside_article or in_article and element.tag == "article"
-        element.container = parent.container if element.tag in _PROSE else element
-        groups_lines = element.tag not in _PROSE and element.end - element.start > 1
-        own_region = element.tag == "article" or groups_lines and not in_article
-        element.region = element if own_region else parent.region
-
-
-def smooth(ratios: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray:
-    """Gaussian-weighted means of neighbouring values. The first and last value stand in for those beyond the ends."""
+def smooth(values: np.ndarray, deviation: float = SMOOTHING_LINES) -> np.ndarray:
+    """Gaussian-weighted means of neighbouring values, with zeros beyond the ends."""
     radius = int(np.ceil(3 * deviation))
     kernel = np.exp(-0.5 * (np.arange(-radius, radius + 1) / deviation) ** 2)
-    padded = ratios[np.arange(-radius, len(ratios) + radius).clip(0, len(ratios) - 1)]
-    return np.convolve(padded, kernel / kernel.sum(), mode="valid")
+    return np.convolve(values, kernel / kernel.sum())[radius:-radius]
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best split into two. The lower centre is held at zero."""
-    descending = np.sort(values)[::-1]
-    return descending[np.argmax(descending.cumsum() ** 2 / np.arange(1, len(values) + 1))]
-
-
-def _regions(lines: Sequence[_Line], dense: Sequence[_Line]) -> list[_Element]:
-    """The region with the most dense text, then those that continue it, such as further sections and its heading."""
-    headed = {line.block.region for line in lines if line.block.tag == "h1" and not line.block.furniture}
-
-    def is_under_heading(region: _Element) -> bool:
-        outer = region.parent and region.parent.region
-        return region not in headed and outer in headed and outer.tag not in _WHOLE_PAGE
-
-    mass: Counter[_Element] = Counter()
-    for line in dense:
-        region = line.block.region
-        favoured = line.block.tag != "h1" and (region in headed or is_under_heading(region))
-        mass[region] += line.own_chars * (_HEADLINE_WEIGHT if favoured else 1)
-    ((best, _),) = mass.most_common(1)
-    if best.tag == "article":
-        return [best]
-    under_heading = is_under_heading(best)
-    with_paragraphs = {line.block.region for line in dense if line.is_paragraph}
-
-    def continues(region: _Element) -> bool:
-        named_alike = region.classes == best.classes and (bool(best.classes) or best.tag == "section")
-        next_door = (region.parent, region.tag) == (best.parent, best.tag) and region is not best
-        return next_door and (named_alike or under_heading and region in with_paragraphs)
-
-    return [best, *filter(continues, mass), *([best.parent.region] if under_heading else [])]
+    """Half-way between the centres of the best split into two clusters. The lower centre is held at zero."""
+    sums, counts = np.sort(values)[::-1].cumsum(), np.arange(1, len(values) + 1)
+    return (sums / counts)[np.argmax(sums**2 / counts)] / 2
 
 
-def _wrapper(best: _Element, headlines: Sequence[int], dense: Sequence[int]) -> _Element | None:
-    """The `main` around a region, or else the nearest element with a headline and more dense text, if there is more."""
+def dense_lines(ratios: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which lines reach the threshold. It is set by those of the highest weight, so many comments can't lower it."""
+    # On a logarithmic scale, one huge paragraph cannot claim the upper cluster for itself. A weight limits both what
+    # a line lends to its neighbours and what it gains from them.
+    levels = weights * smooth(weights * np.log1p(ratios))
+    return (levels >= two_means_threshold(levels[weights == weights.max()])) & (weights * ratios > 0)
 
-    def count(places: Sequence[int], element: _Element) -> int:
-        return bisect_left(places, element.end) - bisect_left(places, element.start)
 
-    wrapper, element = None, best
-    while element.tag not in _WHOLE_PAGE:
-        if element.tag == "main":
-            return element
-        if count(headlines, element) and (not wrapper or count(dense, wrapper) == count(dense, best)):
-            wrapper = element
-        element = element.parent
-    return wrapper
+def _content(lines: Sequence[Line], weights: Sequence[float], dense: Sequence[bool]) -> list[int]:
+    """The places of the lines in runs of one weight, unbroken by a menu, that hold a dense line.
 
+    A sparse run of full weight stays too if it holds the headline, or if only an advert, a list of links or the like
+    parts it from dense lines under the same element.
+    """
+    with_dense_lines = {line.block.parent for line, is_dense in zip(lines, dense) if is_dense}
 
-def _posts(boxes: set[_Element], lines: Sequence[_Line]) -> set[_Element]:
-    """The boxes that are remarks or teasers: several alike, each an article or opening with a link or a byline."""
-    alike = defaultdict(set)
-    for region in {box.region for box in boxes}:
-        first = lines[region.start]
-        has_byline = first.block.tag not in _PROSE and not first.is_paragraph
-        if region.tag == "article" or first.is_link or has_byline:
-            alike[region.parent, region.tag, region.classes].add(region)
-    repeated = {region for group in alike.values() if len(group) > 1 for region in group}
-    return {box for box in boxes if box.region in repeated}
-
-
-def _article_boxes(best: _Element, lines: Sequence[_Line], dense: Sequence[int]) -> set[_Element]:
-    """The boxes that an article is split over, whatever their names: its headline's, and those with dense prose."""
-    headlines = [place for place, line in enumerate(lines) if line.block.tag == "h1" and not line.block.furniture]
-    if best.tag == "article" and best.holds_headline or not (wrapper := _wrapper(best, headlines, dense)):
-        return set()
-    headline = [lines[place].block for place in headlines if wrapper.start <= place < best.end][:1]
-    if best.tag == "article" and not headline:
-        return set()
-    # Outside `main`, what comes before the headline belongs to the site.
-    start = wrapper.start if wrapper.tag == "main" else headline[0].start
-    inside = [lines[place] for place in dense if start <= place < wrapper.end]
-    boxes = {line.block.container for line in inside if line.is_paragraph or line.block.tag in _PROSE}
-    if best.tag == "article":
-        boxes = {box for box in boxes if box.region.tag != "article"}
-    return boxes - _posts(boxes, lines) | {block.container for block in headline}
-
-
-def _content(lines: Sequence[_Line], dense: Sequence[int]) -> list[_Line]:
-    """The content regions from first to last dense line, their sparse paragraphs beyond, and the article's boxes."""
-    best, *others = _regions(lines, [lines[place] for place in dense])
-    regions, boxes = {best, *others}, _article_boxes(best, lines, dense)
-    own = [place for place in dense if lines[place].block.region in regions]
-    # Where the text comes in paragraphs, a dense line of another kind before or after them is a notice.
-    paragraphs = [place for place in own if lines[place].is_paragraph]
-    mostly_paragraphs = 2 * sum(lines[p].own_chars for p in paragraphs) > sum(lines[p].own_chars for p in own)
-    core = paragraphs if mostly_paragraphs else own
-
-    def belongs(place: int) -> bool:
-        line = lines[place]
-        if line.block.furniture or line.is_link and (line.block.tag == "li" or line.block.tag not in _PROSE):
-            return False
-        in_box = mostly_paragraphs and not line.is_paragraph and line.block.tag == "div"
-        if in_box and line.link_chars > _ADVERT_LINK_SHARE * len(line.text):
-            return False
-        in_core = core[0] <= place <= core[-1]
-        in_article = best.tag == "article" or line.block.container in boxes
-        return in_core or in_article or line.is_paragraph and line.block.region in regions
+    def holds_run(place: int) -> bool:
+        block = lines[place].block
+        adjoins = block.tag == "h1" or block.is_prose and block.parent in with_dense_lines
+        return dense[place] or weights[place] == 1 and adjoins
 
-    places = {place for region in regions for place in range(region.start, region.end)}
-    places.update(place for place, line in enumerate(lines) if line.block.container in boxes)
-    return [lines[place] for place in sorted(places) if belongs(place)]
+    shown = (place for place, weight in enumerate(weights) if weight)
+    runs = groupby(shown, lambda place: 0 if lines[place].is_menu_entry else weights[place])
+    return [place for run in (list(run) for weight, run in runs if weight) if any(map(holds_run, run)) for place in run]
 
 
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, one space apart, with character references decoded."""
-    reader = _LineReader()
-    reader.read(html)
-    lines = reader.lines
-    _settle_structure(reader.elements, lines)
-    ratios = np.array([0 if line.block.furniture else line.own_chars / max(1, line.tags) for line in lines])
-    if not ratios.any():
+    lines, blocks = read_lines(html)
+    weights = line_weights(lines, blocks)
+    if not any(weights):
         return ""
-    # On a logarithmic scale, one huge paragraph cannot claim the upper cluster for itself.
-    levels = np.where(ratios > 0, smooth(np.log1p(ratios)), 0)
-    dense = np.flatnonzero((levels >= two_means_threshold(levels)) & (ratios > 0)).tolist()
-    return " ".join(line.text for line in _content(lines, dense))
+    dense = dense_lines(np.array([line.ratio for line in lines]), np.array(weights)).tolist()
+    return " ".join(lines[place].text for place in _content(lines, weights, dense))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Add `text`, the `main_text` of the whole page, to every row, without a shuffle.
+    """Add `text`, the `main_text` of the whole page however long, to every row, without a shuffle.
 
-    The text is empty for a null or empty page and for one with nothing but furniture. Broken markup is read as far
-    as it goes, and of two equally dense regions the earlier is taken. Repeated rows repeat and an empty table stays
+    The text is empty for a null or empty page and for one with nothing but landmarks and links. Broken markup is read
+    as far as it goes, and of two equal articles the earlier is taken. Repeated rows repeat and an empty table stays
     empty. Other columns pass through, nulls and all; one that is already called `text` is replaced.
     """
     extracted = map_texts(html_col, lambda htmls: [list(map(main_text, htmls))], main=pa.string())

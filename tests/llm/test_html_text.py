@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import math
 import re
 
 import numpy as np
@@ -11,8 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from clientbook.llm import queries
+from clientbook.llm import html_text, queries
+from clientbook.llm.html_lines import read_lines
 from clientbook.llm.html_text import extract_main_text, main_text, smooth, two_means_threshold
+from clientbook.llm.html_weights import line_weights
 from tests.builders import rows_of
 from tests.llm.corpus import prose, stored_rows, table
 
@@ -58,6 +61,15 @@ LAYOUTS = {
         f"{LINKS}<div><h1>{BLOCKS[0]}</h1><section><p>{BLOCKS[1]}<p>{BLOCKS[2]}</section>"
         f"<section><p>{BLOCKS[3]}<p>{BLOCKS[4]}</section></div>{SMALL_PRINT}"
     ),
+    "open for comments": f'{LINKS}<article class="post comments-open">{UNDER_SUBHEADING}</article>{SMALL_PRINT}',
+    "lead in its header": f"<article><header>{BODY.replace('</p>', '</p></header>', 1)}</article>",
+    "lead and body apart": (
+        f'{LINKS}<div class="intro">' + BODY.replace("</p>", '</p></div><div class="text">', 1) + f"</div>{SMALL_PRINT}"
+    ),
+    "side column in main": f"<main><div>{BODY}</div><div><p>{prose(3, 40)}</p><p>{prose(4, 40)}</p></div></main>",
+    "counted remarks in main": f"<main>{BODY}<h2>3 Kommentare</h2>{PLAIN_REMARKS}</main>",
+    "counted remarks in a box": f"<main><div>{BODY}</div><div><h2>3 Kommentare</h2>{PLAIN_REMARKS}</div></main>",
+    "endless remarks": f'<article>{BODY}<section id="comments">{PLAIN_REMARKS * 500}</section></article>',
     "interrupted": (
         f"<article><header><h1>{BLOCKS[0]}</h1><p>By someone</p></header><p>{BLOCKS[1]}</p>"
         f'<div class="ad-slot">{prose(3, 40)}</div><p>{BLOCKS[2]}<script>let p = "</p>";</script><style>p {{}}</style>'
@@ -90,6 +102,48 @@ def test_an_article_split_over_differently_named_boxes_is_kept_whole(wrapper, le
     assert main_text(page) == " ".join(["The headline", lead, *body, "Next", prose(6, 80), prose(7, 80), "The end."])
 
 
+@pytest.mark.parametrize(
+    ("name", "title"), [("related-work", "Related work"), ("social-policy", "Social policy"), ("notes", "Comments")]
+)
+@pytest.mark.parametrize("box", ["section", "div"])
+def test_a_section_stays_whatever_its_title(name, title, box):
+    section = f'<{box} id="{name}"><h2>{title}</h2><p>{prose(3, 40)}</p><p>So.</p></{box}>'
+    assert main_text(f"<article>{BODY}{section}</article>") == f"{ARTICLE} {title} {prose(3, 40)} So."
+
+
+def test_numbered_sections_tables_and_named_words_stay():
+    rest = '<h2>1 Prices</h2><p>at <span class="share-price">42</span> euros<h2>2 Table</h2><table><tr><td>a<td>b'
+    assert main_text(f"<main>{BODY}{rest}") == f"{ARTICLE} 1 Prices at 42 euros 2 Table a b"
+
+
+def test_smoothing_and_the_threshold_decide_on_lines_that_the_markup_leaves_open(monkeypatch):
+    texts = [prose(seed, 80) for seed in range(4)]
+    first, second = (f"<p>{one}</p><p>{other}</p>" for one, other in (texts[:2], texts[2:]))
+    tags = "<div><b>tag</b> <b>cloud</b></div>" * 3
+    page = f"<main>{first}<div>Figure 1</div>{second}{LINKS}{tags}<div>{prose(9, 80)}</div>{LINKS}</main>"
+    assert main_text(page) == " ".join([*texts[:2], "Figure 1", *texts[2:]])
+    with monkeypatch.context() as patch:
+        patch.setattr(html_text, "smooth", lambda values: values)
+        assert "Figure 1" not in main_text(page)
+    monkeypatch.setattr(html_text, "two_means_threshold", lambda values: 0)
+    assert "tag cloud" in main_text(page)
+
+
+@pytest.mark.parametrize("layout", sorted(LAYOUTS.keys() - {"endless remarks"}))
+def test_dense_lines_are_those_of_the_plain_method_and_all_are_kept(layout):
+    lines, blocks = read_lines(LAYOUTS[layout])
+    ratios, weights = [line.ratio for line in lines], line_weights(lines, blocks)
+    bell = {step: math.exp(-(step**2) / 2) for step in range(-3, 4)}
+    own = {place: weight * math.log(1 + ratio) for place, (weight, ratio) in enumerate(zip(weights, ratios))}
+    levels = [weights[at] * sum(bell[s] * own.get(at + s, 0) for s in bell) / sum(bell.values()) for at in own]
+    trusted = sorted(level for level, weight in zip(levels, weights) if weight == max(weights))
+    centres = [sum(trusted[cut:]) / len(trusted[cut:]) for cut in range(len(trusted))]
+    centre = min(centres, key=lambda centre: sum(min(level, abs(level - centre)) ** 2 for level in trusted))
+    dense = [ratio > 0 and abs(level - centre) <= level for level, ratio in zip(levels, ratios)]
+    assert html_text.dense_lines(np.array(ratios), np.array(weights)).tolist() == dense
+    assert all(line.text in main_text(LAYOUTS[layout]) for line, is_dense in zip(lines, dense) if is_dense)
+
+
 def test_references_are_decoded_once_and_inline_tags_split_no_word():
     page = "<p> a &amp;lt; b &copy;&#233;&#x1F44D; un<b>bro</b>ken,\n\t<a href=x>linked</a> too<br>next </p>"
     assert main_text(page) == "a &lt; b ©é👍 unbroken, linked too next"
@@ -132,7 +186,7 @@ def test_no_markup_is_too_broken(pieces):
 def test_smoothing_keeps_the_mass_and_the_threshold_splits_two_clusters():
     smoothed = smooth(np.array([0.0, 0, 0, 0, 10, 0, 0, 0, 0]))
     assert smoothed.sum() == pytest.approx(10) and smoothed[4] / smoothed[3] == pytest.approx(np.exp(0.5))
-    assert two_means_threshold(np.array([9.0, 1, 8, 0.5, 10])) == 8
+    assert two_means_threshold(np.array([9.0, 1, 8, 0.5, 10])) == 4.5
 
 
 def test_odd_rows_each_get_their_text(spark):
