@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -18,9 +19,9 @@ from clientbook.llm.quality_classifier import (
     follow_the_leader,
     score_quality,
 )
-from clientbook.llm.quality_rules import fit_label_model, judge_quality, text_counts
+from clientbook.llm.quality_rules import RULES, fit_label_model, judge_quality, text_counts
 from tests.builders import rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table
+from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows, table, write_corpus
 
 
 def plain_counts(text: str | None) -> tuple:
@@ -67,6 +68,19 @@ def test_the_rules_keep_clean_documents_and_drop_junk(spark, medium_dir):
     assert verdicts[1, False] == 0 and verdicts[0, True] <= 0.05 * verdicts[0, False]
 
 
+def test_the_verdict_is_bayes_rule_over_the_votes(spark, medium_dir):
+    docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
+    votes = np.array(rows_of(text_counts(docs, ["doc_id"]), "row.doc_id", *(rule.vote() for rule in RULES)))[:, 1:]
+    model = fit_label_model(votes, np.ones(len(votes)))
+
+    def likelihood(own: np.ndarray, truth: int, accuracies: np.ndarray) -> float:
+        return math.prod(accuracy if vote == truth else 1 - accuracy for vote, accuracy in zip(own, accuracies) if vote)
+
+    for own, (_, failed, kept) in zip(votes, rows_of(judge_quality(docs), "doc_id", "base_failed", "kept")):
+        good = model.good_share * likelihood(own, 1, model.accuracy_on_good)
+        assert kept == (not failed and good >= (1 - model.good_share) * likelihood(own, -1, model.accuracy_on_bad))
+
+
 def test_one_dissenting_rule_does_not_drop_a_document(spark):
     rows = [*((key, prose(key, 80)) for key in range(60)), (60, prose(60, 80).upper()), (61, spam(61))]
     judged = judge_quality(documents(spark, rows))
@@ -119,6 +133,19 @@ def test_the_classifier_is_accurate_on_held_out_documents(spark, medium_dir):
     assert verdicts[1, 0] <= 0.02 * verdicts[1, 1] and verdicts[0, 1] <= 0.2 * verdicts[0, 0]
 
 
+def test_held_out_labels_change_no_score(spark, tmp_path_factory):
+    rows = [(key, spam(key) if key % 2 else prose(key, 60)) for key in range(60)]
+    held_out = {key: zlib.crc32(str(key).encode()) % 5 == 0 for key, _ in rows}
+
+    def scores(flipped: bool) -> list[tuple]:
+        labels = [(key, (key + 1 + (flipped and held_out[key])) % 2) for key in held_out]
+        data_dir = write_corpus(tmp_path_factory.mktemp("labelled"), documents=rows, labels=labels)
+        return rows_of(queries.quality_classifier(spark, data_dir))
+
+    assert (result := scores(False)) == scores(True)
+    assert [row[:2] for row in result] == list(held_out.items())
+
+
 def test_shards_learn_from_odd_rows_and_every_row_is_scored(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "EXAMPLES_PER_SHARD", 15)
     monkeypatch.setattr(quality_classifier, "_MIN_UPDATES", 200)
