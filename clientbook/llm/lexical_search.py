@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.llm.texts import chunk_ranges, text_or_empty
+from clientbook.llm.texts import chunk_ranges, terms_of, text_or_empty
 from clientbook.operators.skew import LANES, top_per_key
 from clientbook.sources.folders import materialize, materialize_observing
 
@@ -38,9 +38,6 @@ _EXACT_IN_DOUBLES = 2**53
 # Weights are counted in thousandths, and impacts, which stay below 1, in millionths.
 _WEIGHT_UNITS, _IMPACT_UNITS = 1_000, 1_000_000
 
-# A-Z become a-z, and all other ASCII characters but digits only separate terms.
-_FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
-
 
 @dataclass(frozen=True)
 class Bm25:
@@ -63,17 +60,9 @@ class Bm25:
         return _IMPACT_UNITS * 1000 * counts // (1000 * counts + self.k1_tenths * length_percents)
 
 
-def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms of some texts in a row, and the number of the text that each is from."""
-    folded = pa.array([text.translate(_FOLDED) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-    pieces = pc.ascii_split_whitespace(folded.view(pa.string()))
-    is_term = pc.binary_length(pieces.flatten()).to_numpy() > 0
-    return pieces.flatten().filter(is_term), pieces.value_parent_indices().to_numpy()[is_term]
-
-
 def _postings(batch: pa.RecordBatch, vocabulary: pa.Array) -> pa.RecordBatch:
     """Each document's `length` in terms, the numbers of the vocabulary's `terms` in it, and their `counts`."""
-    terms, owners = _terms_of(batch["text"])
+    terms, owners = terms_of(batch["text"])
     numbers = pc.index_in(terms, vocabulary).fill_null(-1).to_numpy()
     pairs, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
     offsets = np.searchsorted(pairs, np.arange(len(batch) + 1) << 32).astype(np.int32)
@@ -124,7 +113,7 @@ class _ItemTile:
 
 def _item_tiles(items: pa.Table) -> tuple[pa.Array, list[_ItemTile]]:
     """The distinct terms of some items, and the items in tiles that refer to those by number."""
-    terms, owners = _terms_of(items["text"].combine_chunks())
+    terms, owners = terms_of(items["text"].combine_chunks())
     numbered = terms.dictionary_encode()
     numbers, serials, tiles = numbered.indices.to_numpy(), items["item"].to_numpy(), []
     for start in range(0, len(items), ITEMS_PER_TILE):

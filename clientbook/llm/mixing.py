@@ -11,20 +11,23 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientbook.llm.texts import text_or_empty, uniform_draw, unpack_rows
+from clientbook.llm.texts import uniform_draw, unpack_rows
 from clientbook.operators.skew import is_small, lookup_join
 from clientbook.sources.folders import materialize
 
 # Raking stops after this many rounds over all margins if they cannot be met together.
 MAX_SWEEPS = 500
 
+# Stated weights become part of a plan, so they must be few.
+MAX_IMPLIED_VALUES = 10_000
+
 _TOLERANCE = 1e-7
 _ERROR_WORTH_A_WARNING = 0.01
 
@@ -66,15 +69,26 @@ class Mixture:
     cells: DataFrame
     error: float
 
+    def reading(self, **values: Column) -> Mixture:
+        """The same mixture for documents in which some of its margins' columns have to be computed."""
+        named = {key: margin for key, margin in self.margins.items() if isinstance(margin.value, str)}
+        changed = {key: replace(margin, value=values.get(margin.value, margin.value)) for key, margin in named.items()}
+        return replace(self, margins={**self.margins, **changed})
+
 
-def vocabulary_topic(text: Column | str, topics: int) -> Column:
-    """A topic number for corpora that have no topic labels; null for a text without a long word.
+def implied_margin(docs: DataFrame, value: str, given: Margin, tokens: str) -> Margin:
+    """Targets for a column of few values that keep its mix as it is within each value of a `given` margin.
 
-    It comes from the smallest hash of the text's long words, so the more of them two texts share, the likelier
-    they share a topic.
+    Topics largely follow languages, so any other targets for them would fight those for the languages.
     """
-    long_words = F.regexp_extract_all(text_or_empty(text), F.lit(r"\p{L}{7,}+"), 0)
-    return F.pmod(F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))), F.lit(topics)).cast("int")
+    cells = docs.groupBy(given.label().alias("given"), F.col(value).alias("value"))
+    cells = cells.agg(F.greatest(F.sum(tokens), F.lit(1)).alias("tokens"))
+    total = F.sum("tokens").over(Window.partitionBy("given"))
+    shares = cells.withColumn("share", F.col("tokens") / total * given.weight(F.col("given"), total))
+    weights = shares.groupBy("value").sum("share").take(MAX_IMPLIED_VALUES + 1)
+    if len(weights) > MAX_IMPLIED_VALUES:
+        raise ValueError(f"{value} has more than {MAX_IMPLIED_VALUES} values")
+    return Margin(value, {str(label): weight for label, weight in weights})
 
 
 def fill_up(weights: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
@@ -225,11 +239,22 @@ def with_keep_probability(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return unpack_rows(_beside_probability(docs, mixture), docs.columns, {"keep_probability": F.col("probability")})
 
 
-def is_sampled(
-    probability: Column, id_col: Column | str = "doc_id", text_col: Column | str = "text", seed: int = 0
-) -> Column:
-    """Whether a document is drawn. That depends on its id, its text and the seed, so retries and reruns agree."""
-    return uniform_draw(id_col, text_col, seed=seed) < probability
+def lot_of(id_col: Column | str = "doc_id", text_col: Column | str = "text", seed: int = 0) -> Column:
+    """A document is drawn if this is below its probability. It follows from id, text and seed, so reruns agree."""
+    return uniform_draw(id_col, text_col, seed=seed)
+
+
+def draw_sample(
+    docs: DataFrame, mixture: Mixture, id_col: str = "doc_id", text_col: str = "text", seed: int = 0
+) -> DataFrame:
+    """The rows drawn with a mixture's probabilities, unchanged and with no column added, whatever their names.
+
+    Rows with a null id or a null or empty text are drawn like any other, and a long text stays or goes whole. Rows
+    that repeat both id and text stay or go together. An empty table stays empty.
+    """
+    rows, row = _beside_probability(docs, mixture), F.col("row")
+    drawn = rows.where(lot_of(row[id_col], row[text_col], seed) < F.col("probability"))
+    return unpack_rows(drawn, docs.columns, {})
 
 
 def mix(
@@ -241,10 +266,5 @@ def mix(
     text_col: str = "text",
     seed: int = 0,
 ) -> DataFrame:
-    """The rows drawn with the probabilities of `fit_mixture`, unchanged and with no column added.
-
-    Rows with a null id or text are drawn like any other. Rows that repeat both id and text stay or go together.
-    """
-    rows, row = _beside_probability(docs, fit_mixture(docs, margins, tokens, keep_share)), F.col("row")
-    drawn = rows.where(is_sampled(F.col("probability"), row[id_col], row[text_col], seed))
-    return unpack_rows(drawn, docs.columns, {})
+    """`fit_mixture`, then `draw_sample`."""
+    return draw_sample(docs, fit_mixture(docs, margins, tokens, keep_share), id_col, text_col, seed)

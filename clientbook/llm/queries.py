@@ -2,24 +2,27 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clientbook.llm.bpe import load_tokenizer, tokenizer_path
+from clientbook.llm.bpe import BytePairTokenizer, load_tokenizer, tokenizer_path
 from clientbook.llm.embedding_dedup import embedding_groups
 from clientbook.llm.encoding import build_lexicon, encode_and_decode
 from clientbook.llm.html_text import extract_main_text
 from clientbook.llm.language_id import fit_language_model, identify_languages
 from clientbook.llm.lexical_search import rank_documents
 from clientbook.llm.line_dedup import drop_repeated_lines
-from clientbook.llm.mixing import Margin, fit_mixture, is_sampled, vocabulary_topic, with_keep_probability
+from clientbook.llm.mixing import Margin, Mixture, fit_mixture, implied_margin, lot_of, with_keep_probability
 from clientbook.llm.quality_classifier import fit_quality_model, score_quality
 from clientbook.llm.quality_rules import judge_quality
 from clientbook.llm.simhash import near_duplicate_groups
 from clientbook.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels, read_pages
-from clientbook.llm.texts import text_or_empty, word_count
-from clientbook.llm.token_counts import count_tokens
+from clientbook.llm.texts import text_or_empty
+from clientbook.llm.token_counts import count_tokens, token_count
 from clientbook.llm.top_k import quantize, top_k_by_inner_product
+from clientbook.llm.topics import fit_topics, term_vector, topic_of
 from clientbook.llm.vector_codes import encode_vectors, fit_codebooks
 from clientbook.operators.skew import lookup_join
 from clientbook.sources.folders import materialize
@@ -47,9 +50,24 @@ def _in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def corpus_margins(topic: Column | str) -> list[Margin]:
-    """Targets that temper large sources strongly and large languages mildly, and keep the topics in proportion."""
-    return [Margin("source", exponent=0.5), Margin("lang", exponent=0.7), Margin(topic)]
+class CorpusMixture(NamedTuple):
+    """A `mixture`, the stored `profiles` of the documents that it was fitted on, and the `topic` of any `text`."""
+
+    mixture: Mixture
+    profiles: DataFrame
+    topic: Column
+
+
+def corpus_mixture(docs: DataFrame, tokenizer: BytePairTokenizer) -> CorpusMixture:
+    """Temper large sources strongly and large languages mildly, and keep each language's topics in proportion."""
+    described = [token_count("text", tokenizer).alias("n_tokens"), term_vector("text").alias("terms")]
+    stored = materialize(docs.select("doc_id", "source", "lang", lot_of().alias("lot"), *described))
+    centres = fit_topics(stored, "terms", TOPICS)
+    profiles = materialize(stored.withColumn("topic", topic_of("terms", centres)).drop("terms"))
+    languages = Margin("lang", exponent=0.7)
+    margins = [Margin("source", exponent=0.5), languages, implied_margin(profiles, "topic", languages, "n_tokens")]
+    mixture = fit_mixture(profiles, margins, "n_tokens", KEEP_SHARE)
+    return CorpusMixture(mixture, profiles, topic_of(term_vector("text"), centres))
 
 
 def encoding_digests() -> list[Column]:
@@ -84,14 +102,12 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
-def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's cell, its length in words, its calibrated probability, and whether it is drawn."""
-    topic, tokens = vocabulary_topic("text", TOPICS), word_count("text")
-    docs = read_documents(spark, data_dir).withColumns({"topic": topic, "n_tokens": tokens})
-    mixture = fit_mixture(docs, corpus_margins("topic"), "n_tokens", KEEP_SHARE)
-    sampled = is_sampled(F.col("keep_probability")).alias("sampled")
-    return with_keep_probability(docs, mixture).select(
-        "doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", sampled
+def source_mixing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's cell, its length in tokens, its calibrated probability, and whether it is drawn."""
+    tokenizer = load_tokenizer(tokenizer_path(COUNTING_TOKENIZER, tokenizer_dir))
+    mixture, profiles, _ = corpus_mixture(read_documents(spark, data_dir), tokenizer)
+    return with_keep_probability(profiles, mixture).selectExpr(
+        "doc_id", "source", "lang", "topic", "n_tokens", "keep_probability", "lot < keep_probability AS sampled"
     )
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clientbook.llm import mixing, queries
-from clientbook.llm.mixing import Margin, fill_up, fit_mixture, mix, rake, vocabulary_topic, with_keep_probability
+from clientbook.llm.mixing import Margin, fill_up, fit_mixture, mix, rake, with_keep_probability
+from clientbook.llm.topics import fit_topics, term_vector, topic_of
 from clientbook.operators import skew
+from clientbook.sources.folders import materialize
 from tests.builders import rows_of
 from tests.llm.corpus import documents, prose
 
@@ -115,17 +117,40 @@ def test_texts_without_tokens_are_drawn_at_the_overall_rate(spark):
     assert probabilities(docs, mixture, "doc_id") == pytest.approx({1: 0.25, 2: 0.25})
 
 
-def test_topics_follow_the_vocabulary(spark):
-    rows = [None, "only tiny words", prose(1, 50), " ".join(reversed(prose(1, 50).split()))]
-    topics = [topic for _, topic in rows_of(documents(spark, enumerate(rows)), "doc_id", vocabulary_topic("text", 99))]
-    assert topics[:2] == [None, None] and topics[2] == topics[3] is not None
-
-
-def test_the_query_tempers_the_languages_and_keeps_the_topics(spark, medium_dir):
-    result = spark.createDataFrame(queries.source_mixing(spark, medium_dir).toArrow())
-    kept = "keep_probability * n_tokens"
-    tempered = {lang: share**0.7 for lang, share in shares(result, "lang", "n_tokens").items()}
-    targets = {lang: weight / sum(tempered.values()) for lang, weight in tempered.items()}
-    assert shares(result, "lang", kept) == pytest.approx(targets, abs=1e-4)
-    assert shares(result, "topic", kept) == pytest.approx(shares(result, "topic", "n_tokens"), abs=1e-4)
-    assert shares(result, "sampled", "n_tokens")[True] == pytest.approx(0.5, abs=0.08)
+def test_topics_follow_the_vocabulary_and_hold_for_half_a_text(spark):
+    # Subjects made up for the test: each has its own words, among many that all of them use.
+    subjects = ["ba ko", "fi zu", "we ly", "gu sha"]
+    halves = [f"{prose(key, 20)} {prose(key, 20, subjects[key % 4])}" for key in range(400)]
+    texts = map(" ".join, zip(halves[:200], halves[200:]))
+    docs = materialize(documents(spark, enumerate(texts)).withColumn("terms", term_vector("text")))
+    centres = fit_topics(docs, "terms", topics=4)
+    half = F.expr("left(text, length(text) div 2)")
+    found = set(rows_of(docs, F.col("doc_id") % 4, topic_of("terms", centres), topic_of(term_vector(half), centres)))
+    assert len(found) == 4 and sorted((whole, part) for _, whole, part in found) == [(n, n) for n in range(4)]
+
+
+def test_texts_without_terms_share_one_topic(spark):
+    docs = documents(spark, enumerate([None, "", "a b c", "some words"])).withColumn("terms", term_vector("text"))
+    topics = [topic for _, topic in rows_of(docs, "doc_id", topic_of("terms", fit_topics(docs, "terms", topics=8)))]
+    assert topics in ([0, 0, 0, 1], [1, 1, 1, 0])
+
+
+def test_the_query_equals_plain_raking_of_tokenizer_counts_on_all_three_margins(spark, medium_dir):
+    result = queries.source_mixing(spark, medium_dir).toPandas().sort_values("doc_id")
+    tokens, budget = result.n_tokens, result.n_tokens.sum() / 2
+    assert list(zip(result.doc_id, tokens)) == rows_of(queries.token_counts(spark, medium_dir), "doc_id", "n_tokens")
+
+    weights = {
+        "topic": (tokens * tokens.groupby(result.lang).transform("sum") ** -0.3).groupby(result.topic).sum(),
+        "lang": tokens.groupby(result.lang).sum() ** 0.7,
+        "source": tokens.groupby(result.source).sum() ** 0.5,
+    }
+    targets = {name: budget * weight / weight.sum() for name, weight in weights.items()}
+    factors = np.full(len(result), 0.5)
+    for _ in range(200):
+        for name, target in targets.items():
+            factors *= result[name].map(target / (tokens * factors.clip(max=1)).groupby(result[name]).sum()).to_numpy()
+    assert result.keep_probability.to_numpy() == pytest.approx(factors.clip(max=1), abs=1e-4)
+    for name, target in targets.items():
+        assert dict((tokens * result.keep_probability).groupby(result[name]).sum()) == pytest.approx(dict(target), 1e-4)
+    assert tokens[result.sampled].sum() / tokens.sum() == pytest.approx(0.5, abs=0.08)
