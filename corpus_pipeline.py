@@ -1,7 +1,8 @@
 """From raw documents to token ids: language filter, line and near-duplicate removal, mixing and encoding.
 
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before it kept. All but the last
-return the columns that they were given, extra ones included. An empty table passes through every stage.
+return the columns that they were given, extra ones included. An empty table passes through every stage, and
+every stage reads each text to its end, however long it is.
 """
 
 from __future__ import annotations
@@ -15,11 +16,10 @@ from clientbook.llm.bpe import load_tokenizer, tokenizer_path
 from clientbook.llm.encoding import build_lexicon, encode_and_decode
 from clientbook.llm.language_id import fit_language_model, language_of
 from clientbook.llm.line_dedup import drop_repeated_lines
-from clientbook.llm.mixing import mix, vocabulary_topic
-from clientbook.llm.queries import ENCODING_TOKENIZER, KEEP_SHARE, TOPICS, corpus_margins, encoding_digests
+from clientbook.llm.mixing import draw_sample
+from clientbook.llm.queries import ENCODING_TOKENIZER, corpus_mixture, encoding_digests
 from clientbook.llm.simhash import drop_near_duplicates
 from clientbook.llm.tables import read_documents
-from clientbook.llm.texts import word_count
 from clientbook.session import build_session
 from clientbook.sources.folders import materialize
 
@@ -30,7 +30,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop texts that are not clearly in one of them.
 
     Null and empty texts and those without a letter always go. A document is judged by its text, so a null or wrong
-    label does not remove it. If no document has a label, every text with a letter stays.
+    label does not remove it. If no document has a label, every text with a letter stays. Repeated rows
+    are learnt from once, and stay or go together.
     """
     model = fit_language_model(docs)
     if not model.languages:
@@ -49,12 +50,19 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the words, with tempered shares of sources and languages. A null label is a value like others."""
-    return mix(docs, corpus_margins(vocabulary_topic("text", TOPICS)), word_count("text"), KEEP_SHARE)
+    """Draw half of the tokens, with tempered shares of sources and languages and each language's topics as they are.
+
+    A null label is a value like others, a null or empty text has no tokens, and repeated rows stay or go together.
+    """
+    mixture, _, topic = corpus_mixture(docs, load_tokenizer(tokenizer_path(ENCODING_TOKENIZER)))
+    return draw_sample(docs, mixture.reading(topic=topic))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with checksums of them and of their decoding. A null or empty text has no ids."""
+    """Each row's token ids, repeated or not, with checksums of them and of their decoding.
+
+    A null or empty text has no ids.
+    """
     lexicon = build_lexicon(docs, load_tokenizer(tokenizer_path(ENCODING_TOKENIZER)))
     return encode_and_decode(docs, lexicon).select("doc_id", *encoding_digests(), "token_ids", "lang", "source")
 
