@@ -31,7 +31,8 @@ TOP_K_SEARCH = """
 EMBEDDING_DEDUP = """
     WITH RECURSIVE vectors AS MATERIALIZED (
         SELECT vec_id, CAST(embedding AS DOUBLE[]) AS vector FROM embeddings
-        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x <> 0]) > 0),
+        WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+            AND len([x FOR x IN embedding IF x <> 0]) > 0),
     links AS MATERIALIZED (
         SELECT a.vec_id, b.vec_id AS other FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id
         WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95),
