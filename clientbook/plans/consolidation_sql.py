@@ -117,7 +117,8 @@ LOAD_WITH_RETENTION = statement(
     (
         """cutoffs AS MATERIALIZED (
             SELECT *, if(passed, began - INTERVAL 180 DAY, NULL) AS cutoff
-            FROM gate JOIN (SELECT etl_job_id, min(loaded_at) AS began FROM cleaned GROUP BY ALL) USING (etl_job_id))""",
+            FROM gate
+            JOIN (SELECT etl_job_id, min(loaded_at) AS began FROM cleaned GROUP BY ALL) USING (etl_job_id))""",
         """lives AS MATERIALIZED (
             SELECT turn, (SELECT min(load_no) FROM cutoffs WHERE load_no >= turn AND changed_at < cutoff) AS expired_by
             FROM (SELECT 0 AS turn, changed_at FROM change_history UNION ALL SELECT turn, changed_at FROM logged))""",

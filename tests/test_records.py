@@ -5,8 +5,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 from itertools import groupby
 
-import pytest
-
 from clientbook.jobs.ledger import describe_file, describe_run
 from clientbook.jobs.load import load_reports
 from clientbook.jobs.merge import adopt_rows, current_rows
