@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from types import SimpleNamespace
@@ -69,10 +69,10 @@ class Location:
         name = f"/{label}-{uuid.uuid4().hex}"
         folder = self._path.suffix(name)
         self._fs.mkdirs(folder)
+        self._fs.deleteOnExit(folder)
         if not lasting and (scope := _scope.get()):
+            scope.callback(self._fs.cancelDeleteOnExit, folder)
             scope.callback(self._fs.delete, folder, True)
-        else:
-            self._fs.deleteOnExit(folder)
         return self.path.rstrip("/") + name
 
 
@@ -117,3 +117,23 @@ def materialize_observing(frame: DataFrame, **aggregates: Column) -> tuple[DataF
     observation = Observation()
     stored = materialize(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return stored, SimpleNamespace(**observation.get)
+
+
+class Relay:
+    """Stores a chain of steps, and removes each result with its working tables once the next one is stored."""
+
+    def __init__(self) -> None:
+        self._held = ExitStack()
+        if scope := _scope.get():
+            scope.enter_context(self._held)
+
+    def store(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        with ExitStack() as made:
+            outer = _scope.set(made)
+            try:
+                stored = materialize(step(*arguments))
+            finally:
+                _scope.reset(outer)
+            self._held.close()
+            self._held.enter_context(made.pop_all())
+        return stored

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientbook.sources.folders import (
     Location,
+    Relay,
     materialize,
     materialize_observing,
     scratch_folder,
@@ -95,6 +96,16 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert [Location(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_relay_keeps_only_its_last_result(spark):
+    with scratch_scope():
+        relay = Relay()
+        first = relay.store(spark.range, 3)
+        second = relay.store(first.where, "id > 0")
+        files = [Location(spark, step.inputFiles()[0]) for step in (first, second)]
+        assert [file.exists() for file in files] == [False, True] and second.count() == 2
+    assert not files[1].exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(
