@@ -54,7 +54,8 @@ LOOKUP_STORED_CLIENTS = f"""
 
 SERVE_CLIENT_VIEW = f"""
     WITH state AS MATERIALIZED (
-        SELECT *, {digits("cd_cpf_cnpj_cliente")} AS asked, {packed()} AS source_cells FROM ({CONSOLIDATED_STATE})),
+        SELECT * EXCLUDE (outcome), {digits("cd_cpf_cnpj_cliente")} AS asked, {packed()} AS source_cells
+        FROM ({CONSOLIDATED_STATE})),
     cache AS MATERIALIZED ({REFRESH_REGISTRY}),
     answers AS (
         SELECT request_id, r.asked AS documento_consultado, CASE
@@ -71,7 +72,8 @@ SERVE_CLIENT_VIEW = f"""
         LEFT JOIN cache ON cnpj = r.asked)
     SELECT request_id, documento_consultado, outcome, shown_id AS cd_cpf_cnpj_cliente,
         if(outcome = 'REGISTRY', razao_social, nome_cliente) AS nome_cliente, data_base, source_cells,
-        {each("@", DERIVED_COLUMNS)}, {", ".join(f"{field} AS {name}" for name, field in REGISTRY_COLUMNS.items())}
+        {each("@", DERIVED_COLUMNS)},
+        {", ".join(f"cache.{field} AS {name}" for name, field in REGISTRY_COLUMNS.items())}
     FROM answers LEFT JOIN cache ON cnpj = shown_id AND situacao_cadastral IS DISTINCT FROM 'NAO_ENCONTRADO'
 """
 
