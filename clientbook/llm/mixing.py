@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clientbook.llm.texts import uniform_draw, unpack_rows
 from clientbook.operators.skew import is_small, lookup_join
-from clientbook.sources.folders import materialize
+from clientbook.sources.folders import Relay, materialize
 
 # Raking stops after this many rounds over all margins if they cannot be met together.
 MAX_SWEEPS = 500
@@ -188,11 +188,15 @@ def _rake_on_cluster(cells: DataFrame, margins: Mapping[str, Margin], keep_share
     def progress(name: str) -> DataFrame:
         return raked.groupBy(name).agg(F.sum(tokens * probability).alias("reached")).join(targets[name], name)
 
+    def scaled(name: str) -> DataFrame:
+        step = F.when(reached > 0, F.log(target / reached)).otherwise(0.0)
+        stepped = lookup_join(raked, materialize(progress(name).select(name, step.alias("step"))), [name], "cell")
+        return stepped.withColumn("log_factor", F.expr("log_factor + step")).drop("step")
+
+    relay = Relay()
     for _ in range(max_sweeps if budget else 0):
         for name in reversed(margins):
-            step = F.when(reached > 0, F.log(target / reached)).otherwise(0.0)
-            stepped = lookup_join(raked, materialize(progress(name).select(name, step.alias("step"))), [name], "cell")
-            raked = materialize(stepped.withColumn("log_factor", F.expr("log_factor + step")).drop("step"))
+            raked = relay.store(scaled, name)
         error = max(progress(name).agg(F.max(F.abs(reached - target))).first()[0] for name in margins) / budget
         if error < _TOLERANCE:
             break

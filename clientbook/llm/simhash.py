@@ -26,7 +26,7 @@ from xxhash import xxh64_intdigest
 
 from clientbook.llm.texts import map_texts, row_key
 from clientbook.operators.groups import connected_components
-from clientbook.operators.skew import first_per_key, lookup_join
+from clientbook.operators.skew import first_per_key, is_small, lookup_join
 from clientbook.sources.folders import materialize
 
 SHINGLE_WORDS = 3
@@ -205,11 +205,20 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each of the `near_duplicate_groups`.
 
     The smallest id stays, and a row without an id only where its group has none. Ties go by content, so the choice
-    does not depend on the order of the rows.
+    does not depend on the order of the rows. If the keys of the rows that go prove few enough to broadcast, only
+    repeated rows are shuffled; else all are, once.
     """
-    members = _members(docs, id_col, text_col, shingle_words, max_distance)
+    members = materialize(_members(docs, id_col, text_col, shingle_words, max_distance))
     keepers = first_per_key(members, ["group"], [F.asc_nulls_last("doc.id"), "doc.text_hash"])
-    # As text the key needs no cast in the join, so one shuffle of the documents serves the ranking and the join.
+    verdicts = members.groupBy("doc").count().join(keepers.select("doc", F.lit(True).alias("stays")), "doc", "left")
+    # As text the key needs no cast in a join, so one shuffle of the documents can serve the ranking and the join.
+    affected = materialize(verdicts.where("count > 1 OR stays IS NULL").select(F.to_json("doc").alias("key"), "stays"))
     keyed = docs.select(F.struct("*").alias("row"), F.to_json(row_key(id_col, text_col)).alias("key"))
-    unrepeated = first_per_key(keyed, ["key"], [F.to_json(F.col("row").dropFields(text_col))])
-    return unrepeated.join(keepers.select(F.to_json("doc").alias("key")), "key", "left_semi").select("row.*")
+
+    def once_each(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, ["key"], [F.to_json(F.col("row").dropFields(text_col))])
+
+    if not is_small(affected):
+        return once_each(keyed).join(affected.where("stays IS NULL"), "key", "left_anti").select("row.*")
+    repeated = keyed.join(F.broadcast(affected.where("stays")), "key", "left_semi")
+    return keyed.join(F.broadcast(affected), "key", "left_anti").unionByName(once_each(repeated)).select("row.*")

@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 
 from clientbook.llm import queries
 from clientbook.llm.simhash import distance_table, drop_near_duplicates, near_duplicate_groups, near_links
+from clientbook.operators import skew
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_rows
 
@@ -89,3 +90,10 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "lang", "doc") == [(None, None, "mine"), (2, "x", "mine"), (7, None, "mine")]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_one_row_of_each_group_stays_however_many_go(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(1, prose(1, 50), "b"), (1, prose(1, 50), "a"), *[(2, prose(1, 50), "c")] * 2, (None, prose(2, 50), "d")]
+    assert rows_of(drop_near_duplicates(documents(spark, rows)), "doc_id", "lang") == [(None, "d"), (1, "a")]
