@@ -21,7 +21,7 @@ from clientbook.llm.queries import ENCODING_TOKENIZER, corpus_mixture, encoding_
 from clientbook.llm.simhash import drop_near_duplicates
 from clientbook.llm.tables import read_documents
 from clientbook.session import build_session
-from clientbook.sources.folders import materialize
+from clientbook.sources.folders import Relay
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -77,10 +77,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages over the documents of a data folder, storing each result in shared storage for the next."""
-    docs = read_documents(spark, sf_dir)
+    """Run all stages over the documents of a data folder, keeping each result in shared storage until the next."""
+    docs, relay = read_documents(spark, sf_dir), Relay()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = relay.store(stage, spark, docs, sf_dir)
     return docs
 
 
