@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +20,10 @@ from clientbook.llm.quality_classifier import fit_quality_model, score_quality
 from clientbook.llm.quality_rules import judge_quality
 from clientbook.llm.simhash import near_duplicate_groups
 from clientbook.llm.tables import read_benchmark, read_documents, read_embeddings, read_labels, read_pages
-from clientbook.llm.texts import text_or_empty
-from clientbook.llm.token_counts import count_tokens, token_count
+from clientbook.llm.texts import map_texts, text_or_empty
+from clientbook.llm.token_counts import count_tokens, token_counter
 from clientbook.llm.top_k import quantize, top_k_by_inner_product
-from clientbook.llm.topics import fit_topics, term_vector, topic_of
+from clientbook.llm.topics import fit_topics, term_vectors, topic_of, topic_of_text
 from clientbook.llm.vector_codes import encode_vectors, fit_codebooks
 from clientbook.operators.skew import lookup_join
 from clientbook.sources.folders import materialize
@@ -60,14 +61,17 @@ class CorpusMixture(NamedTuple):
 
 def corpus_mixture(docs: DataFrame, tokenizer: BytePairTokenizer) -> CorpusMixture:
     """Temper large sources strongly and large languages mildly, and keep each language's topics in proportion."""
-    described = [token_count("text", tokenizer).alias("n_tokens"), term_vector("text").alias("terms")]
+    count = token_counter(tokenizer)
+    # Two functions over the texts would give every task two Python workers.
+    both = map_texts("text", lambda texts: count(texts) + term_vectors(texts), n_tokens=pa.int64(), terms=pa.binary())
+    described = [both[name].alias(name) for name in ("n_tokens", "terms")]
     stored = materialize(docs.select("doc_id", "source", "lang", lot_of().alias("lot"), *described))
     centres = fit_topics(stored, "terms", TOPICS)
     profiles = materialize(stored.withColumn("topic", topic_of("terms", centres)).drop("terms"))
     languages = Margin("lang", exponent=0.7)
     margins = [Margin("source", exponent=0.5), languages, implied_margin(profiles, "topic", languages, "n_tokens")]
     mixture = fit_mixture(profiles, margins, "n_tokens", KEEP_SHARE)
-    return CorpusMixture(mixture, profiles, topic_of(term_vector("text"), centres))
+    return CorpusMixture(mixture, profiles, topic_of_text("text", centres))
 
 
 def encoding_digests() -> list[Column]:

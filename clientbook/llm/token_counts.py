@@ -6,6 +6,7 @@ count as one token, as the merge order may cut the string elsewhere, so each ent
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import chain, filterfalse
 
 import numpy as np
@@ -24,8 +25,8 @@ def whole_tokens(tokenizer: BytePairTokenizer) -> frozenset[str]:
     return frozenset(words.filter(tokenizer.merge_all(words).value_lengths().to_numpy() == 1).to_pylist())
 
 
-def token_count(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
-    """The exact number of tokens in each whole text, with no begin or end token. Null and empty texts have 0."""
+def token_counter(tokenizer: BytePairTokenizer) -> Callable[[list[str]], list[np.ndarray]]:
+    """What `token_count` does to a list of texts, for `map_texts`."""
     whole = whole_tokens(tokenizer)
 
     def count(texts: list[str]) -> list[np.ndarray]:
@@ -38,7 +39,12 @@ def token_count(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
         merged = np.diff(np.r_[0, lengths.cumsum()][np.cumsum([0, *map(len, rest)])])
         return [direct + merged]
 
-    return map_texts(text, count, n_tokens=pa.int64())["n_tokens"]
+    return count
+
+
+def token_count(text: Column | str, tokenizer: BytePairTokenizer) -> Column:
+    """The exact number of tokens in each whole text, with no begin or end token. Null and empty texts have 0."""
+    return map_texts(text, token_counter(tokenizer), n_tokens=pa.int64())["n_tokens"]
 
 
 def count_tokens(docs: DataFrame, tokenizer: BytePairTokenizer, text_col: str = "text") -> DataFrame:

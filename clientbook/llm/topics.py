@@ -30,7 +30,8 @@ _TRIALS, _TRIAL_ROUNDS = 8, 10
 _UNIT, _CENTRE_STEPS = 127, 16
 
 
-def _term_vectors(texts: Sequence[str]) -> list[list[bytes]]:
+def term_vectors(texts: Sequence[str]) -> list[list[bytes]]:
+    """What `term_vector` does to a list of texts, for `map_texts`."""
     terms, owners = terms_of(pa.array(texts, pa.string()))
     is_long = pc.binary_length(terms).to_numpy() >= MIN_TERM_BYTES
     numbered = terms.filter(is_long).dictionary_encode()
@@ -45,7 +46,7 @@ def _term_vectors(texts: Sequence[str]) -> list[list[bytes]]:
 
 def term_vector(text: Column | str) -> Column:
     """The logarithms of a whole text's term counts, hashed with signs into bytes. Without a term, all are zero."""
-    return map_texts(text, _term_vectors, vector=pa.binary())["vector"]
+    return map_texts(text, term_vectors, vector=pa.binary())["vector"]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -115,3 +116,12 @@ def topic_of(vector: Column | str, centres: np.ndarray) -> Column:
         return pa.array(_squared_distances(_matrix(vectors), centres).argmin(axis=1), pa.int32())
 
     return F.arrow_udf(nearest, "int")(vector)
+
+
+def topic_of_text(text: Column | str, centres: np.ndarray) -> Column:
+    """The `topic_of` each text's `term_vector`, found by one Python worker instead of two."""
+
+    def nearest(texts: list[str]) -> list[np.ndarray]:
+        return [_squared_distances(_matrix(pa.array(*term_vectors(texts))), centres).argmin(axis=1)]
+
+    return map_texts(text, nearest, topic=pa.int32())["topic"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clientbook.llm import mixing, queries
 from clientbook.llm.mixing import Margin, fill_up, fit_mixture, mix, rake, with_keep_probability
-from clientbook.llm.topics import fit_topics, term_vector, topic_of
+from clientbook.llm.topics import fit_topics, term_vector, topic_of, topic_of_text
 from clientbook.operators import skew
 from clientbook.sources.folders import materialize
 from tests.builders import rows_of
@@ -125,7 +125,7 @@ def test_topics_follow_the_vocabulary_and_hold_for_half_a_text(spark):
     docs = materialize(documents(spark, enumerate(texts)).withColumn("terms", term_vector("text")))
     centres = fit_topics(docs, "terms", topics=4)
     half = F.expr("left(text, length(text) div 2)")
-    found = set(rows_of(docs, F.col("doc_id") % 4, topic_of("terms", centres), topic_of(term_vector(half), centres)))
+    found = set(rows_of(docs, F.col("doc_id") % 4, topic_of("terms", centres), topic_of_text(half, centres)))
     assert len(found) == 4 and sorted((whole, part) for _, whole, part in found) == [(n, n) for n in range(4)]
 
 
