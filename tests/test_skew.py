@@ -122,6 +122,7 @@ def test_deep_pages_continue_shallow_ones(as_if_huge, lopsided):
         "consolidate_change_events",
         "load_with_retention",
         "audit_state_freshness",
+        "audit_change_history",
         "new_client_events",
         "purge_snapshots",
         "linked_client_groups",
