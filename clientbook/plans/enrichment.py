@@ -22,7 +22,7 @@ def _derive(spark: SparkSession, data_dir: str, rules: RuleSet, *columns: str) -
 
 def enrich_portfolio(spark: SparkSession, data_dir: str, packed: bool = True) -> DataFrame:
     """Every report row, cleaned, with all 28 derived columns."""
-    report = enrich(clean_whole_rows(read_reports(spark, data_dir)))
+    report = enrich(clean_whole_rows(read_reports(spark, data_dir, every_cell=True)))
     return with_source_cells(report, packed, before=ROW_KEY, after=DERIVED_COLUMNS)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,45 +89,66 @@ _BYTES_PER_CORE = 16 * 1024 * 1024
 # Less than this isn't worth a task of its own.
 _BYTES_PER_TASK = 96 * 1024
 
+# The most tasks that each decode a whole table, which then holds no more than `_BYTES_PER_CORE`.
+_MAX_SHARES = 16
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def _in_runs(table: DataFrame, tasks: int) -> DataFrame:
-    """Cut files into runs of neighbouring rows, which keeps a load together and so its snapshot in few files."""
+def _run_number(table: DataFrame, tasks: int) -> Column:
+    """Cuts files into runs of neighbouring rows, which keeps a load together and so its snapshot in few files."""
     place = "_metadata.row_index"
     longest_file = (table.agg(F.max(place)).first()[0] or 0) + 1
-    return table.repartitionById(tasks, F.expr(f"int({place} * {tasks} div {longest_file})"))
+    return F.expr(f"int({place} * {tasks} div {longest_file})")
+
+
+def _in_shares(table: DataFrame, task: Column, tasks: int) -> DataFrame:
+    """Let every task read the whole table and keep the rows that name it, so that nothing is shuffled."""
+    shares = reduce(DataFrame.union, (table.where(task == number) for number in range(tasks)))
+    # This merges no partitions. It keeps Catalyst from copying later projections into every share.
+    return shares.coalesce(tasks * table.sparkSession.sparkContext.defaultParallelism)
 
 
-def spread_if_small(table: DataFrame, path: str, by: Sequence[Column | str], reused: bool = False) -> DataFrame:
+def spread_if_small(
+    table: DataFrame, path: str, by: Sequence[Column | str], reused: bool = False, wide: bool = False
+) -> DataFrame:
     """Deal a small table, read from `path`, out to the cores: `by` some columns, or once and for all if `reused`.
 
-    A large one has enough splits and is left alone.
+    A large one has enough splits and is left alone. One task takes longer to shuffle `wide` rows than to decode them,
+    so a very small table of those is read by every task instead.
     """
     spark = table.sparkSession
     size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_PER_TASK)
     if size >= cores * _BYTES_PER_CORE or len(table.inputFiles()) >= tasks:
         return table
-    return materialize(_in_runs(table, tasks)) if reused else table.repartition(tasks, *by)
+    task = _run_number(table, tasks) if reused else F.pmod(F.hash(*by), F.lit(tasks))
+    if wide and size <= _BYTES_PER_CORE and tasks <= _MAX_SHARES:
+        spread = _in_shares(table, task, tasks)
+    else:
+        spread = table.repartitionById(tasks, task) if reused else table.repartition(tasks, *by)
+    return materialize(spread) if reused else spread
 
 
-def read_table(
-    spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = (), reused: bool = False
-) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: Sequence[Column | str] = ()) -> DataFrame:
     """Read an input table. Name `spread_by` columns when the work per row is heavy; see `spread_if_small`."""
     path = table_path(data_dir, name)
     table = spark.read.schema(ddl(SCHEMAS[name])).parquet(path)
-    return spread_if_small(table, path, spread_by, reused) if spread_by else table
+    return spread_if_small(table, path, spread_by) if spread_by else table
 
 
 def read_reports(
-    spark: SparkSession, data_dir: str, columns: Iterable[str] = SOURCE_COLUMNS, reused: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    columns: Iterable[str] = SOURCE_COLUMNS,
+    reused: bool = False,
+    every_cell: bool = False,
 ) -> DataFrame:
-    """Raw report rows with their stamps and the given source columns."""
-    rows = read_table(spark, data_dir, "report_rows", [JOB_ID, F.expr("row_no div 64")], reused)
+    """Raw report rows with their stamps and the given source columns. Tell if the job works on `every_cell`."""
+    rows, path = read_table(spark, data_dir, "report_rows"), table_path(data_dir, "report_rows")
+    rows = spread_if_small(rows, path, [JOB_ID, F.expr("row_no div 64")], reused, wide=reused or every_cell)
     return rows.selectExpr(*dict.fromkeys([*STAMP_COLUMNS, *columns]))
 
 

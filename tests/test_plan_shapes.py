@@ -18,6 +18,8 @@ from clientbook.plans.directory import all_queries
 from clientbook.sources.tables import read_table, spread_if_small
 from tests.builders import arrow_table
 
+ROWS_IN_GROUP = 60_000
+
 
 @pytest.fixture
 def plan_of(spark, small_dir, capsys):
@@ -75,13 +77,42 @@ def test_an_exact_id_is_looked_up_at_the_scan_and_answers_scan_no_more(spark, sm
     assert "client_state.parquet" not in plan_of("lookup_clients") + plan_of("lookup_with_registry")
 
 
-def test_a_small_reused_table_is_cut_into_equal_runs_of_neighbouring_rows(spark, tmp_path):
-    path, count = str(tmp_path / "small.parquet"), 60_000
-    pq.write_table(pa.table({"place": np.arange(count), "noise": np.random.default_rng(0).random(count)}), path)
-    spread = spread_if_small(spark.read.parquet(path), path, ["place"], reused=True)
+@pytest.fixture
+def one_row_group(tmp_path) -> str:
+    path, places = str(tmp_path / "small.parquet"), np.arange(ROWS_IN_GROUP)
+    keys, noise = pa.array(places % 1000, mask=places % 50 == 0), np.random.default_rng(0).random(len(places))
+    pq.write_table(pa.table({"place": places, "key": keys, "noise": noise}), path)
+    return path
+
+
+@pytest.mark.parametrize("wide", [False, True])
+def test_a_small_reused_table_is_cut_into_equal_runs_of_neighbouring_rows(spark, one_row_group, wide):
+    spread = spread_if_small(spark.read.parquet(one_row_group), one_row_group, ["place"], reused=True, wide=wide)
     runs = sorted(sorted(pq.read_table(file)["place"].to_pylist()) for file in spread.inputFiles())
-    assert spread.columns == ["place", "noise"]
-    assert runs == np.arange(count).reshape(spark.sparkContext.defaultParallelism, -1).tolist()
+    assert spread.columns == ["place", "key", "noise"]
+    assert runs == np.arange(ROWS_IN_GROUP).reshape(spark.sparkContext.defaultParallelism, -1).tolist()
+
+
+def test_a_small_wide_table_reaches_all_cores_whole_and_without_a_shuffle(spark, one_row_group, capsys):
+    spread = spread_if_small(spark.read.parquet(one_row_group), one_row_group, ["key"], wide=True)
+    rows = spread.selectExpr("place", "spark_partition_id() AS task").toArrow()
+    assert sorted(rows["place"].to_pylist()) == list(range(ROWS_IN_GROUP))
+    assert len(rows["task"].unique()) == spark.sparkContext.defaultParallelism
+
+    spread.selectExpr("hex(place) AS written").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "noise" not in plan and plan.count("hex(") == 1
+
+
+def test_a_wide_table_is_shuffled_if_too_many_tasks_would_read_it(spark, one_row_group, monkeypatch, capsys):
+    monkeypatch.setattr("clientbook.sources.tables._MAX_SHARES", 2)
+    spread_if_small(spark.read.parquet(one_row_group), one_row_group, ["key"], wide=True).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and plan.count("ReadSchema") == 1
+
+
+def test_all_findings_on_the_log_come_from_one_stored_numbering(plan_of):
+    assert "change_history.parquet" not in plan_of("audit_change_history")
 
 
 def test_filters_reach_the_scan(plan_of):
