@@ -43,6 +43,9 @@ LONGEST_BATCHED_WORD = 64
 
 TOKEN_IDS = pa.list_(pa.int32())
 
+# 2^64 divided by the golden ratio, which spreads neighbouring keys evenly.
+_GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _LAST_BASIC_CHARACTER = 0xFFFF
 _BEYOND_BASIC_PLANE = re.compile(r"[\U00010000-\U0010ffff]")
 _BEYOND_LATIN = re.compile(r"[^\x00-\u02ff]")
@@ -58,6 +61,37 @@ BYTE_ALPHABET = _byte_alphabet()
 _BYTE_OF = {ord(character): byte for byte, character in enumerate(BYTE_ALPHABET)}
 
 
+class PairTable:
+    """A hash table of pairs of ids, with linear probing. Unlike Arrow's lookups, it is built only once."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        keys, numbers = self._keys_of(left, right), np.arange(len(left))
+        self._absent, self._keys, self._bits = len(keys), np.append(keys, -1), len(keys).bit_length() + 2
+        order = np.argsort(self._slots_of(keys), kind="stable")
+        # In order of their slots, each pair takes its own or the next free one. Spare slots at the end save wrapping.
+        self._numbers = np.full((1 << self._bits) + len(keys), self._absent, np.int32)
+        self._numbers[np.maximum.accumulate(self._slots_of(keys[order]) - numbers) + numbers] = order
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair among those of the table, or their number if it is not there."""
+        keys = self._keys_of(left, right)
+        slots = self._slots_of(keys)
+        numbers = self._numbers[slots]
+        clashing = np.flatnonzero((numbers != self._absent) & (self._keys[numbers] != keys))
+        while len(clashing):
+            slots[clashing] += 1
+            numbers[clashing] = found = self._numbers[slots[clashing]]
+            clashing = clashing[(found != self._absent) & (self._keys[found] != keys[clashing])]
+        return numbers
+
+    @staticmethod
+    def _keys_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) << 32 | right
+
+    def _slots_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys.view(np.uint64) * _GOLDEN_MULTIPLIER >> np.uint64(64 - self._bits)).view(np.int64)
+
+
 @dataclass(frozen=True, eq=False)
 class BytePairTokenizer:
     """Made by `load_tokenizer`. Its size is that of the vocabulary, so tasks can carry it.
@@ -123,29 +157,42 @@ class BytePairTokenizer:
         return interleave(alone, one_by_one, self._merge_together(ended_bytes(words.filter(~alone))))
 
     def _merge_together(self, content: np.ndarray) -> pa.ListArray:
-        """All words lie in one array with a gap after each. A word leaves it when none of its pairs has a merge."""
-        gap, ends = len(self.tokens), np.flatnonzero(content == END_OF_WORD)
-        ids = np.array(self.byte_ids)[content]
-        ids[ends], ids[ends - 1] = gap, np.array(self.last_byte_ids)[content[ends - 1]]
-        ranks, origins, sizes = self._ranks(ids, np.roll(ids, -1)), np.arange(len(ids)), np.diff(ends, prepend=-1)
-        final = np.full(len(ids), gap, np.int32)
-        while len(ids):
-            best_pairs = np.minimum.reduceat(ranks << 32 | np.arange(len(ids)), sizes.cumsum() - sizes)
-            rank, place = np.divmod(best_pairs, 1 << 32)
-            merging = rank < len(self.merges)
-            stays, place = np.repeat(merging, sizes), place[merging]
-            final[origins[~stays]] = ids[~stays]
-            ids[place] = merged = self.merges[rank[merging], 2]
-            ranks[np.r_[place - 1, place]] = self._ranks(np.r_[ids[place - 1], merged], np.r_[merged, ids[place + 2]])
+        """Words of one length lie in rows with a gap after each, and lengths are taken from the longest down.
+
+        A merge moves a word on to the next length. It leaves when none of its pairs has a merge.
+        """
+        gap, ends, rank_of = len(self.tokens), np.flatnonzero(content == END_OF_WORD), self._rank_table.find
+        symbols, sizes, (symbol_ids, symbol_ranks) = content.astype(np.int16), np.diff(ends, prepend=-1), self._symbols
+        symbols[ends - 1] += len(self.byte_ids)
+        ids = ranks = origins = np.empty(0, np.int32)
+        final = np.full(len(content), gap, np.int32)
+        for width in range(sizes.max(initial=0), 1, -1):
+            starts, columns = ends[sizes == width] + 1 - width, np.arange(width)
+            spelt = symbols[starts[:, None] + columns].ravel()
+            ids, origins = np.append(ids, symbol_ids[spelt]), np.append(origins, starts)
+            ranks = np.append(ranks, symbol_ranks[spelt, np.roll(spelt, -1)])
+
+            place = ranks.reshape(-1, width).argmin(axis=1) + np.arange(0, len(ids), width)
+            merging = ranks[place] < len(self.merges)
+            final[origins[~merging, None] + columns] = ids.reshape(-1, width)[~merging]
+            stays, place = np.repeat(merging, width), place[merging]
+            ids[place] = merged = self.merges[ranks[place], 2]
+            ranks[place - 1], ranks[place] = rank_of(ids[place - 1], merged), rank_of(merged, ids[place + 2])
             stays[place + 1] = False
-            ids, ranks, origins, sizes = ids[stays], ranks[stays], origins[stays], sizes[merging] - 1
-        offsets = np.r_[0, np.cumsum(final != gap)[ends]].astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, final[final != gap])
-
-    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The rank of each pair's merge, or the number of merges if it has none."""
-        known = pa.array(self.merges[:, 0] << 32 | self.merges[:, 1])
-        return pc.index_in(pa.array(left << 32 | right), known).fill_null(len(known)).to_numpy().astype(np.int64)
+            ids, ranks, origins = ids[stays], ranks[stays], origins[merging]
+        filled = np.flatnonzero(final != gap)
+        return pa.ListArray.from_arrays(np.r_[0, filled.searchsorted(ends)].astype(np.int32), final[filled])
+
+    @cached_property
+    def _rank_table(self) -> PairTable:
+        return PairTable(self.merges[:, 0], self.merges[:, 1])
+
+    @cached_property
+    def _symbols(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all bytes, followed by those that they have at the end of a word, and the rank of every two."""
+        ids = np.array(self.byte_ids + self.last_byte_ids, np.int32)
+        ids[END_OF_WORD] = len(self.tokens)
+        return ids, self._rank_table.find(np.repeat(ids, len(ids)), np.tile(ids, len(ids))).reshape(len(ids), -1)
 
     @cached_property
     def _rank_by_pair(self) -> dict[tuple[int, int], int]:

@@ -7,14 +7,18 @@ count as one token, as the merge order may cut the string elsewhere, so each ent
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain, filterfalse
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from clientbook.llm.bpe import BytePairTokenizer
-from clientbook.llm.texts import map_texts
+from clientbook.llm.texts import END_OF_WORD, map_texts
+
+# Joins the words of a text, so that only one text's are Python objects at a time. It encodes as `END_OF_WORD`.
+_SEPARATOR = bytes([END_OF_WORD]).decode(errors="surrogateescape")
 
 
 def whole_tokens(tokenizer: BytePairTokenizer) -> frozenset[str]:
@@ -30,13 +34,16 @@ def token_counter(tokenizer: BytePairTokenizer) -> Callable[[list[str]], list[np
     whole = whole_tokens(tokenizer)
 
     def count(texts: list[str]) -> list[np.ndarray]:
-        direct, rest = [], []
+        direct, sizes, rest = [], [0], []
         for words in map(tokenizer.words, texts):
-            rest.append(list(filterfalse(whole.__contains__, words)))
-            direct.append(len(words) - len(rest[-1]))
-        others = pa.array(list(chain.from_iterable(rest)), pa.string()).dictionary_encode()
-        lengths = tokenizer.merge_all(others.dictionary).value_lengths().take(others.indices).to_numpy()
-        merged = np.diff(np.r_[0, lengths.cumsum()][np.cumsum([0, *map(len, rest)])])
+            own = list(filterfalse(whole.__contains__, words))
+            direct.append(len(words) - len(own))
+            sizes.append(len(own))
+            if own:
+                rest.append(_SEPARATOR.join(own).encode(errors="surrogateescape"))
+        others = pc.split_pattern(pa.array(rest, pa.binary()), bytes([END_OF_WORD])).flatten().dictionary_encode()
+        lengths = tokenizer.merge_all(others.dictionary.view(pa.string())).value_lengths().take(others.indices)
+        merged = np.diff(np.r_[0, lengths.to_numpy().cumsum()][np.cumsum(sizes)])
         return [direct + merged]
 
     return count

@@ -8,6 +8,7 @@ import sys
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -70,6 +71,20 @@ def test_characters_of_every_plane_are_classed_as_the_library_does(name):
         assert our_ids(name, text) == library_ids(name, text)
 
 
+@both_kinds
+def test_words_of_every_length_are_merged_together_as_the_library_does(name):
+    lengths = range(1, bpe.LONGEST_BATCHED_WORD + 3)
+    text = " ".join((stem * length)[:length] for length in lengths for stem in ("a", "the", "çãé", "=-"))
+    assert our_ids(name, text) == library_ids(name, text)
+
+
+@pytest.mark.parametrize("count", [0, 1, 4095])
+def test_a_pair_table_finds_exactly_its_own_pairs(count):
+    left, right = np.divmod(np.random.default_rng(0).choice(200_000**2, 20_000, replace=False), 200_000)
+    found = bpe.PairTable(left[:count], right[:count]).find(left, right)
+    assert found.tolist() == [min(place, count) for place in range(len(left))]
+
+
 def test_a_vocabulary_string_that_the_merges_split_is_not_taken_for_one_token(spark, tmp_path):
     tokens = [*BYTE_ALPHABET, "bc", "ab", "abc"]
     model = {"vocab": {token: place for place, token in enumerate(tokens)}, "merges": ["b c", "a b", "ab c"]}
