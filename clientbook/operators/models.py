@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from clientbook.functions.text import fold_text
 from clientbook.layout import CLIENT_ID
 from clientbook.operators.columns import cells_of
 from clientbook.operators.monthly import MONTH, is_qualified, month_away
-from clientbook.sources.folders import materialize
+from clientbook.sources.folders import materialize, scratch_folder
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -54,6 +54,16 @@ def _split(is_held_out: Column) -> Column:
     return F.when(F.col("label").isNull(), UNLABELLED).when(is_held_out, TEST).otherwise(TRAIN)
 
 
+def _fit(train: DataFrame) -> LogisticRegressionModel:
+    """A model that has been stored and read back, which rids it of its training summary.
+
+    The summary holds the session, and a session that has observed any write can no longer be sent to tasks.
+    """
+    path = f"{scratch_folder(train.sparkSession, 'model')}/fitted"
+    LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(train).save(path)
+    return LogisticRegressionModel.load(path)
+
+
 def fit_and_score(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Learn `label` from the train rows' `magnitudes` and `sector`, and give every row its chance of label 1."""
     examples = materialize(examples.select(*keys, "split", "label", "magnitudes", "sector"))
@@ -68,7 +78,7 @@ def fit_and_score(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     featured = examples.withColumn("amounts", array_to_vector(F.concat("magnitudes", present)))
     featured = FeatureHasher(inputCols=["sector"], outputCol="sectors", numFeatures=SECTOR_BUCKETS).transform(featured)
     featured = VectorAssembler(inputCols=["amounts", "sectors"], outputCol="features").transform(featured)
-    model = LogisticRegression(regParam=REGULARISATION, maxIter=MAX_ITERATIONS, tol=1e-4).fit(featured.where(is_train))
+    model = _fit(featured.where(is_train))
     return model.transform(featured).select(*keys, "split", "label", vector_to_array("probability")[1].alias("score"))
 
 
