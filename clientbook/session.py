@@ -19,6 +19,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load runs more generated classes than the default cache of 100 holds, and a stream repeats them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal code is compiled once, whatever its place in a plan and whichever of a stream's sessions runs it.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM never compiles longer methods, so wide projections are faster split up than fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A table has a folder per load or day, and a job of its own to list a few hundred costs more than it saves.

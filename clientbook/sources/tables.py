@@ -106,7 +106,8 @@ def _run_number(table: DataFrame, tasks: int) -> Column:
 
 def _in_shares(table: DataFrame, task: Column, tasks: int) -> DataFrame:
     """Let every task read the whole table and keep the rows that name it, so that nothing is shuffled."""
-    shares = reduce(DataFrame.union, (table.where(task == number) for number in range(tasks)))
+    # A number would be written into the generated code, and each share would need a class of its own.
+    shares = reduce(DataFrame.union, (table.where(task.cast("string") == str(number)) for number in range(tasks)))
     # This merges no partitions. It keeps Catalyst from copying later projections into every share.
     return shares.coalesce(tasks * table.sparkSession.sparkContext.defaultParallelism)
 
