@@ -10,7 +10,7 @@ from collections.abc import Collection
 from datetime import date, datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clientbook.jobs.load import JudgedLoads, LoadResult, Occasion, Recall, apply_loads, judge_reports
@@ -42,6 +42,8 @@ from clientbook.sources.xlsx import read_outlines
 # File systems take names of 255 bytes.
 _ARCHIVED_NAME_CHARS = 200
 
+_ID_BYTES = 36
+
 
 class ProcessedWorkbooks(NamedTuple):
     """The enriched rows of the accepted files, and the other files with the `reason` for refusing them."""
@@ -50,10 +52,26 @@ class ProcessedWorkbooks(NamedTuple):
     refused: DataFrame
 
 
+class UploadsChanged(RuntimeError):
+    """An upload was changed or withdrawn between being hashed and being stored. Nothing was registered."""
+
+
+def _keep_bytes(batch: Batch, uploads: DataFrame, entries: DataFrame, count: int, entry_bytes: int) -> None:
+    """Store the bytes of `count` new catalog entries, making sure that they are the ones that were hashed."""
+    places = entries.select("upload_id", F.col("id").alias("file_id"), "minio_path", "hash_sha256")
+    offered = uploads.select("upload_id", "filename", "uploaded_at", "content")
+    files = lookup_join(offered, places, ["upload_id"], "upload_id", few_bytes=entry_bytes)
+    stored, intact = Observation(), F.count_if(F.sha2("content", 256) == F.col("hash_sha256"))
+    batch.append(RAW_FILES, files.observe(stored, intact.alias("intact")))
+    if (lacking := count - stored.get["intact"]) > 0:
+        raise UploadsChanged(f"{lacking} of {count} new uploads changed while they were being registered")
+
+
 def register_uploads(store: Store, uploads: DataFrame) -> DataFrame:
     """Record every upload, and catalogue the new files and keep their bytes. Returns each upload's `outcome`.
 
-    The same upload offered again, as in a rerun, is rated KNOWN but not recorded as a repeat.
+    The same upload offered again, as in a rerun, is rated KNOWN but not recorded as a repeat. Rather than catalogue a
+    file without its bytes, which would turn away every later copy, this raises `UploadsChanged`.
     """
     with store.batch() as batch:
         identity = ["upload_id", "uploaded_at", *FILE_KEY]
@@ -63,16 +81,15 @@ def register_uploads(store: Store, uploads: DataFrame) -> DataFrame:
             outcomes.join(recorded, identity, "left"),
             unrecorded=F.count_if(F.col("recorded").isNull()),
             new=F.count_if(is_new),
-            new_bytes=F.sum(F.when(is_new, row_bytes(["upload_id", "hash_sha256", "minio_path"]))),
+            new_bytes=F.sum(F.when(is_new, row_bytes(["upload_id", "hash_sha256", "minio_path"]) + _ID_BYTES)),
         )
         entries, writes = catalog_entries(rated), []
         if totals.unrecorded:
             unseen = rated.where("recorded IS NULL").withColumn("file_id", F.when(is_new, stable_id(*FILE_KEY)))
             writes.append(lambda: batch.append(UPLOADS, unseen))
         if totals.new:
-            places = entries.select("upload_id", F.col("id").alias("file_id"), "minio_path")
-            files = lookup_join(uploads, places, ["upload_id"], "upload_id", few_bytes=totals.new_bytes)
-            writes += [lambda: merge_rows(batch, CATALOG, entries, totals.new), lambda: batch.append(RAW_FILES, files)]
+            writes.append(lambda: merge_rows(batch, CATALOG, entries, totals.new))
+            writes.append(lambda: _keep_bytes(batch, uploads, entries, totals.new, totals.new_bytes))
         side_by_side(store.spark, *writes)
     return rated.select(*outcomes.columns)
 

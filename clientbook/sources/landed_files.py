@@ -6,11 +6,15 @@ A task reads its row group and then those files, so plans hold no names and no c
 
 A stream's offset is the number of its last listing, and each listing names only the files that no earlier one has.
 So a replayed batch has the same files, and a late file counts however old it is.
+
+Copying tools write under a temporary name and then rename, so a listed file may have grown or gone by the time it is
+read. A stream passes over it, since its next listing has whatever the file became. A batch has no next one, and fails.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -33,7 +37,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BYTES_PER_TASK = 32 * 1024 * 1024
 _OPENING_BYTES = 256 * 1024
 
-_LISTING_SCHEMA = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "arrival_id": pa.int64()})
+_LISTING_SCHEMA = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us"), "arrival_id": pa.int64(), "size": pa.int64()}
+)
 
 
 def _arrival_id(file: FileInfo) -> int:
@@ -98,7 +104,7 @@ class _Inbox:
         draft = f"{listings}/{uuid.uuid4().hex}.draft"
         with pq.ParquetWriter(draft, _LISTING_SCHEMA, filesystem=system) as writer:
             for files in chain([first], shares):
-                columns = zip(*((file.path, file.mtime_ns // 1000, _arrival_id(file)) for file in files))
+                columns = zip(*((file.path, file.mtime_ns // 1000, _arrival_id(file), file.size) for file in files))
                 writer.write_table(pa.table(list(map(list, columns)), schema=_LISTING_SCHEMA))
         system.move(draft, f"{listings}/{number:08d}.parquet")
 
@@ -110,17 +116,29 @@ class _Inbox:
         with self._open_listing(number) as listing:
             return [_Share(number, row_group) for row_group in range(listing.num_row_groups)]
 
-    def read(self, share: _Share) -> Iterator[pa.RecordBatch]:
-        system, _ = resolve(self.folder)
+    def read(self, share: _Share) -> pa.Table:
+        """The files of a share. The `content` of one that is gone, or no longer has the listed size, is null."""
+        system, root = resolve(self.folder)
 
-        def content_of(path: str) -> bytes:
-            with system.open_input_stream(path, compression=None) as stream:
-                return stream.read()
+        def content_of(path: str, size: int) -> bytes | None:
+            try:
+                with system.open_input_stream(path, compression=None) as stream:
+                    content = stream.read()
+            except FileNotFoundError:
+                # A task that can't see the folder at all must not take its files for withdrawn.
+                if system.get_file_info(root).type != FileType.Directory:
+                    raise
+                return None
+            return content if len(content) == size else None
 
         with self._open_listing(share.listing) as listing:
             files = listing.read_row_group(share.row_group)
-        contents = pa.array(map(content_of, files["path"].to_pylist()), pa.binary())
-        yield from files.append_column("content", contents).to_batches()
+        contents = pa.array(map(content_of, files["path"].to_pylist(), files["size"].to_pylist()), pa.binary())
+        return files.drop_columns("size").append_column("content", contents)
+
+
+def _changed(files: pa.Table) -> list[str]:
+    return files["path"].filter(files["content"].is_null()).to_pylist()
 
 
 class _FolderReader(DataSourceReader):
@@ -135,7 +153,11 @@ class _FolderReader(DataSourceReader):
         return self._inbox.shares(1) if self._inbox.is_listed(1) else []
 
     def read(self, partition: _Share | None) -> Iterator[pa.RecordBatch]:
-        return self._inbox.read(partition) if partition else iter(())
+        if partition:
+            files = self._inbox.read(partition)
+            if changed := _changed(files):
+                raise OSError(f"changed or removed since the folder was listed: {', '.join(changed)}")
+            yield from files.to_batches()
 
 
 class _FolderStreamReader(DataSourceStreamReader):
@@ -163,7 +185,10 @@ class _FolderStreamReader(DataSourceStreamReader):
         return [share for number in numbers for share in self._inbox.shares(number)]
 
     def read(self, partition: _Share) -> Iterator[pa.RecordBatch]:
-        return self._inbox.read(partition)
+        files = self._inbox.read(partition)
+        for path in _changed(files):
+            logging.getLogger(__name__).warning("passing over %s, which was changed or removed after it landed", path)
+        yield from files.drop_null().to_batches()
 
 
 class LandedFiles(DataSource):

@@ -49,6 +49,29 @@ def test_offsets_name_each_arrival_once_and_the_same_after_a_restart(inbox, tmp_
     assert contents(second, 1, 2) == [[b"completed"], [b"old"]]
 
 
+def test_a_file_that_changes_after_its_listing_is_left_to_the_next_one_and_fails_a_batch(inbox, tmp_path):
+    source = LandedFiles({"path": f"file:{inbox}", "listings": f"file:{tmp_path}/listings"})
+    stream, once = source.streamReader(None), source.reader(None)
+
+    def contents(number: int) -> list[bytes]:
+        (share,) = stream.partitions({"listing": number - 1}, {"listing": number})
+        return sorted(content for batch in stream.read(share) for content in batch["content"].to_pylist())
+
+    for name in (".renamed", "growing", "steady"):
+        (inbox / name).write_text(name)
+    assert stream.latestOffset() == {"listing": 1}
+    (inbox / ".renamed").rename(inbox / "renamed")
+    (inbox / "growing").write_text("growing no more")
+    assert stream.latestOffset() == {"listing": 2}
+    assert (contents(1), contents(2)) == ([b"steady"], [b".renamed", b"growing no more"])
+    with pytest.raises(OSError, match="changed or removed.*growing"):
+        list(once.read(*once.partitions()))
+
+    inbox.rename(tmp_path / "out of reach")
+    with pytest.raises(FileNotFoundError):
+        contents(2)
+
+
 def test_a_run_after_a_failure_works_off_the_failed_batch_and_what_came_since(spark, inbox, tmp_path):
     batches = []
 
