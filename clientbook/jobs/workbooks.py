@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clientbook.jobs.load import JudgedLoads, LoadResult, Occasion, Recall, apply_loads, judge_reports
+from clientbook.jobs.load import JudgedLoads, LoadResult, Memory, Occasion, apply_loads, judge_reports
 from clientbook.jobs.merge import current_rows, in_buckets_of, merge_rows
 from clientbook.jobs.tables import CATALOG, QUARANTINE, RAW_FILES, RUNS, SNAPSHOTS, UPLOADS
 from clientbook.layout import ESSENTIAL_COLUMNS, JOB_ID, ROW_KEY
@@ -116,7 +116,7 @@ def load_workbooks(
     uploads: DataFrame,
     max_bad_pct: float = MAX_BAD_PCT,
     retention_days: int | None = None,
-    recall: Recall | None = None,
+    memory: Memory | None = None,
 ) -> LoadResult:
     """Register uploads, then load every registered file that is still waiting, in order of arrival.
 
@@ -125,7 +125,7 @@ def load_workbooks(
     """
     with scratch_scope():
         register_uploads(store, uploads)
-        occasion = Occasion("upload", retention_days=retention_days, recall=recall)
+        occasion = Occasion("upload", retention_days=retention_days, memory=memory)
         with store.batch() as batch:
             waiting = current_rows(batch, CATALOG).where(F.col("is_valid") & ~F.col("is_processed"))
             return _apply_files(batch, _judge_files(stored_uploads(batch, waiting), max_bad_pct, occasion), occasion)
