@@ -20,8 +20,8 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Files with line breaks in their cells can't be split for reading, and a spreadsheet opens no more.
-ROWS_PER_FILE = 1_000_000
+# Files with line breaks in their cells can't be split, so one task reads a whole one. This is about 128 MB of report.
+ROWS_PER_FILE = 100_000
 
 
 def write_report(report: DataFrame, path: str, file_format: str = "csv") -> None:
