@@ -226,7 +226,7 @@ def _stage(batch: Batch, rows: DataFrame, loads: DataFrame, totals: SimpleNamesp
     enriched = enrich(clean_whole_rows(stamped), keep_extra=True)
     if occasion.retention_days is not None:
         return materialize(enriched, dense=True)
-    return stage_loads(batch, enriched, passed)
+    return stage_loads(batch, enriched, passed, totals.passed)
 
 
 def replay_on_state(

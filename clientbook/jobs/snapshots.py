@@ -1,6 +1,7 @@
 """Staging, reading and purging the stored rows of each load.
 
-Every load has a folder of its own, so replacing or purging one neither reads nor rewrites the others.
+Every load has a folder of its own, so replacing or purging one neither reads nor rewrites the others. Only loads that
+arrive in great numbers share folders, because a wide file costs more to open than a small load does to write.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientbook.jobs.tables import SNAPSHOTS
+from clientbook.jobs.tables import SHARED_PREFIX, SHARED_SNAPSHOTS, SNAPSHOTS
 from clientbook.layout import CLIENT_ID, JOB_ID, REPORT_DATE
 from clientbook.operators.cleansing import clean_whole_rows
 from clientbook.operators.quality import MAX_BAD_PCT, flag_blank_rows, quality_gate, without_blank_rows
@@ -17,35 +18,61 @@ from clientbook.operators.skew import lookup_join, row_bytes
 from clientbook.sources.folders import materialize_observing
 from clientbook.sources.store import Batch, Store
 
+# The most loads of one write that each get a folder.
+MAX_LOAD_FOLDERS = 100
+
+
+def _drop_own_folders(batch: Batch, folders: list[str], jobs: DataFrame) -> None:
+    listed = batch.spark.createDataFrame(pa.table({"name": folders}))
+    named = jobs.select(F.expr(SNAPSHOTS.subfolder[1]).alias("job")).distinct()
+    affected = listed.join(named, F.substring_index("name", "=", -1) == F.col("job"), "left_semi")
+    batch.release(SNAPSHOTS, [folder.name for folder in affected.collect()])
+
+
+def _drop_from_shared_folders(batch: Batch, folders: list[str], jobs: DataFrame) -> None:
+    named = jobs.select(JOB_ID, F.lit(True).alias("goes")).distinct()
+    held = batch.scan(SNAPSHOTS, folders).select(F.concat_ws("/job=", "batch", "job").alias("name"), JOB_ID).distinct()
+    fates = held.join(named, JOB_ID, "left").groupBy("name")
+    affected = fates.agg(F.bool_or("goes").alias("loses"), F.expr("bool_or(goes IS NULL) AS keeps")).where("loses")
+    # At most one row per folder comes back.
+    keeps = {folder.name: folder.keeps for folder in affected.collect()}
+    if mixed := sorted(filter(keeps.get, keeps)):
+        rows = lookup_join(batch.read_folders(SNAPSHOTS, mixed), named, [JOB_ID], "row_no", "left")
+        batch.append(SHARED_SNAPSHOTS, rows.where("goes IS NULL"))
+    batch.release(SNAPSHOTS, keeps)
+
 
 def drop_snapshots(batch: Batch, jobs: DataFrame) -> None:
-    """Take out, unread, the folders of the loads that any of the given rows names."""
-    if folders := batch.folders(SNAPSHOTS):
-        listed = batch.spark.createDataFrame(pa.table({"name": folders}))
-        named = jobs.select(F.expr(SNAPSHOTS.subfolder[1]).alias("job")).distinct()
-        affected = listed.join(named, F.substring_index("name", "=", -1) == F.col("job"), "left_semi")
-        batch.release(SNAPSHOTS, [folder.name for folder in affected.collect()])
+    """Take out the loads that any of the given rows names. A folder is rewritten only if it holds other loads too."""
+    folders, mark = batch.folders(SNAPSHOTS), f"={SHARED_PREFIX}"
+    if own := [folder for folder in folders if mark not in folder]:
+        _drop_own_folders(batch, own, jobs)
+    if shared := [folder for folder in folders if mark in folder]:
+        _drop_from_shared_folders(batch, shared, jobs)
 
 
-def stage_loads(batch: Batch, rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """Store the rows of some loads in place of any earlier copy of those loads, and return them."""
+def stage_loads(batch: Batch, rows: DataFrame, loads: DataFrame, load_count: int) -> DataFrame:
+    """Store the rows of so many loads in place of any earlier copy of those loads, and return them."""
     drop_snapshots(batch, loads)
-    return batch.append(SNAPSHOTS, rows)
+    return batch.append(SNAPSHOTS if load_count <= MAX_LOAD_FOLDERS else SHARED_SNAPSHOTS, rows)
 
 
 def stage_reports(store: Store, reports: DataFrame, max_bad_pct: float = MAX_BAD_PCT) -> None:
     """Stage the cleaned, non-blank rows of every load that passes the quality gate."""
     gate = quality_gate(flag_blank_rows(reports), max_bad_pct)
-    passed, keys = materialize_observing(gate.where("passed").select(JOB_ID), size=F.sum(row_bytes([JOB_ID])))
+    passed, keys = materialize_observing(
+        gate.where("passed").select(JOB_ID), loads=F.count("*"), size=F.sum(row_bytes([JOB_ID]))
+    )
     rows = lookup_join(without_blank_rows(reports), passed, [JOB_ID], "row_no", few_bytes=keys.size or 0)
     with store.batch() as batch:
-        stage_loads(batch, clean_whole_rows(rows), passed)
+        stage_loads(batch, clean_whole_rows(rows), passed, keys.loads)
 
 
 def import_snapshots(store: Store, reports: DataFrame) -> None:
     """Stage all given rows, cleaned but unjudged, as when moving snapshots in from elsewhere."""
+    loads = reports.select(JOB_ID).distinct()
     with store.batch() as batch:
-        stage_loads(batch, clean_whole_rows(reports), reports)
+        stage_loads(batch, clean_whole_rows(reports), loads, loads.count())
 
 
 def read_snapshots(store: Store) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from clientbook.layout import CLIENT_ID, ID_DIGITS, JOB_ID, REPORT_SCHEMA, SOURCE_SCHEMA, STAMP_SCHEMA, Schema, texts
 from clientbook.operators.alerts import FEED_ALERT_SCHEMA
@@ -44,6 +45,10 @@ SNAPSHOTS = Table(
     dense=True,
 )
 
+# The same table, written with a folder per task, which the task's loads share. No load's own folder is named so.
+SHARED_PREFIX = "_part"
+SHARED_SNAPSHOTS = replace(SNAPSHOTS, subfolder=("job", f"concat('{SHARED_PREFIX}', spark_partition_id())"))
+
 # Events expire by the month and are looked up by client.
 HISTORY = Table(
     "history",
