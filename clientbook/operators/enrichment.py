@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientbook.functions.numbers import parse_amount, truncate_to_int
 from clientbook.layout import DERIVED_SCHEMA, REPORT_SCHEMA, SOURCE_COLUMNS, SOURCE_SCHEMA, STAMP_SCHEMA
-from clientbook.operators.columns import conform, quoted
+from clientbook.operators.columns import conform, quoted, whole_row
 from clientbook.operators.commission import TIERS
 from clientbook.operators.products import ACCOUNT, BILLING, CARD, TERMINAL, VOLUME
 from clientbook.operators.rules import RuleSet, apply_rules
@@ -35,8 +35,8 @@ def enrich(rows: DataFrame, keep_extra: bool = False, tiers: RuleSet = TIERS) ->
     rule_sets = (VOLUME, CARD, TERMINAL, BILLING, ACCOUNT, tiers)
     inputs = sorted({name for rules in rule_sets for name in rules.inputs})
     # Each layer of rules copies the row, and one array is far cheaper to copy than 80 columns.
-    bundle = f"array({', '.join(SOURCE_COLUMNS)}) AS _source"
-    bundled = conform(rows, stamps | SOURCE_SCHEMA, keep_extra).selectExpr(*stamps, *inputs, bundle, *extra)
+    bundle = whole_row(SOURCE_COLUMNS).alias("_source")
+    bundled = conform(rows, stamps | SOURCE_SCHEMA, keep_extra).select(*stamps, *inputs, bundle, *extra)
     source = [f"_source[{index}] AS {name}" for index, name in enumerate(SOURCE_COLUMNS)]
     return apply_rules(bundled, *rule_sets).selectExpr(*stamps, *source, *DERIVED_SCHEMA, *extra)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from clientbook.functions.text import pack_cells
 from clientbook.layout import CLIENT_ID, DERIVED_COLUMNS, REPORT_DATE, SOURCE_COLUMNS
-from clientbook.operators.columns import cells_of
+from clientbook.operators.columns import whole_row
 
 # The moment that queries take as "now" unless told otherwise. None of them reads the clock.
 AS_OF = datetime(2026, 4, 1)
@@ -26,7 +26,7 @@ def with_source_cells(
 ) -> DataFrame:
     """The columns `before`, then the source values as `source_cells` or one by one, then the columns `after`."""
     if packed:
-        gathered = rows.select(*before, cells_of(cells).alias("source_cells"), *after)
+        gathered = rows.select(*before, whole_row(cells).alias("source_cells"), *after)
         return gathered.withColumn("source_cells", pack_cells(gathered["source_cells"]))
     return rows.selectExpr(*(name for name in before if name not in cells), *cells, *after)
 

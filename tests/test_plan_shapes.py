@@ -58,6 +58,13 @@ def test_rankings_are_cut_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize("packed", [True, False])
+def test_enriching_generates_no_method_too_long_for_the_jvm_to_compile(spark, small_dir, capsys, packed):
+    all_queries()["enrich_portfolio"](spark, small_dir, packed).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000
+
+
 def test_one_cleaned_column_costs_one_read_column(spark, small_dir, capsys):
     clean_report(read_table(spark, small_dir, "report_rows")).select("uf").explain("formatted")
     assert "ReadSchema: struct<uf:string>" in capsys.readouterr().out
