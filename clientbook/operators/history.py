@@ -126,7 +126,8 @@ def field_change_events(batch: DataFrame, state: DataFrame) -> DataFrame:
     cells = cells_of(SOURCE_FIELDS)
     incoming = batch.select(CLIENT_ID, REPORT_DATE, JOB_ID, "file_id", "loaded_at", cells.alias("cells"))
     stored = state.select(CLIENT_ID, version_of().alias("stored_version"), cells.alias("previous"))
-    accepted = incoming.join(stored, CLIENT_ID).where(version_of() >= F.col("stored_version"))
+    # Spark takes an array for a single cell when it estimates sizes, and would broadcast a large side of these.
+    accepted = incoming.join(stored.hint("merge"), CLIENT_ID).where(version_of() >= F.col("stored_version"))
     return change_events(accepted.withColumn("outcome", F.lit(REPLACED)))
 
 
