@@ -238,9 +238,18 @@ def replay_on_state(
     """The `replay` of so many staged loads and rows on the client state, which holds `repeated` of them already."""
     state = memory.recall(batch, staged) if memory else current_rows(batch, STATE)
     extents = {"buckets": batch.buckets(STATE.settled), "row_count": rows, "mostly_late": 2 * repeated > loads}
-    # Cells show numbers rounded, so the exact ones travel beside them.
-    numbers = F.struct(*_NUMBER_FIELDS).alias("numbers")
-    return replay(staged, loads, state, REPORT_FIELDS, carry=[numbers], **extents)
+    return replay(staged, loads, state, REPORT_FIELDS, carry=[_rounded_numbers().alias("numbers")], **extents)
+
+
+def _rounded_numbers() -> Column:
+    """The exact values of the numbers that their cells may show rounded. Whole hundredths need no second copy."""
+
+    def unless_shown(name: str) -> str:
+        # The reciprocal rules out negative values and negative zero.
+        shown = f"{name} = rint({name} * 100) / 100 AND {name} < 1e12 AND pow({name}, -1) > 0"
+        return f"IF({shown}, NULL, {name}) AS {name}"
+
+    return F.expr(f"struct({', '.join(map(unless_shown, _NUMBER_FIELDS))})")
 
 
 def _store_replay(steps: DataFrame) -> StoredChanges:
@@ -251,7 +260,8 @@ def _store_replay(steps: DataFrame) -> StoredChanges:
 
 def _advance_state(batch: Batch, changes: StoredChanges, load_count: int, memory: Memory | None) -> None:
     values = {name: f"final.cells[{place}]" for place, name in enumerate(REPORT_FIELDS)}
-    values |= {name: f"final.numbers.{name}" for name in _NUMBER_FIELDS}
+    for name in _NUMBER_FIELDS:
+        values[name] = f"coalesce(final.numbers.{name}, CAST({values[name]} AS {REPORT_SCHEMA[name]}))"
     columns = (f"{value} AS {name}" for name, value in values.items())
     rows = final_steps(changes.steps, load_count).selectExpr(CLIENT_ID, REPORT_DATE, *columns)
     merge_rows(batch, STATE, rows, changes.standing)
