@@ -33,20 +33,23 @@ def _as_stored(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return conform(rows, table.schema).selectExpr("*", *(f"{sql} AS {name}" for name, sql in table.search_keys.items()))
 
 
-def in_buckets_of(tables: Tables, table: KeyedTable, rows: DataFrame) -> DataFrame:
-    """Rows with no frequent key, dealt out as the table is, so that joining the two moves nothing more."""
-    buckets = tables.buckets(table.settled)
+def in_buckets_of(tables: Tables, table: KeyedTable, rows: DataFrame, row_count: int = 0) -> DataFrame:
+    """Rows with no frequent key, dealt out as the table is, so that joining the two moves nothing more.
+
+    A `row_count` that outgrows the table gets the buckets that the table is about to need.
+    """
+    buckets = max(tables.buckets(table.settled), bucket_count(tables.spark, row_count) if row_count else 0)
     return rows.repartition(buckets, table.key) if buckets else rows
 
 
-def _merged(tables: Tables, table: KeyedTable, incoming: DataFrame | None = None) -> DataFrame:
+def _merged(tables: Tables, table: KeyedTable, incoming: DataFrame | None = None, row_count: int = 0) -> DataFrame:
     settled, folders = tables.read(table.settled), tables.folders(table.recent)
     if not folders and incoming is None:
         return settled
     changes = tables.scan(table.recent, folders)
     if incoming is not None:
         changes = changes.unionByName(incoming, allowMissingColumns=True)
-    changes, newest_first = in_buckets_of(tables, table, changes), [F.desc_nulls_first("batch")]
+    changes, newest_first = in_buckets_of(tables, table, changes, row_count), [F.desc_nulls_first("batch")]
     return merge_latest(changes, settled, table.key, None, newest_first, of_key=list(table.search_keys))
 
 
@@ -86,7 +89,7 @@ def adopt_rows(store: Store, table: KeyedTable, rows: DataFrame) -> None:
 
 def _rewrite(batch: Batch, table: KeyedTable, incoming: DataFrame | None, row_count: int) -> None:
     buckets = max(batch.buckets(table.settled), bucket_count(batch.spark, row_count))
-    batch.replace_bucketed(table.settled, _merged(batch, table, incoming), buckets)
+    batch.replace_bucketed(table.settled, _merged(batch, table, incoming, row_count), buckets)
     batch.release(table.recent, batch.folders(table.recent))
 
 

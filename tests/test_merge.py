@@ -72,6 +72,18 @@ def test_a_rewrite_does_not_shuffle_the_state(clients, monkeypatch):
     assert_not_shuffled(rows.repartition(count, CLIENT_ID))
 
 
+def test_rows_that_outgrow_a_table_are_shuffled_once_into_its_new_buckets(spark, store, monkeypatch):
+    adopt_rows(store, NOTES, notes(spark, {0: "old", 1000: "old"}))
+    rewritten = []
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 100)
+    monkeypatch.setattr(Batch, "replace_bucketed", lambda _, table, rows, count: rewritten.append((rows, count)))
+    with store.batch() as batch:
+        merge_rows(batch, NOTES, notes(spark, dict.fromkeys(range(700), "new")), 700)
+    ((rows, count),) = rewritten
+    placed = rows_of(rows.selectExpr("id", "note", "spark_partition_id() = pmod(hash(id), 8)"))
+    assert count == 8 and placed == [*((key, "new", True) for key in range(700)), (1000, "old", True)]
+
+
 def test_two_reads_of_a_bucketed_table_can_be_put_together(clients):
     first, second = (clients.read(STATE.settled).select(CLIENT_ID) for _ in range(2))
     assert first.union(second).distinct().count() == 8_000
