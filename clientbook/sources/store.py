@@ -22,7 +22,7 @@ from clientbook.layout import Schema, ddl, texts
 from clientbook.operators.columns import conform
 from clientbook.sources.buckets import read_bucketed, write_bucketed
 from clientbook.sources.folders import Location, scratch_folder
-from clientbook.sources.splits import DENSE_OPTIONS, in_small_splits
+from clientbook.sources.splits import dense_options, in_small_splits
 
 _log = logging.getLogger(__name__)
 
@@ -161,7 +161,7 @@ class Batch(Tables):
             rows = rows.withColumn(table.subfolder[0], F.expr(table.subfolder[1]))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*divided_by, *table.sort_by)
-        options = {**(DENSE_OPTIONS if table.dense else {}), **table.write_options}
+        options = {**(dense_options(rows) if table.dense else {}), **table.write_options}
         rows.write.options(**options).partitionBy(*divided_by).parquet(self.path(table, write))
         inside = sorted(Location(self.spark, self.path(table, write)).names()) if divided_by else []
         written = [f"{write}/{name}" for name in inside if "=" in name] if divided_by else [write]
