@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clientbook.jobs.merge import current_rows, in_buckets_of, last_change, merge_rows, replace_rows
 from clientbook.jobs.tables import SOURCE_STATE, STATE
-from clientbook.layout import CLIENT_ID
+from clientbook.layout import CLIENT_ID, SOURCE_SCHEMA
+from clientbook.operators.columns import conform
 from clientbook.operators.enrichment import enrich, upgrade_layout
 from clientbook.operators.merge import accepted_rows, collapse_spellings
 from clientbook.sources.folders import materialize_observing
@@ -22,7 +23,11 @@ def adopt_state(store: Store, clients: DataFrame) -> None:
     """Start a store that has no state yet from existing client rows, deriving their 28 columns."""
     with store.batch() as batch:
         if not last_change(batch, STATE):
-            replace_rows(batch, STATE, enrich(_with_id(clients)), clients.count())
+            count = clients.count()
+            # Derived columns would double the shuffle, so they come after it. The alias keeps the buckets known.
+            dealt = in_buckets_of(batch, STATE, conform(_with_id(clients), SOURCE_SCHEMA), count)
+            enriched = enrich(dealt.withColumn("_key", F.col(CLIENT_ID)), keep_extra=True)
+            replace_rows(batch, STATE, enriched.withColumn(CLIENT_ID, F.col("_key")), count)
 
 
 def upgrade_state(store: Store, clients: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from clientbook.jobs import merge
 from clientbook.jobs.load import load_reports, replay_on_state
 from clientbook.jobs.merge import adopt_rows, current_rows, fold_changes, merge_rows, searchable_rows
+from clientbook.jobs.state import adopt_state
 from clientbook.jobs.tables import SNAPSHOTS, STATE, KeyedTable
 from clientbook.layout import CLIENT_ID, ID_DIGITS
 from clientbook.operators.columns import conform
@@ -84,6 +85,17 @@ def test_rows_that_outgrow_a_table_are_shuffled_once_into_its_new_buckets(spark,
     assert count == 8 and placed == [*((key, "new", True) for key in range(700)), (1000, "old", True)]
 
 
+def test_first_clients_are_shuffled_once_and_before_their_columns_are_derived(spark, store, monkeypatch):
+    written = []
+    monkeypatch.setattr(buckets, "MAX_BUCKET_ROWS", 2)
+    monkeypatch.setattr(Batch, "replace_bucketed", lambda _, table, rows, count: written.append((rows, count)))
+    adopt_state(store, frame(spark, "client_state", [client(str(n), tpv_m0=str(n)) for n in range(5)]))
+    ((rows, count),) = written
+    plan = rows.repartition(count, CLIENT_ID)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Generate" not in plan.partition("Exchange")[2]
+    assert rows_of(rows, CLIENT_ID, "total_tpv") == [(str(n), n) for n in range(5)]
+
+
 def test_two_reads_of_a_bucketed_table_can_be_put_together(clients):
     first, second = (clients.read(STATE.settled).select(CLIENT_ID) for _ in range(2))
     assert first.union(second).distinct().count() == 8_000
