@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clientbook.layout import JOB_ID
 from clientbook.operators.columns import names_of
-from clientbook.operators.skew import lookup_join, number_rows, salted_join
+from clientbook.operators.skew import lookup_join, may_broadcast, measure, number_rows, salted_join
 from clientbook.sources.folders import materialize
 
 # The steps of a load, in order.
@@ -32,8 +32,14 @@ def with_file_id(rows: DataFrame, runs: DataFrame, spread_by: str = "row_no") ->
 
 
 def rows_of_jobs(rows: DataFrame, jobs: DataFrame) -> DataFrame:
-    """The stamped rows that belong to the given jobs."""
-    return lookup_join(rows, jobs.select(JOB_ID), [JOB_ID], "row_no", "left_semi")
+    """The stamped rows that belong to the given jobs.
+
+    A ledger that is too long to broadcast is first cut to the jobs that have rows, which spares shuffling those.
+    """
+    ids = jobs.select(JOB_ID)
+    if not may_broadcast(size := measure(ids)[1]):
+        ids, size = materialize(rows.select(JOB_ID).distinct().join(ids, JOB_ID, "left_semi")), None
+    return lookup_join(rows, ids, [JOB_ID], "row_no", "left_semi", size)
 
 
 def jobs_with_status(runs: DataFrame, *statuses: str) -> DataFrame:
