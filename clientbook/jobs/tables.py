@@ -106,13 +106,14 @@ UPLOADS = Table(
 
 CATALOG = KeyedTable("catalog", SCHEMAS["file_catalog"], key="id")
 
-# The bytes of registered files, in a folder per day of arrival.
+# The bytes of registered files, in a folder per day of arrival. Small splits bound what a decoding task is handed.
 RAW_FILES = Table(
     "raw_files",
     {**texts("file_id", "minio_path"), **SCHEMAS["report_uploads"], "arrival_date": "date"},
     subfolder=("arrival_date", "date(uploaded_at)"),
     # By default Parquet buffers at least 100 rows before it looks at their size, and a row here is a whole file.
     write_options={"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"},
+    dense=True,
 )
 
 # What decoding workbooks without loading them leaves: their raw rows, and the files that were no workbooks.

@@ -363,7 +363,9 @@ def read_rows(uploads: DataFrame, sheets: DataFrame) -> DataFrame:
     file_count, size, with_references = by_file.withColumn("pieces", F.to_json("pieces")).agg(*totals).first()
     files = uploads.select("upload_id", "content")
     if not may_broadcast(size):
-        tasks = files.join(by_file, "upload_id")
+        # A fixed count keeps Spark from merging the splits of the files into ever larger tasks.
+        splits = max(files.rdd.getNumPartitions(), shuffle_partitions(spark))
+        tasks = files.repartition(splits, "upload_id").join(by_file.hint("shuffle_hash"), "upload_id")
     elif file_count >= spark.sparkContext.defaultParallelism:
         tasks = files.join(F.broadcast(by_file), "upload_id")
     else:
