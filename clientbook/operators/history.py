@@ -179,22 +179,26 @@ def account_for_retention(
 
     A load that passed purges its `snapshots` and expires the events before its `cutoff`. `history` holds the events
     that the loads `logged` and the earlier ones, and `expired` those of it that the last cutoff removes. Cutoffs and
-    expired events are put into one order, in which the events between two cutoffs are the work of the later.
+    the times of expired events are put into one order, in which those between two cutoffs are the work of the later.
     """
     loads = loads.select(
         JOB_ID, "load_no", "passed", F.expr(f"IF(passed, loaded_at - make_dt_interval({days}), NULL) AS cutoff")
     )
-    cutoffs = loads.where("passed").selectExpr(JOB_ID, "load_no", "cutoff AS changed_at")
-    moments = cutoffs.unionByName(expired.select("changed_at", "id"), allowMissingColumns=True)
-    placed = number_rows(moments, [], ["changed_at", F.asc_nulls_last("load_no"), "id"]).where("load_no IS NOT NULL")
-    places = materialize(placed.selectExpr(JOB_ID, "position AS place"))
-    gaps = number_rows(places, [], ["place"], carry="place")
+    cutoffs = loads.where("passed").selectExpr(JOB_ID, "load_no", "cutoff AS changed_at", "0L AS events")
+    times = expired.groupBy("changed_at").agg(F.count("*").alias("events"))
+    moments, counted = materialize_observing(
+        cutoffs.unionByName(times, allowMissingColumns=True), rows=F.count("*"), cutoffs=F.count("load_no")
+    )
+    placed = number_rows(moments, [], ["changed_at", F.asc_nulls_last("load_no")], row_count=counted.rows)
+    summed = with_running_total(placed, "position", F.col("events"), "so_far").where("load_no IS NOT NULL")
+    places = materialize(summed.selectExpr(JOB_ID, "position AS place", "so_far"))
+    gaps = number_rows(places, [], ["place"], carry="so_far", row_count=counted.cutoffs)
 
     counts = ["rows_purged", "events_logged", "events_expired"]
     accounts, totals = materialize_observing(
         loads.join(snapshots.groupBy(JOB_ID).agg(F.count("*").alias("rows_purged")), JOB_ID, "left")
         .join(logged.groupBy(JOB_ID).agg(F.count("*").alias("events_logged")), JOB_ID, "left")
-        .join(gaps.selectExpr(JOB_ID, "place - coalesce(previous, 0) - 1 AS events_expired"), JOB_ID, "left")
+        .join(gaps.selectExpr(JOB_ID, "so_far - coalesce(previous, 0) AS events_expired"), JOB_ID, "left")
         .fillna(0, counts),
         logged=F.sum("events_logged"),
     )
