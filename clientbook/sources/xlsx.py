@@ -20,7 +20,8 @@ from collections.abc import Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, chain, islice, product
+from string import ascii_uppercase
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -61,9 +62,11 @@ _BLOCK_BYTES = 1 << 16
 _BATCH_ROWS = 2000
 
 # The address of a row or cell, unless it is plainly within a sheet's limits.
-_UNUSUAL_ADDRESS = re.compile(
-    rb"""<(?:\w++:)?+(c|row)(?:\s[^<>]*?)??\sr\s*+=\s*+["'](?![A-Z]{0,2}+[1-9][0-9]{0,5}+["'])([^"'<>]*+)["']"""
-)
+_UNUSUAL_VALUE = re.compile(rb"""r\s*+=\s*+["'](?![A-Z]{0,2}+[1-9][0-9]{0,5}+["'])([^"'<>]*+)["']""")
+_UNUSUAL_ADDRESS = re.compile(rb"<(?:\w++:)?+(c|row)(?:\s[^<>]*?)??\s" + _UNUSUAL_VALUE.pattern)
+
+# The numbers of the columns A to ZZ.
+_FIRST_COLUMNS = {"".join(name): number for number, name in enumerate(product(["", *ascii_uppercase], ascii_uppercase))}
 
 OUTLINE_SCHEMA = """
     error string,
@@ -130,6 +133,8 @@ class _Workbook:
 
     def _joined_text(self, item: ElementTree.Element) -> str:
         text = self.namespace + "t"
+        if len(item) == 1 and item[0].tag == text:
+            return item[0].text or ""
         return "".join(
             [item.findtext(text, ""), *(run.findtext(text, "") for run in item.findall(self.namespace + "r"))]
         )
@@ -158,13 +163,13 @@ class _Workbook:
         A row or cell without an address follows the one before it.
         """
         value_tag, inline_tag = self.namespace + "v", self.namespace + "is"
-        stored_text, column_number = lru_cache(1 << 16)(self._stored_text), lru_cache(None)(_column_number)
+        stored_text = lru_cache(1 << 16)(self._stored_text)
         row_no = HEADER_ROW - 1
         for row in _children(self._blocks(path, preamble, start), "*/{*}sheetData"):
             row_no = max(_row_number(row.attrib, default=HEADER_ROW), row_no + 1)
             cells, col_no = {}, -1
             for cell in row:
-                stated, kind = column_number(cell.get("r", "").rstrip("0123456789")), cell.get("t")
+                stated, kind = _column_number(cell.get("r", "").rstrip("0123456789")), cell.get("t")
                 col_no = col_no + 1 if stated is None else stated
                 if kind == "inlineStr":
                     text = "".join(map(self._joined_text, cell.findall(inline_tag)))
@@ -229,7 +234,9 @@ def _row_number(attributes: dict[str, str], default: int | None) -> int | None:
 
 def _column_number(letters: str) -> int | None:
     """The column that letters stand for, counted so that A is 0."""
-    if not re.fullmatch("[A-Z]{1,3}", letters):
+    if len(letters) < 3:
+        return _FIRST_COLUMNS.get(letters)
+    if not re.fullmatch("[A-Z]{3}", letters):
         return None
     number = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
     return number - 1 if number <= _MAX_COLUMNS else None
@@ -241,7 +248,8 @@ def _with_checked_addresses(blocks: Iterator[bytes]) -> Iterator[bytes]:
     for block in blocks:
         text, bracket, rest = (unfinished + block).rpartition(b"<")
         unfinished = bracket + rest[:_BLOCK_BYTES]
-        for tag, stated in _UNUSUAL_ADDRESS.findall(text):
+        # The value alone is far quicker to search for than its tag.
+        for tag, stated in _UNUSUAL_ADDRESS.findall(text) if _UNUSUAL_VALUE.search(text) else ():
             address = stated.decode(errors="replace")
             letters = address.rstrip("0123456789")
             row_exists = _row_number({"r": address.removeprefix(letters)}, default=None) not in (None, HEADER_ROW - 1)

@@ -336,3 +336,15 @@ def test_a_processed_report_keeps_raw_cells_and_unknown_columns(spark, tmp_path)
     assert (first["TPV_M0"], first["OBSERVAÇÃO"], blank["OBSERVAÇÃO"]) == (" 1.234,50", 'a "b",\nc', "")
     assert [row["TOTAL_TPV"] for row in written] == ["1234.50", "0.00", "0.00"]
     assert last["NOME_CLIENTE"] == "LOJA"
+
+
+def test_ordinary_addresses_are_read_without_matching_each_against_a_pattern(monkeypatch):
+    letters = ["A", "Z", "AA", "ZZ", "AAA", "XFD", "XFE", "", "a", "A1", "AAAA"]
+    assert list(map(xlsx._column_number, letters)) == [0, 25, 26, 701, 702, 16383, *[None] * 5]
+    texts = [f"text {number}" for number in range(702)]
+    book = xlsx._Workbook(workbook({"sheet": [texts]}), None)
+    ((_, path),) = book.sheets
+    monkeypatch.setattr(xlsx, "re", None)
+    monkeypatch.setattr(xlsx, "_UNUSUAL_ADDRESS", None)
+    assert list(book.rows(path)) == [(xlsx.HEADER_ROW, dict(enumerate(texts)))]
+    assert len(book.parts(path, xlsx.PART_BYTES)) == 1
