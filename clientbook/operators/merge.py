@@ -98,8 +98,8 @@ def replay(
     row that no later load of its era replaces `stands`.
 
     The stored version is always the greatest seen so far, so a running maximum tells which rows
-    are late. Repeats are removed first, which leaves a client at most one row per load, and a very
-    long series of loads is cut into eras that are replayed side by side. The state is joined last,
+    are late. Repeats are removed first, which leaves a client at most one row per load. If that is
+    still very many, the loads are cut into eras, which are replayed side by side. The state is joined last,
     so one that has `buckets` by client is not shuffled unless the rows dwarf it. They are counted
     unless their `row_count` is told. If they are `mostly_late`, as loads that were merged before
     are, those older than the state are found first. Such steps may then lack `cells`, `previous`
@@ -115,7 +115,8 @@ def replay(
         compact, ties = whole.unionByName(rows.select(*head), allowMissingColumns=True), (*ties, "cells")
     else:
         compact = _with_joined_cells(rows, fields, *head, *carry)
-    has_eras, era = load_count >= LOADS_PER_ERA, F.expr(f"load_no div {LOADS_PER_ERA}")
+    has_eras = load_count >= LOADS_PER_ERA and _a_client_fills_an_era(rows)
+    era = F.expr(f"load_no div {LOADS_PER_ERA if has_eras else max(LOADS_PER_ERA, load_count + 1)}")
     if has_eras:
         steps = latest_per_load(compact, ties).withColumn("_era", era)
         steps = steps.unionByName(_stored_when_era_begins(steps), allowMissingColumns=True)
@@ -147,6 +148,12 @@ def replay(
     return steps.withColumns({"outcome": outcome, "stands": stands}).drop("_stored_version", "_winner", "_era")
 
 
+def _a_client_fills_an_era(rows: DataFrame) -> bool:
+    """Whether any client is in too many loads for one task to follow. Runs a Spark job over the keys."""
+    loads = rows.select(CLIENT_ID, "load_no").distinct().groupBy(CLIENT_ID).count()
+    return not loads.where(F.col("count") >= LOADS_PER_ERA).isEmpty()
+
+
 def _with_joined_cells(rows: DataFrame, fields: Sequence[str], *others: Column | str) -> DataFrame:
     """Some other columns, and the texts of `fields` joined into `cells`, which is how they are shuffled and sorted."""
     return rows.select(*others, field_texts(fields).alias("cells")).withColumn("cells", join_cells(F.col("cells")))
