@@ -25,6 +25,9 @@ OUTCOMES = INSERTED, REPLACED, LATE = "inserted", "replaced", "late"
 # The most loads over which one task follows a client.
 LOADS_PER_ERA = 20_000
 
+# The most report rows that are sorted with all their cells just to find the newest.
+MAX_RANKED_WHOLE = 250_000
+
 
 def version_of(column: str = REPORT_DATE) -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -36,8 +39,24 @@ def newest_first() -> list[Column]:
 
 
 def latest_per_client(rows: DataFrame) -> DataFrame:
-    """The newest row of every client in raw report rows, cleaned."""
-    return clean_report(first_per_key(client_rows(rows), [CLIENT_ID], newest_first()), SOURCE_FIELDS)
+    """The newest row of every client in raw report rows, cleaned.
+
+    Whole rows are counted first, which runs a Spark job. Many of them are ranked without their cells.
+    """
+    candidates = client_rows(rows)
+    if set(SOURCE_FIELDS) <= set(rows.columns) and rows.count() > MAX_RANKED_WHOLE:
+        candidates = _possibly_newest(candidates)
+    return clean_report(first_per_key(candidates, [CLIENT_ID], newest_first()), SOURCE_FIELDS)
+
+
+def _possibly_newest(rows: DataFrame) -> DataFrame:
+    """Every client's newest row and hardly any other, dealt out by client into partitions of bounded size."""
+    head = (CLIENT_ID, REPORT_DATE, "loaded_at", JOB_ID, "row_no")
+    mark = F.xxhash64(*head).alias("_mark")
+    newest = first_per_key(rows.select(*head), [CLIENT_ID], newest_first())
+    marks, counted = materialize_observing(newest.select(mark), rows=F.count("*"))
+    candidates = might_be_among(rows.select("*", mark), marks, "_mark", counted.rows).drop("_mark")
+    return candidates.repartition(bucket_count(rows.sparkSession, counted.rows), CLIENT_ID)
 
 
 def latest_per_load(rows: DataFrame, ties: Sequence[str] = ("row_no",)) -> DataFrame:
