@@ -40,8 +40,9 @@ def upgrade_state(store: Store, clients: DataFrame) -> DataFrame:
 def upsert_clients(store: Store, clients: DataFrame) -> DataFrame:
     """Merge one cleaned row per client into the table of source columns, unless it is older, and return the table."""
     with store.batch() as batch:
-        offered = in_buckets_of(batch, SOURCE_STATE, clients)
-        merge_rows(batch, SOURCE_STATE, accepted_rows(offered, current_rows(batch, SOURCE_STATE)))
+        count = clients.count()
+        offered = in_buckets_of(batch, SOURCE_STATE, clients, count)
+        merge_rows(batch, SOURCE_STATE, accepted_rows(offered, current_rows(batch, SOURCE_STATE)), count)
         return current_rows(batch, SOURCE_STATE)
 
 
